@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ratingloom.functions.metrics import TIE_DECIMALS
 
@@ -49,6 +50,24 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Non-zero rows scaled to length 1 in double precision, so that inner products are cosines."""
+    matrix = matrix.astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def encode(ids: np.ndarray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and each id's position among them."""
+    distinct = pc.unique(ids).sort()
+    return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy()
+
+
+def scatter(ids: np.ndarray, n_parts: int) -> np.ndarray:
+    """Spread ids evenly over numbered parts, whatever pattern they follow (Fibonacci hashing)."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return mixed.astype(np.int64) % n_parts
+
+
 def _rectangles(matrix: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pad rows of similar length to rectangles, so one batched product serves many rows.
 

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingloom.functions.ratings import PAIR
+from ratingloom.operators.blocks import BlockMatrix
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sides import stack_sides
 from ratingloom.operators.sizing import Sized, materialize
+from ratingloom.operators.skew import merge_busy_users
 from ratingloom.session import concurrently
 from ratingloom.sources.commits import REPLACE, CommitFolder
 
@@ -127,6 +130,14 @@ class EffectsModel:
         """Add both effects and `res`, the part of the rating that they leave unexplained."""
         return self.attach(ratings).withColumn("res", F.col("rating") - self.base)
 
+    def residual_matrix(self, ratings: DataFrame) -> BlockMatrix:
+        """The mean residual of each pair among the training ratings, or among some of them."""
+        rows = lookup(ratings, self.movies.select("movie_id", "b_i"), "movie_id", "inner")
+        total = F.col("rating") - self.mu - F.col("b_i")
+        rows = rows.select(*PAIR, F.lit(1).alias("weight"), total.alias("total"))
+        users = self.users.df
+        return BlockMatrix(merge_busy_users(rows, users, self.n_ratings), users, self.n_ratings)
+
     def predict(self, pairs: DataFrame, cold_start: str = "strict") -> DataFrame:
         """Add both effects and the unclamped `pred`, under one of the `COLD_START_POLICIES`."""
         if cold_start not in COLD_START_POLICIES:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.linalg import SparseRows, fit_rows, row_moments, solve_ridge
 from ratingloom.functions.vectors import RANK, random_vector
 from ratingloom.models.effects import EffectsModel
-from ratingloom.operators.blocks import BlockMatrix, movie_vectors
+from ratingloom.operators.blocks import movie_vectors
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sampling import SEED
 from ratingloom.operators.sizing import Sized, materialize
@@ -42,7 +42,10 @@ class FactorSettings(NamedTuple):
 
 
 class Factors(NamedTuple):
-    """Tables of ids and `features`, and each candidate's objective after each pass."""
+    """Tables of ids and `features`, and each candidate's objective after each pass.
+
+    The objectives leave out the spread among one pair's repeats, which no factors can change.
+    """
 
     users: DataFrame
     movies: DataFrame
@@ -78,24 +81,24 @@ def factorize(
     start = effects.movies.df.select("movie_id", start.alias("features"))
     movies = movie_vectors(Sized.of_numbers(start, n_movies, width))
     objectives = []
-    with BlockMatrix(effects.residuals(ratings), effects.n_ratings) as matrix:
+    with effects.residual_matrix(ratings) as matrix:
         while n_movies and len(objectives) < max_iterations and not _settled(objectives, tolerance):
             fitted = matrix.sweep(movies, fit_users, sum_equations, n_sums, fit_movies)
             movies = movie_vectors(Sized.of_numbers(fitted, n_movies, width + len(candidates)))
             totals = movies.condense(partial(np.sum, axis=0, keepdims=True, dtype=np.float64))
             objectives.append(totals[0, width:].tolist())
         users = materialize(matrix.user_vectors(movies, fit_users).drop("n")).df
-    return Factors(users, movies.frame().withColumn("features", F.slice("features", 1, width)), objectives)
+    factors_only = movies.frame().withColumn("features", F.slice("features", 1, width))
+    return Factors(users, factors_only, objectives)
 
 
 def refit_users(
     ratings: DataFrame, effects: EffectsModel, movies: Sized, user_l2: float = USER_L2
 ) -> DataFrame:
     """Each rater's best `features` against fixed movie factors, and the `n` ratings behind them."""
-    residuals = lookup(effects.residuals(ratings), movies.select("movie_id"), "movie_id", "left_semi")
+    covered = lookup(ratings, movies.select("movie_id"), "movie_id", "left_semi")
     fixed = movie_vectors(movies.select("movie_id", F.col("features").cast("array<double>")))
-    matrix = BlockMatrix(residuals, effects.n_ratings)
-    return matrix.user_vectors(fixed, partial(fit_rows, penalty=user_l2))
+    return effects.residual_matrix(covered).user_vectors(fixed, partial(fit_rows, penalty=user_l2))
 
 
 def _settled(objectives: list[list[float]], tolerance: float) -> bool:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from ratingloom.functions.ratings import PAIR
 from ratingloom.models.effects import PENALTY, EffectsModel, MovieTotals
 from ratingloom.operators.lookup import lookup
+from ratingloom.operators.sides import count_by
 from ratingloom.operators.sizing import Sized, materialize
+from ratingloom.operators.skew import merge_busy_users
+from ratingloom.session import concurrently
 
 # How far, in stars, an effect may lie from the exact minimizer.
 TOLERANCE = 2e-4
@@ -42,10 +45,20 @@ def fit_jointly(
     """Fit on valid ratings until the error bound is within `tolerance`."""
     if penalty <= 0:
         raise ValueError("the joint fit has a unique solution only for a positive penalty")
-    totals = MovieTotals.of(ratings)
+    totals, user_counts = concurrently(
+        ratings.sparkSession,
+        lambda: MovieTotals.of(ratings),
+        lambda: materialize(count_by(ratings, "user_id")).df,
+    )
+    overall = totals.table.totals
+    offsets = ratings.select(
+        *PAIR, F.lit(1).alias("weight"), (F.col("rating") - totals.mu).alias("total")
+    )
     cells = (
-        ratings.groupBy(*PAIR)
-        .agg(F.count("*").alias("weight"), F.sum(F.col("rating") - totals.mu).alias("offset"))
+        merge_busy_users(offsets, user_counts, overall["n_ratings"])
+        .repartition("user_id")
+        .groupBy(*PAIR)
+        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("offset"))
         .withColumn("share", F.col("weight") / (_per_user(F.col("weight")) + penalty))
         .persist()
     )
@@ -62,7 +75,6 @@ def fit_jointly(
     finally:
         cells.unpersist()
     movies = Sized.of_numbers(totals.table.df.join(effects.df, "movie_id"), solved.n_rows, 4)
-    overall = totals.table.totals
     model = EffectsModel(overall["mu"], penalty, overall["n_ratings"], movies, users)
     return JointFit(model, iterations, bound, bound <= tolerance)
 

@@ -39,7 +39,7 @@ def singular_values(
 ) -> DataFrame:
     """The `k` largest singular values, and the `share` of the squared cells that each explains."""
     k = min(k, effects.movies.n_rows, effects.users.n_rows)
-    with BlockMatrix(effects.residuals(ratings), effects.n_ratings) as matrix:
+    with effects.residual_matrix(ratings) as matrix:
         total = matrix.sum_of_squares()
         if total < NOISE:
             rows = [(place, 0.0, None) for place in range(1, k + 1)]
@@ -55,7 +55,8 @@ def _largest_squares(
     width = min(OVERSAMPLING * k, movies.n_rows)
     # The strong patterns live among much-rated movies, so those start with more weight.
     start = random_vector("movie_id", width, seed, F.col("n")).alias("features")
-    vectors = movie_vectors(Sized.of_numbers(movies.df.select("movie_id", start), movies.n_rows, width))
+    start = movies.df.select("movie_id", start)
+    vectors = movie_vectors(Sized.of_numbers(start, movies.n_rows, width))
     _, normalizer = _measure(vectors)
     earlier = np.zeros(k)
     for iteration in range(1, MAX_ITERATIONS + 1):

@@ -19,7 +19,9 @@ def learn_centres(vectors: DataFrame, k: int = N_GROUPS, seed: int = SEED) -> Da
     found = []
     if not vectors.isEmpty():
         points = vectors.select(array_to_vector("features").alias("features"))
-        found = [centre.tolist() for centre in KMeans(k=k, seed=seed).fit(points).clusterCenters()]
+        # The block solver fails where there are fewer than k distinct vectors.
+        model = KMeans(k=k, seed=seed, solver="row").fit(points)
+        found = [centre.tolist() for centre in model.clusterCenters()]
     centres = literal_table(
         vectors.sparkSession, enumerate(found), "taste_group int, centre array<double>"
     )

@@ -2,8 +2,7 @@
 
 The ratings are shuffled once, into blocks that then stay where they are. In each pass a block
 receives one vector per movie, works out its own users, and sends back per-movie sums. Nothing
-about users moves, and a movie that everybody rated costs no more than any other. A user's repeats
-are merged before packing, so even the busiest account takes one cell per movie.
+about users moves, and a movie that everybody rated costs no more than any other.
 """
 
 import math
@@ -12,11 +11,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import SparseRows, sparse_rows, take_rows, to_lists, to_matrix
-from ratingloom.functions.ratings import PAIR
+from ratingloom.functions.linalg import (
+    SparseRows,
+    encode,
+    scatter,
+    sparse_rows,
+    take_rows,
+    to_lists,
+    to_matrix,
+)
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.session import task_count
@@ -63,21 +70,19 @@ class Block(NamedTuple):
 BlockWork = Callable[[Block, np.ndarray], Iterator[pa.RecordBatch]]
 
 
-def residual_cells(residuals: DataFrame) -> DataFrame:
-    """One row per user and movie: the number of ratings as `weight`, their mean `res` as `value`."""
-    weight = F.count("*").cast("double").alias("weight")
-    return residuals.groupBy(*PAIR).agg(weight, F.avg("res").alias("value"))
-
-
-def _pack(key: tuple[pa.Scalar], cells: pa.Table) -> pa.Table:
-    user_ids, users = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
-    movie_ids, movies = np.unique(cells["movie_id"].to_numpy(), return_inverse=True)
-    order = np.argsort(users * len(movie_ids) + movies)
-    users, movies = users[order].astype(np.int32), movies[order].astype(np.int32)
-    weights, values = cells["weight"].to_numpy()[order], cells["value"].to_numpy()[order]
-    movie_order = np.argsort(movies).astype(np.int32)
+def _pack(key: tuple[pa.Scalar], rows: pa.Table, effects: pa.Table) -> pa.Table:
+    """Merge a block's rows into cells and store them as one row of arrays, or none without rows."""
+    (user_ids, users), (movie_ids, movies) = encode(rows["user_id"]), encode(rows["movie_id"])
+    cells, merged = np.unique(users.astype(np.int64) << 32 | movies, return_inverse=True)
+    users, movies = (cells >> 32).astype(np.int32), cells.astype(np.int32)
+    weights, totals = (
+        np.bincount(merged, rows[name].to_numpy()).astype(np.float64) for name in ("weight", "total")
+    )
+    b_u = effects["b_u"].take(pc.index_in(user_ids, effects["user_id"])).to_numpy()
+    values, movie_order = totals / weights - b_u[users], np.argsort(movies).astype(np.int32)
     parts = (user_ids, movie_ids, users, movies, weights, values, movie_order)
-    return pa.table([pa.array(key), *(to_lists(part[None]) for part in parts)], Block._fields)
+    packed = pa.table([pa.array(key), *(to_lists(part[None]) for part in parts)], Block._fields)
+    return packed[: len(cells)]
 
 
 def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Block]:
@@ -177,22 +182,24 @@ def movie_vectors(vectors: Sized) -> MovieVectors:
 
 
 class BlockMatrix:
-    """The blocks of a table of `user_id`, `movie_id` and `res` with at most `n_ratings` rows.
+    """A sparse user-by-movie matrix of residuals, built from at most `n_ratings` rows.
+
+    A cell is the summed `total` of its rows over their summed `weight`, less the user's `b_u`. That
+    effect is subtracted inside the block, which saves joining it to every rating first. No user may
+    have more rows than fit a task, and every movie needs a vector in the passes.
 
-    Inside a `with` statement the blocks are cached; a lost one is rebuilt from its lineage. Every
-    movie of the table needs a vector in the passes.
+    Inside a `with` statement the blocks are cached; a lost one is rebuilt from its lineage.
     """
 
-    def __init__(self, residuals: DataFrame, n_ratings: int):
-        self.n_blocks = task_count(residuals.sparkSession, n_ratings)
-        block = F.pmod(F.xxhash64("user_id"), F.lit(self.n_blocks)).cast("int")
-        self.blocks = (
-            residual_cells(residuals)
-            .withColumn("block", block)
-            .repartitionById(self.n_blocks, "block")
-            .groupBy("block")
-            .applyInArrow(_pack, BLOCK_SCHEMA)
+    def __init__(self, rows: DataFrame, user_effects: DataFrame, n_ratings: int):
+        self.n_ratings = n_ratings
+        self.n_blocks = task_count(rows.sparkSession, n_ratings)
+        block = F.expr(f"int(pmod(xxhash64(user_id), {self.n_blocks}))")
+        rows, user_effects = (
+            side.withColumn("block", block).repartitionById(self.n_blocks, "block").groupBy("block")
+            for side in (rows, user_effects.select("user_id", "b_u"))
         )
+        self.blocks = rows.cogroup(user_effects).applyInArrow(_pack, BLOCK_SCHEMA)
 
     def __enter__(self) -> "BlockMatrix":
         self.blocks.persist()
@@ -206,6 +213,18 @@ class BlockMatrix:
         values = self.blocks.selectExpr("explode(values) AS value")
         return values.selectExpr("coalesce(sum(value * value), 0D)").first()[0]
 
+    def map_blocks(
+        self, work: Callable[[Block], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Run `work` on each block."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in _unpack(batch):
+                    yield from work(block)
+
+        return self.blocks.mapInArrow(run, schema)
+
     def user_vectors(self, vectors: MovieVectors, user_step: Step) -> DataFrame:
         """Apply `user_step`, giving `user_id`, the user's `n` ratings and `features`."""
 
@@ -236,7 +255,7 @@ class BlockMatrix:
 
         def work(block: Block, given: np.ndarray) -> Iterator[pa.RecordBatch]:
             users, by_movie = user_step(block.by_user(), given), block.by_movie()
-            shards = _scatter(block.movie_ids, n_shards)
+            shards = scatter(block.movie_ids, n_shards)
             for shard in np.unique(shards):
                 rows = np.flatnonzero(shards == shard)
                 sums = movie_step(take_rows(by_movie, rows), users).astype(dtype, copy=False)
@@ -262,9 +281,3 @@ class BlockMatrix:
 
 def _features_type(vectors: MovieVectors) -> str:
     return vectors.schema["features"].dataType.simpleString()
-
-
-def _scatter(ids: np.ndarray, n_shards: int) -> np.ndarray:
-    """Spread ids evenly over shards, whatever pattern they follow (Fibonacci hashing)."""
-    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    return mixed.astype(np.int64) % n_shards

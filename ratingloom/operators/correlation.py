@@ -2,23 +2,24 @@
 
 The sums behind all correlations form a product of the residual matrix with itself. It is computed
 tile by tile: movies are dealt into strips, users into shards, and a task multiplies two strips for
-one shard. Only finished sums leave a task, never a row per user and pair of movies. A very active
-user is spread over the strips and a very popular movie over the shards.
+one shard. Only sums leave a task, never a row per user and pair of movies. A very active user is
+spread over the strips and a very popular movie over the shards.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import SparseRows, sparse_rows
+from ratingloom.functions.linalg import SparseRows, best_columns, encode, scatter, sparse_rows
 from ratingloom.functions.metrics import tie_key
-from ratingloom.operators.blocks import residual_cells
-from ratingloom.operators.lookup import lookup
+from ratingloom.operators.blocks import Block, BlockMatrix
 from ratingloom.operators.ranking import top_rows_per_key
-from ratingloom.operators.sizing import Sized
 from ratingloom.session import task_rows
 
 NEIGHBOURS = 10
@@ -26,102 +27,92 @@ MIN_COMMON_USERS = 20
 MIN_VARIANCE = 1e-9
 
 STRIP_MOVIES = 2048
-MIN_STRIPS = 3
-# With more strips than this, a cell is sent only to the strips in which its user has ratings.
-MAX_BLIND_STRIPS = 32
+MIN_STRIPS = 5
 
-MOMENTS = ["x", "y", "xx", "yy", "xy"]
-SUMS_SCHEMA = "movie_id bigint, neighbour_id bigint, n bigint, " + ", ".join(
-    f"{name} double" for name in MOMENTS
+SUMS = ["n", "x", "y", "xx", "yy", "xy"]
+STRIP_SCHEMA = (
+    "block int, strip bigint, partner bigint,"
+    " user_ids array<bigint>, movie_ids array<bigint>, values array<double>"
 )
+SUMS_SCHEMA = (
+    "strips bigint, movie_id bigint, neighbour_id bigint,"
+    " n bigint, x double, y double, xx double, yy double, xy double"
+)
+PAIR_SCHEMA = "movie_id bigint, neighbour_id bigint, n_common bigint, correlation double"
 
 
 def closest_movies(
-    residuals: DataFrame,
-    movie_counts: DataFrame,
-    k: int = NEIGHBOURS,
-    min_common: int = MIN_COMMON_USERS,
+    matrix: BlockMatrix, n_movies: int, k: int = NEIGHBOURS, min_common: int = MIN_COMMON_USERS
 ) -> DataFrame:
     """Each movie's `k` most correlated neighbours among those with enough common users.
 
-    `movie_counts` holds each movie's number `n` of ratings. A movie whose residuals do not vary
-    over the common users has no correlation with that neighbour.
+    Two movies have no correlation if either one's residuals do not vary over the common users.
     """
-    pairs = (
-        _common_sums(residuals, movie_counts, min_common)
-        .selectExpr(
-            "*",
-            "(xx - x * x / n) / n AS var_x",
-            "(yy - y * y / n) / n AS var_y",
-            "(xy - x * y / n) / n AS covariance",
-        )
-        .where(f"n >= {min_common} AND least(var_x, var_y) > {MIN_VARIANCE}")
-        .selectExpr(
-            "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
-            "n AS n_common",
-            "covariance / sqrt(var_x * var_y) AS correlation",
-        )
+    n_strips = max(MIN_STRIPS, math.ceil(n_movies / STRIP_MOVIES))
+    per_strip = matrix.n_ratings / n_strips
+    n_shards = max(1, math.ceil(per_strip / task_rows(matrix.blocks.sparkSession)))
+    n_tiles = n_strips * (n_strips + 1) // 2 * n_shards
+    tiles = (
+        matrix.map_blocks(partial(_deal_strips, n_strips), STRIP_SCHEMA)
+        .selectExpr("*", "least(strip, partner) AS low", "greatest(strip, partner) AS high")
+        .selectExpr("*", "high * (high + 1) DIV 2 + low AS strips")
+        .selectExpr("*", f"int(strips * {n_shards} + block % {n_shards}) AS tile")
+        .repartitionById(n_tiles, "tile")
+        .groupBy("tile")
     )
+
+    def strongest(sums: pa.Table) -> pa.Table:
+        return _strongest_pairs(sums, k, min_common)
+
+    if n_shards == 1:
+        pairs = tiles.applyInArrow(lambda tile: strongest(_multiply_strips(tile)), PAIR_SCHEMA)
+    else:
+        pairs = (
+            tiles.applyInArrow(_multiply_strips, SUMS_SCHEMA)
+            .groupBy("strips", "movie_id", "neighbour_id")
+            .agg(*(F.sum(name).alias(name) for name in SUMS))
+            .groupBy("strips")
+            .applyInArrow(strongest, PAIR_SCHEMA)
+        )
     order = [tie_key(F.col("correlation")).desc(), "neighbour_id"]
     closest = top_rows_per_key(pairs, "movie_id", order, k)
     return closest.select("movie_id", "place", "neighbour_id", "n_common", "correlation")
 
 
-def _common_sums(residuals: DataFrame, movie_counts: DataFrame, min_common: int) -> DataFrame:
-    """For each unordered pair of movies, the count and the `MOMENTS` of its common users."""
-    spark = residuals.sparkSession
-    eligible = movie_counts.where(F.col("n") >= min_common)
-    n_movies, n_ratings = eligible.selectExpr("count(*)", "coalesce(sum(n), 1)").first()
-    n_strips = max(MIN_STRIPS, math.ceil(n_movies / STRIP_MOVIES))
-    n_shards = math.ceil(n_ratings / n_strips / task_rows(spark))
-    # With one shard the sums are final, and a task can drop the pairs that fall short itself.
-    enough = min_common if n_shards == 1 else 1
-
-    eligible = Sized.of_numbers(eligible.select("movie_id"), n_movies, 1)
-    cells = residual_cells(lookup(residuals, eligible, "movie_id", "left_semi")).drop("weight")
-    cells = cells.withColumn("strip", F.pmod(F.xxhash64("movie_id"), F.lit(n_strips)))
-    if n_strips <= MAX_BLIND_STRIPS:
-        partners = F.sequence(F.lit(0), F.lit(n_strips - 1))
-    else:
-        partners = F.collect_set("strip").over(Window.partitionBy("user_id"))
-    tiles = (
-        cells.withColumn("partners", partners)
-        .selectExpr("*", "explode(partners) AS partner")
-        .selectExpr("*", "least(strip, partner) AS low", "greatest(strip, partner) AS high")
-        .selectExpr(
-            f"int((high * (high + 1) DIV 2 + low) * {n_shards}"
-            f" + pmod(xxhash64(user_id), {n_shards})) AS tile",
-            "strip = low AS is_left",
-            "strip = high AS is_right",
-            "user_id",
-            "movie_id",
-            "value",
+def _deal_strips(n_strips: int, block: Block) -> Iterator[pa.RecordBatch]:
+    """Per strip and partner strip: the strip's cells from users who also have some in the partner."""
+    strips = scatter(block.movie_ids, n_strips)[block.movies]
+    order = np.argsort(strips, kind="stable")
+    for partner in np.unique(strips):
+        in_partner = np.zeros(len(block.user_ids), bool)
+        in_partner[block.users[strips == partner]] = True
+        cells = order[in_partner[block.users[order]]]
+        own, firsts = np.unique(strips[cells], return_index=True)
+        offsets = np.append(firsts, len(cells))
+        yield pa.record_batch(
+            {
+                "block": np.full(len(own), block.block, np.int32),
+                "strip": own,
+                "partner": np.full(len(own), partner),
+                "user_ids": pa.ListArray.from_arrays(offsets, block.user_ids[block.users[cells]]),
+                "movie_ids": pa.ListArray.from_arrays(offsets, block.movie_ids[block.movies[cells]]),
+                "values": pa.ListArray.from_arrays(offsets, block.values[cells]),
+            }
         )
-    )
-    n_tiles = n_strips * (n_strips + 1) // 2 * n_shards
-    sums = (
-        tiles.repartitionById(min(n_tiles, n_strips * n_shards * MAX_BLIND_STRIPS), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _multiply_strips(tile, enough), SUMS_SCHEMA)
-    )
-    if n_shards == 1:
-        return sums
-    totals = [F.sum(name).alias(name) for name in ("n", *MOMENTS)]
-    return sums.groupBy("movie_id", "neighbour_id").agg(*totals)
-
-
-def _multiply_strips(tile: pa.Table, enough: int) -> pa.Table:
-    """The sums for each left and right movie of a tile that share at least `enough` users."""
-    user_ids, users = np.unique(tile["user_id"].to_numpy(), return_inverse=True)
-    movies, values = tile["movie_id"].to_numpy(), tile["value"].to_numpy()
-    is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-    left_ids, lefts = np.unique(movies[is_left], return_inverse=True)
-    right_ids, rights = np.unique(movies[is_right], return_inverse=True)
-    audiences = _sorted_rows(lefts, len(left_ids), users[is_left], values[is_left])
-    histories = _sorted_rows(users[is_right], len(user_ids), rights, values[is_right])
-    mirrored = is_left[0] and is_right[0]
-
-    found = [(*[np.empty(0, np.int64)] * 3, *[np.empty(0)] * len(MOMENTS))]
+
+
+def _multiply_strips(tile: pa.Table) -> pa.Table:
+    """The `SUMS` over the common users of each movie of the lower strip with each of the higher."""
+    user_ids, users = encode(pc.list_flatten(tile["user_ids"]))
+    movies, values = (pc.list_flatten(tile[name]).to_numpy() for name in ("movie_ids", "values"))
+    strips = np.repeat(tile["strip"].to_numpy(), pc.list_value_length(tile["values"]).to_numpy())
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = strips == low, strips == high
+    (left_ids, lefts), (right_ids, rights) = encode(movies[left]), encode(movies[right])
+    audiences = _sorted_rows(lefts, len(left_ids), users[left], values[left])
+    histories = _sorted_rows(users[right], len(user_ids), rights, values[right])
+
+    found = []
     for movie_id, start, length in zip(left_ids, audiences.starts, audiences.lengths):
         raters = audiences.columns[start : start + length]
         counts = histories.lengths[raters]
@@ -129,17 +120,42 @@ def _multiply_strips(tile: pa.Table, enough: int) -> pa.Table:
         cells = np.arange(ends[-1]) + np.repeat(histories.starts[raters] - ends + counts, counts)
         others, y = histories.columns[cells], histories.values[cells]
         x = np.repeat(audiences.values[start : start + length], counts)
-        n, *moments = (
-            np.bincount(others, term, len(right_ids)) for term in (None, x, y, x * x, y * y, x * y)
-        )
-        keep = np.flatnonzero((n >= enough) & ((right_ids > movie_id) | ~mirrored))
-        found.append((np.full(len(keep), movie_id), *(s[keep] for s in (right_ids, n, *moments))))
+        terms = (None, x, y, x * x, y * y, x * y)
+        sums = [np.bincount(others, term, len(right_ids)) for term in terms]
+        # A strip that meets itself sees each pair from both ends; one is enough.
+        met = np.flatnonzero((sums[0] > 0) & ((right_ids > movie_id) | (low != high)))
+        found.append([np.full(len(met), movie_id), *(each[met] for each in (right_ids, *sums))])
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, ["movie_id", "neighbour_id", "n", *MOMENTS])
+    both_strips = pa.repeat(tile["strips"][0], len(columns[0]))
+    return pa.table([both_strips, *columns], ["strips", "movie_id", "neighbour_id", *SUMS])
 
 
 def _sorted_rows(
     rows: np.ndarray, n_rows: int, columns: np.ndarray, values: np.ndarray
 ) -> SparseRows:
     order = np.argsort(rows)
-    return sparse_rows(rows, n_rows, columns[order], np.broadcast_to(1.0, len(rows)), values[order])
+    unweighted = np.broadcast_to(1.0, len(rows))
+    return sparse_rows(rows, n_rows, columns[order].astype(np.intp), unweighted, values[order])
+
+
+def _strongest_pairs(sums: pa.Table, k: int, min_common: int) -> pa.Table:
+    """From the complete sums of two strips: each movie's `k` best neighbours in the other one."""
+    sums = sums.filter(pc.greater_equal(sums["n"], min_common))
+    n, x, y, xx, yy, xy = (sums[name].to_numpy() for name in SUMS)
+    var_x, var_y = (xx - x * x / n) / n, (yy - y * y / n) / n
+    varied = np.minimum(var_x, var_y) > MIN_VARIANCE
+    (left_ids, lefts), (right_ids, rights) = encode(sums["movie_id"]), encode(sums["neighbour_id"])
+    cells = lefts[varied], rights[varied]
+    scores = np.full((len(left_ids), len(right_ids)), -np.inf)
+    scores[cells] = ((xy - x * y / n) / n)[varied] / np.sqrt((var_x * var_y)[varied])
+    common = np.zeros(scores.shape, np.int64)
+    common[cells] = n[varied]
+
+    def best(own: np.ndarray, other: np.ndarray, counts: np.ndarray, values: np.ndarray) -> pa.Table:
+        rows, _, columns = best_columns(np.ascontiguousarray(values), k)
+        chosen = [own[rows], other[columns], counts[rows, columns], values[rows, columns]]
+        return pa.table(chosen, ["movie_id", "neighbour_id", "n_common", "correlation"])
+
+    return pa.concat_tables(
+        [best(left_ids, right_ids, common, scores), best(right_ids, left_ids, common.T, scores.T)]
+    )

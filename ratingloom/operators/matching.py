@@ -5,6 +5,7 @@ A task multiplies a bounded piece of each as matrices and passes on only each se
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import best_columns, to_matrix
+from ratingloom.functions.linalg import best_columns, to_matrix, unit_rows
 from ratingloom.functions.metrics import tie_key
 from ratingloom.operators.ranking import top_rows_per_key
+from ratingloom.operators.sizing import Sized
 
 MATCH_SCHEMA = "id bigint, place int, match_id bigint, score double"
-MATCH_COLUMNS = {"id": pa.int64(), "place": pa.int32(), "match_id": pa.int64(), "score": pa.float64()}
+MATCH_COLUMNS = pa.schema(
+    {"id": pa.int64(), "place": pa.int32(), "match_id": pa.int64(), "score": pa.float64()}
+)
 
 # Scores held at a time: few enough to stay in the processor's cache while the best are picked.
 CHUNK_SCORES = 65_536
@@ -26,58 +30,65 @@ MIN_CHUNK_SEEKERS = 16
 RATINGS_PER_VECTOR = 64
 
 
-def offer_matrix(offers: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Offer ids in ascending order, and their vectors as the columns of a matrix."""
-    offers = offers.sort_by("id")
-    return offers["id"].to_numpy(), to_matrix(offers["features"]).T.astype(np.float64, order="C")
-
-
-def best_offers(
-    seekers: pa.RecordBatch, offer_ids: np.ndarray, offers: np.ndarray, k: int
-) -> pa.Table:
-    """Each seeker's `k` best offers that it does not exclude; ties go to the lower id."""
-    schema = pa.schema(MATCH_COLUMNS)
-    if not len(seekers) or not len(offer_ids):
-        return schema.empty_table()
-    ids, vectors = seekers["id"].to_numpy(), to_matrix(seekers["features"]).astype(np.float64)
-    columns = pc.index_in(seekers["excluded"].flatten(), pa.array(offer_ids))
-    barred_rows = pc.list_parent_indices(seekers["excluded"]).filter(columns.is_valid()).to_numpy()
-    barred_columns = columns.drop_null().to_numpy()
-
-    found, step = [], max(MIN_CHUNK_SEEKERS, CHUNK_SCORES // len(offer_ids))
-    for first in range(0, len(ids), step):
-        scores = vectors[first : first + step] @ offers
-        barred = slice(*np.searchsorted(barred_rows, [first, first + step]))
-        scores[barred_rows[barred] - first, barred_columns[barred]] = -np.inf
-        rows, places, best = best_columns(scores, k)
-        found.append((ids[first + rows], places + 1, offer_ids[best], scores[rows, best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
-
-
-def match_broadcast(seekers: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    """Match every seeker against offers that the caller has found small enough to broadcast."""
-    shared = seekers.sparkSession.sparkContext.broadcast(offer_matrix(offers.toArrow()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from best_offers(batch, *shared.value, k).to_batches()
-
-    return seekers.mapInArrow(run, MATCH_SCHEMA)
-
-
-def match_tiles(
-    seekers: DataFrame, offers: DataFrame, tile: list[str], n_tasks: int, k: int
-) -> DataFrame:
-    """Match seekers against the offers with the same `tile` columns, and merge across tiles.
-
-    The caller keeps tiles small and lets a seeker meet an offer in at most one of them.
-    """
-
-    def run(tile_seekers: pa.Table, tile_offers: pa.Table) -> pa.Table:
-        matrix = offer_matrix(tile_offers)
-        found = [best_offers(batch, *matrix, k) for batch in tile_seekers.to_batches()]
-        return pa.concat_tables([pa.schema(MATCH_COLUMNS).empty_table(), *found])
-
-    seekers, offers = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (seekers, offers))
-    candidates = seekers.cogroup(offers).applyInArrow(run, MATCH_SCHEMA)
-    return top_rows_per_key(candidates, "id", [tie_key(F.col("score")).desc(), "match_id"], k)
+class Matcher(NamedTuple):
+    """Finds the `k` best offers by inner product or by `cosine`. Ties go to the lower id."""
+
+    k: int
+    cosine: bool = False
+
+    def by_broadcast(self, seekers: DataFrame, offers: Sized) -> DataFrame:
+        """Match every seeker against offers that are within the broadcast limit."""
+        if not offers.fits_broadcast:
+            raise ValueError(f"{offers.n_bytes} bytes of offers are too many to broadcast")
+        shared = seekers.sparkSession.sparkContext.broadcast(self.prepare(offers.df.toArrow()))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self.best(batch, *shared.value).to_batches()
+
+        return seekers.mapInArrow(run, MATCH_SCHEMA)
+
+    def in_tiles(
+        self, seekers: DataFrame, offers: DataFrame, tile: list[str], n_tasks: int
+    ) -> DataFrame:
+        """Match seekers against the offers with the same `tile` columns, and merge across tiles.
+
+        The caller keeps tiles small and lets a seeker meet an offer in at most one of them.
+        """
+
+        def run(tile_seekers: pa.Table, tile_offers: pa.Table) -> pa.Table:
+            prepared = self.prepare(tile_offers)
+            found = [self.best(batch, *prepared) for batch in tile_seekers.to_batches()]
+            return pa.concat_tables([MATCH_COLUMNS.empty_table(), *found])
+
+        left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (seekers, offers))
+        candidates = left.cogroup(right).applyInArrow(run, MATCH_SCHEMA)
+        order = [tie_key(F.col("score")).desc(), "match_id"]
+        return top_rows_per_key(candidates, "id", order, self.k)
+
+    def prepare(self, offers: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Offer ids in ascending order, and their vectors as the columns of a matrix."""
+        offers = offers.sort_by("id")
+        return offers["id"].to_numpy(), np.ascontiguousarray(self._vectors(offers).T)
+
+    def best(self, seekers: pa.RecordBatch, offer_ids: np.ndarray, offers: np.ndarray) -> pa.Table:
+        """Within one task: each seeker's best of the prepared offers that it does not exclude."""
+        if not len(seekers) or not len(offer_ids):
+            return MATCH_COLUMNS.empty_table()
+        ids, vectors, excluded = seekers["id"].to_numpy(), self._vectors(seekers), seekers["excluded"]
+        columns = pc.index_in(excluded.flatten(), pa.array(offer_ids))
+        barred_rows = pc.list_parent_indices(excluded).filter(columns.is_valid()).to_numpy()
+        barred_columns = columns.drop_null().to_numpy()
+
+        found, step = [], max(MIN_CHUNK_SEEKERS, CHUNK_SCORES // len(offer_ids))
+        for first in range(0, len(ids), step):
+            scores = vectors[first : first + step] @ offers
+            barred = slice(*np.searchsorted(barred_rows, [first, first + step]))
+            scores[barred_rows[barred] - first, barred_columns[barred]] = -np.inf
+            rows, places, best = best_columns(scores, self.k)
+            found.append((ids[first + rows], places + 1, offer_ids[best], scores[rows, best]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCH_COLUMNS)
+
+    def _vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(rows["features"])
+        return unit_rows(vectors) if self.cosine else vectors.astype(np.float64)

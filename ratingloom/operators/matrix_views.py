@@ -28,11 +28,6 @@ def preview(ratings: DataFrame, movies: DataFrame, k: int = PREVIEW_ROWS) -> Dat
     return first.select("place", *RATING_COLUMNS, "title", "genres")
 
 
-def count_by(ratings: DataFrame, key: str) -> DataFrame:
-    """Each user's or movie's number `n` of ratings."""
-    return ratings.groupBy(key).agg(F.count("*").alias("n"))
-
-
 def most_rated(movie_counts: DataFrame, movies: DataFrame, k: int = TOP_MOVIES) -> DataFrame:
     """The `k` movies with the highest `n`, and all that tie with the last, with their titles."""
     top = top_rows_with_ties(materialize(movie_counts).df, "n", k)

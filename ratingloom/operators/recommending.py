@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.matching import RATINGS_PER_VECTOR, match_broadcast, match_tiles
+from ratingloom.operators.matching import RATINGS_PER_VECTOR, Matcher
 from ratingloom.operators.sizing import Sized
 from ratingloom.session import task_count, task_rows
 
@@ -24,12 +24,12 @@ def top_unrated(
     spark = ratings.sparkSession
     n_groups = task_count(spark, users.n_rows * RATINGS_PER_VECTOR)
     seekers = users.df.selectExpr("user_id AS id", "features")
-    offers = movies.df.selectExpr("movie_id AS id", "features")
+    offers = movies.select(F.col("movie_id").alias("id"), "features")
     rated = lookup(ratings, movies.select("movie_id"), "movie_id", "left_semi")
     rated = rated.selectExpr("user_id AS id", "movie_id")
     if movies.fits_broadcast:
         seekers = _with_exclusions(seekers.repartition(n_groups, "id"), rated, ["id"])
-        matches = match_broadcast(seekers, offers, k)
+        matches = Matcher(k).by_broadcast(seekers, offers)
     else:
         n_shards = max(1, math.ceil(movies.n_rows * RATINGS_PER_VECTOR / task_rows(spark)))
         seekers = _with_exclusions(
@@ -38,9 +38,9 @@ def top_unrated(
             ["id", "shard"],
         )
         seekers = seekers.withColumn("group", _own_part("id", n_groups))
-        offers = offers.withColumn("shard", _own_part("id", n_shards))
-        offers = offers.repartition(n_groups, "id").withColumn("group", _every_part(n_groups))
-        matches = match_tiles(seekers, offers, ["group", "shard"], n_groups, k)
+        shards = offers.df.withColumn("shard", _own_part("id", n_shards))
+        shards = shards.repartition(n_groups, "id").withColumn("group", _every_part(n_groups))
+        matches = Matcher(k).in_tiles(seekers, shards, ["group", "shard"], n_groups)
     return matches.toDF("user_id", "place", "movie_id", "score")
 
 

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingloom.operators.sizing import Sized, materialize
+
 SIDES = ["user", "movie"]
 
 
+def count_by(ratings: DataFrame, key: str) -> DataFrame:
+    """Each user's or movie's number `n` of ratings."""
+    return ratings.groupBy(key).agg(F.count("*").alias("n"))
+
+
 def group_by_side(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per user and per movie in one scan, keyed by `side` and `id`."""
     ids = rows.selectExpr("*", "posexplode(array(user_id, movie_id)) AS (side, id)")
@@ -18,6 +25,16 @@ def one_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
 
 
+def materialize_sides(per_id: DataFrame) -> dict[str, Sized]:
+    """Compute a table of `side`, `id` and further numbers once, and measure each side's part."""
+    counts = {side: F.count_if(F.col("side") == side) for side in SIDES}
+    both = materialize(per_id, **counts)
+    return {
+        side: Sized.of_numbers(one_side(both.df, side), both.totals[side], len(per_id.columns))
+        for side in SIDES
+    }
+
+
 def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Put a table of users and a like table of movies into one, keyed by `side` and `id`."""
     users, movies = (

@@ -11,24 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import best_columns, to_lists, to_matrix
+from ratingloom.functions.linalg import best_columns, to_lists, to_matrix, unit_rows
 from ratingloom.functions.metrics import TIE_DECIMALS, tie_key
-from ratingloom.functions.vectors import dot
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.matching import (
-    CHUNK_SCORES,
-    RATINGS_PER_VECTOR,
-    best_offers,
-    match_tiles,
-    offer_matrix,
-)
+from ratingloom.operators.matching import CHUNK_SCORES, RATINGS_PER_VECTOR, Matcher
 from ratingloom.operators.ranking import top_rows_per_key
 from ratingloom.operators.sampling import SEED, sample_keys
 from ratingloom.operators.sizing import Sized, materialize
-from ratingloom.session import task_count, task_rows
+from ratingloom.session import concurrently, task_count, task_rows
 from ratingloom.sources.tables import literal_table
 
 NEIGHBOURS = 10
@@ -40,59 +34,60 @@ TRIAL_USERS = 512
 def similar_users(
     vectors: DataFrame, k: int = NEIGHBOURS, recall: float = TARGET_RECALL, seed: int = SEED
 ) -> DataFrame:
-    """For each user with a non-zero vector, about the `k` closest others and their true `cosine`."""
-    spark = vectors.sparkSession
-    users = materialize(_directions(vectors)).select("id", "features")
-    n_tasks = task_count(spark, users.n_rows * RATINGS_PER_VECTOR)
-    seekers = users.df.withColumn("excluded", F.array("id"))
-
-    n_landmarks = min(MAX_LANDMARKS, 1 + math.isqrt(users.n_rows) // 4)
-    drawn = sample_keys(seekers, "id", n_landmarks + TRIAL_USERS, seed).toArrow()
-    landmarks = np.unique(to_matrix(drawn["features"])[:n_landmarks], axis=0)
-
-    # Of many users with one direction, only the first k + 1 can be anybody's neighbours.
-    distinct = top_rows_per_key(users.df, "features", ["id"], k + 1).drop("place")
-    residents = materialize(distinct.withColumn("cell", _closest(distinct, landmarks, 1)[0])).df
-    n_residents = dict(residents.groupBy("cell").count().collect())
-
-    reach = _cells_for_recall(drawn[-TRIAL_USERS:], residents, landmarks, k, recall)
-    smallest = np.cumsum(sorted(n_residents.get(cell, 0) for cell in range(len(landmarks))))
-    reach = max(reach, 1 + int(np.searchsorted(smallest, k + 1)))
-    visits = materialize(seekers.withColumn("cell", _closest(seekers, landmarks, reach))).df
-    visits = visits.withColumn("cell", F.explode("cell"))
-
-    visits, residents = _cut_cells(visits, residents, n_residents)
-    matches = match_tiles(visits, residents, ["cell", "group", "shard"], n_tasks, k)
+    """For each user with a non-zero vector, about the `k` closest others and their `cosine`."""
+    spark, matcher = vectors.sparkSession, Matcher(k, cosine=True)
+    users = vectors.where("array_max(features) > 0 OR array_min(features) < 0")
+    users = users.selectExpr("user_id AS id", "features", "array(user_id) AS excluded")
+    n_users = users.count()
+    n_tasks = task_count(spark, n_users * RATINGS_PER_VECTOR)
+
+    n_landmarks = min(MAX_LANDMARKS, 1 + math.isqrt(n_users) // 4)
+    drawn = sample_keys(users, "id", n_landmarks + TRIAL_USERS, seed).toArrow()
+    landmarks = np.unique(unit_rows(to_matrix(drawn["features"])[:n_landmarks]), axis=0)
+
+    # Of many users with one vector, only the first k + 1 can be anybody's neighbours.
+    hashed = users.withColumn("vector", F.xxhash64("features"))
+    firsts = top_rows_per_key(hashed, "vector", ["id"], k + 1)
+    residents = _in_closest_cells(firsts.select("id", "features"), landmarks, 1)
+    n_residents, reach = concurrently(
+        spark,
+        lambda: _cell_sizes(residents),
+        lambda: _cells_for_recall(drawn[-TRIAL_USERS:], residents, landmarks, matcher, recall),
+    )
+    # Even the emptiest cells must together offer k users besides the visitor.
+    emptiest = np.cumsum(sorted(n_residents.get(cell, 0) for cell in range(len(landmarks))))
+    reach = max(reach, 1 + int(np.searchsorted(emptiest, k + 1)))
+    visitors = _in_closest_cells(users.repartition(n_tasks, "id"), landmarks, reach)
+
+    tiles = _cut_cells(visitors, residents, n_residents)
+    matches = matcher.in_tiles(*tiles, ["cell", "group", "shard"], n_tasks)
     cosine = tie_key(F.col("score")) / 10.0**TIE_DECIMALS
     return matches.withColumn("score", cosine).toDF("user_id", "place", "neighbour_id", "cosine")
 
 
-def _directions(vectors: DataFrame) -> DataFrame:
-    """The non-zero vectors scaled to length 1, so that inner products are cosines."""
-    features = F.col("features")
-    sized = vectors.withColumn("norm", F.sqrt(dot(features, features)))
-    unit = F.transform(features, lambda x: x / F.col("norm"))
-    nonzero = sized.where("array_max(features) > 0 OR array_min(features) < 0")
-    return nonzero.select(F.col("user_id").alias("id"), unit.alias("features"), "norm")
-
-
-def _closest(rows: DataFrame, landmarks: np.ndarray, reach: int) -> Column:
-    """The numbers of the `reach` landmarks closest to `features`, the closest first."""
-    shared = rows.sparkSession.sparkContext.broadcast(landmarks)
+def _in_closest_cells(users: DataFrame, landmarks: np.ndarray, reach: int) -> DataFrame:
+    """One row per user and `cell`, for the `reach` cells with the closest landmarks."""
+    shared = users.sparkSession.sparkContext.broadcast(landmarks)
 
     @F.arrow_udf("array<bigint>")
     def closest(features: pa.Array) -> pa.Array:
-        points = to_matrix(features)
+        points = unit_rows(to_matrix(features))
         n_chunks = min(len(points), 1 + len(points) * len(shared.value) // CHUNK_SCORES)
         chunks = np.array_split(points, n_chunks)
         cells = [best_columns(chunk @ shared.value.T, reach)[2] for chunk in chunks]
         return to_lists(np.concatenate(cells).reshape(len(points), -1))
 
-    return closest("features")
+    placed = materialize(users.withColumn("cell", closest("features")))
+    return placed.df.withColumn("cell", F.explode("cell"))
+
+
+def _cell_sizes(placed: DataFrame) -> dict[int, int]:
+    """The number of rows in each occupied cell: at most `MAX_LANDMARKS` entries."""
+    return dict(placed.groupBy("cell").count().collect())
 
 
 def _cells_for_recall(
-    trial: pa.Table, residents: DataFrame, landmarks: np.ndarray, k: int, recall: float
+    trial: pa.Table, residents: DataFrame, landmarks: np.ndarray, matcher: Matcher, recall: float
 ) -> int:
     """How many of their closest cells hold `recall` of the trial users' true neighbours."""
     if len(landmarks) < 2:
@@ -101,12 +96,12 @@ def _cells_for_recall(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            homes = pa.table({"match_id": batch["id"], "cell": batch["cell"]})
-            found = best_offers(seekers, *offer_matrix(batch), k).join(homes, "match_id")
-            yield from found.select(["id", "score", "cell"]).to_batches()
+            found = matcher.best(seekers, *matcher.prepare(batch))
+            cells = batch["cell"].take(pc.index_in(found["match_id"], batch["id"]))
+            yield from found.select(["id", "score"]).append_column("cell", cells).to_batches()
 
     candidates = residents.mapInArrow(scan, "id bigint, score double, cell bigint")
-    truth = top_rows_per_key(candidates, "id", [F.desc("score"), "cell"], k).toArrow()
+    truth = top_rows_per_key(candidates, "id", [F.desc("score"), "cell"], matcher.k).toArrow()
     closeness = to_matrix(seekers["features"]) @ landmarks.T
     rows = np.searchsorted(seekers["id"].to_numpy(), truth["id"].to_numpy())
     needed = [
@@ -117,14 +112,14 @@ def _cells_for_recall(
 
 
 def _cut_cells(
-    visits: DataFrame, residents: DataFrame, n_residents: dict[int, int]
+    visitors: DataFrame, residents: DataFrame, n_residents: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Cut a crowded cell's visitors into groups and its residents into shards that fit a task."""
-    spark = visits.sparkSession
+    spark = visitors.sparkSession
     per_task = max(1, task_rows(spark) // RATINGS_PER_VECTOR)
     parts = [
-        (cell, math.ceil(n_visits / per_task), math.ceil(n_residents[cell] / per_task))
-        for cell, n_visits in visits.groupBy("cell").count().collect()
+        (cell, math.ceil(n_visitors / per_task), math.ceil(n_residents[cell] / per_task))
+        for cell, n_visitors in _cell_sizes(visitors).items()
         if cell in n_residents
     ]
     layout = literal_table(spark, parts, "cell bigint, n_groups bigint, n_shards bigint")
@@ -137,4 +132,4 @@ def _cut_cells(
             f"explode(sequence(0, n_{other}s - 1)) AS {other}",
         )
 
-    return cut(visits, "group", "shard"), cut(residents, "shard", "group")
+    return cut(visitors, "group", "shard"), cut(residents, "shard", "group")

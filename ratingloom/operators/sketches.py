@@ -86,7 +86,9 @@ def estimate_most_active(ratings: DataFrame, k: int, tracked: int = TRACKED_IDS)
     """
     merge = f"approx_top_k_estimate(approx_top_k_combine({{}}, {tracked}), {k})"
     sketches = {side: (f"approx_top_k_accumulate({side}_id, {tracked})", merge) for side in SIDES}
-    summary = _summarize(ratings, sketches).first()
+    # Spark fails when it is asked to combine no sketches at all.
+    nothing = {"n": 0, "user": [], "movie": []}
+    summary = nothing if ratings.isEmpty() else _summarize(ratings, sketches).first()
 
     def leaders(side: str) -> DataFrame:
         key, named = f"{side}_id", summary[side]
@@ -96,5 +98,5 @@ def estimate_most_active(ratings: DataFrame, k: int, tracked: int = TRACKED_IDS)
             counts = ratings.groupBy(key).agg(F.count("*").alias("n_estimate"))
         return top_rows(counts, [F.desc("n_estimate"), key], k)
 
-    n_ratings = F.lit(summary.n).cast("long").alias("n_ratings")
+    n_ratings = F.lit(summary["n"]).cast("long").alias("n_ratings")
     return stack_sides(*map(leaders, SIDES)).select("side", "place", "id", "n_estimate", n_ratings)

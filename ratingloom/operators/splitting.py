@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.ratings import PAIR, RATING_COLUMNS, which_sides
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED, number_copies, stratified_draw
-from ratingloom.operators.sides import SIDES, group_by_side, one_side
+from ratingloom.operators.sides import group_by_side, materialize_sides
 from ratingloom.operators.sizing import Sized, materialize
 
 
@@ -23,23 +23,22 @@ class UnseenIds:
     They are far fewer than the ids that training has, so they are the side that gets joined.
     """
 
-    ids: Sized
+    by_side: dict[str, Sized]
 
     @classmethod
     def among(cls, rows: DataFrame, held: Column) -> "UnseenIds":
         """Find them in one table whose held-out rows are flagged by `held`."""
         per_id = group_by_side(rows, F.bool_and(held).alias("unseen"))
-        counts = {side: F.count_if(F.col("side") == side) for side in SIDES}
-        return cls(materialize(per_id.where("unseen"), **counts))
+        return cls(materialize_sides(per_id.where("unseen")))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add `unseen`: what training lacks ('user', 'movie' or 'both'), or null."""
         marked, flags = rows, []
-        for side in SIDES:
-            if n_ids := self.ids.totals[side]:
-                ids = one_side(self.ids.df, side).withColumnRenamed("unseen", f"unseen_{side}")
-                marked = lookup(marked, Sized.of_numbers(ids, n_ids, 2), f"{side}_id")
-            flags.append(F.col(f"unseen_{side}") if n_ids else F.lit(False))
+        for side, ids in self.by_side.items():
+            key, flag = f"{side}_id", f"unseen_{side}"
+            if ids.n_rows:
+                marked = lookup(marked, ids.select(key, F.col("unseen").alias(flag)), key)
+            flags.append(F.col(flag) if ids.n_rows else F.lit(False))
         return marked.select(*rows.columns, which_sides(*flags).alias("unseen"))
 
 
@@ -84,12 +83,10 @@ def split_three_ways(
 
 def require_known_ids(splits: DataFrame) -> None:
     """Raise unless every user and movie of every holdout occurs in the 'train' split."""
-    counts = UnseenIds.among(splits, F.col("split") != "train").ids.totals
-    if any(counts.values()):
-        raise ValueError(
-            f"{counts['user']} held-out users and {counts['movie']} held-out movies"
-            " do not occur in training"
-        )
+    unseen = UnseenIds.among(splits, F.col("split") != "train").by_side
+    n_users, n_movies = unseen["user"].n_rows, unseen["movie"].n_rows
+    if n_users or n_movies:
+        raise ValueError(f"training lacks {n_users} held-out users and {n_movies} held-out movies")
 
 
 def audit_holdout(train: DataFrame, probe: DataFrame) -> DataFrame:

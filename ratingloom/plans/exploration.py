@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ratingloom.functions.text import short_title
 from ratingloom.operators import histograms, matrix_views, profiling
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.matrix_views import GRID_SIZE, PREVIEW_ROWS, TOP_MOVIES, count_by
+from ratingloom.operators.matrix_views import GRID_SIZE, PREVIEW_ROWS, TOP_MOVIES
 from ratingloom.operators.ranking import top_rows
 from ratingloom.operators.sampling import SEED
-from ratingloom.operators.sides import one_side
+from ratingloom.operators.sides import count_by, one_side
 from ratingloom.operators.sizing import materialize
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs

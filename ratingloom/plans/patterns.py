@@ -25,11 +25,17 @@ def user_genre_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     model, genres = concurrently(
         spark, lambda: EffectsModel.fit(tables.ratings()), lambda: measure(listed)
     )
-    return (
-        lookup(model.residuals(tables.ratings()), genres, "movie_id", "inner")
-        .select("user_id", F.explode("genres").alias("genre"), "res")
+    tagged = lookup(tables.ratings(), genres, "movie_id", "inner")
+    per_genre = (
+        lookup(tagged, model.movies.select("movie_id", "b_i"), "movie_id", "inner")
+        .withColumn("genre", F.explode("genres"))
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"), F.avg("res").alias("mean_res"))
+        .agg(F.count("*").alias("n"), F.expr("avg(rating - b_i) AS level"))
+    )
+    # The user's effect is the same in each of their rows, so it is joined to the means only.
+    mean_res = (F.col("level") - model.mu - F.col("b_u")).alias("mean_res")
+    return per_genre.join(model.users.df.drop("n"), "user_id").select(
+        "user_id", "genre", "n", mean_res
     )
 
 
@@ -42,7 +48,9 @@ def movie_residual_neighbours(
     """Find for each movie those whose residuals rise and fall most like its own across users."""
     ratings = Tables(spark, data_dir).ratings()
     model = EffectsModel.fit(ratings)
-    return correlation.closest_movies(model.residuals(ratings), model.movies.df, k, min_common)
+    eligible = measure(model.movies.df.where(F.col("n") >= min_common).select("movie_id"))
+    matrix = model.residual_matrix(lookup(ratings, eligible, "movie_id", "left_semi"))
+    return correlation.closest_movies(matrix, eligible.n_rows, k, min_common)
 
 
 def residual_spectrum(spark: SparkSession, data_dir: str, k: int = RANK) -> DataFrame:

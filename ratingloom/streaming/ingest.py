@@ -19,16 +19,10 @@ class RatingIngest(StreamJob):
             spark, f"{folder}/quarantine", "file_name string, line_text string, status string"
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_ratings(stream)
-
     def write(self, batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            self.quarantine.append(rejected_ratings(batch), label)
-            self.table.append(accepted_ratings(batch), label)
-        finally:
-            batch.unpersist()
+        parsed = parse_ratings(batch)
+        self.quarantine.append(rejected_ratings(parsed), label)
+        self.table.append(accepted_ratings(parsed), label)
 
 
 class CurrentRatings(StreamJob):

@@ -10,8 +10,7 @@ from ratingloom.functions.metrics import error_totals, scored_rmse
 from ratingloom.functions.ratings import is_valid, on_scale
 from ratingloom.operators.changes import RATE
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.sides import SIDES, group_by_side, one_side
-from ratingloom.operators.sizing import Sized, materialize
+from ratingloom.operators.sides import group_by_side, materialize_sides
 from ratingloom.streaming.sink import StreamJob
 
 WINDOW_DAYS = 7
@@ -63,13 +62,7 @@ class DailyProfile(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame):
         super().__init__(spark, folder)
-        ids = materialize(
-            group_by_side(train, F.lit(True).alias("known")),
-            **{side: F.count_if(F.col("side") == side) for side in SIDES},
-        )
-        self.known = {
-            side: Sized.of_numbers(one_side(ids.df, side), ids.totals[side], 2) for side in SIDES
-        }
+        self.known = materialize_sides(group_by_side(train, F.lit(True).alias("known")))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         facts = stream.where(is_valid() & (F.col("event_kind") == RATE)).selectExpr(

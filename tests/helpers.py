@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingloom.plans.common_sql import RESIDUALS
-from ratingloom.sources.commits import OutputTable
+from ratingloom.sources.commits import CommitFolder, OutputTable
 from ratingloom.sources.tables import SCHEMAS, literal_table
 
 
@@ -92,6 +93,27 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before(output: str, label: str | None = None) -> Iterator[None]:
+    """Stop a job once it has written an output's files but before it has made them visible."""
+    commit = CommitFolder.commit
+
+    def interrupted(self, kind, own_label, write):
+        def write_then_stop(folder):
+            write(folder)
+            raise Stopped
+
+        stops = self.path.endswith(f"/{output}") and label in (None, own_label)
+        commit(self, kind, own_label, write_then_stop if stops else write)
+
+    with patch.object(CommitFolder, "commit", interrupted):
+        yield
+
+
 def _plain_type(column: pa.Field) -> str:
     kind = column.type
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
