@@ -121,6 +121,13 @@ def sparsity_sample(
     return matrix_views.rated_grid(Tables(spark, data_dir).ratings(), users, k, seed)
 
 
+def rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each movie that occurs in training once, with its title and its number of ratings."""
+    tables = Tables(spark, data_dir)
+    counts = count_by(tables.ratings(), "movie_id")
+    return counts.join(tables.read("movies"), "movie_id", "left").select("movie_id", "title", "n")
+
+
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten titles to headings and count the movies that share each heading."""
     movies = Tables(spark, data_dir).read("movies")

@@ -121,6 +121,11 @@ SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids,
 FROM cells GROUP BY user_id
 """
 
+RATED_TITLES = f"""
+WITH {TRAIN}
+SELECT movie_id, title, count(*) AS n FROM train NATURAL LEFT JOIN movies GROUP BY ALL
+"""
+
 CLEAN_TITLES = f"""
 SELECT *, nullif(count(short_title) OVER (PARTITION BY short_title), 0) AS n_sharing
 FROM (SELECT movie_id, if(title IS NULL, NULL, {SHORT_TITLE}) AS short_title FROM movies)

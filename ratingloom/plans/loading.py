@@ -10,10 +10,23 @@ from ratingloom.operators.lookup import with_catalogue
 from ratingloom.session import concurrently
 from ratingloom.sources import archive
 from ratingloom.sources.outputs import JobOutputs
-from ratingloom.sources.replay import restore_text
+from ratingloom.sources.replay import LINE_END, restore_text
 from ratingloom.sources.tables import Tables
 
 
+class ArchiveFiles(NamedTuple):
+    """Where the text files of an archive lie, and what ends their lines if that is known."""
+
+    ratings_path: str
+    movies_path: str
+    line_end: str | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        """Both locations."""
+        return [self.ratings_path, self.movies_path]
+
+
 class Archive(NamedTuple):
     """A loaded archive: its accepted ratings with titles and genres, and its catalogue."""
 
@@ -39,7 +52,8 @@ def load_rating_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the archive whose lines are stored in the tables into one typed, joined table."""
-    return load_archive_files(spark, *restore_archive(spark, data_dir, out_dir), out_dir)
+    files = restore_archive(spark, data_dir, out_dir)
+    return stage_archive(JobOutputs(spark, "load_archive", out_dir, files.paths), files).ratings
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,15 +76,15 @@ def load_archive_files(
     spark: SparkSession, ratings_path: str, movies_path: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load raw rating and catalogue text files into one typed, joined table."""
-    outputs = JobOutputs(spark, "load_archive", out_dir, [ratings_path, movies_path])
-    return stage_archive(outputs, ratings_path, movies_path).ratings
+    files = ArchiveFiles(ratings_path, movies_path)
+    return stage_archive(JobOutputs(spark, "load_archive", out_dir, files.paths), files).ratings
 
 
-def stage_archive(outputs: JobOutputs, ratings_path: str, movies_path: str) -> Archive:
+def stage_archive(outputs: JobOutputs, files: ArchiveFiles) -> Archive:
     """Write the joined ratings, the catalogue, its repeated ids, and all rejected lines."""
     spark = outputs.spark
-    rating_lines = archive.parse_ratings(archive.read_lines(spark, ratings_path))
-    movie_lines = archive.parse_movies(archive.read_lines(spark, movies_path))
+    rating_text, movie_text = (archive.read_lines(spark, at, files.line_end) for at in files.paths)
+    rating_lines, movie_lines = archive.parse_ratings(rating_text), archive.parse_movies(movie_text)
 
     def rejected_lines() -> DataFrame:
         ratings = archive.rejected_ratings(rating_lines).withColumn("source", F.lit("ratings"))
@@ -88,12 +102,14 @@ def stage_archive(outputs: JobOutputs, ratings_path: str, movies_path: str) -> A
     return Archive(ratings, movies)
 
 
-def restore_archive(spark: SparkSession, data_dir: str, out_dir: str | None) -> list[str]:
-    """Write the stored rating and catalogue lines back as text files, and return both folders."""
+def restore_archive(spark: SparkSession, data_dir: str, out_dir: str | None) -> ArchiveFiles:
+    """Write the stored rating and catalogue lines back as text files."""
     tables = Tables(spark, data_dir)
     outputs = JobOutputs(spark, "archive", out_dir, tables.paths("rating_lines", "movie_lines"))
-    return concurrently(
-        spark,
-        lambda: restore_text(outputs, "rating_files", tables.read("rating_lines").drop("file_name"))[0],
-        lambda: restore_text(outputs, "movie_files", tables.read("movie_lines"))[0],
-    )
+
+    def restore(name: str) -> str:
+        folder, _ = restore_text(outputs, name, tables.read(name).select("line_text"))
+        return folder
+
+    paths = concurrently(spark, lambda: restore("rating_lines"), lambda: restore("movie_lines"))
+    return ArchiveFiles(*paths, LINE_END)

@@ -20,7 +20,8 @@ def stream_ingest_ratings(
     tables = Tables(spark, data_dir)
     outputs = JobOutputs(spark, "stream_ingest_ratings", out_dir, tables.paths("rating_lines"))
     inbox, n_files = replay.restore_text(outputs, "inbox", tables.read("rating_lines"))
-    lines = replay.stream_lines(spark, inbox, replay.files_per_batch(n_files, n_batches))
+    max_files = replay.files_per_batch(n_files, n_batches)
+    lines = replay.stream_lines(spark, inbox, max_files, replay.LINE_END)
     return RatingIngest(spark, stream_folder(outputs)).catch_up(lines)
 
 

@@ -15,18 +15,19 @@ from ratingloom.plans.factorization import (
     score_hybrid,
     stage_hybrid,
 )
-from ratingloom.plans.loading import restore_archive, stage_archive
+from ratingloom.plans.loading import ArchiveFiles, restore_archive, stage_archive
 from ratingloom.plans.regularization import score_regularized, stage_regularized_model
 from ratingloom.plans.splitting import stage_splits
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs
+from ratingloom.sources.tables import Tables
 
 
 def full_rating_study(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Run the whole study on the archive whose lines are stored in the tables."""
-    return study_archive_files(spark, *restore_archive(spark, data_dir, out_dir), out_dir, seed)
+    return _study_archive(spark, restore_archive(spark, data_dir, out_dir), out_dir, seed)
 
 
 def study_archive_files(
@@ -36,15 +37,35 @@ def study_archive_files(
     out_dir: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Run the whole study on raw rating and catalogue text files.
+    """Run the whole study on raw rating and catalogue text files."""
+    return _study_archive(spark, ArchiveFiles(ratings_path, movies_path), out_dir, seed)
 
-    Five models are fitted on the training split and compared on the test split. The last of them is
-    then fitted again on both and measured once on the validation split, which no fit has seen.
-    Every stage is written, and a rerun with the same `out_dir` starts at the first unfinished one.
+
+def model_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Run the study on the typed ratings, which need no loading."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.paths("ratings", "movies")
+    outputs = JobOutputs(spark, "model_comparison", out_dir, inputs, seed=seed)
+    return stage_study(outputs, tables.ratings(), tables.read("movies"), seed)
+
+
+def _study_archive(
+    spark: SparkSession, files: ArchiveFiles, out_dir: str | None, seed: int
+) -> DataFrame:
+    outputs = JobOutputs(spark, "study", out_dir, files.paths, seed=seed)
+    return stage_study(outputs, *stage_archive(outputs, files), seed)
+
+
+def stage_study(outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, seed: int) -> DataFrame:
+    """Split valid ratings, fit and measure all models, and return the six result rows.
+
+    Five models are fitted on the training split and compared on the test split. The last of them
+    is then fitted again on both and measured once on the validation split, which no fit has seen.
+    Every stage is written, and a rerun does only those that are unfinished.
     """
-    outputs = JobOutputs(spark, "study", out_dir, [ratings_path, movies_path], seed=seed)
-    archive = stage_archive(outputs, ratings_path, movies_path)
-    splits = stage_splits(outputs, archive.ratings, archive.movies, HOLDOUT_SHARE, seed)
+    splits = stage_splits(outputs, ratings, movies, HOLDOUT_SHARE, seed)
     train, test, validation = (read_split(splits, name) for name in ("train", "test", "validation"))
     effects = outputs.model("effects_model", EffectsModel, lambda: EffectsModel.fit(train))
 
@@ -54,7 +75,7 @@ def study_archive_files(
 
     def describe() -> None:
         outputs.stage("profile", lambda: matrix_profile(train))
-        outputs.stage("extreme_movies", lambda: best_and_worst(effects.movies.df, archive.movies))
+        outputs.stage("extreme_movies", lambda: best_and_worst(effects.movies.df, movies))
         record("baselines", "test", score_baselines(effects, test))
 
     def regularize() -> None:
@@ -70,5 +91,5 @@ def study_archive_files(
         _, predictions = stage_hybrid(outputs, "final", dev, validation, seed)
         record("final", "validation", score_hybrid(predictions, FINAL_STEP))
 
-    concurrently(spark, validate, factorize, regularize, describe)
+    concurrently(outputs.spark, validate, factorize, regularize, describe)
     return outputs.results().orderBy("step")

@@ -22,9 +22,9 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, in a column `line_text`."""
-    return spark.read.schema("line_text string").text(path)
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The `line_text` of the files at `path`. Without a `line_end`, any of the usual ones counts."""
+    return spark.read.schema("line_text string").text(path, lineSep=line_end)
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:

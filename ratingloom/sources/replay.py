@@ -18,6 +18,8 @@ MIN_BATCHES = 2
 MAX_FILES_PER_BATCH = 1000
 
 DELIVERY = "delivery"
+# Restored files end their lines with this alone; a carriage return in them is part of the line.
+LINE_END = "\n"
 
 
 def files_per_batch(n_files: int, n_batches: int) -> int:
@@ -38,15 +40,15 @@ def restore_text(outputs: JobOutputs, name: str, lines: DataFrame) -> tuple[str,
     return table.folder(table.current()[0]), len(written.inputFiles())
 
 
-def stream_lines(spark: SparkSession, inbox: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The `line_text` of text files as they arrive in `inbox`, with the `file_name` they came in."""
-    lines = spark.readStream.load(
-        inbox,
-        format="text",
-        schema="line_text string",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=max_files,
-    )
+def stream_lines(
+    spark: SparkSession,
+    inbox: str,
+    max_files: int = MAX_FILES_PER_BATCH,
+    line_end: str | None = None,
+) -> DataFrame:
+    """The `line_text` of text files as they arrive in `inbox`, with their `file_name`."""
+    reader = spark.readStream.schema("line_text string").option("maxFilesPerTrigger", max_files)
+    lines = reader.text(inbox, lineSep=line_end, recursiveFileLookup=True)
     folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     restored = F.unhex(F.substring_index(folder, "=x", -1)).cast("string")
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

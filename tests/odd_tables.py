@@ -19,7 +19,7 @@ CATALOGUE = [
     (106, "A, The B, The", "Comedy"),
     (107, "Here, There", "Comedy"),
     (108, "Café", "Fable"),
-    (109, "Café", "Fable"),
+    (109, "Cafe\u0301", "Fable"),
     (110, "Two\nlines, The: end", "Fable|War"),
     (111, "user_id", "War"),
     (112, "$1 \\ , The", "War"),
@@ -51,9 +51,10 @@ RATING_LINES = [
     "1::100::3,5::10",
     "1::100::NaN::10",
     "1::100::４::10",
-    "1::100::4::10 ",
-    "1::100::4::10 ",
+    "1::100::4::10\u00a0",
+    "1::100::4::10\u2028",
     "1::100::4::1 0",
+    "1::100::4::10\r",
     "1::100::0::10",
     "1::100::5.5::10",
     "1::100::" + "9" * 400 + "::10",
