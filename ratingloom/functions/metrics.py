@@ -38,5 +38,5 @@ def strict_rmse() -> Column:
 
 
 def tie_key(score: Column) -> Column:
-    """An integer that sorts like `score` but ignores the noise that summation order leaves."""
-    return F.rint(score * 10.0**TIE_DECIMALS).cast("long")
+    """A whole number that sorts like `score` but ignores the noise that summation leaves."""
+    return F.rint(score * 10.0**TIE_DECIMALS)

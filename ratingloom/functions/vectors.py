@@ -20,6 +20,11 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def piece(vector: str, span: slice) -> Column:
+    """The elements of an array column that a Python slice names."""
+    return F.slice(vector, span.start + 1, span.stop - span.start)
+
+
 def random_vector(key: str, length: int, seed: int, scale: Column) -> Column:
     """`length` numbers between -scale and scale that depend only on the key and the seed."""
     return F.transform(

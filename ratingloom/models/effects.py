@@ -17,7 +17,7 @@ from ratingloom.operators.blocks import BlockMatrix
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sides import stack_sides
 from ratingloom.operators.sizing import Sized, materialize
-from ratingloom.operators.skew import merge_busy_users
+from ratingloom.operators.skew import UserCounts
 from ratingloom.session import concurrently
 from ratingloom.sources.commits import REPLACE, CommitFolder
 
@@ -118,6 +118,11 @@ class EffectsModel:
         """Like `base`, but an absent effect counts as zero."""
         return self.mu + F.expr("coalesce(b_i, 0)") + F.expr("coalesce(b_u, 0)")
 
+    @property
+    def user_counts(self) -> UserCounts:
+        """How the training ratings are spread over the users."""
+        return UserCounts(self.users.df, self.n_ratings)
+
     def predictions_by_method(self) -> dict[str, Column]:
         """The three nested models, simplest first, over attached rows."""
         return {"mean": self.mu, "movie": self.mu + F.col("b_i"), "movie_user": self.base}
@@ -135,8 +140,8 @@ class EffectsModel:
         rows = lookup(ratings, self.movies.select("movie_id", "b_i"), "movie_id", "inner")
         total = F.col("rating") - self.mu - F.col("b_i")
         rows = rows.select(*PAIR, F.lit(1).alias("weight"), total.alias("total"))
-        users = self.users.df
-        return BlockMatrix(merge_busy_users(rows, users, self.n_ratings), users, self.n_ratings)
+        rows = self.user_counts.merge_busy(rows, ["weight", "total"])
+        return BlockMatrix(rows, self.users.df, self.n_ratings)
 
     def predict(self, pairs: DataFrame, cold_start: str = "strict") -> DataFrame:
         """Add both effects and the unclamped `pred`, under one of the `COLD_START_POLICIES`."""

@@ -70,7 +70,8 @@ class RatingEstimator(Estimator, _RatingParams):
         rating = F.col(self.getLabelCol()).cast("double").alias("rating")
         ratings = dataset.select(*self._pair(), rating).where(is_valid())
         fitted = EffectsModel.fit(ratings, self.getOrDefault(self.penalty))
-        factors = FactorSettings(*map(self.getOrDefault, (self.nFactors, self.userL2, self.movieL2)))
+        factor_params = (self.nFactors, self.userL2, self.movieL2)
+        factors = FactorSettings(*map(self.getOrDefault, factor_params))
         if factors.n_factors:
             fitted = fit_hybrid(ratings, factors, self.getSeed(), fitted)
         return self._copyValues(RatingPredictor(fitted))

@@ -1,13 +1,13 @@
 """Factorizing residuals by alternating least squares.
 
 The objective is the sum over ratings of `(res - p.q)^2 + user_l2 |p|^2 + movie_l2 |q|^2`.
-`pyspark.ml`'s ALS is not used: it gathers all ratings of a movie in one task, takes only 32-bit ids,
-and has neither two penalties nor weights for repeated pairs. Here a movie's normal equations are
-summed from per-block shares, so no task grows with a movie's popularity.
+`pyspark.ml`'s ALS is not used: it gathers all ratings of a movie in one task, takes only 32-bit
+ids, and has neither two penalties nor weights for repeated pairs. Here a movie's normal equations
+are summed from per-block shares, so no task grows with a movie's popularity.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.functions.linalg import SparseRows, fit_rows, row_moments, solve_ridge
-from ratingloom.functions.vectors import RANK, random_vector
+from ratingloom.functions.vectors import RANK, piece, random_vector
 from ratingloom.models.effects import EffectsModel
-from ratingloom.operators.blocks import movie_vectors
+from ratingloom.operators.blocks import BlockMatrix, MovieVectors, movie_vectors
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sampling import SEED
 from ratingloom.operators.sizing import Sized, materialize
@@ -49,7 +49,7 @@ class Factors(NamedTuple):
 
     users: DataFrame
     movies: DataFrame
-    objectives: list[list[float]]
+    objectives: dict[FactorSettings, list[float]]
 
 
 def spans(widths: Sequence[int]) -> list[slice]:
@@ -67,29 +67,33 @@ def factorize(
 ) -> Factors:
     """Learn factors for the residuals that `effects` leaves on its own training ratings.
 
-    Several candidates are trained in the same passes; their factors lie end to end in `features`.
+    Several candidates share the passes, and each drops out once it has settled. Their factors lie
+    end to end in `features`.
     """
-    if any(min(settings) <= 0 for settings in candidates):
-        raise ValueError("the number of factors and both penalties must be positive")
-    n_movies = effects.movies.n_rows
-    width = sum(settings.n_factors for settings in candidates)
-    n_sums = n_movies * sum(map(_n_equation_terms, candidates))
-    fit_users, sum_equations, fit_movies = (
-        partial(step, tuple(candidates)) for step in (_fit_users, _sum_equations, _fit_movies)
-    )
+    if any(min(each) <= 0 for each in candidates) or len(set(candidates)) < len(candidates):
+        raise ValueError("candidates must differ, and have positive sizes and penalties")
+    n_movies, layout = effects.movies.n_rows, _lay_out(candidates)
+    width = sum(each.n_factors for each in candidates)
     start = random_vector("movie_id", width, seed, F.lit(START_SCALE)).cast("array<float>")
     start = effects.movies.df.select("movie_id", start.alias("features"))
     movies = movie_vectors(Sized.of_numbers(start, n_movies, width))
-    objectives = []
+    latest = {each: (movies, span) for each, span in layout.items()}
+    objectives = {each: [] for each in candidates}
+    active = dict(layout) if n_movies else {}
+
     with effects.residual_matrix(ratings) as matrix:
-        while n_movies and len(objectives) < max_iterations and not _settled(objectives, tolerance):
-            fitted = matrix.sweep(movies, fit_users, sum_equations, n_sums, fit_movies)
-            movies = movie_vectors(Sized.of_numbers(fitted, n_movies, width + len(candidates)))
-            totals = movies.condense(partial(np.sum, axis=0, keepdims=True, dtype=np.float64))
-            objectives.append(totals[0, width:].tolist())
-        users = materialize(matrix.user_vectors(movies, fit_users).drop("n")).df
-    factors_only = movies.frame().withColumn("features", F.slice("features", 1, width))
-    return Factors(users, factors_only, objectives)
+        while active:
+            movies, reached = _improve(matrix, movies, active, n_movies)
+            for (each, span), objective in zip(_lay_out(list(active)).items(), reached):
+                latest[each], active[each] = (movies, span), span
+                objectives[each].append(objective)
+                if len(objectives[each]) >= max_iterations or _settled(objectives[each], tolerance):
+                    del active[each]
+        final = _end_to_end(list(latest.values()))
+        if len(candidates) > 1:
+            movies = movie_vectors(Sized.of_numbers(final, n_movies, width))
+        users = materialize(matrix.user_vectors(movies, partial(_fit_users, layout)).drop("n"))
+    return Factors(users.df, final, objectives)
 
 
 def refit_users(
@@ -101,11 +105,43 @@ def refit_users(
     return effects.residual_matrix(covered).user_vectors(fixed, partial(fit_rows, penalty=user_l2))
 
 
-def _settled(objectives: list[list[float]], tolerance: float) -> bool:
+def _lay_out(candidates: Sequence[FactorSettings]) -> dict[FactorSettings, slice]:
+    return dict(zip(candidates, spans([each.n_factors for each in candidates])))
+
+
+def _improve(
+    matrix: BlockMatrix, movies: MovieVectors, layout: Mapping[FactorSettings, slice], n_movies: int
+) -> tuple[MovieVectors, list[float]]:
+    """Refit the users and then the movies of the candidates in `layout`; give their objectives."""
+    candidates = list(layout)
+    fitted = matrix.sweep(
+        movies,
+        user_step=partial(_fit_users, dict(layout)),
+        movie_step=partial(_sum_equations, candidates),
+        n_sums=n_movies * sum(map(_n_equation_terms, candidates)),
+        finish=partial(_fit_movies, candidates),
+    )
+    width = sum(each.n_factors + 1 for each in candidates)
+    improved = movie_vectors(Sized.of_numbers(fitted, n_movies, width))
+    totals = improved.condense(partial(np.sum, axis=0, keepdims=True, dtype=np.float64))
+    return improved, totals[0, -len(candidates) :].tolist()
+
+
+def _settled(objectives: Sequence[float], tolerance: float) -> bool:
     if len(objectives) < 2:
         return False
-    before, now = np.array(objectives[-2:])
-    return bool(np.all(before - now <= tolerance * np.abs(before)))
+    before, now = objectives[-2:]
+    return before - now <= tolerance * abs(before)
+
+
+def _end_to_end(pieces: Sequence[tuple[MovieVectors, slice]]) -> DataFrame:
+    """Join pieces of several sets of movie vectors into one `features` column."""
+    parts = [
+        vectors.frame().select("movie_id", piece("features", span).alias(f"part_{at}"))
+        for at, (vectors, span) in enumerate(pieces)
+    ]
+    joined = reduce(lambda left, right: left.join(right, "movie_id"), parts)
+    return joined.select("movie_id", F.concat(*joined.columns[1:]).alias("features"))
 
 
 def _n_equation_terms(settings: FactorSettings) -> int:
@@ -114,17 +150,17 @@ def _n_equation_terms(settings: FactorSettings) -> int:
 
 
 def _fit_users(
-    candidates: Sequence[FactorSettings], by_user: SparseRows, movies: np.ndarray
+    layout: Mapping[FactorSettings, slice], by_user: SparseRows, movies: np.ndarray
 ) -> np.ndarray:
-    pieces = zip(candidates, spans([settings.n_factors for settings in candidates]))
-    return np.hstack([fit_rows(by_user, movies[:, at], each.user_l2) for each, at in pieces])
+    fitted = [fit_rows(by_user, movies[:, span], each.user_l2) for each, span in layout.items()]
+    return np.hstack(fitted)
 
 
 def _sum_equations(
     candidates: Sequence[FactorSettings], by_movie: SparseRows, users: np.ndarray
 ) -> np.ndarray:
     equations = []
-    for settings, span in zip(candidates, spans([each.n_factors for each in candidates])):
+    for settings, span in _lay_out(candidates).items():
         upper = np.flatnonzero(np.tri(settings.n_factors + 1).T)
         terms = np.empty((len(by_movie.starts), _n_equation_terms(settings)), users.dtype)
         for rows, weights, moments in row_moments(by_movie, users[:, span]):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.metrics import root_mean_square
 from ratingloom.functions.ratings import clamp
-from ratingloom.functions.vectors import dot
+from ratingloom.functions.vectors import dot, piece
 from ratingloom.models.effects import EffectsModel
 from ratingloom.models.factorization import FactorSettings, factorize, spans
 from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
@@ -38,7 +38,7 @@ class HybridModel(EffectsModel):
         )
 
     def predict(self, pairs: DataFrame, cold_start: str = "strict") -> DataFrame:
-        """Add `base`, the effects' prediction, and `pred`, which adds the factors and is clamped."""
+        """Add `base`, from the effects, and `pred`, which adds the factors and is clamped."""
         attached = super().predict(pairs, cold_start).withColumnRenamed("pred", "base")
         taste = F.coalesce(dot(F.col("p"), F.col("q")), F.lit(0.0))
         scored = attached.withColumn("score", F.col("base") + taste)
@@ -50,7 +50,7 @@ class HybridModel(EffectsModel):
         one = F.lit(1.0)
         users = _extended(self.users, "user_id", one, self.mu + F.col("b_u"))
         movies = _extended(self.movies, "movie_id", F.col("b_i"), one)
-        best = top_unrated(users, movies, ratings, k)
+        best = top_unrated(users, movies, ratings, self.user_counts, k)
         return best.withColumn("pred", clamp(F.col("score"))).drop("score")
 
     def factors_by_side(self) -> DataFrame:
@@ -84,8 +84,8 @@ def tune_hybrid(
     together = _fit_together(train, EffectsModel.fit(train), candidates, seed)
     pieces = spans([settings.n_factors for settings in candidates])
     scores = {
-        f"score_{at}": together.base + dot(_piece("p", piece), _piece("q", piece))
-        for at, piece in enumerate(pieces)
+        f"score_{at}": together.base + dot(piece("p", span), piece("q", span))
+        for at, span in enumerate(pieces)
     }
     predictions = [together.base, *(clamp(F.col(name)) for name in scores)]
     n, base_rmse, *errors = (
@@ -96,7 +96,7 @@ def tune_hybrid(
     )
     best = errors.index(min(errors)) if n else 0
     rows = [(*candidates[at], n, base_rmse, rmse, at == best) for at, rmse in enumerate(errors)]
-    kept = _piece("features", pieces[best])
+    kept = piece("features", pieces[best])
     model = _assemble(
         together,
         together.movies.df.withColumn("features", kept),
@@ -130,10 +130,6 @@ def _assemble(
     )
 
 
-def _piece(vector: str, span: slice) -> Column:
-    return F.slice(vector, span.start + 1, span.stop - span.start)
-
-
 def _extended(side: Sized, key: str, *coordinates: Column) -> Sized:
     features = F.concat(F.col("features").cast("array<double>"), F.array(*coordinates))
     return side.select(key, features.alias("features"))

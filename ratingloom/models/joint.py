@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from ratingloom.functions.ratings import PAIR
 from ratingloom.models.effects import PENALTY, EffectsModel, MovieTotals
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.sides import count_by
 from ratingloom.operators.sizing import Sized, materialize
-from ratingloom.operators.skew import merge_busy_users
+from ratingloom.operators.skew import UserCounts
 from ratingloom.session import concurrently
 
 # How far, in stars, an effect may lie from the exact minimizer.
@@ -46,22 +45,13 @@ def fit_jointly(
     if penalty <= 0:
         raise ValueError("the joint fit has a unique solution only for a positive penalty")
     totals, user_counts = concurrently(
-        ratings.sparkSession,
-        lambda: MovieTotals.of(ratings),
-        lambda: materialize(count_by(ratings, "user_id")).df,
+        ratings.sparkSession, lambda: MovieTotals.of(ratings), lambda: UserCounts.of(ratings)
     )
     overall = totals.table.totals
-    offsets = ratings.select(
-        *PAIR, F.lit(1).alias("weight"), (F.col("rating") - totals.mu).alias("total")
-    )
-    cells = (
-        merge_busy_users(offsets, user_counts, overall["n_ratings"])
-        .repartition("user_id")
-        .groupBy(*PAIR)
-        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("offset"))
-        .withColumn("share", F.col("weight") / (_per_user(F.col("weight")) + penalty))
-        .persist()
-    )
+    offset = (F.col("rating") - totals.mu).alias("offset")
+    cells = ratings.select(*PAIR, F.lit(1).alias("weight"), offset)
+    share = F.col("weight") / (_per_user(F.col("weight")) + penalty)
+    cells = user_counts.merge_busy(cells, ["weight", "offset"]).withColumn("share", share).persist()
     try:
         system = _movie_system(cells, penalty)
         solved, iterations, bound = _solve(cells, system, penalty, tolerance, max_iterations)

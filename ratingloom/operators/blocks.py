@@ -75,9 +75,8 @@ def _pack(key: tuple[pa.Scalar], rows: pa.Table, effects: pa.Table) -> pa.Table:
     (user_ids, users), (movie_ids, movies) = encode(rows["user_id"]), encode(rows["movie_id"])
     cells, merged = np.unique(users.astype(np.int64) << 32 | movies, return_inverse=True)
     users, movies = (cells >> 32).astype(np.int32), cells.astype(np.int32)
-    weights, totals = (
-        np.bincount(merged, rows[name].to_numpy()).astype(np.float64) for name in ("weight", "total")
-    )
+    weights = np.bincount(merged, rows["weight"].to_numpy()).astype(np.float64)
+    totals = np.bincount(merged, rows["total"].to_numpy())
     b_u = effects["b_u"].take(pc.index_in(user_ids, effects["user_id"])).to_numpy()
     values, movie_order = totals / weights - b_u[users], np.argsort(movies).astype(np.int32)
     parts = (user_ids, movie_ids, users, movies, weights, values, movie_order)

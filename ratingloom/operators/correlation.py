@@ -80,7 +80,7 @@ def closest_movies(
 
 
 def _deal_strips(n_strips: int, block: Block) -> Iterator[pa.RecordBatch]:
-    """Per strip and partner strip: the strip's cells from users who also have some in the partner."""
+    """Per strip and partner strip: the strip's cells of the users who have some in both."""
     strips = scatter(block.movie_ids, n_strips)[block.movies]
     order = np.argsort(strips, kind="stable")
     for partner in np.unique(strips):
@@ -88,15 +88,15 @@ def _deal_strips(n_strips: int, block: Block) -> Iterator[pa.RecordBatch]:
         in_partner[block.users[strips == partner]] = True
         cells = order[in_partner[block.users[order]]]
         own, firsts = np.unique(strips[cells], return_index=True)
-        offsets = np.append(firsts, len(cells))
+        per_strip = partial(pa.ListArray.from_arrays, np.append(firsts, len(cells)))
         yield pa.record_batch(
             {
                 "block": np.full(len(own), block.block, np.int32),
                 "strip": own,
                 "partner": np.full(len(own), partner),
-                "user_ids": pa.ListArray.from_arrays(offsets, block.user_ids[block.users[cells]]),
-                "movie_ids": pa.ListArray.from_arrays(offsets, block.movie_ids[block.movies[cells]]),
-                "values": pa.ListArray.from_arrays(offsets, block.values[cells]),
+                "user_ids": per_strip(block.user_ids[block.users[cells]]),
+                "movie_ids": per_strip(block.movie_ids[block.movies[cells]]),
+                "values": per_strip(block.values[cells]),
             }
         )
 
@@ -151,9 +151,9 @@ def _strongest_pairs(sums: pa.Table, k: int, min_common: int) -> pa.Table:
     common = np.zeros(scores.shape, np.int64)
     common[cells] = n[varied]
 
-    def best(own: np.ndarray, other: np.ndarray, counts: np.ndarray, values: np.ndarray) -> pa.Table:
+    def best(own: np.ndarray, other: np.ndarray, n: np.ndarray, values: np.ndarray) -> pa.Table:
         rows, _, columns = best_columns(np.ascontiguousarray(values), k)
-        chosen = [own[rows], other[columns], counts[rows, columns], values[rows, columns]]
+        chosen = [own[rows], other[columns], n[rows, columns], values[rows, columns]]
         return pa.table(chosen, ["movie_id", "neighbour_id", "n_common", "correlation"])
 
     return pa.concat_tables(

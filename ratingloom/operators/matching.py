@@ -61,8 +61,9 @@ class Matcher(NamedTuple):
             found = [self.best(batch, *prepared) for batch in tile_seekers.to_batches()]
             return pa.concat_tables([MATCH_COLUMNS.empty_table(), *found])
 
-        left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (seekers, offers))
-        candidates = left.cogroup(right).applyInArrow(run, MATCH_SCHEMA)
+        left, right = (side.repartition(n_tasks, *tile) for side in (seekers, offers))
+        tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
+        candidates = tiles.applyInArrow(run, MATCH_SCHEMA)
         order = [tie_key(F.col("score")).desc(), "match_id"]
         return top_rows_per_key(candidates, "id", order, self.k)
 
@@ -75,7 +76,8 @@ class Matcher(NamedTuple):
         """Within one task: each seeker's best of the prepared offers that it does not exclude."""
         if not len(seekers) or not len(offer_ids):
             return MATCH_COLUMNS.empty_table()
-        ids, vectors, excluded = seekers["id"].to_numpy(), self._vectors(seekers), seekers["excluded"]
+        ids, vectors = seekers["id"].to_numpy(), self._vectors(seekers)
+        excluded = seekers["excluded"]
         columns = pc.index_in(excluded.flatten(), pa.array(offer_ids))
         barred_rows = pc.list_parent_indices(excluded).filter(columns.is_valid()).to_numpy()
         barred_columns = columns.drop_null().to_numpy()

@@ -5,16 +5,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingloom.functions.ratings import PAIR
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.matching import RATINGS_PER_VECTOR, Matcher
 from ratingloom.operators.sizing import Sized
+from ratingloom.operators.skew import UserCounts
 from ratingloom.session import task_count, task_rows
 
 RECOMMENDATIONS = 10
 
 
 def top_unrated(
-    users: Sized, movies: Sized, ratings: DataFrame, k: int = RECOMMENDATIONS
+    users: Sized, movies: Sized, ratings: DataFrame, counts: UserCounts, k: int = RECOMMENDATIONS
 ) -> DataFrame:
     """For each user, the `k` unrated movies whose `features` have the highest inner product.
 
@@ -25,8 +27,8 @@ def top_unrated(
     n_groups = task_count(spark, users.n_rows * RATINGS_PER_VECTOR)
     seekers = users.df.selectExpr("user_id AS id", "features")
     offers = movies.select(F.col("movie_id").alias("id"), "features")
-    rated = lookup(ratings, movies.select("movie_id"), "movie_id", "left_semi")
-    rated = rated.selectExpr("user_id AS id", "movie_id")
+    rated = lookup(ratings.select(*PAIR), movies.select("movie_id"), "movie_id", "left_semi")
+    rated = counts.merge_busy(rated).selectExpr("user_id AS id", "movie_id")
     if movies.fits_broadcast:
         seekers = _with_exclusions(seekers.repartition(n_groups, "id"), rated, ["id"])
         matches = Matcher(k).by_broadcast(seekers, offers)

@@ -1,30 +1,43 @@
 """Making ratings safe to partition by user."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.sizing import Sized
+from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.session import task_count
 
 # A user is busy if this many such users would fill a task.
 BUSY_USERS_PER_TASK = 4
 
 
-def merge_busy_users(rows: DataFrame, user_counts: DataFrame, n_ratings: int) -> DataFrame:
-    """Add up `weight` and `total` over a busy user's rows that agree in all other columns.
-
-    An account can outgrow the catalogue only by repeating itself, so afterwards every user fits a
-    task. The other users' rows, which would hardly shrink, are spared the shuffle. `user_counts`
-    gives each user's share `n` of the `n_ratings` rows.
-    """
-    most = BUSY_USERS_PER_TASK * task_count(rows.sparkSession, n_ratings)
-    busy = user_counts.where(F.col("n") > n_ratings / most).select("user_id")
-    busy = Sized.of_numbers(busy, most, 1)
-    keys = [name for name in rows.columns if name not in ("weight", "total")]
-    merged = (
-        lookup(rows, busy, "user_id", "left_semi")
-        .groupBy(*keys)
-        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-    )
-    return lookup(rows, busy, "user_id", "left_anti").unionByName(merged)
+class UserCounts(NamedTuple):
+    """Each user's share `n` of the `n_ratings` rows of a table."""
+
+    users: DataFrame
+    n_ratings: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame, *further: Column) -> "UserCounts":
+        """Count the ratings per user, and compute any further aggregates in the same scan."""
+        users = ratings.groupBy("user_id").agg(F.count("*").alias("n"), *further)
+        counted = materialize(users, n_ratings=F.expr("coalesce(sum(n), 0)"))
+        return cls(counted.df, counted.totals["n_ratings"])
+
+    def merge_busy(self, rows: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+        """Merge a busy user's rows that agree in all columns but `sums`, which are added up.
+
+        An account can outgrow the catalogue only by repeating itself, so afterwards every user
+        fits a task. The other users' rows, which would hardly shrink, are spared the shuffle.
+        """
+        most = BUSY_USERS_PER_TASK * task_count(rows.sparkSession, self.n_ratings)
+        busy = self.users.where(F.col("n") > self.n_ratings / most).select("user_id")
+        busy = Sized.of_numbers(busy, most, 1)
+        heavy = lookup(rows, busy, "user_id", "left_semi")
+        keys = [name for name in rows.columns if name not in sums]
+        totals = [F.sum(name).alias(name) for name in sums]
+        merged = heavy.groupBy(*keys).agg(*totals) if totals else heavy.distinct()
+        return lookup(rows, busy, "user_id", "left_anti").unionByName(merged)

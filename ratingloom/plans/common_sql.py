@@ -43,7 +43,7 @@ def effects(penalty: float = 0, rows: str = "train", prefix: str = "") -> str:
 
 
 def attached(rows: str, prefix: str = "") -> str:
-    """A subquery of `rows` with `mu` and, where the model has them, the effects and their counts."""
+    """A subquery of `rows` with `mu` and, where the model has them, effects and their counts."""
     return f"""(
     SELECT *, (SELECT mu FROM {prefix}overall) AS mu FROM {rows}
     LEFT JOIN {prefix}movie_fx USING (movie_id) LEFT JOIN {prefix}user_fx USING (user_id)

@@ -31,7 +31,8 @@ FROM bins
 EXTREME_MOVIES_REPORT = f"""
 WITH {FITTED},
 placed AS (
-    SELECT 'best' AS direction, *, row_number() OVER (ORDER BY round(b_i, 9) DESC, movie_id) AS place
+    SELECT 'best' AS direction, *,
+           row_number() OVER (ORDER BY round(b_i, 9) DESC, movie_id) AS place
     FROM movie_fx
     UNION ALL
     SELECT 'worst', *, row_number() OVER (ORDER BY round(b_i, 9), movie_id) FROM movie_fx

@@ -81,8 +81,8 @@ def hybrid_model_roundtrip(
     fresh = fit_hybrid(tables.ratings(), seed=seed)
     fresh.save(outputs.path("model"), outputs.run_id)
     stored = HybridModel.load(spark, outputs.path("model"))
-    answers = stored.predict(tables.requests()).drop("base").withColumnRenamed("pred", "pred_loaded")
-    return fresh.predict(answers).select("request_id", "base", "pred", "pred_loaded")
+    answers = stored.predict(tables.requests()).withColumnRenamed("pred", "pred_loaded")
+    return fresh.predict(answers.drop("base")).select("request_id", "base", "pred", "pred_loaded")
 
 
 def tune_factorization(

@@ -66,7 +66,7 @@ def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored rating its movie's title and genres, and say whether the movie is listed."""
+    """Give every stored rating its movie's title and genres, and say if the movie is listed."""
     tables = Tables(spark, data_dir)
     movies = tables.read("movies").withColumn("listed", F.lit(True))
     return with_catalogue(tables.read("ratings"), movies).fillna(False, ["listed"])

@@ -13,6 +13,7 @@ from ratingloom.operators.lookup import lookup
 from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
 from ratingloom.operators.sampling import SEED
 from ratingloom.operators.sizing import measure
+from ratingloom.operators.skew import UserCounts
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs
 from ratingloom.sources.tables import Tables
@@ -88,10 +89,13 @@ def approx_similar_users(
 def recommend_top_movies(spark: SparkSession, data_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
     """Give every user the unrated movies that the stored factors score highest."""
     tables = Tables(spark, data_dir)
-    users, movies = concurrently(
-        spark, lambda: measure(tables.vectors("user")), lambda: measure(tables.vectors("movie"))
+    users, movies, counts = concurrently(
+        spark,
+        lambda: measure(tables.vectors("user")),
+        lambda: measure(tables.vectors("movie")),
+        lambda: UserCounts.of(tables.ratings()),
     )
-    return top_unrated(users, movies, tables.ratings(), k)
+    return top_unrated(users, movies, tables.ratings(), counts, k)
 
 
 def train_and_recommend(

@@ -82,7 +82,8 @@ WITH {HOLDOUT_CURVE} SELECT * FROM curve QUALIFY {_is_lowest("train_rmse")}
 CROSS_VALIDATE_LAMBDA = f"""
 WITH {TRAIN},
 folded AS (
-    SELECT *, ((user_id::HUGEINT + movie_id) % 5 + 5) % 5 AS fold, unnest(range(5)) AS fit FROM train
+    SELECT *, ((user_id::HUGEINT + movie_id) % 5 + 5) % 5 AS fold, unnest(range(5)) AS fit
+    FROM train
 ),
 fitting AS (SELECT * FROM folded WHERE fold <> fit),
 scoring AS (SELECT *, 'held' AS part FROM folded WHERE fold = fit),

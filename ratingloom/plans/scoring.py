@@ -55,7 +55,9 @@ def clamp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Force logged predictions onto the rating scale without turning missing ones into scores."""
     raw = F.col("predicted")
     log = Tables(spark, data_dir).read("prediction_log")
-    return log.select("prediction_id", clamp(raw).alias("pred"), clamp_outcome(raw).alias("outcome"))
+    return log.select(
+        "prediction_id", clamp(raw).alias("pred"), clamp_outcome(raw).alias("outcome")
+    )
 
 
 def rmse_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

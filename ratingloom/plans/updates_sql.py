@@ -17,7 +17,8 @@ contenders AS (
     SELECT user_id, movie_id, rating, ts, 'stored' AS origin, NULL AS event_id, 'rate' AS event_kind
     FROM latest
     UNION ALL
-    SELECT user_id, movie_id, rating, floor(epoch(event_time))::BIGINT, 'event', event_id, event_kind
+    SELECT user_id, movie_id, rating, floor(epoch(event_time))::BIGINT,
+           'event', event_id, event_kind
     FROM usable
 )
 SELECT user_id, movie_id, rating, ts, origin FROM contenders

@@ -23,7 +23,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """The `line_text` of the files at `path`. Without a `line_end`, any of the usual ones counts."""
+    """The `line_text` of the files at `path`. Without a `line_end`, any usual one counts."""
     return spark.read.schema("line_text string").text(path, lineSep=line_end)
 
 
@@ -50,7 +50,8 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     # Catalyst would copy the whole parse into any filter on a plain `status` column. It leaves
     # filters on a generator's output alone, so each line is parsed once.
     judged = split.select("*", F.explode(F.array(status)).alias("status"))
-    values = [fields[0].cast("long"), fields[1].cast("long"), F.col("rating"), fields[3].cast("long")]
+    user_id, movie_id, ts = (fields[at].cast("long") for at in (0, 1, 3))
+    values = [user_id, movie_id, F.col("rating"), ts]
     typed = [
         F.when(F.col("status") == ACCEPTED, value).alias(name)
         for name, value in zip(RATING_COLUMNS, values, strict=True)

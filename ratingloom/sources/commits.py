@@ -48,11 +48,12 @@ class CommitFolder:
         self.spark = spark
         self.path = path
         self._markers = f"{path}/_commits"
+        self._names: list[str] = []
 
     def history(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        names = list_names(self.spark, self._markers)
-        return [Commit.from_marker(name) for name in names if name.endswith(".json")]
+        self._names = list_names(self.spark, self._markers, self._names)
+        return [Commit.from_marker(name) for name in self._names if name.endswith(".json")]
 
     def current(self) -> list[Commit]:
         """The writes that make up the present state: the last replacement and all after it."""
@@ -77,6 +78,7 @@ class CommitFolder:
         number = max((commit.number for commit in self.history()), default=0) + 1
         commit = Commit(number, kind, uuid.uuid4().hex[:8], label)
         write_json(self.spark, self._markers, commit.marker, write(self.folder(commit)))
+        self._names = [*{*self._names, commit.marker}]
 
 
 class OutputTable(CommitFolder):

@@ -16,12 +16,16 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
+    """The sorted names in a folder that only ever grows; none if it does not exist.
+
+    Each name costs calls into the JVM, so they are fetched only if there are others than `known`.
+    """
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if len(entries) == len(known):
+        return sorted(known)
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -47,13 +51,9 @@ def write_json(spark: SparkSession, folder: str, name: str, content: Any) -> Non
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: Any = None) -> str:
-    """A short name that changes with the settings and with the size or age of the inputs."""
-    facts = []
-    for path in paths:
-        file_system, pattern = _resolve(spark, path)
-        for status in file_system.globStatus(pattern) or []:
-            size = file_system.getContentSummary(status.getPath()).getLength()
-            facts.append((status.getPath().toString(), status.getModificationTime(), size))
+    """A short name that changes with the settings and with any input file's name, size or age."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    facts = tuple(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())
     return hashlib.sha256(repr((facts, settings)).encode()).hexdigest()[:16]
 
 

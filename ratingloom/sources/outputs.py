@@ -1,5 +1,6 @@
 """The output folder of a job, from which a stopped job resumes."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from threading import Lock
 from typing import Any, TypeVar
@@ -18,7 +19,7 @@ class JobOutputs:
 
     A run is identified by the job, its input files and its settings. Repeating a run skips what
     it has finished; a run with other inputs or settings replaces the outputs. Without a `folder`,
-    a new one is taken in the session's shared folder.
+    a new one is taken in the session's shared folder, and the run cannot be resumed.
     """
 
     def __init__(
@@ -31,7 +32,9 @@ class JobOutputs:
     ):
         self.spark = spark
         self.folder = folder or new_folder(spark, job)
-        self.run_id = fingerprint(spark, inputs, (job, sorted(settings.items())))
+        # A new folder holds no earlier run to tell this one from.
+        identity = (job, sorted(settings.items()))
+        self.run_id = fingerprint(spark, inputs, identity) if folder else uuid.uuid4().hex[:16]
         self._results_lock = Lock()
 
     def path(self, name: str) -> str:

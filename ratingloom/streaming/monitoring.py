@@ -73,7 +73,7 @@ class DailyProfile(StreamJob):
             "stack(3, 'event', event_id, 'user', user_id, 'movie', movie_id) AS (fact, id)",
         )
         details = [F.max(name).alias(name) for name in ("user_id", "movie_id", "rating", "late")]
-        # A batch keeps its time when it is repeated. A fact is new while only one batch has seen it.
+        # A repeated batch keeps its time, so a fact is new while it has seen only one time.
         is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
         return facts.groupBy("event_day", "fact", "id").agg(is_new, *details)
 

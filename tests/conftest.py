@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ratingloom.session import BROADCAST_BYTES, TASK_ROWS, build_session
-from tests.helpers import settings, write_tables
+from ratingloom.session import build_session
+from tests.helpers import AS_IF_LARGE, settings, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -57,9 +57,7 @@ def untrained_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Limits so low that small tables take the routes meant for large ones."""
-    limits = {BROADCAST_BYTES: 0, TASK_ROWS: 400, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

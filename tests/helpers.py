@@ -15,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingloom.plans.common_sql import RESIDUALS
+from ratingloom.session import BROADCAST_BYTES, TASK_ROWS
 from ratingloom.sources.commits import CommitFolder, OutputTable
 from ratingloom.sources.tables import SCHEMAS, literal_table
 
+# Limits so low that small tables take the routes meant for large ones.
+AS_IF_LARGE = {BROADCAST_BYTES: 0, TASK_ROWS: 400, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write the given rows as input tables; the tables not named are written empty."""

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of it, the corrupted lines too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupted lines too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -170,8 +170,8 @@ def _vectors(chance: random.Random, ids: list[int]) -> list[tuple]:
         return [chance.uniform(-0.6, 0.6) for _ in range(30)]
 
     twin = vector()
-    odd = [None, [], twin[:20], [*twin, 1.0], [None, *twin[1:]], [*twin[1:], NAN], [-INF, *twin[1:]]]
-    odd += [[0.0] * 30, twin, twin, [1e-30] * 30]
+    odd = [None, [], twin[:20], [*twin, 1.0], [None, *twin[1:]], [*twin[1:], NAN]]
+    odd += [[-INF, *twin[1:]], [0.0] * 30, twin, twin, [1e-30] * 30]
     features = odd + [vector() for _ in ids[len(odd) :]]
     chance.shuffle(features)
     return list(zip(ids, features))

@@ -39,7 +39,7 @@ def exact_joint_effects(ratings: list[tuple], penalty: float) -> list[tuple]:
 @pytest.mark.parametrize(
     "penalty, b_i, b_u, predictions",
     [
-        (0, [1, -1 / 2, -7 / 4, 3 / 2], [11 / 12, -3 / 4, -5 / 8, 0], [1, 19 / 8, 9 / 2, 71 / 12]),
+        (0, [1, -1 / 2, -7 / 4, 3 / 2], [11 / 12, -3 / 4, -5 / 8, 0], [1.0, 19 / 8, 4.5, 71 / 12]),
         (
             1,
             [3 / 4, -1 / 3, -7 / 6, 3 / 4],
@@ -55,11 +55,12 @@ def test_effects_and_predictions(spark, penalty, b_i, b_u, predictions):
     assert_same_rows(movies.select("movie_id", "b_i"), zip([10, 20, 30, 40], map(float, b_i)))
     assert_same_rows(users.select("user_id", "b_u"), zip([1, 2, 3, 4], map(float, b_u)))
     predicted = model.predict(ratings_frame(spark, TEST).select("user_id", "movie_id"))
-    assert_same_rows(predicted.select("user_id", "pred"), zip([2, 3, 4, 1], map(float, predictions)))
+    assert_same_rows(predicted.select("user_id", "pred"), zip([2, 3, 4, 1], predictions))
 
 
 def test_baseline_errors(spark):
-    scores = score_baselines(EffectsModel.fit(ratings_frame(spark, TRAIN)), ratings_frame(spark, TEST))
+    model = EffectsModel.fit(ratings_frame(spark, TRAIN))
+    scores = score_baselines(model, ratings_frame(spark, TEST))
     expected = [(1, "mean", 4, 1.299038), (2, "movie", 4, 0.279508), (3, "movie_user", 4, 0.657819)]
     assert_same_rows(scores, expected, 1e-6)
 
@@ -96,7 +97,7 @@ def test_training_and_test_error_choose_different_penalties(spark):
 
 
 def test_a_perfect_fit_has_no_error(spark):
-    additive = [(user, movie, 1.1 + user / 3 + movie / 7) for user in range(4) for movie in range(5)]
+    additive = [(u, m, 1.1 + u / 3 + m / 7) for u in range(4) for m in range(5)]
     curve = curves.training_curve(ratings_frame(spark, additive), grid=[0, 1])
     assert curves.lowest_point(curve, "train_rmse") == (0, 0)
 

@@ -54,7 +54,8 @@ def assert_most_active(found: pd.DataFrame, ratings: pd.DataFrame) -> None:
     assert (found.n_ratings == len(ratings)).all()
     for side in ("user", "movie"):
         exact = ratings[f"{side}_id"].value_counts()
-        listed = found[found.side == side].sort_values(["n_estimate", "id"], ascending=[False, True])
+        listed = found[found.side == side]
+        listed = listed.sort_values(["n_estimate", "id"], ascending=[False, True])
         assert listed.place.tolist() == list(range(1, min(20, len(exact)) + 1))
         assert listed.id.is_unique
         assert listed.n_estimate.tolist() == pytest.approx(exact[listed.id].tolist(), abs=slack)

@@ -24,7 +24,8 @@ def vectors_by_id(table, key: str) -> dict[int, np.ndarray]:
 
 
 def tastes(rows: pd.DataFrame, users: dict, movies: dict) -> np.ndarray:
-    return np.array([users[user] @ movies[movie] for user, movie in zip(rows.user_id, rows.movie_id)])
+    pairs = zip(rows.user_id, rows.movie_id)
+    return np.array([users[user] @ movies[movie] for user, movie in pairs])
 
 
 def stored_factors(spark, path) -> tuple[dict, dict]:
@@ -38,10 +39,11 @@ def ridge(rows: pd.DataFrame, key: str, others: dict, penalty: float) -> np.ndar
     return np.linalg.solve(gram, design.T @ rows.res)
 
 
-def factorize(spark, data_dir, candidates, passes) -> tuple[dict, dict, list]:
+def factorize(spark, data_dir, candidates, passes) -> tuple[dict, dict, list[list[float]]]:
     ratings = Tables(spark, data_dir).ratings()
     fit = solver.factorize(ratings, EffectsModel.fit(ratings), candidates, max_iterations=passes)
-    return vectors_by_id(fit.users, "user_id"), vectors_by_id(fit.movies, "movie_id"), fit.objectives
+    objectives = list(fit.objectives.values())
+    return vectors_by_id(fit.users, "user_id"), vectors_by_id(fit.movies, "movie_id"), objectives
 
 
 def test_a_pass_solves_each_side_exactly_and_counts_repeats(
@@ -50,7 +52,7 @@ def test_a_pass_solves_each_side_exactly_and_counts_repeats(
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     rows, candidates = training_residuals(odd_dir), [FactorSettings(4, 0.02, 0.1)]
     users, movies, _ = factorize(spark, odd_dir, candidates, passes=1)
-    _, next_movies, objectives = factorize(spark, odd_dir, candidates, passes=2)
+    _, next_movies, (objectives,) = factorize(spark, odd_dir, candidates, passes=2)
     for user, own in rows.groupby("user_id"):
         assert users[user] == pytest.approx(ridge(own, "movie_id", movies, 0.02), abs=1e-4)
     for movie, own in rows.groupby("movie_id"):
@@ -61,14 +63,15 @@ def test_a_pass_solves_each_side_exactly_and_counts_repeats(
         + 0.02 * sum(np.square(users[user]).sum() for user in rows.user_id)
         + 0.1 * sum(np.square(next_movies[movie]).sum() for movie in rows.movie_id)
     )
-    assert objectives[1] == pytest.approx([objective - np.square(spread).sum()], rel=1e-4)
+    assert objectives[1] == pytest.approx(objective - np.square(spread).sum(), rel=1e-4)
     assert objectives[1] < objectives[0]
 
 
 def test_candidates_trained_together_do_not_affect_each_other(spark, odd_dir):
-    first = FactorSettings(3, 0.01, 0.1)
-    alone, _, _ = factorize(spark, odd_dir, [first], passes=2)
-    together, _, _ = factorize(spark, odd_dir, [first, FactorSettings(5, 0.1, 0.1)], passes=2)
+    quick, slow = FactorSettings(3, 0.1, 0.1), FactorSettings(5, 0.001, 0.001)
+    alone, _, _ = factorize(spark, odd_dir, [quick], passes=20)
+    together, _, objectives = factorize(spark, odd_dir, [quick, slow], passes=20)
+    assert len(objectives[0]) != len(objectives[1])
     for user, features in alone.items():
         assert len(together[user]) == 8
         assert together[user][:3] == pytest.approx(features, abs=1e-4)

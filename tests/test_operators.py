@@ -11,9 +11,8 @@ from ratingloom.functions.text import short_title
 from ratingloom.models.effects import EffectsModel
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.ranking import number_rows, top_rows_with_ties
-from ratingloom.operators.sides import count_by
 from ratingloom.operators.sizing import materialize, measure
-from ratingloom.operators.skew import merge_busy_users
+from ratingloom.operators.skew import UserCounts
 from ratingloom.plans import effects, exploration
 from ratingloom.session import BROADCAST_BYTES
 from ratingloom.sources.files import shared_folder
@@ -66,11 +65,10 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, capsys):
 
 
 def test_only_busy_users_are_merged(spark):
-    rows = spark.range(9000).selectExpr(
-        "if(id % 3 = 0, -1, id DIV 3) AS user_id", "id % 5 AS movie_id", "1 AS weight", "2D AS total"
-    )
-    merged = merge_busy_users(rows, count_by(rows, "user_id"), 9000)
-    assert rows_of(merged.where("user_id = -1")) == [(-1, movie, 600, 1200) for movie in range(5)]
+    user = "if(id % 3 = 0, -1, id DIV 3) AS user_id"
+    rows = spark.range(9000).selectExpr(user, "id % 5 AS movie_id", "2D AS total")
+    merged = UserCounts.of(rows).merge_busy(rows, ["total"])
+    assert rows_of(merged.where("user_id = -1")) == [(-1, movie, 1200) for movie in range(5)]
     assert_same_rows(merged.where("user_id >= 0"), rows.where("user_id >= 0"))
 
 

@@ -61,7 +61,8 @@ def test_a_stopped_study_resumes_and_matches_its_written_stages(spark, medium_di
     assert_same_rows(results, expected)
     assert mean > movie > movie_user
     assert max(expected[4][-1], expected[5][-1]) <= 0.85 * movie_user
-    assert HybridModel.load(spark, str(tmp_path / "final_model")).n_ratings == len(train) + len(test)
+    final_model = HybridModel.load(spark, str(tmp_path / "final_model"))
+    assert final_model.n_ratings == len(train) + len(test)
 
 
 def test_a_study_of_a_handful_of_lines_still_lists_all_steps(spark, odd_dir):
