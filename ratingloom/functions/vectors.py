@@ -14,10 +14,13 @@ def is_usable(rank: int = RANK) -> Column:
     return F.expr(f"size(features) <=> {rank} AND arrays_overlap(features, {not_finite}) <=> false")
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The inner product of two equally long arrays in double precision; null if either is."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str, span: slice = slice(0, RANK)) -> Column:
+    """The inner product of two array columns over `span`, in double precision; null if either is.
+
+    Written out term by term it runs as generated code, which a higher-order function would not.
+    """
+    positions = range(span.start, span.stop)
+    return F.expr(" + ".join(f"double(get({left}, {at})) * get({right}, {at})" for at in positions))
 
 
 def piece(vector: str, span: slice) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import is_valid
 from ratingloom.functions.vectors import RANK
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import MOVIE_L2, USER_L2, FactorSettings
 from ratingloom.models.hybrid import fit_hybrid
 from ratingloom.operators.sampling import SEED
@@ -69,7 +69,7 @@ class RatingEstimator(Estimator, _RatingParams):
     def _fit(self, dataset: DataFrame) -> RatingPredictor:
         rating = F.col(self.getLabelCol()).cast("double").alias("rating")
         ratings = dataset.select(*self._pair(), rating).where(is_valid())
-        fitted = EffectsModel.fit(ratings, self.getOrDefault(self.penalty))
+        fitted = fit_effects(ratings, self.getOrDefault(self.penalty))
         factor_params = (self.nFactors, self.userL2, self.movieL2)
         factors = FactorSettings(*map(self.getOrDefault, factor_params))
         if factors.n_factors:

@@ -91,7 +91,8 @@ def factorize(
                     del active[each]
         final = _end_to_end(list(latest.values()))
         if len(candidates) > 1:
-            movies = movie_vectors(Sized.of_numbers(final, n_movies, width))
+            joined = materialize(final)
+            final, movies = joined.df, movie_vectors(joined)
         users = materialize(matrix.user_vectors(movies, partial(_fit_users, layout)).drop("n"))
     return Factors(users.df, final, objectives)
 
@@ -128,10 +129,11 @@ def _improve(
 
 
 def _settled(objectives: Sequence[float], tolerance: float) -> bool:
-    if len(objectives) < 2:
+    """Whether the last gain was small and is not growing, as it would be after a slow start."""
+    if len(objectives) < 3:
         return False
-    before, now = objectives[-2:]
-    return before - now <= tolerance * abs(before)
+    earlier, before, now = objectives[-3:]
+    return before - now <= min(tolerance * abs(before), abs(earlier - before))
 
 
 def _end_to_end(pieces: Sequence[tuple[MovieVectors, slice]]) -> DataFrame:

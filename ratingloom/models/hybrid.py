@@ -1,6 +1,7 @@
 """The hybrid model: unpenalized effects plus factors for their residuals, clamped to the scale."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.metrics import root_mean_square
 from ratingloom.functions.ratings import clamp
 from ratingloom.functions.vectors import dot, piece
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import FactorSettings, factorize, spans
 from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
 from ratingloom.operators.sampling import SEED
@@ -27,9 +28,12 @@ TUNING_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
 class HybridModel(EffectsModel):
     """An effects model whose movies and users also have `features`, under their original ids."""
 
+    n_factors: int
+
     def attach(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add both effects, the user's factors `p` and the movie's factors `q`."""
         features = F.col("features")
@@ -40,7 +44,7 @@ class HybridModel(EffectsModel):
     def predict(self, pairs: DataFrame, cold_start: str = "strict") -> DataFrame:
         """Add `base`, from the effects, and `pred`, which adds the factors and is clamped."""
         attached = super().predict(pairs, cold_start).withColumnRenamed("pred", "base")
-        taste = F.coalesce(dot(F.col("p"), F.col("q")), F.lit(0.0))
+        taste = F.coalesce(dot("p", "q", slice(0, self.n_factors)), F.lit(0.0))
         scored = attached.withColumn("score", F.col("base") + taste)
         return scored.select(*pairs.columns, "base", clamp(F.col("score")).alias("pred"))
 
@@ -68,7 +72,7 @@ def fit_hybrid(
     effects: EffectsModel | None = None,
 ) -> HybridModel:
     """Fit on valid ratings, reusing their `effects` if those have been fitted already."""
-    return _fit_together(ratings, effects or EffectsModel.fit(ratings), [settings], seed)
+    return _fit_together(ratings, effects or fit_effects(ratings), [settings], seed)
 
 
 def tune_hybrid(
@@ -81,12 +85,9 @@ def tune_hybrid(
 
     All candidates share each training pass and the one scoring pass.
     """
-    together = _fit_together(train, EffectsModel.fit(train), candidates, seed)
+    together = _fit_together(train, fit_effects(train), candidates, seed)
     pieces = spans([settings.n_factors for settings in candidates])
-    scores = {
-        f"score_{at}": together.base + dot(piece("p", span), piece("q", span))
-        for at, span in enumerate(pieces)
-    }
+    scores = {f"score_{at}": together.base + dot("p", "q", span) for at, span in enumerate(pieces)}
     predictions = [together.base, *(clamp(F.col(name)) for name in scores)]
     n, base_rmse, *errors = (
         together.attach(holdout, known_only=True)
@@ -127,6 +128,7 @@ def _assemble(
         effects.n_ratings,
         Sized.of_numbers(movies, effects.movies.n_rows, len(movies.columns) + n_factors),
         Sized.of_numbers(users, effects.users.n_rows, len(users.columns) + n_factors),
+        n_factors,
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.functions.ratings import PAIR
-from ratingloom.models.effects import EffectsModel, MovieTotals
+from ratingloom.models.effects import EffectsModel, MovieTotals, fit_effects
 from ratingloom.sources.commits import CommitFolder, OutputTable
 
 
@@ -22,7 +22,7 @@ class RefreshableModel:
     def start(self, ratings: DataFrame, label: str, penalty: float = 0.0) -> EffectsModel:
         """Begin anew from valid ratings, unless done under this label. Returns that first model."""
         if not self._ratings.has(label):
-            EffectsModel.fit(ratings, penalty).save(self._models.path, label)
+            fit_effects(ratings, penalty).save(self._models.path, label)
             self._ratings.replace(ratings.select(*PAIR, "rating"), label)
         return EffectsModel.load(self._spark, self._models.path, label)
 
@@ -35,7 +35,7 @@ class RefreshableModel:
         if pending := batches[covered + 1 :]:
             old = self.current()
             totals = MovieTotals.of(self._ratings.read(pending), earlier=old.movies.df)
-            new = EffectsModel.fit(self._ratings.read(batches), old.penalty, totals)
+            new = fit_effects(self._ratings.read(batches), old.penalty, totals)
             new.save(self._models.path, pending[-1].label)
         return self.current()
 

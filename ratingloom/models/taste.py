@@ -25,8 +25,9 @@ def learn_centres(vectors: DataFrame, k: int = N_GROUPS, seed: int = SEED) -> Da
     centres = literal_table(
         vectors.sparkSession, enumerate(found), "taste_group int, centre array<double>"
     )
-    sizes = assign_groups(vectors, centres).groupBy("taste_group").agg(F.expr("count(*) n_users"))
-    return centres.join(sizes, "taste_group", "left").fillna(0, ["n_users"])
+    sizes = dict(assign_groups(vectors, centres).groupBy("taste_group").count().collect())
+    n_users = F.lit([sizes.get(group, 0) for group in range(k)])[F.col("taste_group")]
+    return centres.withColumn("n_users", n_users.cast("long"))
 
 
 def assign_groups(vectors: DataFrame, centres: DataFrame) -> DataFrame:

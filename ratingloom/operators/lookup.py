@@ -24,6 +24,18 @@ def lookup(rows: DataFrame, table: Sized, on: str | list[str], how: str = "left"
     return _salted_join(rows, table.df, keys, how)
 
 
+def narrowed(table: Sized, rows: DataFrame, key: str) -> Sized:
+    """The part of a table of numbers, with one row per key, that comparatively few `rows` need.
+
+    Looking a small batch up in that part costs a scan of a large table instead of a shuffle.
+    """
+    if table.fits_broadcast:
+        return table
+    wanted = measure(rows.select(key).distinct())
+    needed = lookup(table.df, wanted, key, "left_semi")
+    return Sized.of_numbers(needed, wanted.n_rows, len(needed.columns))
+
+
 def with_catalogue(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalogue's columns behind those of `rows`; they are null for unlisted movies."""
     details = [name for name in movies.columns if name != "movie_id"]

@@ -58,7 +58,13 @@ def _hold_out(rows: DataFrame, split: str, flag: str, share: float, seed: int) -
     in_train = F.col("split") == "train"
     draw = stratified_draw(rows.where(in_train), share, seed, split)
     drawn = rows.withColumn(flag, in_train & draw.picked)
-    marked = UnseenIds.among(drawn.where(in_train), F.col(flag)).mark(drawn)
+    unseen = UnseenIds.among(drawn.where(in_train), F.col(flag))
+    if all(ids.fits_broadcast for ids in unseen.by_side.values()):
+        marked = unseen.mark(drawn)
+    else:
+        # This join needs a shuffle: send only the drawn rows through it, and only once.
+        checked = materialize(unseen.mark(drawn.where(flag))).df
+        marked = checked.unionByName(drawn.where(~F.col(flag)), allowMissingColumns=True)
     moves = F.col(flag) & F.col("unseen").isNull()
     return marked.withColumn("split", F.when(moves, split).otherwise(F.col("split"))).drop("unseen")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.metrics import tie_key
 from ratingloom.functions.ratings import RATING_COLUMNS
-from ratingloom.models.effects import EffectsModel, MovieTotals
+from ratingloom.models.effects import MovieTotals, fit_effects
 from ratingloom.models.evaluation import score_baselines
 from ratingloom.operators.histograms import offset_histogram
 from ratingloom.operators.ranking import top_rows
@@ -43,7 +43,7 @@ def extreme_movies_report(spark: SparkSession, data_dir: str, k: int = EXTREMES)
 def predict_effect_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the mean, the movie model and the movie-plus-user model."""
     tables = Tables(spark, data_dir)
-    model, requests = EffectsModel.fit(tables.ratings()), tables.requests()
+    model, requests = fit_effects(tables.ratings()), tables.requests()
     methods = model.predictions_by_method()
     predictions = [column.alias(f"pred_{method}") for method, column in methods.items()]
     return model.attach(requests).select(*requests.columns, *predictions)
@@ -54,7 +54,7 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rows = flag_holdout(tables.ratings(), tables.probe())
     rows = rows.selectExpr("if(held, 'probe', 'train') AS origin", *RATING_COLUMNS)
-    return EffectsModel.fit(tables.ratings()).residuals(rows)
+    return fit_effects(tables.ratings()).residuals(rows)
 
 
 def baseline_model_comparison(
@@ -65,7 +65,7 @@ def baseline_model_comparison(
     inputs = tables.paths("ratings", "probe_ratings")
     outputs = JobOutputs(spark, "baseline_model_comparison", out_dir, inputs)
     outputs.add_results(
-        "baselines", lambda: score_baselines(EffectsModel.fit(tables.ratings()), tables.probe())
+        "baselines", lambda: score_baselines(fit_effects(tables.ratings()), tables.probe())
     )
     return outputs.results()
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import fit_effects
 from ratingloom.operators import sketches
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs
@@ -43,7 +43,7 @@ def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread and tails of the training errors of the three nested effects models."""
     ratings = Tables(spark, data_dir).ratings()
-    model = EffectsModel.fit(ratings)
+    model = fit_effects(ratings)
     errors = {name: F.col("rating") - each for name, each in model.predictions_by_method().items()}
     rows = model.attach(ratings).withColumns(errors)
     quantiles = sketches.estimate_quantiles(rows, list(errors), PROBABILITIES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import PAIR
 from ratingloom.functions.vectors import RANK, is_usable
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import fit_effects
 from ratingloom.operators.indexing import dense_index, to_triplets
 from ratingloom.operators.sides import SIDES, stack_sides
 from ratingloom.session import concurrently
@@ -41,7 +41,7 @@ def triplet_files(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ratings = tables.ratings()
     return outputs.stage(
         matrix_text.triplet_table(spark, outputs.path("triplets")),
-        lambda: EffectsModel.fit(ratings).residuals(ratings).select(*PAIR, "res"),
+        lambda: fit_effects(ratings).residuals(ratings).select(*PAIR, "res"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.metrics import root_mean_square
 from ratingloom.functions.ratings import RATING_COLUMNS
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import USER_L2, refit_users
 from ratingloom.models.hybrid import HybridModel, fit_hybrid, tune_hybrid
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED
@@ -109,7 +109,7 @@ def refit_user_factors(spark: SparkSession, data_dir: str, user_l2: float = USER
     """Give every rater up-to-date factors against the stored movie factors, which stay fixed."""
     tables = Tables(spark, data_dir)
     effects, movies = concurrently(
-        spark, lambda: EffectsModel.fit(tables.ratings()), lambda: measure(tables.vectors("movie"))
+        spark, lambda: fit_effects(tables.ratings()), lambda: measure(tables.vectors("movie"))
     )
     return refit_users(tables.ratings(), effects, movies, user_l2)
 

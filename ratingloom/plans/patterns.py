@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.text import genre_list
 from ratingloom.functions.vectors import RANK
 from ratingloom.models import spectrum, taste
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import fit_effects
 from ratingloom.models.hybrid import HybridModel, fit_hybrid
 from ratingloom.operators import correlation, similarity
 from ratingloom.operators.lookup import lookup
@@ -24,7 +24,7 @@ def user_genre_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     listed = tables.read("movies").select("movie_id", genre_list(F.col("genres")).alias("genres"))
     model, genres = concurrently(
-        spark, lambda: EffectsModel.fit(tables.ratings()), lambda: measure(listed)
+        spark, lambda: fit_effects(tables.ratings()), lambda: measure(listed)
     )
     tagged = lookup(tables.ratings(), genres, "movie_id", "inner")
     per_genre = (
@@ -48,7 +48,7 @@ def movie_residual_neighbours(
 ) -> DataFrame:
     """Find for each movie those whose residuals rise and fall most like its own across users."""
     ratings = Tables(spark, data_dir).ratings()
-    model = EffectsModel.fit(ratings)
+    model = fit_effects(ratings)
     eligible = measure(model.movies.df.where(F.col("n") >= min_common).select("movie_id"))
     matrix = model.residual_matrix(lookup(ratings, eligible, "movie_id", "left_semi"))
     return correlation.closest_movies(matrix, eligible.n_rows, k, min_common)
@@ -57,7 +57,7 @@ def movie_residual_neighbours(
 def residual_spectrum(spark: SparkSession, data_dir: str, k: int = RANK) -> DataFrame:
     """Measure how much of the residuals the strongest patterns explain, to help choose a rank."""
     ratings = Tables(spark, data_dir).ratings()
-    return spectrum.singular_values(ratings, EffectsModel.fit(ratings), k)
+    return spectrum.singular_values(ratings, fit_effects(ratings), k)
 
 
 def user_taste_groups(

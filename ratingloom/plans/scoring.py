@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.metrics import error_totals, scored_rmse, strict_rmse
 from ratingloom.functions.ratings import clamp, clamp_outcome, has_ids, on_scale, which_sides
 from ratingloom.functions.vectors import dot
-from ratingloom.models.effects import PENALTY, EffectsModel
+from ratingloom.models.effects import PENALTY, EffectsModel, fit_effects
 from ratingloom.models.evaluation import score_cold_start_policies
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import measure
@@ -23,7 +23,7 @@ def effects_model_roundtrip(
     inputs = tables.paths("ratings")
     outputs = JobOutputs(spark, "effects_model_roundtrip", out_dir, inputs, penalty=penalty)
     stored = outputs.model(
-        "model", EffectsModel, lambda: EffectsModel.fit(tables.ratings(), penalty)
+        "model", EffectsModel, lambda: fit_effects(tables.ratings(), penalty)
     )
     found = which_sides(F.isnotnull("b_u"), F.isnotnull("b_i"))
     answers = stored.predict(tables.requests(), cold_start="zero")
@@ -39,7 +39,7 @@ def predict_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests by fresh effects plus stored factors, and say why one cannot be scored."""
     tables = Tables(spark, data_dir)
     model, requests = concurrently(
-        spark, lambda: EffectsModel.fit(tables.ratings()), lambda: _with_stored_factors(tables)
+        spark, lambda: fit_effects(tables.ratings()), lambda: _with_stored_factors(tables)
     )
     status = (
         F.when(~has_ids(), "no_id")
@@ -71,7 +71,7 @@ def rmse_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the effects model under each way of treating unseen users and movies."""
     tables = Tables(spark, data_dir)
-    return score_cold_start_policies(EffectsModel.fit(tables.ratings()), tables.probe())
+    return score_cold_start_policies(fit_effects(tables.ratings()), tables.probe())
 
 
 def _with_stored_factors(tables: Tables) -> DataFrame:
@@ -82,4 +82,4 @@ def _with_stored_factors(tables: Tables) -> DataFrame:
         lambda: measure(tables.vectors("movie").withColumnRenamed("features", "q")),
     )
     paired = lookup(lookup(tables.requests(), users, "user_id"), movies, "movie_id")
-    return paired.withColumn("dot", dot(F.col("p"), F.col("q"))).drop("p", "q")
+    return paired.withColumn("dot", dot("p", "q")).drop("p", "q")

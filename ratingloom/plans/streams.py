@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.session import concurrently
 from ratingloom.sources import replay
 from ratingloom.sources.outputs import JobOutputs
@@ -54,7 +54,7 @@ def stream_score_requests(
     outputs = JobOutputs(spark, "stream_score_requests", out_dir, inputs)
     model, requests = concurrently(
         spark,
-        lambda: outputs.model("model", EffectsModel, lambda: EffectsModel.fit(tables.ratings())),
+        lambda: outputs.model("model", EffectsModel, lambda: fit_effects(tables.ratings())),
         lambda: replay.stream_table(outputs, tables, "score_requests", n_batches),
     )
     job = RequestScoring(spark, stream_folder(outputs), model, tables.read("movies"))

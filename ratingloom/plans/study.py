@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.evaluation import score_baselines
 from ratingloom.operators.profiling import matrix_profile
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED
@@ -67,7 +67,7 @@ def stage_study(outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, seed
     """
     splits = stage_splits(outputs, ratings, movies, HOLDOUT_SHARE, seed)
     train, test, validation = (read_split(splits, name) for name in ("train", "test", "validation"))
-    effects = outputs.model("effects_model", EffectsModel, lambda: EffectsModel.fit(train))
+    effects = outputs.model("effects_model", EffectsModel, lambda: fit_effects(train))
 
     def record(name: str, eval_set: str, scores: DataFrame) -> None:
         row = scores.select("step", "method", F.lit(eval_set).alias("eval_set"), "n", "rmse")

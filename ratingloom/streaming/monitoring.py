@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.metrics import error_totals, scored_rmse
 from ratingloom.functions.ratings import is_valid, on_scale
 from ratingloom.operators.changes import RATE
-from ratingloom.operators.lookup import lookup
+from ratingloom.operators.lookup import lookup, narrowed
 from ratingloom.operators.sides import group_by_side, materialize_sides
 from ratingloom.streaming.sink import StreamJob
 
@@ -80,7 +80,8 @@ class DailyProfile(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         facts = batch.where("is_new")
         for side, ids in self.known.items():
-            facts = lookup(facts, ids, f"{side}_id").withColumnRenamed("known", f"known_{side}")
+            needed = narrowed(ids, batch, f"{side}_id")
+            facts = lookup(facts, needed, f"{side}_id").withColumnRenamed("known", f"known_{side}")
         additions = facts.selectExpr(
             "event_day",
             "bigint(fact = 'event') AS n_ratings",

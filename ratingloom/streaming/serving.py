@@ -1,11 +1,13 @@
 """Models on streams: effects that follow the ratings, and answers to prediction requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import PAIR, is_valid
 from ratingloom.models.effects import PENALTY, EffectsModel, shrunk
-from ratingloom.operators.lookup import lookup
+from ratingloom.operators.lookup import lookup, narrowed
 from ratingloom.operators.sizing import measure
 from ratingloom.streaming.sink import StreamJob
 
@@ -56,5 +58,6 @@ class RequestScoring(StreamJob):
         self.titles = measure(movies.select("movie_id", "title"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        answers = lookup(self.model.predict(batch), self.titles, "movie_id")
+        model = replace(self.model, users=narrowed(self.model.users, batch, "user_id"))
+        answers = lookup(model.predict(batch), self.titles, "movie_id")
         self.table.append(answers.select("request_id", *PAIR, "title", "pred"), label)

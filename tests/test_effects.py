@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ratingloom.models import penalty as curves
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import fit_effects
 from ratingloom.models.evaluation import score_baselines, score_methods
 from ratingloom.models.joint import TOLERANCE, fit_jointly
 from ratingloom.plans.regularization import joint_effects
@@ -49,7 +49,7 @@ def exact_joint_effects(ratings: list[tuple], penalty: float) -> list[tuple]:
     ],
 )
 def test_effects_and_predictions(spark, penalty, b_i, b_u, predictions):
-    model = EffectsModel.fit(ratings_frame(spark, TRAIN), penalty)
+    model = fit_effects(ratings_frame(spark, TRAIN), penalty)
     assert (model.mean_rating, model.n_ratings) == (3.5, 8)
     movies, users = model.movies.df, model.users.df
     assert_same_rows(movies.select("movie_id", "b_i"), zip([10, 20, 30, 40], map(float, b_i)))
@@ -59,14 +59,14 @@ def test_effects_and_predictions(spark, penalty, b_i, b_u, predictions):
 
 
 def test_baseline_errors(spark):
-    model = EffectsModel.fit(ratings_frame(spark, TRAIN))
+    model = fit_effects(ratings_frame(spark, TRAIN))
     scores = score_baselines(model, ratings_frame(spark, TEST))
     expected = [(1, "mean", 4, 1.299038), (2, "movie", 4, 0.279508), (3, "movie_user", 4, 0.657819)]
     assert_same_rows(scores, expected, 1e-6)
 
 
 def test_cold_start_policies(spark):
-    model = EffectsModel.fit(ratings_frame(spark, TRAIN))
+    model = fit_effects(ratings_frame(spark, TRAIN))
     pairs = ratings_frame(spark, [(4, 10, 4.0), (9, 10, 4.0)])
     expected = {
         "strict": [(4, 4.5), (9, None)],
@@ -82,7 +82,7 @@ def test_cold_start_policies(spark):
 
 def test_a_negative_penalty_is_refused(spark):
     with pytest.raises(ValueError, match="penalty"):
-        EffectsModel.fit(ratings_frame(spark, TRAIN), -1)
+        fit_effects(ratings_frame(spark, TRAIN), -1)
 
 
 def test_penalty_grid_includes_both_ends_exactly():
@@ -96,6 +96,11 @@ def test_training_and_test_error_choose_different_penalties(spark):
     assert curves.lowest_point(curve, "held_rmse") == pytest.approx((0.75, 0.407223), abs=1e-6)
 
 
+def test_the_training_curve_computes_no_held_out_sums(spark, capsys):
+    curves.training_curve(ratings_frame(spark, TRAIN), grid=[0, 1]).explain()
+    assert "held_n" not in capsys.readouterr().out
+
+
 def test_a_perfect_fit_has_no_error(spark):
     additive = [(u, m, 1.1 + u / 3 + m / 7) for u in range(4) for m in range(5)]
     curve = curves.training_curve(ratings_frame(spark, additive), grid=[0, 1])

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from ratingloom.models import factorization as solver
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import fit_effects
 from ratingloom.models.factorization import FactorSettings
 from ratingloom.models.hybrid import HybridModel
 from ratingloom.operators import blocks
@@ -41,7 +41,7 @@ def ridge(rows: pd.DataFrame, key: str, others: dict, penalty: float) -> np.ndar
 
 def factorize(spark, data_dir, candidates, passes) -> tuple[dict, dict, list[list[float]]]:
     ratings = Tables(spark, data_dir).ratings()
-    fit = solver.factorize(ratings, EffectsModel.fit(ratings), candidates, max_iterations=passes)
+    fit = solver.factorize(ratings, fit_effects(ratings), candidates, max_iterations=passes)
     objectives = list(fit.objectives.values())
     return vectors_by_id(fit.users, "user_id"), vectors_by_id(fit.movies, "movie_id"), objectives
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import clamp
 from ratingloom.functions.text import short_title
-from ratingloom.models.effects import EffectsModel
-from ratingloom.operators.lookup import lookup
+from ratingloom.models.effects import fit_effects
+from ratingloom.operators.lookup import lookup, narrowed
 from ratingloom.operators.ranking import number_rows, top_rows_with_ties
 from ratingloom.operators.sizing import materialize, measure
 from ratingloom.operators.skew import UserCounts
@@ -64,6 +64,15 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, capsys):
         assert "SortMergeJoin" in plan_of(lookup(rows, wide, "key"), capsys)
 
 
+def test_a_small_batch_needs_only_a_broadcastable_part_of_a_large_table(spark):
+    table = measure(spark.range(10_000).selectExpr("id AS key", "-id AS value"))
+    batch = literal_table(spark, [[3], [3], [None], [-1]], "key bigint")
+    with settings(spark, {BROADCAST_BYTES: 5000}):
+        part = narrowed(table, batch, "key")
+        assert part.fits_broadcast and not table.fits_broadcast
+    assert rows_of(part.df) == [(3, -3)]
+
+
 def test_only_busy_users_are_merged(spark):
     user = "if(id % 3 = 0, -1, id DIV 3) AS user_id"
     rows = spark.range(9000).selectExpr(user, "id % 5 AS movie_id", "2D AS total")
@@ -107,7 +116,7 @@ def test_scans_read_only_what_they_need_and_stay_in_the_jvm(spark, small_dir, ca
 
 def test_the_residual_matrix_shuffles_ordinary_ratings_once(spark, small_dir, capsys):
     ratings = Tables(spark, small_dir).ratings()
-    plan = plan_of(EffectsModel.fit(ratings).residual_matrix(ratings).blocks, capsys)
+    plan = plan_of(fit_effects(ratings).residual_matrix(ratings).blocks, capsys)
     # One for the ratings, one for the user effects, and one for the busy users' partial sums.
     assert len(re.findall(r"\bExchange", plan)) == 3
 

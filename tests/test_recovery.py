@@ -3,7 +3,7 @@
 import pytest
 
 from ratingloom.models import factorization, joint
-from ratingloom.models.effects import EffectsModel
+from ratingloom.models.effects import fit_effects
 from ratingloom.sources.tables import Tables
 from tests.helpers import assert_same_rows, rows_of
 
@@ -37,7 +37,7 @@ def lose_blocks_before(spark, monkeypatch):
 
 def test_factorization(spark, odd_dir, lose_blocks_before):
     ratings = Tables(spark, odd_dir).ratings()
-    effects = EffectsModel.fit(ratings)
+    effects = fit_effects(ratings)
     undisturbed = rows_of(factorization.factorize(ratings, effects, max_iterations=3).users)
     lost = lose_blocks_before(factorization, "_improve")
     disturbed = factorization.factorize(ratings, effects, max_iterations=3).users
