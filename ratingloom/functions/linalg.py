@@ -11,6 +11,7 @@ from ratingloom.functions.metrics import TIE_DECIMALS
 
 # Cells gathered at a time: few enough for their vectors to stay in the processor's cache.
 CHUNK_CELLS = 8192
+LANES_PER_PLACE = 16
 
 
 class SparseRows(NamedTuple):
@@ -130,13 +131,17 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
 
     Ties go to the earlier column. A score of minus infinity rules a column out.
     """
-    keys = scores * 10.0**TIE_DECIMALS
-    np.rint(keys, out=keys)
-    every_row = np.arange(len(keys))
-    chosen = np.full((len(keys), min(k, keys.shape[1])), -1)
-    for place in range(chosen.shape[1]):
-        best = keys.argmax(axis=1)
-        chosen[:, place] = np.where(keys[every_row, best] > -np.inf, best, -1)
-        keys[every_row, best] = -np.inf
-    rows, places = np.nonzero(chosen >= 0)
-    return rows, places, chosen[rows, places]
+    n_rows, width = scores.shape
+    floor = np.full((n_rows, 1), np.finfo(scores.dtype).min)
+    if width > k:
+        # Deal the columns into lanes. The k best lane maxima are k different columns, so nothing
+        # clearly below the last of them can win, and only a few columns are left to sort.
+        n_lanes = min(width, LANES_PER_PLACE * k)
+        depth = width // n_lanes
+        lanes = scores[:, : depth * n_lanes].reshape(n_rows, depth, n_lanes).max(axis=1)
+        floor = np.maximum(floor, np.partition(lanes, -k)[:, -k, None] - 2 * 10.0**-TIE_DECIMALS)
+    rows, columns = np.unravel_index(np.flatnonzero(scores >= floor), scores.shape)
+    order = np.lexsort((-np.rint(scores[rows, columns] * 10.0**TIE_DECIMALS), rows))
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    chosen = places < k
+    return rows[chosen], places[chosen], columns[order][chosen]

@@ -14,13 +14,18 @@ def is_usable(rank: int = RANK) -> Column:
     return F.expr(f"size(features) <=> {rank} AND arrays_overlap(features, {not_finite}) <=> false")
 
 
+def precise_features() -> Column:
+    """`features` in double precision."""
+    return F.col("features").cast("array<double>")
+
+
 def dot(left: str, right: str, span: slice = slice(0, RANK)) -> Column:
-    """The inner product of two array columns over `span`, in double precision; null if either is.
+    """The inner product over `span` of two columns of `precise_features`; null if either is.
 
     Written out term by term it runs as generated code, which a higher-order function would not.
     """
     positions = range(span.start, span.stop)
-    return F.expr(" + ".join(f"double(get({left}, {at})) * get({right}, {at})" for at in positions))
+    return F.expr(" + ".join(f"get({left}, {at}) * get({right}, {at})" for at in positions))
 
 
 def piece(vector: str, span: slice) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.functions.linalg import SparseRows, fit_rows, row_moments, solve_ridge
-from ratingloom.functions.vectors import RANK, piece, random_vector
+from ratingloom.functions.vectors import RANK, piece, precise_features, random_vector
 from ratingloom.models.effects import EffectsModel
 from ratingloom.operators.blocks import BlockMatrix, MovieVectors, movie_vectors
 from ratingloom.operators.lookup import lookup
@@ -102,7 +102,7 @@ def refit_users(
 ) -> DataFrame:
     """Each rater's best `features` against fixed movie factors, and the `n` ratings behind them."""
     covered = lookup(ratings, movies.select("movie_id"), "movie_id", "left_semi")
-    fixed = movie_vectors(movies.select("movie_id", F.col("features").cast("array<double>")))
+    fixed = movie_vectors(movies.select("movie_id", precise_features()))
     return effects.residual_matrix(covered).user_vectors(fixed, partial(fit_rows, penalty=user_l2))
 
 

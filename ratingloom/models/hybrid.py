@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.metrics import root_mean_square
 from ratingloom.functions.ratings import clamp
-from ratingloom.functions.vectors import dot, piece
+from ratingloom.functions.vectors import dot, piece, precise_features
 from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import FactorSettings, factorize, spans
 from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
@@ -36,7 +36,7 @@ class HybridModel(EffectsModel):
 
     def attach(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add both effects, the user's factors `p` and the movie's factors `q`."""
-        features = F.col("features")
+        features = precise_features()
         return self._attach(
             rows, ["b_i", features.alias("q")], ["b_u", features.alias("p")], known_only
         )
@@ -133,5 +133,5 @@ def _assemble(
 
 
 def _extended(side: Sized, key: str, *coordinates: Column) -> Sized:
-    features = F.concat(F.col("features").cast("array<double>"), F.array(*coordinates))
+    features = F.concat(precise_features(), F.array(*coordinates))
     return side.select(key, features.alias("features"))

@@ -24,6 +24,7 @@ from ratingloom.functions.linalg import (
     to_lists,
     to_matrix,
 )
+from ratingloom.functions.vectors import precise_features
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.session import task_count
@@ -156,7 +157,7 @@ class RoutedVectors:
                 kept = [shrink(np.vstack([*kept, to_matrix(batch["features"])]))]
             yield from (pa.record_batch({"features": to_lists(rows)}) for rows in kept)
 
-        rows = self.frame().select(F.col("features").cast("array<double>"))
+        rows = self.frame().select(precise_features())
         few = rows.mapInArrow(fold, rows.schema).repartition(FAN_IN).mapInArrow(fold, rows.schema)
         return shrink(to_matrix(few.toArrow()["features"]))
 

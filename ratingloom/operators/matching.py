@@ -25,7 +25,7 @@ MATCH_COLUMNS = pa.schema(
 
 # Scores held at a time: few enough to stay in the processor's cache while the best are picked.
 CHUNK_SCORES = 65_536
-MIN_CHUNK_SEEKERS = 16
+MIN_CHUNK_SEEKERS = 64
 # A vector weighs about as much as this many ratings when tasks are sized.
 RATINGS_PER_VECTOR = 64
 

@@ -9,7 +9,7 @@ from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import USER_L2, refit_users
 from ratingloom.models.hybrid import HybridModel, fit_hybrid, tune_hybrid
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED
-from ratingloom.operators.sizing import measure
+from ratingloom.operators.sizing import materialize, measure
 from ratingloom.operators.splitting import split_two_ways
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs
@@ -79,10 +79,14 @@ def hybrid_model_roundtrip(
     inputs = tables.paths("ratings")
     outputs = JobOutputs(spark, "hybrid_model_roundtrip", out_dir, inputs, seed=seed)
     fresh = fit_hybrid(tables.ratings(), seed=seed)
-    fresh.save(outputs.path("model"), outputs.run_id)
+    before, _ = concurrently(
+        spark,
+        lambda: materialize(fresh.predict(tables.requests())).df,
+        lambda: fresh.save(outputs.path("model"), outputs.run_id),
+    )
     stored = HybridModel.load(spark, outputs.path("model"))
-    answers = stored.predict(tables.requests()).withColumnRenamed("pred", "pred_loaded")
-    return fresh.predict(answers.drop("base")).select("request_id", "base", "pred", "pred_loaded")
+    both = stored.predict(before.drop("base").withColumnRenamed("pred", "pred_fresh"))
+    return both.selectExpr("request_id", "base", "pred_fresh AS pred", "pred AS pred_loaded")
 
 
 def tune_factorization(

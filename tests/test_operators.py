@@ -13,7 +13,7 @@ from ratingloom.operators.lookup import lookup, narrowed
 from ratingloom.operators.ranking import number_rows, top_rows_with_ties
 from ratingloom.operators.sizing import materialize, measure
 from ratingloom.operators.skew import UserCounts
-from ratingloom.plans import effects, exploration
+from ratingloom.plans import effects, exploration, regularization, scoring
 from ratingloom.session import BROADCAST_BYTES
 from ratingloom.sources.files import shared_folder
 from ratingloom.sources.tables import Tables, literal_table
@@ -114,6 +114,14 @@ def test_scans_read_only_what_they_need_and_stay_in_the_jvm(spark, small_dir, ca
         assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan)
 
 
+@pytest.mark.parametrize("job", [scoring.predict_hybrid, regularization.lambda_sweep])
+def test_wide_expressions_stay_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys, job):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        job(spark, small_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_the_residual_matrix_shuffles_ordinary_ratings_once(spark, small_dir, capsys):
     ratings = Tables(spark, small_dir).ratings()
     plan = plan_of(fit_effects(ratings).residual_matrix(ratings).blocks, capsys)
