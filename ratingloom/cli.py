@@ -31,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Parameters without a default become positional arguments, and the others options."""
     parser = argparse.ArgumentParser("ratingloom", description="Run a rating analytics job.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--conf", action="append", metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument("--rows", type=int, default=20, help="the rows to show without --save")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
@@ -59,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
-    result = job(build_session(master), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
+    result = job(build_session(master, settings), **options)
     if save:
         result.write.parquet(save)
     else:

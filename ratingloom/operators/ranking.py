@@ -12,10 +12,12 @@ from ratingloom.operators.sizing import materialize
 POSITION_BITS = 33
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows in `order`, with their `place`. Each task passes on only its best `k`."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).withColumn("place", place)
+def top_rows(rows: DataFrame, keys: Sequence[Column | str], k: int) -> DataFrame:
+    """The `k` rows with the lowest `keys`, with their `place`. Each task passes on only its `k`."""
+    entry = F.struct(F.struct(*keys).alias("keys"), F.struct(*rows.columns).alias("row"))
+    listed = rows.orderBy(*keys).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    placed = listed.selectExpr("posexplode(entries) AS (position, entry)")
+    return placed.selectExpr("entry.row.*", "position + 1 AS place")
 
 
 def top_rows_with_ties(rows: DataFrame, weight: str, k: int) -> DataFrame:

@@ -96,7 +96,7 @@ def estimate_most_active(ratings: DataFrame, k: int, tracked: int = TRACKED_IDS)
             counts = literal_table(ratings.sparkSession, named, f"{key} bigint, n_estimate bigint")
         else:
             counts = ratings.groupBy(key).agg(F.count("*").alias("n_estimate"))
-        return top_rows(counts, [F.desc("n_estimate"), key], k)
+        return top_rows(counts, [-F.col("n_estimate"), key], k)
 
     n_ratings = F.lit(summary["n"]).cast("long").alias("n_ratings")
     return stack_sides(*map(leaders, SIDES)).select("side", "place", "id", "n_estimate", n_ratings)

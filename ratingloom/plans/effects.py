@@ -75,7 +75,7 @@ def best_and_worst(effects: DataFrame, movies: DataFrame, k: int = EXTREMES) ->
     key = tie_key(F.col("b_i"))
     best, worst = (
         top_rows(effects, [order, "movie_id"], k).withColumn("direction", F.lit(direction))
-        for direction, order in (("best", key.desc()), ("worst", key.asc()))
+        for direction, order in (("best", -key), ("worst", key))
     )
     titled = best.unionByName(worst).join(movies, "movie_id", "left")
     return titled.select("direction", "place", "movie_id", "title", "b_i", "n")

@@ -92,7 +92,7 @@ def pivot_ratings(
     tables = Tables(spark, data_dir)
     outputs = JobOutputs(spark, "pivot_ratings", out_dir, tables.paths("ratings"), k=k)
     ratings = tables.ratings()
-    top = top_rows(count_by(ratings, "movie_id"), [F.desc("n"), "movie_id"], k)
+    top = top_rows(count_by(ratings, "movie_id"), [-F.col("n"), "movie_id"], k)
     legend = outputs.stage(
         "legend", lambda: top.selectExpr("concat('top_', place) AS column", "movie_id")
     )

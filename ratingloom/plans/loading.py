@@ -92,7 +92,8 @@ def stage_archive(outputs: JobOutputs, files: ArchiveFiles) -> Archive:
         return ratings.unionByName(movies)
 
     catalogue = outputs.stage("movies", lambda: archive.unique_movies(movie_lines))
-    movies, accepted = catalogue.drop("n_lines"), archive.accepted_ratings(rating_lines)
+    movies = catalogue.drop("n_lines")
+    accepted = archive.accepted_ratings(rating_lines).drop("file_path")
     ratings, *_ = concurrently(
         spark,
         lambda: outputs.stage("ratings", lambda: with_catalogue(accepted, movies)),

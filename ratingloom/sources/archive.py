@@ -23,8 +23,9 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """The `line_text` of the files at `path`. Without a `line_end`, any usual one counts."""
-    return spark.read.schema("line_text string").text(path, lineSep=line_end)
+    """Each `line_text` at `path` and its `file_path`. By default any usual line end counts."""
+    lines = spark.read.schema("line_text string").text(path, lineSep=line_end)
+    return lines.select("_metadata.file_path", "line_text")
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 def rejected_movies(parsed: DataFrame) -> DataFrame:
     """The catalogue lines without a usable id, with the verdict 'id'."""
-    return parsed.where("movie_id IS NULL").select("line_text", F.lit("id").alias("status"))
+    rejected = parsed.where("movie_id IS NULL").drop("movie_id", "title", "genres")
+    return rejected.withColumn("status", F.lit("id"))
 
 
 def unique_movies(parsed: DataFrame) -> DataFrame:

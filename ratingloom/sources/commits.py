@@ -52,8 +52,9 @@ class CommitFolder:
 
     def history(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        self._names = list_names(self.spark, self._markers, self._names)
-        return [Commit.from_marker(name) for name in self._names if name.endswith(".json")]
+        names = list_names(self.spark, self._markers, self._names)
+        self._names = [name for name in names if name.endswith(".json")]
+        return [Commit.from_marker(name) for name in self._names]
 
     def current(self) -> list[Commit]:
         """The writes that make up the present state: the last replacement and all after it."""

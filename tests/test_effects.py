@@ -111,7 +111,7 @@ def test_a_null_error_never_wins_and_ties_go_to_the_smaller_penalty(spark):
     rows = [(0.0, None), (1.0, 2.0 + 1e-13), (2.0, 2.0)]
     curve = literal_table(spark, rows, "lam double, rmse double")
     assert curves.lowest_point(curve, "rmse")[0] == 1
-    marks = dict(curve.select("lam", curves.is_lowest("rmse")).collect())
+    marks = dict(curves.mark_lowest(curve, best="rmse").drop("rmse").collect())
     assert marks == {0: False, 1: True, 2: False}
 
 

@@ -10,12 +10,12 @@ from ratingloom import cli
 from ratingloom.models.estimator import RatingEstimator
 from ratingloom.models.penalty import cross_validated_curve, pair_fold
 from ratingloom.sources.tables import Tables
-from tests.helpers import rows_of
+from tests.helpers import rows_of, written
 
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
@@ -33,11 +33,13 @@ def test_options_reach_the_job(run, small_dir, capsys):
 
 def test_loading_compressed_files_and_saving_the_result(spark, run, tmp_path):
     ratings, movies, result = tmp_path / "r.dat.gz", tmp_path / "m.dat", tmp_path / "result"
-    ratings.write_bytes(gzip.compress(b"7::42::3.5::946684800\r\n"))
+    ratings.write_bytes(gzip.compress(b"7::42::3.5::946684800\r\n\r\n"))
     movies.write_bytes(b"42::Long Road, The (1999)::Drama|War\r\n")
     run("--save", result, "load_archive_files", ratings, movies, "--out-dir", tmp_path / "out")
     expected = (7, 42, 3.5, 946684800, "Long Road, The (1999)", "Drama|War")
     assert rows_of(spark.read.parquet(str(result))) == [expected]
+    (rejected,) = written(spark, tmp_path / "out", "quarantine").collect()
+    assert rejected.file_path.endswith("r.dat.gz") and rejected.status == "fields"
 
 
 def test_spark_cross_validation_agrees_with_the_shared_pass(spark, small_dir):
