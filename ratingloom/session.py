@@ -18,7 +18,6 @@ SESSION_DEFAULTS = {
     # The JVM does not compile longer methods, which very wide factor vectors can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ratingloom.functions.ratings import RATING_COLUMNS
 from ratingloom.models.hybrid import HybridModel
 from ratingloom.models.penalty import GRID
 from ratingloom.plans.loading_sql import LOAD_RATING_ARCHIVE
-from ratingloom.plans.study import full_rating_study
+from ratingloom.plans.study import full_rating_study, model_comparison
+from ratingloom.sources.tables import Tables
 from tests.helpers import Stopped, assert_same_rows, run_sql, stopping_before, written
 
 
@@ -27,28 +29,16 @@ def nested_predictions(train: pd.DataFrame, rows: pd.DataFrame, penalty: float)
     return [mu, by_movie, by_movie + rows.user_id.map(b_u)]
 
 
-def test_a_stopped_study_resumes_and_matches_its_written_stages(spark, medium_dir, tmp_path):
-    with stopping_before("final_predictions"), pytest.raises(Stopped):
-        full_rating_study(spark, medium_dir, str(tmp_path))
-    results = full_rating_study(spark, medium_dir, str(tmp_path))
-    assert results.columns == ["step", "method", "eval_set", "n", "rmse"]
-    writes = {path.name: len(list(path.glob("_commits/*.json"))) for path in tmp_path.iterdir()}
-    assert writes.pop("results") == 4
-    assert set(writes.values()) == {1}
-    assert {"quarantine", "profile", "extreme_movies", "hybrid_model"} <= set(writes)
-
-    splits = written(spark, tmp_path, "splits")
-    loaded = run_sql(medium_dir, LOAD_RATING_ARCHIVE)
-    assert_same_rows(splits.select(*loaded.column_names), loaded)
-    sets = dict(list(splits.toPandas().groupby("split")))
+def assert_results_follow_from_the_stages(spark, results, out_dir) -> None:
+    sets = dict(list(written(spark, out_dir, "splits").toPandas().groupby("split")))
     train, test, validation = sets["train"], sets["test"], sets["validation"]
 
     curve = {lam: rmse(nested_predictions(train, train, lam)[2], train) for lam in GRID}
-    assert_same_rows(written(spark, tmp_path, "penalty_curve"), curve.items())
+    assert_same_rows(written(spark, out_dir, "penalty_curve"), curve.items())
     regularized = nested_predictions(train, test, min(curve, key=curve.get))[2]
     mean, movie, movie_user = (rmse(each, test) for each in nested_predictions(train, test, 0))
     hybrid, final = (
-        written(spark, tmp_path, f"{name}_predictions").toPandas() for name in ("hybrid", "final")
+        written(spark, out_dir, f"{name}_predictions").toPandas() for name in ("hybrid", "final")
     )
     expected = [
         (1, "mean", "test", len(test), mean),
@@ -61,9 +51,32 @@ def test_a_stopped_study_resumes_and_matches_its_written_stages(spark, medium_di
     assert_same_rows(results, expected)
     assert mean > movie > movie_user
     assert max(expected[4][-1], expected[5][-1]) <= 0.85 * movie_user
-    final_model = HybridModel.load(spark, str(tmp_path / "final_model"))
+    final_model = HybridModel.load(spark, str(out_dir / "final_model"))
     assert final_model.n_ratings == len(train) + len(test)
 
 
+def test_a_stopped_study_resumes_and_matches_its_written_stages(spark, medium_dir, tmp_path):
+    with stopping_before("final_predictions"), pytest.raises(Stopped):
+        full_rating_study(spark, medium_dir, str(tmp_path))
+    results = full_rating_study(spark, medium_dir, str(tmp_path))
+    assert results.columns == ["step", "method", "eval_set", "n", "rmse"]
+    writes = {path.name: len(list(path.glob("_commits/*.json"))) for path in tmp_path.iterdir()}
+    assert writes.pop("results") == 4
+    assert set(writes.values()) == {1}
+    assert {"quarantine", "profile", "extreme_movies", "hybrid_model"} <= set(writes)
+
+    splits = written(spark, tmp_path, "splits")
+    loaded = run_sql(medium_dir, LOAD_RATING_ARCHIVE)
+    assert_same_rows(splits.select(*loaded.column_names), loaded)
+    assert_results_follow_from_the_stages(spark, results, tmp_path)
+
+
+def test_the_study_of_typed_ratings(spark, medium_dir, tmp_path):
+    results = model_comparison(spark, medium_dir, str(tmp_path))
+    splits = written(spark, tmp_path, "splits").select(*RATING_COLUMNS)
+    assert_same_rows(splits, Tables(spark, medium_dir).ratings())
+    assert_results_follow_from_the_stages(spark, results, tmp_path)
+
+
 def test_a_study_of_a_handful_of_lines_still_lists_all_steps(spark, odd_dir):
     assert [row.step for row in full_rating_study(spark, odd_dir).collect()] == [1, 2, 3, 4, 5, 6]
