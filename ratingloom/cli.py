@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -61,6 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ratingloom").setLevel(logging.INFO)
     result = job(build_session(master, settings), **options)
     if save:
         result.write.parquet(save)

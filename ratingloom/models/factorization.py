@@ -6,6 +6,7 @@ ids, and has neither two penalties nor weights for repeated pairs. Here a movie'
 are summed from per-block shares, so no task grows with a movie's popularity.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate, pairwise
@@ -23,6 +24,8 @@ from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sampling import SEED
 from ratingloom.operators.sizing import Sized, materialize
 
+log = logging.getLogger(__name__)
+
 # The penalties per rating on user and movie factors, and the most passes over the ratings.
 USER_L2 = 0.01
 MOVIE_L2 = 0.1
@@ -77,8 +80,9 @@ def factorize(
     start = random_vector("movie_id", width, seed, F.lit(START_SCALE)).cast("array<float>")
     start = effects.movies.df.select("movie_id", start.alias("features"))
     movies = movie_vectors(Sized.of_numbers(start, n_movies, width))
-    latest = {each: (movies, span) for each, span in layout.items()}
     objectives = {each: [] for each in candidates}
+    # Where each candidate's newest movie factors lie, and where those still in training lie now.
+    latest = {each: (movies, span) for each, span in layout.items()}
     active = dict(layout) if n_movies else {}
 
     with effects.residual_matrix(ratings) as matrix:
@@ -87,6 +91,7 @@ def factorize(
             for (each, span), objective in zip(_lay_out(list(active)).items(), reached):
                 latest[each], active[each] = (movies, span), span
                 objectives[each].append(objective)
+                log.info("%s, pass %d: objective %g", each, len(objectives[each]), objective)
                 if len(objectives[each]) >= max_iterations or _settled(objectives[each], tolerance):
                     del active[each]
         final = _end_to_end(list(latest.values()))

@@ -8,6 +8,7 @@ The cells are partitioned by user once. An iteration scans them in place and shu
 per movie and task.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,8 @@ from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.operators.skew import UserCounts
 from ratingloom.session import concurrently
 
+log = logging.getLogger(__name__)
+
 # How far, in stars, an effect may lie from the exact minimizer.
 TOLERANCE = 2e-4
 MAX_ITERATIONS = 200
@@ -66,6 +69,8 @@ def fit_jointly(
         cells.unpersist()
     movies = Sized.of_numbers(totals.table.df.join(effects.df, "movie_id"), solved.n_rows, 4)
     model = EffectsModel(overall["mu"], penalty, overall["n_ratings"], movies, users)
+    if bound > tolerance:
+        log.warning("stopped after %d iterations with effects off by up to %g", iterations, bound)
     return JointFit(model, iterations, bound, bound <= tolerance)
 
 
@@ -79,7 +84,10 @@ def _after_users(value: Column) -> Column:
 
 
 def _movie_system(cells: DataFrame, penalty: float) -> Sized:
-    """Per movie, at `b_i` = 0: the `gap` in its equation, its `diagonal` and its row's `margin`."""
+    """Per movie, at `b_i` = 0: the `gap` in its equation, its `diagonal` and its row's `margin`.
+
+    The diagonal only steers the search, so it does no harm that unmerged repeats overstate it.
+    """
     weight = F.col("weight")
     parts = cells.select(
         "movie_id",

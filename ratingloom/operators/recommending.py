@@ -21,7 +21,7 @@ def top_unrated(
     """For each user, the `k` unrated movies whose `features` have the highest inner product.
 
     A catalogue within the broadcast limit goes to the users. A larger one is cut into shards, and
-    each group of users meets each shard in a task of its own.
+    each group of users meets each shard in a task of its own. `counts` describes `ratings`.
     """
     spark = ratings.sparkSession
     n_groups = task_count(spark, users.n_rows * RATINGS_PER_VECTOR)

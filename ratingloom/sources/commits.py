@@ -6,6 +6,7 @@ marker lets a rerun recognize finished work. Nothing is overwritten or deleted.
 writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from ratingloom.sources.files import list_names, read_json, write_json
 from ratingloom.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 REPLACE = "replace"
 APPEND = "append"
 
@@ -80,6 +83,7 @@ class CommitFolder:
         commit = Commit(number, kind, uuid.uuid4().hex[:8], label)
         write_json(self.spark, self._markers, commit.marker, write(self.folder(commit)))
         self._names = [*{*self._names, commit.marker}]
+        log.info("wrote %s", self.folder(commit))
 
 
 class OutputTable(CommitFolder):

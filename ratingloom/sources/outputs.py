@@ -1,5 +1,6 @@
 """The output folder of a job, from which a stopped job resumes."""
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from threading import Lock
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from ratingloom.sources.commits import CommitFolder, OutputTable
 from ratingloom.sources.files import fingerprint, new_folder
 
+log = logging.getLogger(__name__)
+
 Model = TypeVar("Model")
 
 
@@ -36,6 +39,7 @@ class JobOutputs:
         identity = (job, sorted(settings.items()))
         self.run_id = fingerprint(spark, inputs, identity) if folder else uuid.uuid4().hex[:16]
         self._results_lock = Lock()
+        log.info("%s: run %s writes to %s", job, self.run_id, self.folder)
 
     def path(self, name: str) -> str:
         """Where an output lies."""
