@@ -4,11 +4,15 @@ import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+LOCAL_FOLDER = "spark.ratingloom.localFolder"
+SCRATCH_SCOPE = "ratingloom.scratchScope"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves a path, and the path as Hadoop sees it."""
@@ -60,17 +64,18 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], settings: Any = None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster names it in `spark.checkpoint.dir`. Only a session that runs on one machine and
-    names none falls back to a temporary folder.
+    Whoever starts the session names it in `spark.checkpoint.dir`. Only where none is named and
+    the whole application is one local process does a temporary folder stand in for it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratingloom-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(LOCAL_FOLDER, None):
+        spark.conf.set(LOCAL_FOLDER, tempfile.mkdtemp(prefix="ratingloom-"))
+    return spark.conf.get(LOCAL_FOLDER)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,9 +84,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder of our own in the shared folder; it goes when the application ends."""
-    folder = new_folder(spark, "scratch")
+    """Create a folder of our own in the shared folder.
+
+    It goes with the enclosing `scratch_scope`, or else when the application ends.
+    """
+    scope = spark.sparkContext.getLocalProperty(SCRATCH_SCOPE)
+    folder = f"{scope or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders of a piece of work in a new one, and remove that afterwards."""
+    context, folder = spark.sparkContext, scratch_folder(spark)
+    enclosing = context.getLocalProperty(SCRATCH_SCOPE)
+    context.setLocalProperty(SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_SCOPE, enclosing)
+        file_system, location = _resolve(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
