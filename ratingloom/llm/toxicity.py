@@ -4,7 +4,7 @@ Each category has a sparse logistic model that sees which cues a text holds, its
 probabilities of the categories before it. A later model is trained on out-of-fold predictions of
 the earlier ones, and so trusts them only as far as they deserve on unseen text.
 
-Cues are words, word stems and runs of symbols. They count by presence, not by share, so a few
+Cues are words, word stems and runs of symbols. They count by occurrence, not by share, so a few
 insults are not diluted by a long text.
 """
 
@@ -23,6 +23,7 @@ from ratingloom.llm.batches import (
     TextBuffer,
     byte_table,
     mix,
+    ranges,
     run_offsets,
     sorted_distinct,
     text_slices,
@@ -38,6 +39,10 @@ SYMBOLS = byte_table(lambda byte: byte.isascii() and not (byte.isalnum() or byte
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Features are tested against the leading bits of the cues before they are searched among them.
 SIEVE_BITS = 18
+# A cue's further occurrences in one text add no evidence.
+SATURATION = 3
+# Length enters between 0 and 1, so that no text is judged by being longer than all examples.
+MIDDLING_BYTES = 2000
 # The G statistic that a cue needs: chance reaches it once in a thousand times.
 LEAST_EVIDENCE = 10.83
 L1_PENALTY = 0.5
@@ -54,7 +59,8 @@ class _Evidence(NamedTuple):
 
     @classmethod
     def of(cls, rows: np.ndarray, cues: np.ndarray, n_bytes: np.ndarray) -> "_Evidence":
-        return cls(rows, cues, np.column_stack([np.ones(len(n_bytes)), np.log1p(n_bytes / 1000)]))
+        length = n_bytes / (n_bytes + MIDDLING_BYTES)
+        return cls(rows, cues, np.column_stack([np.ones(len(n_bytes)), length]))
 
     def fed(self, probabilities: np.ndarray) -> "_Evidence":
         """The evidence for the next model of the chain."""
@@ -75,7 +81,7 @@ class _Evidence(NamedTuple):
             by_cue = np.bincount(self.cues, errors[self.rows], n_cues)
             return np.concatenate([by_cue, errors @ self.dense]) + L2_PENALTY * weights
 
-        penalties = np.repeat([L1_PENALTY, 0.0], [n_cues, n_dense])
+        penalties = np.repeat([L1_PENALTY, 0.0, L1_PENALTY], [n_cues, 1, n_dense - 1])
         return minimize(gradient, np.zeros(n_cues + n_dense), N_STEPS, penalties)
 
 
@@ -182,14 +188,14 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_cues(column: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a cue in it, in order."""
+    """A text's number and a cue's number for each occurrence that counts, in order."""
     rows, hashes = _features(column)
     sieve = np.zeros(1 << SIEVE_BITS, bool)
     sieve[cues >> (64 - SIEVE_BITS)] = True
     passed = np.flatnonzero(sieve[(hashes >> (64 - SIEVE_BITS)).view(np.int64)])
     places = np.searchsorted(cues[:-1], hashes[passed])
-    pairs = (rows[passed] << 32 | places)[cues[places] == hashes[passed]]
-    return np.divmod(sorted_distinct(pairs), 1 << 32)
+    pairs = np.sort((rows[passed] << 32 | places)[cues[places] == hashes[passed]])
+    return np.divmod(pairs[ranges(0, np.diff(run_offsets(pairs))) < SATURATION], 1 << 32)
 
 
 def _choose_cues(sample: DataFrame, names: Sequence[str], max_cues: int) -> np.ndarray:
