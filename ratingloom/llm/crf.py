@@ -32,8 +32,8 @@ N_FEATURES = (2 * REACH + 1) * N_SHAPES + 2 * N_SHAPES**2
 
 OUTSIDE = 0
 FORBIDDEN = -1e4
-L2_PENALTY = 0.05
-N_STEPS = 60
+L2_PENALTY = 0.3
+N_STEPS = 240
 
 
 def _byte_class(byte: bytes) -> int:
@@ -237,7 +237,9 @@ def _expectations(
         backward[before] = ahead @ passage.T
         mass = (forward[before] * backward[before]).sum(axis=1, keepdims=True)
         pairs += (forward[before] / mass).T @ ahead
-    return _scaled(forward * backward), pairs * passage
+    marginals, pairs = _scaled(forward * backward), pairs * passage
+    pairs[OUTSIDE] += marginals[chains.first_step()].sum(axis=0)
+    return marginals, pairs
 
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
