@@ -86,8 +86,8 @@ def cheapest_boundary(sets: DataFrame, n_documents: int) -> int:
     by_lists = SIGNATURE_COST * F.col("n_listed") + met
     by_subsets = SIGNATURE_COST * n_prefix * (n_prefix - 1) / 2 + met * met / max(n_documents, 1)
     steps = sets.groupBy(F.ceil(F.log(BOUNDARY_STEP, "size")))
-    savings = sorted(row[1:] for row in steps.agg(F.max("size"), F.sum(by_lists - by_subsets)).collect())
-    sizes, saved = zip((0, 0.0), *savings)
+    savings = steps.agg(F.max("size"), F.sum(by_lists - by_subsets)).collect()
+    sizes, saved = zip((0, 0.0), *sorted(row[1:] for row in savings))
     return sizes[np.argmax(np.cumsum(saved))]
 
 
@@ -145,9 +145,9 @@ def _signatures(sets: DataFrame, threshold: Threshold, boundary: int) -> DataFra
         (F.col("n_shared") - at).alias("most_overlap"),
         (at < F.col("n_short")).alias("is_short"),
     ]
-    return subsets.select(F.xxhash64("band", "shingle", "second").alias("signature"), *details).union(
-        listed.select(F.xxhash64("band", "shingle"), *details)
-    )
+    of_subsets = F.xxhash64("band", "shingle", "second").alias("signature")
+    of_lists = F.xxhash64("band", "shingle")
+    return subsets.select(of_subsets, *details).union(listed.select(of_lists, *details))
 
 
 def _hubs(signed: DataFrame, threshold: Threshold) -> DataFrame:

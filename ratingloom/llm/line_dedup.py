@@ -55,7 +55,8 @@ def line_key(line: Column) -> Column:
 @tidy
 def _common_positions(rows: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     """The `positions` of the common lines in each text that has some."""
-    lines = rows.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    exploded = F.posexplode(F.split("text", "\n")).alias("at", "line")
+    lines = rows.select("doc_id", "version", exploded)
     line_hash = F.substring(F.unhex(F.sha2(line_key(F.col("line")), 256)), 1, LINE_HASH_BYTES)
     long_enough = lines.where(F.length(F.btrim("line", F.lit(WHITESPACE))) >= min_chars)
     hashed = materialize(long_enough.withColumn("line", line_hash)).df

@@ -38,11 +38,13 @@ def fit_tagger(examples: DataFrame, max_examples: int = 5000) -> ShapeTagger:
     """
     rows = examples.select(or_empty("text"), F.col("spans").cast(SPANS))
     chosen = rows.orderBy(F.xxhash64("text"), "spans").limit(max_examples).collect()
-    spans = [[Span(*span) for span in row.spans or [] if span and None not in span] for row in chosen]
+    spans = [[Span(*own) for own in row.spans or [] if own and None not in own] for row in chosen]
     return ShapeTagger.fit(pa.array([row.text for row in chosen], pa.string()), spans)
 
 
-def find_personal_data(documents: DataFrame, tagger: ShapeTagger, redact: bool = False) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, tagger: ShapeTagger, redact: bool = False
+) -> DataFrame:
     """For each row: `doc_id`, the `pattern_spans`, and all `spans`, by kind and then by start.
 
     Pattern spans always stay, and those of different kinds may overlap. A span of the tagger is

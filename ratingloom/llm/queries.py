@@ -25,7 +25,7 @@ QUANTIZATION_STEPS = 256
 
 
 def toxicity_chain(corpus: Corpus) -> ClassifierChain:
-    """The chain that the corpus's labels train: first whether a text is junk, then whether toxic."""
+    """The chain that the corpus's labels train: is a text junk, and then, is it toxic?"""
     labels = corpus.read("labels").withColumn("junk", 1 - F.col("quality"))
     return fit_chain(corpus.read("documents"), labels, ["junk", "toxic"])
 
@@ -119,7 +119,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and digest what is left of each."""
     cleaned = drop_common_lines(Corpus(spark, data_dir).read("documents"), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
