@@ -62,6 +62,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
 
 def only(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document whose `doc_id` is in `kept`."""
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    version = F.xxhash64("text").alias("version")
+    rows = documents.select("doc_id", version, F.struct("*").alias("row"))
     found = rows.join(kept.select("doc_id"), "doc_id", "left_semi")
-    return found.groupBy("doc_id").agg(F.max("row").alias("row")).select("row.*")
+    return found.groupBy("doc_id").agg(F.max_by("row", "version").alias("row")).select("row.*")
