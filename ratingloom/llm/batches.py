@@ -67,11 +67,13 @@ def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(b"".join(pieces), dtype), offsets
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold `SLICE_BYTES` of `text`, plus at most one whole text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold `n_bytes` of `text`, plus at most one whole text."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        for first, end in pairwise(run_offsets(starts // SLICE_BYTES)):
+        for first, end in pairwise(run_offsets(starts // n_bytes)):
             yield batch.slice(first, end - first)
 
 

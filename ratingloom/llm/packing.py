@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from ratingloom.llm.batches import arrow_schema, offsets_of, packed, ranges, text_slices
 from ratingloom.llm.corpus import texts
 from ratingloom.llm.spread import dealt, random_group
-from ratingloom.llm.tokenizing import Vocabulary
+from ratingloom.llm.tokenizing import Encoder, Vocabulary
 
 CAPACITY = 1024
 GROUP_DOCUMENTS = 8192
 ID_BYTES = 4
+# The more text is encoded at a time, the more of its words are repeats.
+ENCODED_BYTES = 8 << 20
 # A sequence's id is its group's number, followed by this many bits for its number in the group.
 SEQUENCE_BITS = 32
 
@@ -53,15 +55,15 @@ def cut_pieces(rows: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     schema = arrow_schema(PIECE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder()
-        for batch in text_slices(batches):
-            ids = [np.append(encode(text), np.uint32(end_id)) for text in batch["text"].to_pylist()]
-            n_tokens = np.array([len(own) for own in ids])
+        encoder = Encoder(vocabulary)
+        for batch in text_slices(batches, ENCODED_BYTES):
+            ids, offsets = encoder.encode(batch["text"])
+            ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-n_tokens // capacity)
             starts, totals = capacity * ranges(0, n_pieces), np.repeat(n_tokens, n_pieces)
             lengths = np.minimum(capacity, totals - starts)
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), n_pieces)
-            pieces = packed(np.concatenate(ids, dtype="<u4"), offsets_of(lengths))
+            pieces = packed(ids.astype("<u4", copy=False), offsets_of(lengths))
             yield pa.record_batch([doc_ids, starts, lengths, totals, pieces], schema)
 
     return rows.mapInArrow(cut, PIECE)

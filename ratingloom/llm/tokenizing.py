@@ -2,23 +2,26 @@
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from ratingloom.llm.batches import offsets_of
+
 # How byte-level BPE cuts a text into words. The atomic group only spares the engine backtracking.
 WORD_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-# Under that pattern a word always starts here, so a text can be encoded in parts.
-WORD_START = re.compile(" [!-~]")
-PART_CHARS = 1 << 16
+# Under that pattern a word always starts at a space before one of these characters, none of which
+# is whitespace. The table says the same of their first bytes.
+WORD_START = " [!-~\u00c0-\u0fff\u4000-\U0010ffff]"
+OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 # The pattern's engine runs out of stack on words of about a million characters.
-LONGEST_RANKED_PART = 1 << 18
+LONGEST_RANKED_WORD = 1 << 18
+ID_LISTS = pa.large_list(pa.uint32())
 # The bytes that a byte-level vocabulary writes as themselves; the others become U+0100 onwards.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -43,39 +46,81 @@ class Vocabulary:
         added = tuple(token["content"] for token in spec["added_tokens"])
         return cls(definition, added, _merge_ranks(spec, Tokenizer.from_str(definition)))
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids, as unsigned 32-bit numbers."""
-
-        @cache
-        def tokenizer() -> Tokenizer:
-            loaded = Tokenizer.from_str(self.definition)
-            loaded.no_truncation()
-            loaded.no_padding()
-            return loaded
-
-        def by_definition(text: str) -> np.ndarray:
-            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
-
-        if self.ranks is None:
-            return by_definition
-        ranked = tiktoken.Encoding(
-            "ranks", pat_str=WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        )
-
-        def encode(part: str) -> np.ndarray:
-            if len(part) > LONGEST_RANKED_PART or any(word in part for word in self.added_tokens):
-                return by_definition(part)
-            return ranked.encode_to_numpy(part, disallowed_special=())
-
-        return lambda text: np.concatenate([encode(part) for part in _parts(text)])
-
 
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    while cut := WORD_START.search(text, start + PART_CHARS):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+class Encoder:
+    """Within one task: the ids of batches of texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._tokenizer = None
+        if ranks := vocabulary.ranks:
+            self._ranked = tiktoken.Encoding(
+                "ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, as unsigned 32-bit numbers, and the offset of each text's.
+
+        With `ranks`, texts are cut into words and each distinct word is encoded only once.
+        """
+        if not self._vocabulary.ranks:
+            ids = pa.array(map(self._by_definition, texts.to_pylist()), ID_LISTS)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        words, firsts = _words(texts)
+        coded = words.dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_special = pc.binary_length(words).to_numpy() > LONGEST_RANKED_WORD
+        for token in self._vocabulary.added_tokens:
+            is_special |= np.array(pc.match_substring(words, token))
+        # Words that start with their space can be strung together and encoded in one call.
+        is_strung = ~is_special & np.array(pc.match_substring_regex(words, f"^{WORD_START}"))
+        strung = words.filter(is_strung)
+        data, offsets = _bytes_of(strung)
+        ids = self._by_rank(data.tobytes().decode())
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        others = [
+            self._by_definition(word) if special else self._by_rank(word)
+            for word, special in zip(words.filter(~is_strung).to_pylist(), is_special[~is_strung])
+        ]
+        encoded = [pa.LargeListArray.from_arrays(bounds, ids), pa.array(others, ID_LISTS)]
+        places = np.where(is_strung, np.cumsum(is_strung), len(strung) + np.cumsum(~is_strung)) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _by_rank(self, text: str) -> np.ndarray:
+        return self._ranked.encode_to_numpy(text, disallowed_special=())
+
+    def _by_definition(self, text: str) -> np.ndarray:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts end to end, and the offset of each."""
+    _, bounds, data = (wide := texts.cast(pa.large_string())).buffers()
+    offsets = np.frombuffer(bounds, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every `WORD_START`, and the number of each text's first word."""
+    data, offsets = _bytes_of(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = OPENS_WORD[data[spaces + 1]]
+    # A space that ends a text opens no word of the next.
+    is_cut[offsets - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets)
 
 
 def _merge_ranks(spec: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:

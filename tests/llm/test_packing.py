@@ -2,8 +2,10 @@
 
 import zlib
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,12 +13,17 @@ from tokenizers import Tokenizer
 
 from ratingloom.llm.packing import TournamentTree, assemble_sequences, pack_documents
 from ratingloom.llm.queries import TOKENIZER_FILE, packed_pieces
-from ratingloom.llm.tokenizing import Vocabulary
+from ratingloom.llm.tokenizing import Encoder, Vocabulary
 from tests.helpers import rows_of
 from tests.llm.helpers import column_by_id, table
 from tests.llm.odd_corpus import odd_texts
 
 
+def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
+    ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
+    return [own.tolist() for own in np.split(ids, offsets[1:-1])]
+
+
 @pytest.fixture(scope="module")
 def vocabulary() -> Vocabulary:
     return Vocabulary.load(TOKENIZER_FILE)
@@ -24,7 +31,7 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture(scope="module")
 def encode(vocabulary):
-    return vocabulary.encoder()
+    return partial(encoded, Encoder(vocabulary))
 
 
 @pytest.fixture(scope="module")
@@ -34,27 +41,27 @@ def true_ids(vocabulary):
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text("ab sS'tdl1.é\n\t\u00a0\u3000😀") | st.text())
-def test_merging_by_rank_gives_the_ids_of_the_file(vocabulary, encode, true_ids, text):
+@given(texts=st.lists(st.text("a  s'1.é\n\u00a0\u3000😀") | st.text(), min_size=1))
+def test_merging_by_rank_gives_the_ids_of_the_file(vocabulary, encode, true_ids, texts):
     assert vocabulary.ranks
-    assert encode(text).tolist() == true_ids(text)
+    assert encode(texts) == list(map(true_ids, texts))
 
 
 def test_both_engines_class_every_character_alike(encode, true_ids):
     planes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     text = "".join(f"{chr(code)}'s " for code in planes)
-    assert encode(text).tolist() == true_ids(text)
+    assert encode([text]) == [true_ids(text)]
 
 
 def test_long_texts_long_words_and_added_tokens(encode, true_ids):
-    for text in (*filter(None, odd_texts()), "a" + " " * 1_100_000 + "b c"):
-        assert encode(text).tolist() == true_ids(text)
+    texts = [*filter(None, odd_texts()), "a\n\n ", "b", "a" + " " * 1_100_000 + "b c"]
+    assert encode(texts) == list(map(true_ids, texts))
 
 
 def test_other_kinds_of_tokenizer_are_used_as_they_are():
     other, text = Vocabulary.load("word_bpe_49k.json"), "Some Words, unbelievably"
     expected = Tokenizer.from_str(other.definition).encode(text, add_special_tokens=False).ids
-    assert other.ranks is None and other.encoder()(text).tolist() == expected
+    assert other.ranks is None and encoded(Encoder(other), [text, ""]) == [expected, []]
 
 
 @given(st.lists(st.integers(1, 10), min_size=1))
