@@ -1,8 +1,9 @@
 """The Spark session, the two settings that size the library's work, and concurrent actions."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.ratingloom.broadcastBytes"
 TASK_ROWS = "spark.ratingloom.taskRows"
+MAX_SIDE_BY_SIDE = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -31,6 +33,22 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for a while."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
@@ -48,6 +66,6 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

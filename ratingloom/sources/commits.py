@@ -52,6 +52,12 @@ class CommitFolder:
         self.path = path
         self._markers = f"{path}/_commits"
         self._names: list[str] = []
+        self._present: list[Commit] | None = None
+
+    def take_over(self) -> None:
+        """Become the one writer: remember the present state, instead of listing it at each step."""
+        self._present = None
+        self._present = self.current()
 
     def history(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -61,6 +67,8 @@ class CommitFolder:
 
     def current(self) -> list[Commit]:
         """The writes that make up the present state: the last replacement and all after it."""
+        if self._present is not None:
+            return self._present
         commits = self.history()
         replacements = [at for at, commit in enumerate(commits) if commit.kind == REPLACE]
         return commits[max(replacements, default=0) :]
@@ -79,10 +87,13 @@ class CommitFolder:
 
     def commit(self, kind: str, label: str, write: Callable[[str], dict[str, Any]]) -> None:
         """Let `write` fill a new folder and return its notes, then make the folder visible."""
-        number = max((commit.number for commit in self.history()), default=0) + 1
-        commit = Commit(number, kind, uuid.uuid4().hex[:8], label)
+        present = self.current()
+        commit = Commit(present[-1].number + 1 if present else 1, kind, uuid.uuid4().hex[:8], label)
         write_json(self.spark, self._markers, commit.marker, write(self.folder(commit)))
-        self._names = [*{*self._names, commit.marker}]
+        if self._present is None:
+            self._names = [*{*self._names, commit.marker}]
+        else:
+            self._present = [commit] if kind == REPLACE else [*present, commit]
         log.info("wrote %s", self.folder(commit))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_FOLDER = "spark.ratingloom.localFolder"
 SCRATCH_SCOPE = "ratingloom.scratchScope"
@@ -32,6 +32,22 @@ def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> l
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     file_system, location = _resolve(spark, path)
@@ -44,23 +60,28 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Write a small JSON file that appears under its name complete or not at all."""
-    file_system, draft = _resolve(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    if not file_system.rename(draft, _resolve(spark, f"{folder}/{name}")[1]):
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(content))
+    file_system, location = _resolve(spark, draft)
+    if not file_system.rename(location, _resolve(spark, f"{folder}/{name}")[1]):
         raise OSError(f"could not publish {folder}/{name}")
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: Any = None) -> str:
     """A short name that changes with the settings and with any input file's name, size or age."""
-    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    facts = tuple(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())
+    facts = ()
+    if paths:
+        files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        facts = tuple(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())
     return hashlib.sha256(repr((facts, settings)).encode()).hexdigest()[:16]
 
 
+def content_id(rows: DataFrame) -> str:
+    """A name for a multiset of rows, whatever their order and the files that they came in."""
+    n_rows, checksum = rows.selectExpr("count(*)", "sum(xxhash64(*)::decimal(20, 0))").first()
+    return f"{n_rows}-rows-{int(checksum or 0) % 2**64:016x}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -1,5 +1,6 @@
 """The output folder of a job, from which a stopped job resumes."""
 
+import copy
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -45,6 +46,16 @@ class JobOutputs:
         """Where an output lies."""
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> "JobOutputs":
+        """The same run's outputs in a subfolder."""
+        part = copy.copy(self)
+        part.folder = self.path(name)
+        return part
+
+    def has(self, name: str) -> bool:
+        """Whether this run has finished an output."""
+        return CommitFolder(self.spark, self.path(name)).has(self.run_id)
+
     def table(self, name: str, **layout: Any) -> OutputTable:
         """An output table; `layout` takes the further arguments of `OutputTable`."""
         return OutputTable(self.spark, self.path(name), **layout)
@@ -63,18 +74,22 @@ class JobOutputs:
 
     def model(self, name: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
         """Fit and save a model unless this run already has, and return the stored copy."""
-        path = self.path(name)
-        if not CommitFolder(self.spark, path).has(self.run_id):
-            fit().save(path, self.run_id)
-        return kind.load(self.spark, path)
+        if not self.has(name):
+            fit().save(self.path(name), self.run_id)
+        return kind.load(self.spark, self.path(name))
 
     def add_results(self, name: str, build: Callable[[], DataFrame]) -> None:
-        """Add rows to the results table, once per run and name. Other runs' rows stay."""
+        """Add rows to the results table, once per run and name.
+
+        Other runs' rows stay as history; the current ones have the latest `recorded_at`.
+        """
         table, label = self.table("results"), f"{self.run_id}-{name}"
         with self._results_lock:
             if not table.has(label):
-                table.append(build().withColumn("run_id", F.lit(self.run_id)), label)
+                stamp = {"run_id": F.lit(self.run_id), "recorded_at": F.current_timestamp()}
+                table.append(build().withColumns(stamp), label)
 
     def results(self) -> DataFrame:
         """This run's rows of the results table."""
-        return self.table("results").read().where(F.col("run_id") == self.run_id).drop("run_id")
+        own = self.table("results").read().where(F.col("run_id") == self.run_id)
+        return own.drop("run_id", "recorded_at")

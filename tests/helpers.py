@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingloom.plans.common_sql import RESIDUALS
-from ratingloom.session import BROADCAST_BYTES, TASK_ROWS
+from ratingloom.session import BROADCAST_BYTES, TASK_ROWS, configured
 from ratingloom.sources.commits import CommitFolder, OutputTable
 from ratingloom.sources.tables import SCHEMAS, literal_table
 
@@ -81,20 +81,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager:
     """Change session settings for a while."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return configured(spark, {name: str(value) for name, value in values.items()})
 
 
 class Stopped(Exception):

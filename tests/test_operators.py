@@ -1,6 +1,7 @@
 """Joins and rankings give the plain answer without gathering a hot key or a table in one task."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,8 @@ from ratingloom.operators.sizing import materialize, measure
 from ratingloom.operators.skew import UserCounts
 from ratingloom.plans import effects, exploration, regularization, scoring
 from ratingloom.session import BROADCAST_BYTES
-from ratingloom.sources.files import shared_folder
+from ratingloom.session import concurrently
+from ratingloom.sources.files import scratch_scope, shared_folder
 from ratingloom.sources.tables import Tables, literal_table
 from tests.helpers import assert_same_rows, rows_of, settings
 
@@ -142,10 +144,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_local_session_without_a_shared_folder_takes_a_temporary_one(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert shared_folder(session).startswith(str(tmp_path))
-    assert shared_folder(session) == chosen[1] and len(chosen) == 2
+    chosen = {}
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
+    session = SimpleNamespace(conf=conf, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(*tmp_path.iterdir())
+
+
+def test_a_scope_removes_only_the_tables_made_within_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = materialize(spark.range(3)).df
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        concurrently(spark, lambda: materialize(kept), lambda: materialize(kept))
+        (made,) = set(shared.iterdir()) - before
+        assert len(list(made.iterdir())) == 2
+    assert set(shared.iterdir()) == before and kept.count() == 3
