@@ -1,21 +1,24 @@
 """Approximate answers from summaries of bounded size, in one scan and without a large shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingloom.functions.ratings import PAIR
 from ratingloom.operators.ranking import top_rows
-from ratingloom.operators.sides import SIDES, stack_sides
-from ratingloom.sources.tables import literal_table
+from ratingloom.operators.sides import SIDES
+from ratingloom.operators.sizing import materialize
 
 # HyperLogLog sizes as powers of two, for standard errors of 0.8% and 1.6%.
 PROFILE_PRECISION = 14
 AUDIENCE_PRECISION = 12
 # A KLL sketch of this size is off by about 0.02% in rank at worst.
 QUANTILE_SKETCH_SIZE = 16_384
-# Tracking this many ids overcounts by at most 0.006% of the rows.
-TRACKED_IDS = 40_000
+# Tracking this many ids undercounts by less than 0.01% of the rows.
+TRACKED_IDS = 10_000
 
 TASKS_PER_MERGE = 512
 
@@ -81,22 +84,48 @@ def estimate_quantiles(
 def estimate_most_active(ratings: DataFrame, k: int, tracked: int = TRACKED_IDS) -> DataFrame:
     """The `k` users and `k` movies with the most ratings, each with an `n_estimate`.
 
-    The sketch names only ids that stand out from its own error. A side that is too even for it to
-    name `k` of them is counted exactly instead.
+    Each task keeps a Misra-Gries summary of `tracked` ids per side, and the summaries are added
+    up. An estimate is never too high, and too low by at most the rows divided by `tracked`.
     """
-    merge = f"approx_top_k_estimate(approx_top_k_combine({{}}, {tracked}), {k})"
-    sketches = {side: (f"approx_top_k_accumulate({side}_id, {tracked})", merge) for side in SIDES}
-    # Spark fails when it is asked to combine no sketches at all.
-    nothing = {"n": 0, "user": [], "movie": []}
-    summary = nothing if ratings.isEmpty() else _summarize(ratings, sketches).first()
-
-    def leaders(side: str) -> DataFrame:
-        key, named = f"{side}_id", summary[side]
-        if len(named) == k:
-            counts = literal_table(ratings.sparkSession, named, f"{key} bigint, n_estimate bigint")
-        else:
-            counts = ratings.groupBy(key).agg(F.count("*").alias("n_estimate"))
-        return top_rows(counts, [-F.col("n_estimate"), key], k)
-
-    n_ratings = F.lit(summary["n"]).cast("long").alias("n_ratings")
-    return stack_sides(*map(leaders, SIDES)).select("side", "place", "id", "n_estimate", n_ratings)
+    size = max(k, tracked)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = {side: _FrequentIds(size) for side in SIDES}
+        for batch in batches:
+            for side, summary in summaries.items():
+                summary.add(batch[f"{side}_id"].to_numpy())
+        for side, summary in summaries.items():
+            # The rows that no tracked id accounts for go under a null id.
+            ids = pa.array([*summary.ids.tolist(), None], pa.int64())
+            counts = np.append(summary.seen, summary.n_rows - summary.seen.sum())
+            yield pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, "n": counts})
+
+    summaries = ratings.select(*PAIR).mapInArrow(summarize, "side string, id bigint, n bigint")
+    totals = materialize(
+        summaries.groupBy("side", "id").agg(F.sum("n").alias("n_estimate")),
+        n_ratings=F.expr("sum(if(side = 'user', n_estimate, 0))"),
+    )
+    named, order = totals.df.where("id IS NOT NULL"), [-F.col("n_estimate"), "id"]
+    users, movies = (top_rows(named.where(F.col("side") == side), order, k) for side in SIDES)
+    n_ratings = F.lit(totals.totals["n_ratings"]).cast("long").alias("n_ratings")
+    return users.union(movies).select("side", "place", "id", "n_estimate", n_ratings)
+
+
+class _FrequentIds:
+    """At most `size` ids, each with its Misra-Gries credit and the rows `seen` while tracked."""
+
+    def __init__(self, size: int):
+        self.size, self.n_rows = size, 0
+        self.ids = self.credits = self.seen = np.zeros(0, np.int64)
+
+    def add(self, ids: np.ndarray) -> None:
+        """Count more rows; if too many ids result, charge all the best credit that drops out."""
+        merged, places = np.unique(np.append(self.ids, ids), return_inverse=True)
+        credits, seen = (
+            np.bincount(places, np.append(counts, np.ones(len(ids)))).astype(np.int64)
+            for counts in (self.credits, self.seen)
+        )
+        kept, dropped = np.split(np.argsort(-credits, kind="stable"), [self.size])
+        self.ids, self.seen = merged[kept], seen[kept]
+        self.credits = credits[kept] - credits[dropped].max(initial=0)
+        self.n_rows += len(ids)

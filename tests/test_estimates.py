@@ -15,7 +15,8 @@ def tables(spark, request) -> Tables:
     return Tables(spark, request.getfixturevalue(request.param))
 
 
-def test_profile(spark, tables):
+def test_profile(spark, tables, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
     train, probe = tables.ratings().toPandas(), tables.probe().toPandas()
     sets = {"train": train, "probe": probe, "both": pd.concat([train, probe])}
     found = estimates.approx_ratings_profile(spark, tables.folder).collect()
@@ -67,8 +68,7 @@ def test_most_active(spark, tables):
     assert_most_active(found, tables.ratings().toPandas())
 
 
-def test_most_active_where_users_overflow_the_sketch_and_few_stand_out(spark, monkeypatch):
-    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+def test_most_active_where_users_overflow_the_sketch_and_few_stand_out(spark):
     ratings = spark.range(0, 300_000, 1, 6).selectExpr(
         "if(id % 3 = 0, 0, id) AS user_id", "bigint(sqrt(id)) AS movie_id"
     )
