@@ -10,11 +10,13 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.ratings import MAX_RATING, MIN_RATING, RATING_COLUMNS
-from ratingloom.operators.selection import values_at_ranks
+from ratingloom.functions.ratings import MAX_RATING, MIN_RATING, RATING_COLUMNS, RATING_STEP
+from ratingloom.operators.selection import bucket_of, values_at_ranks
 from ratingloom.operators.sizing import materialize
 from ratingloom.session import task_count, task_rows
 
@@ -26,6 +28,8 @@ SEED = 1
 # A ticket is a 63-bit number: two bits for the stratum above these random bits.
 TICKET_BITS = 61
 MAX_COPIES_PER_RUN = 65_536
+# A stratum with less than this share of the rows may need a second scan.
+SMALL_STRATUM = 1 / 16
 
 
 class Stratum(NamedTuple):
@@ -53,7 +57,7 @@ def sample_keys(rows: DataFrame, key: str, k: int, seed: int = SEED) -> DataFram
     return rows.orderBy(F.xxhash64(F.lit(seed), F.lit(key), key), key).limit(k)
 
 
-def quartile_strata(ratings: DataFrame) -> list[Stratum]:
+def quartile_strata(ratings: DataFrame, counted: pa.Table | None = None) -> list[Stratum]:
     """The non-empty strata between the distinct, linearly interpolated quartiles of `rating`."""
 
     def positions(n: int) -> list[Fraction]:
@@ -62,7 +66,7 @@ def quartile_strata(ratings: DataFrame) -> list[Stratum]:
     def ranks(n: int) -> list[int]:
         return [nearest(at) for at in positions(n) for nearest in (math.floor, math.ceil)]
 
-    found = values_at_ranks(ratings, F.col("rating"), ranks, [(MIN_RATING, MAX_RATING)])
+    found = values_at_ranks(ratings, F.col("rating"), ranks, [(MIN_RATING, MAX_RATING)], counted)
     if not found:
         return []
     rows_up_to = {}
@@ -77,8 +81,8 @@ def quartile_strata(ratings: DataFrame) -> list[Stratum]:
     return [stratum for stratum in strata if stratum.n]
 
 
-def number_copies(ratings: DataFrame) -> DataFrame:
-    """The four rating columns and `copy`, which counts equal rows from 1 to tell them apart.
+def number_copies(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """The four rating columns with `copy`, which counts equal rows from 1; and the number of rows.
 
     Copies are counted before the shuffle and written out again afterwards, a large group in runs
     on many tasks. The result is cheap to scan repeatedly.
@@ -89,6 +93,7 @@ def number_copies(ratings: DataFrame) -> DataFrame:
     groups = materialize(
         ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("n")),
         n_in_large=F.sum(F.when(is_large, F.col("n"))),
+        n_ratings=F.expr("coalesce(sum(n), 0)"),
     )
     runs = groups.df.where(~is_large).selectExpr("*", "1L AS first")
     if n_in_large := groups.totals["n_in_large"]:
@@ -96,43 +101,66 @@ def number_copies(ratings: DataFrame) -> DataFrame:
         spread = cut.repartition(task_count(spark, n_in_large), *RATING_COLUMNS, "first")
         runs = runs.unionByName(spread)
     copies = f"explode(sequence(first, least(first + {run - 1}, n))) AS copy"
-    return runs.selectExpr(*RATING_COLUMNS, copies)
+    return runs.selectExpr(*RATING_COLUMNS, copies), groups.totals["n_ratings"]
 
 
-def stratified_draw(rows: DataFrame, share: float, seed: int, purpose: str) -> Draw:
-    """Draw exactly `share` of each rating quartile, rounded up, from rows with numbered copies.
+def stratified_draw(rows: DataFrame, n_rows: int, share: float, seed: int, purpose: str) -> Draw:
+    """Draw exactly `share` of each rating quartile, rounded up, from about `n_rows` numbered rows.
 
     Every row holds a random ticket, and a stratum's lowest tickets win. Only the last winning
-    ticket has to be found; drawing is then a comparison. Draws for different purposes are
-    independent.
+    ticket has to be found; drawing is then a comparison. One scan usually yields both the
+    quartiles and those tickets. Draws for different purposes are independent.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
-    strata = quartile_strata(rows)
+    chance = F.xxhash64(F.lit(seed), F.lit(purpose), *RATING_COLUMNS, "copy")
+    chance = F.shiftrightunsigned(chance, 64 - TICKET_BITS)
+    small = Stratum(0, MIN_RATING, MAX_RATING, 1 + int(n_rows * SMALL_STRATUM))
+    survey = _survey(rows, chance, _likely_last_ticket(small, share))
+    by_rating = survey.select(["step", "least_rating", "most_rating", "n"])
+    strata = quartile_strata(rows, by_rating.rename_columns(["bucket", "low", "high", "n"]))
     if not strata:
         return Draw(F.lit(0), F.lit(False))
     stratum = _per_stratum(strata, [each.number for each in strata])
-    chance = F.xxhash64(F.lit(seed), F.lit(purpose), *RATING_COLUMNS, "copy")
-    ticket = F.shiftleft(stratum.cast("long"), TICKET_BITS)
-    ticket += F.shiftrightunsigned(chance, 64 - TICKET_BITS)
+    ticket = F.shiftleft(stratum.cast("long"), TICKET_BITS) + chance
 
     earlier = accumulate((each.n for each in strata), initial=0)
     ranks = [before + each.quota(share) for before, each in zip(earlier, strata)]
     likely = [_likely_last_ticket(each, share) for each in strata]
-    last = values_at_ranks(rows, ticket, lambda _: ranks, likely)
+    last = values_at_ranks(rows, ticket, lambda _: ranks, likely, _by_ticket(survey, strata))
     if any(last[rank].n_up_to != rank for rank in ranks):
         # Two rows hold the same last ticket, which would exceed a quota: deal new tickets.
-        return stratified_draw(rows, share, seed, f"{purpose} again")
+        return stratified_draw(rows, n_rows, share, seed, f"{purpose} again")
     return Draw(stratum, ticket <= _per_stratum(strata, [last[rank].value for rank in ranks]))
 
 
 def mark_sample(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Every rating with its `stratum` and whether a stratified draw `picked` it."""
-    rows = number_copies(ratings)
-    draw = stratified_draw(rows, share, seed, "sample")
+    rows, n_rows = number_copies(ratings)
+    draw = stratified_draw(rows, n_rows, share, seed, "sample")
     return rows.select(*RATING_COLUMNS, draw.stratum.alias("stratum"), draw.picked.alias("picked"))
 
 
+def _survey(rows: DataFrame, chance: Column, likely: tuple[int, int]) -> pa.Table:
+    """Count the rows by their rating's `step`, or gap between steps, and by `bucket` of chance."""
+    step = F.expr(f"floor(rating / {RATING_STEP}D) + ceil(rating / {RATING_STEP}D) AS step")
+    ends = "min(rating) least_rating", "max(rating) most_rating", "min(x) low", "max(x) high"
+    groups = rows.withColumn("x", chance).groupBy(step, bucket_of(F.col("x"), [likely]))
+    return groups.agg(*map(F.expr, ends), F.count("*").alias("n")).toArrow()
+
+
+def _by_ticket(survey: pa.Table, strata: Sequence[Stratum]) -> pa.Table | None:
+    """The survey as ordered buckets of tickets, unless a stratum ends within a gap's ratings."""
+    column = {name: survey[name].to_numpy() for name in survey.column_names}
+    tops = [each.hi for each in strata]
+    least, most = (np.searchsorted(tops, column[f"{end}_rating"]) for end in ("least", "most"))
+    if (least != most).any():
+        return None
+    numbers = np.array([each.number for each in strata])[least]
+    ends = {end: (numbers << TICKET_BITS) + column[end] for end in ("low", "high")}
+    return pa.table({"bucket": (numbers << 32) + column["bucket"], **ends, "n": column["n"]})
+
+
 def _per_stratum(strata: Sequence[Stratum], values: Sequence[int]) -> Column:
     """The one of `values` that belongs to the row's stratum."""
     rating = F.col("rating")

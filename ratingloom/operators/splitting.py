@@ -53,10 +53,12 @@ def mark_unseen(train: DataFrame, holdout: DataFrame) -> DataFrame:
     return UnseenIds.among(flag_holdout(train, holdout), F.col("held")).mark(holdout)
 
 
-def _hold_out(rows: DataFrame, split: str, flag: str, share: float, seed: int) -> DataFrame:
+def _hold_out(
+    rows: DataFrame, n_rows: int, split: str, flag: str, share: float, seed: int
+) -> DataFrame:
     """Draw from the 'train' rows, record that in `flag`, and move what can go to `split`."""
     in_train = F.col("split") == "train"
-    draw = stratified_draw(rows.where(in_train), share, seed, split)
+    draw = stratified_draw(rows.where(in_train), n_rows, share, seed, split)
     drawn = rows.withColumn(flag, in_train & draw.picked)
     unseen = UnseenIds.among(drawn.where(in_train), F.col(flag))
     if all(ids.fits_broadcast for ids in unseen.by_side.values()):
@@ -73,20 +75,28 @@ def split_two_ways(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED, name: str = "holdout"
 ) -> DataFrame:
     """Give each rating a `split`, 'train' or `name`, and say whether it was `drawn`."""
-    rows = number_copies(ratings).withColumn("split", F.lit("train"))
-    return _hold_out(rows, name, "drawn", share, seed).select(*RATING_COLUMNS, "drawn", "split")
+    rows, n_rows = number_copies(ratings)
+    rows = rows.withColumn("split", F.lit("train"))
+    rows = _hold_out(rows, n_rows, name, "drawn", share, seed)
+    return rows.select(*RATING_COLUMNS, "drawn", "split")
 
 
 def split_three_ways(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Hold out 'validation' from all ratings, then 'test' from the rest; 'train' remains."""
-    rows = number_copies(ratings).withColumn("split", F.lit("train"))
-    rows = _hold_out(rows, "validation", "drawn_first", share, seed)
-    rows = _hold_out(rows, "test", "drawn_second", share, seed)
+    rows, n_rows = number_copies(ratings)
+    rows = rows.withColumn("split", F.lit("train"))
+    rows = _hold_out(rows, n_rows, "validation", "drawn_first", share, seed)
+    rows = _hold_out(rows, n_rows, "test", "drawn_second", share, seed)
     return rows.select(*RATING_COLUMNS, "drawn_first", "drawn_second", "split")
 
 
+def read_split(splits: DataFrame, *names: str) -> DataFrame:
+    """The ratings of some splits; only their partitions are read."""
+    return splits.where(F.col("split").isin(*names)).select(*RATING_COLUMNS)
+
+
 def require_known_ids(splits: DataFrame) -> None:
     """Raise unless every user and movie of every holdout occurs in the 'train' split."""
     unseen = UnseenIds.among(splits, F.col("split") != "train").by_side
@@ -95,6 +105,13 @@ def require_known_ids(splits: DataFrame) -> None:
         raise ValueError(f"training lacks {n_users} held-out users and {n_movies} held-out movies")
 
 
+def unrated_pairs(holdout: DataFrame, train: DataFrame) -> DataFrame:
+    """The held-out rows whose pair is not in `train`, which is scanned once."""
+    wanted = materialize(holdout.select(*PAIR).distinct())
+    rated = materialize(lookup(train.select(*PAIR), wanted, PAIR, "left_semi").distinct())
+    return lookup(holdout, rated, PAIR, "left_anti")
+
+
 def audit_holdout(train: DataFrame, probe: DataFrame) -> DataFrame:
     """One row: both sets' sizes and means, and how many probe rows are unseen or leaked."""
     held, is_user = F.col("held"), F.col("side") == "user"

@@ -76,7 +76,7 @@ def test_quota_uses_decimal_arithmetic():
 
 def test_copies_are_numbered_without_gaps_and_a_large_group_is_spread(spark, as_if_large):
     ratings = ratings_frame(spark, [(1, 1, 3.0)] * 4001 + [(2, 1, 3.0)] * 2 + [(2, 1, 3.0, 5)])
-    numbered = number_copies(ratings).withColumn("task", F.spark_partition_id()).toPandas()
+    numbered = number_copies(ratings)[0].withColumn("task", F.spark_partition_id()).toPandas()
     hot = numbered[numbered.user_id == 1]
     assert sorted(hot["copy"]) == list(range(1, 4002))
     assert sorted(numbered[numbered.user_id == 2]["copy"]) == [1, 1, 2]
