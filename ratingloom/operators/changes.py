@@ -1,29 +1,37 @@
 """Keeping one current rating per user and movie as ratings are given, changed and withdrawn."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import PAIR, has_ids, on_scale
-from ratingloom.sources.commits import REPLACE, OutputTable
+from ratingloom.operators.sizing import Sized, materialize
+from ratingloom.session import task_count
+from ratingloom.sources.commits import APPEND, REPLACE, Commit, CommitFolder
+from ratingloom.sources.files import list_names, scratch_scope
+from ratingloom.sources.tables import literal_table
 
 RATE = "rate"
 RETRACT = "retract"
 
-MAX_PENDING_BATCHES = 32
+# A table is dealt into more buckets once these hold this many times what a task should.
+OVERFULL = 2
 
 
-def latest_per_pair(rows: DataFrame, order: Sequence[str], *aggregates: Column) -> DataFrame:
+def latest_per_pair(
+    rows: DataFrame, order: Sequence[str], *aggregates: Column, keys: Sequence[str] = PAIR
+) -> DataFrame:
     """Each pair's row that comes last in `order`, where null comes first.
 
     An aggregate rather than a window, so a pair's repeats shrink before they are shuffled.
     """
-    others = [name for name in rows.columns if name not in (*PAIR, *order)]
+    others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = F.max(F.struct(*order, *others)).alias("latest")
-    grouped = rows.groupBy(*PAIR).agg(latest, *aggregates)
-    added = grouped.columns[len(PAIR) + 1 :]
-    return grouped.select(*PAIR, "latest.*", *added).select(*rows.columns, *added)
+    grouped = rows.groupBy(*keys).agg(latest, *aggregates)
+    added = grouped.columns[len(keys) + 1 :]
+    return grouped.select(*keys, "latest.*", *added).select(*rows.columns, *added)
 
 
 def event_fault() -> Column:
@@ -58,39 +66,72 @@ def epoch_seconds(time: str) -> Column:
     )
 
 
-class PairTable:
+class PairTable(CommitFolder):
     """A written table with one row per pair, in which the row that is last in `order` wins.
 
-    An upsert writes only its own winners, so it costs as much as the batch and not as the table.
-    Reading settles them against the base, and now and then the result becomes the new base.
+    Pairs are hashed into buckets. An upsert settles and rewrites only the buckets that it touches,
+    and its marker says where each bucket's newest files lie, so reading is one plain scan.
     Retractions stay as rows, or an older rating that arrives later would revive its pair. The
     content therefore does not depend on the order, batching or repetition of upserts.
     """
 
-    def __init__(self, table: OutputTable, order: Sequence[str]):
-        self.table = table
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
+        super().__init__(spark, path)
+        self.schema = schema
         self.order = order
 
+    def replace(self, rows: DataFrame, label: str, n_rows: int) -> None:
+        """Make about `n_rows` rows the whole content."""
+        n_buckets = task_count(self.spark, n_rows)
+        self.commit(REPLACE, label, lambda folder: self._settle(rows, n_buckets, {}, folder))
+
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Merge a batch of inserts, updates and retractions, all of it or none."""
-        self.table.append(latest_per_pair(changes, self.order), label)
-        if len(self.table.current()) > MAX_PENDING_BATCHES:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the base with all pending batches settled. It keeps its label."""
-        self.table.replace(self.read(), self.table.current()[0].label)
-
-    def read(self) -> DataFrame:
-        """Each pair's winning row, retractions included."""
-        commits = self.table.current()
-        if not commits or commits[0].kind != REPLACE:
-            return latest_per_pair(self.table.read(commits), self.order)
-        base = self.table.read(commits[:1])
-        if len(commits) == 1:
-            return base
-        # While the batches are small, Spark broadcasts their keys and the base is not shuffled.
-        pending = self.table.read(commits[1:])
-        contested = base.join(pending, PAIR, "left_semi").unionByName(pending)
-        untouched = base.join(pending, PAIR, "left_anti")
-        return untouched.unionByName(latest_per_pair(contested, self.order))
+        """Merge a batch of inserts, updates and retractions, all of it or none, once per label."""
+        if not self.has(label):
+            with scratch_scope(self.spark):
+                winners = materialize(latest_per_pair(changes, self.order))
+                self.commit(APPEND, label, lambda folder: self._merge(winners, folder))
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """Each pair's winning row, retractions included: now, or as of an earlier write."""
+        return self._read(self._layout(commit)["paths"].values())
+
+    def _layout(self, commit: Commit | None = None) -> dict[str, Any]:
+        commits = [commit] if commit else self.current()
+        return self.notes(commits[-1]) if commits else {"n_buckets": 0, "n_rows": 0, "paths": {}}
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/{path}" for path in paths]
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _merge(self, winners: Sized, folder: str) -> dict[str, Any]:
+        layout = self._layout()
+        n_buckets, paths = layout["n_buckets"], layout["paths"]
+        needed = task_count(self.spark, layout["n_rows"] + winners.n_rows)
+        if needed > OVERFULL * n_buckets:
+            n_buckets, touched = needed, list(paths)
+        else:
+            buckets = winners.df.select(_bucket(n_buckets)).distinct().collect()
+            touched = [f"bucket={bucket}" for (bucket,) in buckets]
+        stored = self._read([paths.pop(name) for name in touched if name in paths])
+        return self._settle(stored.unionByName(winners.df), n_buckets, paths, folder)
+
+    def _settle(
+        self, rows: DataFrame, n_buckets: int, untouched: dict[str, str], folder: str
+    ) -> dict[str, Any]:
+        """Write the winners among `rows` bucket by bucket, and return the table's new layout."""
+        by_bucket = rows.withColumn("bucket", _bucket(n_buckets)).repartition("bucket")
+        # Grouping by the bucket as well lets the one shuffle serve both the merge and the write.
+        settled = latest_per_pair(by_bucket, self.order, keys=["bucket", *PAIR])
+        count = Observation()
+        settled.observe(count, F.count("*").alias("n")).write.partitionBy("bucket").parquet(folder)
+        names = [name for name in list_names(self.spark, folder) if name.startswith("bucket=")]
+        paths = untouched | {name: f"{folder.rpartition('/')[2]}/{name}" for name in names}
+        n_rows = count.get["n"] * len(paths) // max(len(names), 1)
+        return {"n_buckets": n_buckets, "n_rows": n_rows, "paths": paths}
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.expr(f"pmod(xxhash64(user_id, movie_id), {n_buckets})")

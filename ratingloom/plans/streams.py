@@ -1,4 +1,9 @@
-"""Jobs that replay a stored table through a streaming job and return the table that it keeps."""
+"""Jobs that replay a stored table through a streaming job and return the table that it keeps.
+
+A table that is a folder counts as a feed: a rerun with the same `out_dir` reads only the files that
+have been added. A table that is a single file is replayed afresh if it has changed, and so is every
+stream whose static tables have.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,19 +23,24 @@ def stream_ingest_ratings(
 ) -> DataFrame:
     """Ingest rating files as they arrive: each line once, into a typed table or a quarantine."""
     tables = Tables(spark, data_dir)
-    outputs = JobOutputs(spark, "stream_ingest_ratings", out_dir, tables.paths("rating_lines"))
-    inbox, n_files = replay.restore_text(outputs, "inbox", tables.read("rating_lines"))
-    max_files = replay.files_per_batch(n_files, n_batches)
-    lines = replay.stream_lines(spark, inbox, max_files, replay.LINE_END)
+    outputs = _outputs(tables, "stream_ingest_ratings", out_dir, "rating_lines")
+    lines = replay.stream_rating_lines(outputs, tables, n_batches)
     return RatingIngest(spark, stream_folder(outputs)).catch_up(lines)
 
 
+def ingest_rating_files(
+    spark: SparkSession, inbox: str, out_dir: str, max_files: int = replay.MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Ingest the rating text files that have arrived in a folder since the last run."""
+    return RatingIngest(spark, out_dir).catch_up(replay.stream_lines(spark, inbox, max_files))
+
+
 def stream_movie_effects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = MIN_BATCHES
 ) -> DataFrame:
     """Keep the mean and every movie's plain and shrunk effect current as ratings stream in."""
     tables = Tables(spark, data_dir)
-    outputs = JobOutputs(spark, "stream_movie_effects", out_dir, tables.paths("ratings"))
+    outputs = _outputs(tables, "stream_movie_effects", out_dir, "ratings")
     ratings = replay.stream_table(outputs, tables, "ratings", n_batches)
     return LiveMovieEffects(spark, stream_folder(outputs)).catch_up(ratings)
 
@@ -40,7 +50,7 @@ def stream_current_ratings(
 ) -> DataFrame:
     """Track each pair's current rating from a feed with late, repeated and withdrawn ratings."""
     tables = Tables(spark, data_dir)
-    outputs = JobOutputs(spark, "stream_current_ratings", out_dir, tables.paths("rating_events"))
+    outputs = _outputs(tables, "stream_current_ratings", out_dir, "rating_events")
     events = replay.stream_table(outputs, tables, "rating_events", n_batches)
     return CurrentRatings(spark, stream_folder(outputs)).catch_up(events)
 
@@ -50,8 +60,8 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer a stream of requests from a stored effects model, each exactly once."""
     tables = Tables(spark, data_dir)
-    inputs = tables.paths("ratings", "score_requests", "movies")
-    outputs = JobOutputs(spark, "stream_score_requests", out_dir, inputs)
+    static = ("ratings", "movies")
+    outputs = _outputs(tables, "stream_score_requests", out_dir, "score_requests", *static)
     model, requests = concurrently(
         spark,
         lambda: outputs.model("model", EffectsModel, lambda: fit_effects(tables.ratings())),
@@ -66,7 +76,7 @@ def stream_rmse_monitor(
 ) -> DataFrame:
     """Watch each serving model's RMSE over sliding seven-day windows."""
     tables = Tables(spark, data_dir)
-    outputs = JobOutputs(spark, "stream_rmse_monitor", out_dir, tables.paths("prediction_log"))
+    outputs = _outputs(tables, "stream_rmse_monitor", out_dir, "prediction_log")
     log = replay.stream_table(outputs, tables, "prediction_log", n_batches)
     return RmseMonitor(spark, stream_folder(outputs)).catch_up(log)
 
@@ -76,8 +86,7 @@ def stream_daily_profile(
 ) -> DataFrame:
     """Profile incoming ratings per day, and count those whose user or movie training lacks."""
     tables = Tables(spark, data_dir)
-    inputs = tables.paths("rating_events", "ratings")
-    outputs = JobOutputs(spark, "stream_daily_profile", out_dir, inputs)
+    outputs = _outputs(tables, "stream_daily_profile", out_dir, "rating_events", "ratings")
     job, events = concurrently(
         spark,
         lambda: DailyProfile(spark, stream_folder(outputs), tables.ratings()),
@@ -87,5 +96,11 @@ def stream_daily_profile(
 
 
 def stream_folder(outputs: JobOutputs) -> str:
-    """Where a replay keeps its state. Changed tables are replayed afresh, not counted on top."""
+    """Where a stream keeps its checkpoint and its tables."""
     return outputs.path(f"stream-{outputs.run_id}")
+
+
+def _outputs(tables: Tables, job: str, out_dir: str | None, feed: str, *static: str) -> JobOutputs:
+    """The outputs of a stream, whose identity a growing `feed` does not change."""
+    fixed = static if replay.can_grow(tables, feed) else (feed, *static)
+    return JobOutputs(tables.spark, job, out_dir, tables.paths(*fixed), feed=tables.path(feed))

@@ -7,13 +7,16 @@ from ratingloom.functions.ratings import RATING_COLUMNS
 from ratingloom.models.refresh import RefreshableModel
 from ratingloom.operators import changes
 from ratingloom.session import concurrently
-from ratingloom.sources.files import fingerprint
+from ratingloom.sources.files import content_id, new_folder
 from ratingloom.sources.outputs import JobOutputs
 from ratingloom.sources.replay import MIN_BATCHES, table_batches
-from ratingloom.sources.tables import Tables
+from ratingloom.sources.tables import SCHEMAS, Tables
 
 # Of a pair's stored ratings the newest counts, and of equally new ones the highest.
 RECENCY = ["ts", "rating"]
+# A stored row has no event id, and null comes first: in the same second, any event beats it.
+MERGE_ORDER = ["ts", "event_id"]
+MERGE_SCHEMA = f"{SCHEMAS['ratings']}, event_id bigint, retracted boolean"
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +32,39 @@ def merge_rating_events(
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings", "rating_events")
     outputs = JobOutputs(spark, "merge_rating_events", out_dir, inputs, n_batches=n_batches)
-    # A stored row has no event id, and null comes first: in the same second, any event beats it.
-    current = changes.PairTable(outputs.table("current_ratings"), ["ts", "event_id"])
+    merged = stage_merge(outputs, tables, n_batches).read().where("NOT retracted")
+    return merged.selectExpr(*RATING_COLUMNS, "if(event_id IS NULL, 'stored', 'event') AS origin")
 
-    def stored() -> DataFrame:
-        latest = changes.latest_per_pair(tables.ratings(), RECENCY)
-        return latest.selectExpr("*", "bigint(NULL) AS event_id", "false AS retracted")
 
-    start, batches, _ = concurrently(
+def refresh_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the probe ratings to a stored effects model, and show each effect before and after."""
+    tables = Tables(spark, data_dir)
+    model = RefreshableModel(spark, f"{out_dir or new_folder(spark, 'refresh_effects')}/effects")
+    # A batch is known by its rows, so one that is delivered again in other files is not added.
+    old = model.start(tables.ratings(), f"start-{content_id(tables.ratings())}")
+    new = model.add(tables.probe(), f"batch-{content_id(tables.probe())}")
+    before = old.by_side().selectExpr("side", "id", "effect AS old_effect")
+    compared = new.by_side().join(before, ["side", "id"], "left")
+    return compared.select("side", "id", "n", "old_effect", "effect")
+
+
+def stage_merge(
+    outputs: JobOutputs, tables: Tables, n_batches: int = MIN_BATCHES
+) -> changes.PairTable:
+    """Write each pair's latest stored rating, then merge the events in; quarantine the unusable."""
+    spark, ratings = outputs.spark, tables.ratings()
+    table = changes.PairTable(spark, outputs.path("current_ratings"), MERGE_SCHEMA, MERGE_ORDER)
+    table.take_over()
+    latest = changes.latest_per_pair(ratings, RECENCY)
+    stored = latest.selectExpr("*", "bigint(NULL) AS event_id", "false AS retracted")
+
+    def start() -> None:
+        if not table.has(outputs.run_id):
+            table.replace(stored, outputs.run_id, tables.read("ratings").count())
+
+    _, batches, _ = concurrently(
         spark,
-        lambda: outputs.stage(current.table, stored),
+        start,
         lambda: list(table_batches(outputs, tables, "rating_events", n_batches)),
         lambda: outputs.stage(
             "quarantine", lambda: changes.unusable_events(tables.read("rating_events"))
@@ -46,18 +72,5 @@ def merge_rating_events(
     )
     for number, events in enumerate(batches):
         timed = changes.event_changes(events).withColumn("ts", changes.epoch_seconds("event_time"))
-        current.upsert(timed.select(*start.columns), f"events-{number}")
-    origin = "if(event_id IS NULL, 'stored', 'event') AS origin"
-    return current.read().where("NOT retracted").selectExpr(*RATING_COLUMNS, origin)
-
-
-def refresh_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the probe ratings to a stored effects model, and show each effect before and after."""
-    tables = Tables(spark, data_dir)
-    outputs = JobOutputs(spark, "refresh_effects", out_dir, tables.paths("ratings"))
-    model = RefreshableModel(spark, outputs.path("effects"))
-    old = model.start(tables.ratings(), outputs.run_id)
-    new = model.add(tables.probe(), fingerprint(spark, tables.paths("probe_ratings")))
-    before = old.by_side().selectExpr("side", "id", "effect AS old_effect")
-    compared = new.by_side().join(before, ["side", "id"], "left")
-    return compared.select("side", "id", "n", "old_effect", "effect")
+        table.upsert(timed.select(*stored.columns), f"events-{number}")
+    return table

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingloom.sources.files import is_folder
 from ratingloom.sources.outputs import JobOutputs
 from ratingloom.sources.tables import SCHEMAS, Tables
 
@@ -72,11 +73,19 @@ def _in_several_files(
     return pieces.folder(pieces.current()[0]), sorted(files)
 
 
+def can_grow(tables: Tables, name: str) -> bool:
+    """Whether a table is a folder, to which further files can be delivered."""
+    return is_folder(tables.spark, tables.path(name))
+
+
 def stream_table(
     outputs: JobOutputs, tables: Tables, name: str, n_batches: int = MIN_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream with its declared schema."""
-    folder, files = _in_several_files(outputs, tables, name, n_batches)
+    """A stored table as a stream with its declared schema. A folder is read where it lies."""
+    if can_grow(tables, name):
+        folder, files = tables.path(name), tables.read(name).inputFiles()
+    else:
+        folder, files = _in_several_files(outputs, tables, name, n_batches)
     return tables.spark.readStream.load(
         folder,
         format="parquet",
@@ -85,6 +94,16 @@ def stream_table(
     )
 
 
+def stream_rating_lines(
+    outputs: JobOutputs, tables: Tables, n_batches: int = MIN_BATCHES
+) -> DataFrame:
+    """The stored rating lines as a stream; those of a single file go through text files again."""
+    if can_grow(tables, "rating_lines"):
+        return stream_table(outputs, tables, "rating_lines", n_batches).drop("line_id")
+    inbox, n_files = restore_text(outputs, "inbox", tables.read("rating_lines"))
+    return stream_lines(tables.spark, inbox, files_per_batch(n_files, n_batches), LINE_END)
+
+
 def table_batches(
     outputs: JobOutputs, tables: Tables, name: str, n_batches: int = MIN_BATCHES
 ) -> Iterator[DataFrame]:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.operators.changes import PairTable, event_changes
 from ratingloom.sources.archive import accepted_ratings, parse_ratings, rejected_ratings
-from ratingloom.sources.commits import OutputTable
-from ratingloom.streaming.sink import StreamJob
+from ratingloom.sources.commits import CommitFolder, OutputTable
+from ratingloom.streaming.sink import StreamJob, computed_once
 
 
 class RatingIngest(StreamJob):
@@ -19,10 +19,16 @@ class RatingIngest(StreamJob):
             spark, f"{folder}/quarantine", "file_name string, line_text string, status string"
         )
 
+    def outputs(self) -> list[CommitFolder]:
+        return [self.quarantine, self.table]
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return parse_ratings(stream)
+
     def write(self, batch: DataFrame, label: str) -> None:
-        parsed = parse_ratings(batch)
-        self.quarantine.append(rejected_ratings(parsed), label)
-        self.table.append(accepted_ratings(parsed), label)
+        with computed_once(batch):
+            self.quarantine.append(rejected_ratings(batch), label)
+            self.table.append(accepted_ratings(batch), label)
 
 
 class CurrentRatings(StreamJob):
@@ -39,13 +45,13 @@ class CurrentRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = PairTable(self.table, ["event_time", "event_id"])
+        self.table = PairTable(spark, self.table.path, self.schema, ["event_time", "event_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return event_changes(stream)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.pairs.upsert(batch, label)
+        self.table.upsert(batch, label)
 
     def read(self) -> DataFrame:
-        return self.pairs.read().drop("event_time")
+        return self.table.read().drop("event_time")

@@ -11,7 +11,7 @@ from ratingloom.functions.ratings import is_valid, on_scale
 from ratingloom.operators.changes import RATE
 from ratingloom.operators.lookup import lookup, narrowed
 from ratingloom.operators.sides import group_by_side, materialize_sides
-from ratingloom.streaming.sink import StreamJob
+from ratingloom.streaming.sink import STATE_ON_DISK, StreamJob, computed_once
 
 WINDOW_DAYS = 7
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -50,7 +50,7 @@ class DailyProfile(StreamJob):
     """Profiles 'rate' events per UTC day and counts those that `train` could not predict.
 
     Each event stands for three facts: this event, this user and this movie occurred on this day.
-    The state remembers facts, and a batch adds its new ones to the days' counts. No entry grows
+    RocksDB remembers the facts, and a batch adds its new ones to the days' counts. No entry grows
     with a day's traffic, and the repeats of a hot user or movie merge before the shuffle.
     """
 
@@ -59,6 +59,7 @@ class DailyProfile(StreamJob):
         " n_unseen bigint, n_late bigint"
     )
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame):
         super().__init__(spark, folder)
@@ -78,6 +79,10 @@ class DailyProfile(StreamJob):
         return facts.groupBy("event_day", "fact", "id").agg(is_new, *details)
 
     def write(self, batch: DataFrame, label: str) -> None:
+        with computed_once(batch):
+            self.table.replace(self._days_after(batch), label)
+
+    def _days_after(self, batch: DataFrame) -> DataFrame:
         facts = batch.where("is_new")
         for side, ids in self.known.items():
             needed = narrowed(ids, batch, f"{side}_id")
@@ -92,8 +97,7 @@ class DailyProfile(StreamJob):
             "bigint(fact = 'event' AND late) AS n_late",
         )
         sums = [F.sum(name).alias(name) for name in additions.columns[1:]]
-        days = additions.unionByName(self.table.read()).groupBy("event_day").agg(*sums)
-        self.table.replace(days, label)
+        return additions.unionByName(self.table.read()).groupBy("event_day").agg(*sums)
 
     def read(self) -> DataFrame:
         days = self.table.read().withColumn("total", F.expr("total / n_ratings"))

@@ -9,7 +9,7 @@ from ratingloom.functions.ratings import PAIR, is_valid
 from ratingloom.models.effects import PENALTY, EffectsModel, shrunk
 from ratingloom.operators.lookup import lookup, narrowed
 from ratingloom.operators.sizing import measure
-from ratingloom.streaming.sink import StreamJob
+from ratingloom.streaming.sink import StreamJob, computed_once
 
 
 class LiveMovieEffects(StreamJob):
@@ -31,8 +31,7 @@ class LiveMovieEffects(StreamJob):
         return stream.where(is_valid()).groupBy("movie_id").agg(*totals)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
+        with computed_once(batch):
             mu = F.lit(batch.selectExpr("sum(total) / sum(n)").first()[0]).cast("double")
             offset = F.expr("total / n") - mu
             effects = batch.select(
@@ -43,8 +42,6 @@ class LiveMovieEffects(StreamJob):
                 shrunk(offset, F.col("n"), self.penalty).alias("shrunk_effect"),
             )
             self.table.replace(effects, label)
-        finally:
-            batch.unpersist()
 
 
 class RequestScoring(StreamJob):

@@ -1,11 +1,37 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from ratingloom.sources.commits import OutputTable
+from ratingloom.session import configured
+from ratingloom.sources.commits import CommitFolder, OutputTable
+from ratingloom.sources.files import scratch_scope
+
+# State on the executors' disks instead of their heaps; a batch uploads only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = Lock()
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch cached while several actions read it."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 class StreamJob(ABC):
@@ -17,6 +43,7 @@ class StreamJob(ABC):
 
     schema: str
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -34,24 +61,35 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
         return self.table.read()
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job, ready for the caller to choose a trigger and start it."""
-        return (
+    def outputs(self) -> list[CommitFolder]:
+        """All that the job writes."""
+        return [self.table]
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start the job with the arguments of `DataStreamWriter.trigger`."""
+        for output in self.outputs():
+            output.take_over()
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._write_once)
+            .trigger(**trigger)
         )
+        # A query copies the session's settings as it starts.
+        with _STARTING, configured(stream.sparkSession, self.settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all that has arrived since the last run, then stop and return the result."""
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
     def _write_once(self, batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
         if not self.table.has(label):
-            self.write(batch, label)
+            with scratch_scope(batch.sparkSession):
+                self.write(batch, label)
         else:
             # Spark saves a batch's state only while the batch is being consumed.
             batch.write.format("noop").mode("append").save()

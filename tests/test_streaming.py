@@ -1,5 +1,8 @@
 """Streams give the same table for any batching, and across stops at the worst moments."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -43,6 +46,38 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(
     assert len(list(tmp_path.glob("stream-*/table/_commits/*.json"))) == 4
 
 
+@pytest.mark.parametrize(
+    "job, feed",
+    [
+        (streams.stream_ingest_ratings, "rating_lines"),
+        (streams.stream_movie_effects, "ratings"),
+        (streams.stream_daily_profile, "rating_events"),
+    ],
+)
+def test_a_rerun_reads_only_the_file_that_was_added(spark, odd_dir, tmp_path, job, feed):
+    rows, inbox = pq.read_table(f"{odd_dir}/{feed}.parquet"), tmp_path / f"{feed}.parquet"
+    inbox.mkdir()
+    if feed != "ratings":
+        (tmp_path / "ratings.parquet").symlink_to(f"{odd_dir}/ratings.parquet")
+    pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    # Were the first file read again, its rows would now be missing.
+    pq.write_table(rows[:0], inbox / "first.parquet")
+    pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
+    assert_matches_sql(job(spark, str(tmp_path), str(tmp_path / "out")), odd_dir, STATEMENTS[job])
+
+
+def test_the_daily_profile_keeps_its_state_on_disk_and_tidies_up(
+    spark, odd_dir, tmp_path, as_if_large
+):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    streams.stream_daily_profile(spark, odd_dir, str(tmp_path))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert list(tmp_path.glob("stream-*/checkpoint/state/**/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_files_are_ingested_as_they_arrive(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -54,5 +89,5 @@ def test_files_are_ingested_as_they_arrive(spark, tmp_path):
 
     (inbox / "day2.dat").write_bytes(b"5::6::0.5::7\r\n")
     both = [*first, ("day2.dat", 5, 6, 0.5, 7)]
-    assert rows_of(job.catch_up(stream_lines(spark, str(inbox)))) == both
+    assert rows_of(streams.ingest_rating_files(spark, str(inbox), job.folder)) == both
     assert rows_of(job.quarantine.read()) == [("day 1+.dat", "broken", "fields")]
