@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import PAIR
 from ratingloom.functions.vectors import RANK, is_usable
@@ -39,7 +38,8 @@ def triplet_files(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Tables(spark, data_dir)
     outputs = JobOutputs(spark, "triplet_files", out_dir, tables.paths("ratings"))
     ratings = tables.ratings()
-    return outputs.stage(
+    return matrix_text.publish(
+        outputs,
         matrix_text.triplet_table(spark, outputs.path("triplets")),
         lambda: fit_effects(ratings).residuals(ratings).select(*PAIR, "res"),
     )
@@ -54,12 +54,7 @@ def export_factors(
     outputs = JobOutputs(spark, "export_factors", out_dir, inputs, rank=rank)
 
     def export(side: str) -> DataFrame:
-        vectors = tables.vectors(side, rank).withColumnRenamed(f"{side}_id", "id")
-        lines = outputs.stage(
-            matrix_text.factor_table(spark, outputs.path(f"{side}_factors"), rank),
-            lambda: matrix_text.spread_factors(vectors, rank),
-        )
-        return matrix_text.gather_factors(lines).select(F.lit(side).alias("side"), "*")
+        return matrix_text.publish_factors(outputs, side, tables.vectors(side, rank), rank)
 
     def unusable() -> DataFrame:
         stored = stack_sides(tables.read("user_vectors"), tables.read("movie_vectors"))
@@ -70,4 +65,4 @@ def export_factors(
         *(partial(export, side) for side in SIDES),
         lambda: outputs.stage("unusable_vectors", unusable),
     )
-    return users.unionByName(movies)
+    return stack_sides(users, movies)

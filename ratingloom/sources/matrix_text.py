@@ -1,32 +1,45 @@
 """Headerless, space-separated text, in which factorization tools exchange matrices.
 
 Spark prints floating-point numbers with enough digits to read back the same value.
+Outside tools cannot read commit markers, so beside each export lies a plain file, `CURRENT`, with
+the path of the one flat folder that holds its latest version and nothing else.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.sources.commits import OutputTable
+from ratingloom.sources.files import write_text
+from ratingloom.sources.outputs import JobOutputs
 
 TEXT_OPTIONS = {"sep": " ", "header": "false", "mode": "FAILFAST"}
 
 
-def triplet_table(spark: SparkSession, path: str) -> OutputTable:
-    """Lines of `user_id movie_id res`. Reading fails on a malformed line."""
-    schema = "user_id bigint, movie_id bigint, res double"
-    return OutputTable(spark, path, schema, "csv", TEXT_OPTIONS)
-
-
-def factor_table(spark: SparkSession, path: str, rank: int) -> OutputTable:
-    """Lines of an id and its `rank` factors. Reading fails on a malformed line."""
-    schema = ", ".join(["id bigint", *(f"f{at} float" for at in range(rank))])
+def text_table(spark: SparkSession, path: str, schema: str) -> OutputTable:
+    """Lines with the declared fields. Reading fails on a malformed line."""
     return OutputTable(spark, path, schema, "csv", TEXT_OPTIONS)
 
 
-def spread_factors(vectors: DataFrame, rank: int) -> DataFrame:
-    """Lay out `id` and `features` as the columns of a factor table."""
-    return vectors.selectExpr("id", *(f"features[{at}] AS f{at}" for at in range(rank)))
-
-
-def gather_factors(lines: DataFrame) -> DataFrame:
-    """Turn the columns of a factor table back into `id` and `features`."""
-    return lines.selectExpr("id", f"array({', '.join(lines.columns[1:])}) AS features")
+def triplet_table(spark: SparkSession, path: str) -> OutputTable:
+    """Lines of `user_id movie_id res`."""
+    return text_table(spark, path, "user_id bigint, movie_id bigint, res double")
+
+
+def publish(outputs: JobOutputs, table: OutputTable, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write a table as text, name its folder in the file `CURRENT`, and read the text back."""
+    lines = outputs.stage(table, build)
+    write_text(table.spark, f"{table.path}/CURRENT", table.folder(table.current()[0]))
+    return lines
+
+
+def publish_factors(outputs: JobOutputs, side: str, vectors: DataFrame, rank: int) -> DataFrame:
+    """Publish lines of an id and its `rank` factors; read them back as the id and `features`."""
+    key, names = f"{side}_id", [f"f{at}" for at in range(rank)]
+    schema = ", ".join([f"{key} bigint", *(f"{name} float" for name in names)])
+    lines = publish(
+        outputs,
+        text_table(outputs.spark, outputs.path(f"{side}_factors"), schema),
+        lambda: vectors.selectExpr(key, *(f"features[{at}] AS f{at}" for at in range(rank))),
+    )
+    return lines.selectExpr(key, f"array({', '.join(names)}) AS features")
