@@ -28,7 +28,7 @@ class ArchiveFiles(NamedTuple):
 
 
 class Archive(NamedTuple):
-    """A loaded archive: its accepted ratings with titles and genres, and its catalogue."""
+    """A loaded archive: its accepted ratings and its catalogue."""
 
     ratings: DataFrame
     movies: DataFrame
@@ -80,27 +80,36 @@ def load_archive_files(
     return stage_archive(JobOutputs(spark, "load_archive", out_dir, files.paths), files).ratings
 
 
-def stage_archive(outputs: JobOutputs, files: ArchiveFiles) -> Archive:
-    """Write the joined ratings, the catalogue, its repeated ids, and all rejected lines."""
+def stage_archive(outputs: JobOutputs, files: ArchiveFiles, titled: bool = True) -> Archive:
+    """Write the ratings, the catalogue, its repeated ids, and all rejected lines.
+
+    Each rating line is parsed once and written under its verdict. The loaded table, which has
+    titles and genres if `titled`, is the partition `status=ok`.
+    """
     spark = outputs.spark
     rating_text, movie_text = (archive.read_lines(spark, at, files.line_end) for at in files.paths)
-    rating_lines, movie_lines = archive.parse_ratings(rating_text), archive.parse_movies(movie_text)
+    movie_lines = archive.parse_movies(movie_text)
+    catalogue = outputs.stage("movies", lambda: archive.unique_movies(movie_lines))
+    movies = catalogue.drop("n_lines")
+
+    def judged_lines() -> DataFrame:
+        is_rejected = F.col("status") != archive.ACCEPTED
+        origins = {name: F.when(is_rejected, F.col(name)) for name in rating_text.columns}
+        parsed = archive.parse_ratings(rating_text).withColumns(origins)
+        return with_catalogue(parsed, movies) if titled else parsed
 
     def rejected_lines() -> DataFrame:
-        ratings = archive.rejected_ratings(rating_lines).withColumn("source", F.lit("ratings"))
         movies = archive.rejected_movies(movie_lines).withColumn("source", F.lit("movies"))
-        return ratings.unionByName(movies)
+        ratings = archive.rejected_ratings(judged).withColumn("source", F.lit("ratings"))
+        return ratings.select(*movies.columns).union(movies)
 
-    catalogue = outputs.stage("movies", lambda: archive.unique_movies(movie_lines))
-    movies = catalogue.drop("n_lines")
-    accepted = archive.accepted_ratings(rating_lines).drop("file_path")
-    ratings, *_ = concurrently(
+    judged, _ = concurrently(
         spark,
-        lambda: outputs.stage("ratings", lambda: with_catalogue(accepted, movies)),
-        lambda: outputs.stage("quarantine", rejected_lines),
+        lambda: outputs.stage("ratings", judged_lines, partition_by=["status"]),
         lambda: outputs.stage("repeated_movie_ids", lambda: catalogue.where("n_lines > 1")),
     )
-    return Archive(ratings, movies)
+    outputs.stage("quarantine", rejected_lines)
+    return Archive(archive.accepted_ratings(judged).drop("file_path"), movies)
 
 
 def restore_archive(spark: SparkSession, data_dir: str, out_dir: str | None) -> ArchiveFiles:
