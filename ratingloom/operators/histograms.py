@@ -29,24 +29,42 @@ def count_histogram(per_id: DataFrame, bins: Mapping[str, int] = ACTIVITY_BINS)
     return binned.selectExpr("side", "bin", *edges, "n")
 
 
-def offset_histogram(ratings: DataFrame, bins: Mapping[str, int] = OFFSET_BINS) -> DataFrame:
-    """Bin how far each movie's and each user's mean rating lies from the mean of all ratings."""
+def offsets_by_id(ratings: DataFrame, *further: Column) -> DataFrame:
+    """Per user and per movie: `n`, any further aggregates, and the `raw_offset` from the mean."""
     per_id = materialize(
-        group_by_side(ratings, F.count("*").alias("n"), F.sum("rating").alias("total")),
+        group_by_side(ratings, F.count("*").alias("n"), F.sum("rating").alias("total"), *further),
         mu=F.sum("total") / F.sum("n"),
     )
     offset = F.col("total") / F.col("n") - F.lit(per_id.totals["mu"])
-    binned = _histogram(per_id.df.select("side", offset.alias("x")), bins, OFFSET_NOISE)
+    return per_id.df.withColumn("raw_offset", offset).drop("total")
+
+
+def offset_histogram(per_id: DataFrame, bins: Mapping[str, int] = OFFSET_BINS) -> DataFrame:
+    """Bin the `raw_offset` of each side's ids, as `offsets_by_id` gives it."""
+    binned = _histogram(per_id.selectExpr("side", "raw_offset AS x"), bins, OFFSET_NOISE)
     return binned.drop("lowest").fillna(0.0, ["lo", "hi"])
 
 
+def with_bins(per_id: DataFrame) -> DataFrame:
+    """Add the `activity_bin` of each id's count `n`, and the `effect_bin` of its `raw_offset`."""
+    binned = per_id
+    for name, value, bins, flat_below in (
+        ("activity_bin", F.log10("n"), ACTIVITY_BINS, 0.0),
+        ("effect_bin", F.col("raw_offset"), OFFSET_BINS, OFFSET_NOISE),
+    ):
+        widths = _scales(per_id.withColumn("x", value), bins, flat_below).select("side", "width")
+        scaled = lookup(binned.withColumn("x", value), widths, "side", "inner")
+        binned = scaled.withColumn(name, _bin_of("x")).drop("x", "width")
+    return binned
+
+
 def _bin_of(value: str) -> Column:
     widths = tie_key(F.col(value) / F.col("width")) / 10.0**TIE_DECIMALS
     return F.coalesce(F.ceil(widths - 0.5), F.lit(0))
 
 
-def _histogram(values: DataFrame, bins: Mapping[str, int], flat_below: float) -> DataFrame:
-    """Count `x` per side and bin. A side without spread has the one bin 0, with null edges."""
+def _scales(values: DataFrame, bins: Mapping[str, int], flat_below: float) -> Sized:
+    """Per side: the `lowest` and `highest` of `x`, and the bins' `width`; null without spread."""
     if min(bins.values()) < 2:
         raise ValueError("a histogram needs at least two bins")
     steps = F.coalesce(*(F.when(F.col("side") == side, bins[side] - 1) for side in SIDES))
@@ -56,11 +74,17 @@ def _histogram(values: DataFrame, bins: Mapping[str, int], flat_below: float) ->
         F.max("x").alias("highest"),
         F.when(spread > flat_below, spread / steps).alias("width"),
     )
-    scaled = lookup(values, Sized.of_numbers(scales, len(SIDES), 4), "side", "inner")
+    return Sized.of_numbers(scales, len(SIDES), 4)
+
+
+def _histogram(values: DataFrame, bins: Mapping[str, int], flat_below: float) -> DataFrame:
+    """Count `x` per side and bin. A side without spread has the one bin 0, with null edges."""
+    scales = _scales(values, bins, flat_below)
+    scaled = lookup(values, scales, "side", "inner")
     scale = ["side", "lowest", "width"]
     members = scaled.select(*scale, _bin_of("x").alias("bin"), F.lit(1).alias("n"))
     every_bin = F.explode(F.sequence(_bin_of("lowest"), _bin_of("highest")))
-    empty = scales.select(*scale, every_bin.alias("bin"), F.lit(0).alias("n"))
+    empty = scales.df.select(*scale, every_bin.alias("bin"), F.lit(0).alias("n"))
     counted = members.unionByName(empty).groupBy(*scale, "bin").agg(F.sum("n").alias("n"))
     return counted.selectExpr(
         "side", "bin", "(bin - 0.5D) * width AS lo", "(bin + 0.5D) * width AS hi", "n", "lowest"

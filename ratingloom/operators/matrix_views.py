@@ -67,12 +67,13 @@ def slice_cells(
 def widen_slice(cells: DataFrame) -> DataFrame:
     """Pivot `slice_cells` to a row per user and a column per heading, in sorted order.
 
-    Spark refuses more headings than `spark.sql.pivotMaxValues`. A heading that is empty, or that
-    equals another column's name but for case, gets underscores added until it can be stored.
+    A heading that is empty, or that equals another column's name but for case, gets underscores
+    added until it can be stored.
     """
     # Pivoting on the hexadecimal bytes keeps the order and hides dots and backticks from Spark.
     coded = cells.withColumn("code", F.concat(F.lit("x"), F.hex("heading")))
-    wide = coded.groupBy("user_id").pivot("code").agg(F.max("rating"))
+    codes = sorted(row.code for row in coded.select("code").distinct().collect())
+    wide = coded.groupBy("user_id").pivot("code", codes).agg(F.max("rating"))
     names, taken = ["user_id"], {"user_id", ""}
     for code in wide.columns[1:]:
         name = bytes.fromhex(code[1:]).decode(errors="replace")

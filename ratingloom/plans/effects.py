@@ -7,7 +7,7 @@ from ratingloom.functions.metrics import tie_key
 from ratingloom.functions.ratings import RATING_COLUMNS
 from ratingloom.models.effects import MovieTotals, fit_effects
 from ratingloom.models.evaluation import score_baselines
-from ratingloom.operators.histograms import offset_histogram
+from ratingloom.operators.histograms import offset_histogram, offsets_by_id
 from ratingloom.operators.ranking import top_rows
 from ratingloom.operators.splitting import flag_holdout
 from ratingloom.sources.outputs import JobOutputs
@@ -30,7 +30,7 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the movie effects and the users' plain offsets from the mean."""
-    return offset_histogram(Tables(spark, data_dir).ratings())
+    return offset_histogram(offsets_by_id(Tables(spark, data_dir).ratings()))
 
 
 def extreme_movies_report(spark: SparkSession, data_dir: str, k: int = EXTREMES) -> DataFrame:

@@ -8,12 +8,15 @@ from ratingloom.operators import histograms, matrix_views, profiling
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.matrix_views import GRID_SIZE, PREVIEW_ROWS, TOP_MOVIES
 from ratingloom.operators.ranking import top_rows
-from ratingloom.operators.sampling import SEED
-from ratingloom.operators.sides import count_by, one_side
+from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED
+from ratingloom.operators.sides import count_by, group_by_side, one_side
 from ratingloom.operators.sizing import materialize
+from ratingloom.operators.splitting import read_split
+from ratingloom.plans.splitting import stage_splits
 from ratingloom.session import concurrently
+from ratingloom.sources.commits import OutputTable
 from ratingloom.sources.outputs import JobOutputs
-from ratingloom.sources.tables import Tables
+from ratingloom.sources.tables import SCHEMAS, Tables, literal_table
 
 
 def exploration_report(
@@ -23,22 +26,39 @@ def exploration_report(
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings", "movies")
     outputs = JobOutputs(spark, "exploration_report", out_dir, inputs, seed=seed)
-    ratings, movies = tables.ratings(), tables.read("movies")
-    per_id = materialize(profiling.activity(ratings)).df
+    per_id = materialize(profiling.activity(tables.ratings())).df
+    return _stage_views(outputs, tables.ratings(), tables.read("movies"), per_id, seed)
 
-    def grid() -> DataFrame:
-        users = matrix_views.draw_ids(one_side(per_id, "user"), "user_id", seed=seed)
-        return matrix_views.rated_grid(ratings, users, seed=seed)
 
-    profile, *_ = concurrently(
-        spark,
-        lambda: outputs.stage("profile", lambda: profiling.summarize_activity(per_id)),
-        lambda: outputs.stage("preview", lambda: matrix_views.preview(ratings, movies)),
-        lambda: _stage_slice(outputs, ratings, one_side(per_id, "movie"), movies),
-        lambda: outputs.stage("rated_grid", grid),
-        lambda: outputs.stage("activity_histogram", lambda: histograms.count_histogram(per_id)),
-    )
-    return profile
+def explore_training_split(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Split the ratings and write every view of the training split, so no holdout informs a choice.
+
+    Returns each user and movie with its `n` ratings in all, and its figures in training.
+    """
+    tables = Tables(spark, data_dir)
+    inputs, movies = tables.paths("ratings", "movies"), tables.read("movies")
+    outputs = JobOutputs(spark, "explore_training_split", out_dir, inputs, share=share, seed=seed)
+    splits = stage_splits(outputs, tables.ratings(), movies, share, seed)
+    trained = _stage_split_views(outputs, read_split(splits, "train"), movies, seed)
+    counts = group_by_side(splits, F.count("*").alias("n"))
+    return counts.join(trained.withColumnRenamed("n", "n_train"), ["side", "id"])
+
+
+def explore_split(
+    spark: SparkSession, splits_dir: str, split: str, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Write every view of one split of a written `splits` table; list its users and movies."""
+    rows = OutputTable(spark, splits_dir).read().where(F.col("split") == split)
+    outputs = JobOutputs(spark, "explore_split", out_dir, [splits_dir], split=split, seed=seed)
+    titles = literal_table(spark, [], SCHEMAS["movies"])
+    movies = rows.unionByName(titles, allowMissingColumns=True).select(*titles.columns).distinct()
+    return _stage_split_views(outputs, read_split(rows, split), materialize(movies).df, seed)
 
 
 def preview_ratings(spark: SparkSession, data_dir: str, k: int = PREVIEW_ROWS) -> DataFrame:
@@ -136,6 +156,39 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(titles, sharing, "short_title").select(*titles.columns, "n_sharing")
 
 
+def _stage_split_views(
+    outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, seed: int
+) -> DataFrame:
+    extremes = F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")
+    per_id = histograms.offsets_by_id(ratings, *extremes)
+    concurrently(
+        outputs.spark,
+        lambda: _stage_views(outputs, ratings, movies, per_id, seed),
+        lambda: outputs.stage("effect_histogram", lambda: histograms.offset_histogram(per_id)),
+    )
+    return histograms.with_bins(per_id.select("side", "id", "n", "raw_offset"))
+
+
+def _stage_views(
+    outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, per_id: DataFrame, seed: int
+) -> DataFrame:
+    """Write the preview, both matrix views, the activity histograms and the returned profile."""
+
+    def grid() -> DataFrame:
+        users = matrix_views.draw_ids(one_side(per_id, "user"), "user_id", seed=seed)
+        return matrix_views.rated_grid(ratings, users, seed=seed)
+
+    profile, *_ = concurrently(
+        outputs.spark,
+        lambda: outputs.stage("profile", lambda: profiling.summarize_activity(per_id)),
+        lambda: outputs.stage("preview", lambda: matrix_views.preview(ratings, movies)),
+        lambda: _stage_slice(outputs, ratings, one_side(per_id, "movie"), movies),
+        lambda: outputs.stage("rated_grid", grid),
+        lambda: outputs.stage("activity_histogram", lambda: histograms.count_histogram(per_id)),
+    )
+    return profile
+
+
 def _stage_slice(
     outputs: JobOutputs, ratings: DataFrame, movie_counts: DataFrame, movies: DataFrame
 ) -> DataFrame:
