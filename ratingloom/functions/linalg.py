@@ -63,9 +63,13 @@ def encode(ids: np.ndarray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy()
 
 
-def scatter(ids: np.ndarray, n_parts: int) -> np.ndarray:
-    """Spread ids evenly over numbered parts, whatever pattern they follow (Fibonacci hashing)."""
-    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+def scatter(ids: np.ndarray, n_parts: int, salt: int = 0) -> np.ndarray:
+    """Spread ids evenly over numbered parts, whatever pattern they follow (Fibonacci hashing).
+
+    Another `salt` divides one such part again.
+    """
+    factor = np.uint64(pow(0x9E3779B97F4A7C15, salt + 1, 1 << 64))
+    mixed = ids.astype(np.uint64) * factor >> np.uint64(32)
     return mixed.astype(np.int64) % n_parts
 
 

@@ -2,13 +2,14 @@
 
 The sums behind all correlations form a product of the residual matrix with itself. It is computed
 tile by tile: movies are dealt into strips, users into shards, and a task multiplies two strips for
-one shard. Only sums leave a task, never a row per user and pair of movies. A very active user is
-spread over the strips and a very popular movie over the shards.
+one shard. Its sums leave as a few packed matrices, never as a row per pair of movies, and are added
+up in a tree. A very active user is spread over the strips and a very popular movie over the shards.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +29,32 @@ MIN_VARIANCE = 1e-9
 
 STRIP_MOVIES = 2048
 MIN_STRIPS = 5
+# A tile's sums travel in this many bands of up to 13 MB, and a task adds up `FAN_IN` of them.
+N_BANDS = 16
+FAN_IN = 16
 
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 STRIP_SCHEMA = (
     "block int, strip bigint, partner bigint,"
     " user_ids array<bigint>, movie_ids array<bigint>, values array<double>"
 )
-SUMS_SCHEMA = (
-    "strips bigint, movie_id bigint, neighbour_id bigint,"
-    " n bigint, x double, y double, xx double, yy double, xy double"
-)
+SUMS_SCHEMA = "strips bigint, band int, shard int, lefts binary, rights binary, sums binary"
 PAIR_SCHEMA = "movie_id bigint, neighbour_id bigint, n_common bigint, correlation double"
 
 
+class _Sums(NamedTuple):
+    """One matrix for each of the `SUMS`, with a row per left and a column per right movie."""
+
+    lefts: np.ndarray
+    rights: np.ndarray
+    sums: np.ndarray
+
+    def packed(self, *key: pa.Scalar) -> pa.Table:
+        """One row of `SUMS_SCHEMA`."""
+        columns = [*(pa.repeat(part, 1) for part in key), *([part.tobytes()] for part in self)]
+        return pa.table(columns, ["strips", "band", "shard", *self._fields])
+
+
 def closest_movies(
     matrix: BlockMatrix, n_movies: int, k: int = NEIGHBOURS, min_common: int = MIN_COMMON_USERS
 ) -> DataFrame:
@@ -56,24 +70,24 @@ def closest_movies(
         matrix.map_blocks(partial(_deal_strips, n_strips), STRIP_SCHEMA)
         .selectExpr("*", "least(strip, partner) AS low", "greatest(strip, partner) AS high")
         .selectExpr("*", "high * (high + 1) DIV 2 + low AS strips")
-        .selectExpr("*", f"int(strips * {n_shards} + block % {n_shards}) AS tile")
+        .selectExpr("*", f"block % {n_shards} AS shard")
+        .selectExpr("*", f"int(strips * {n_shards} + shard) AS tile")
         .repartitionById(n_tiles, "tile")
         .groupBy("tile")
     )
 
-    def strongest(sums: pa.Table) -> pa.Table:
-        return _strongest_pairs(sums, k, min_common)
+    def strongest(bands: pa.Table) -> pa.Table:
+        return _strongest_pairs(_add_up(bands), k, min_common)
 
     if n_shards == 1:
         pairs = tiles.applyInArrow(lambda tile: strongest(_multiply_strips(tile)), PAIR_SCHEMA)
     else:
-        pairs = (
-            tiles.applyInArrow(_multiply_strips, SUMS_SCHEMA)
-            .groupBy("strips", "movie_id", "neighbour_id")
-            .agg(*(F.sum(name).alias(name) for name in SUMS))
-            .groupBy("strips")
-            .applyInArrow(strongest, PAIR_SCHEMA)
-        )
+        sums = tiles.applyInArrow(_multiply_strips, SUMS_SCHEMA)
+        while n_shards > FAN_IN:
+            n_shards = math.ceil(n_shards / FAN_IN)
+            branches = sums.withColumn("shard", F.col("shard") % n_shards)
+            sums = branches.groupBy("strips", "band", "shard").applyInArrow(_merge, SUMS_SCHEMA)
+        pairs = sums.groupBy("strips", "band").applyInArrow(strongest, PAIR_SCHEMA)
     order = [tie_key(F.col("correlation")).desc(), "neighbour_id"]
     closest = top_rows_per_key(pairs, "movie_id", order, k)
     return closest.select("movie_id", "place", "neighbour_id", "n_common", "correlation")
@@ -102,7 +116,7 @@ def _deal_strips(n_strips: int, block: Block) -> Iterator[pa.RecordBatch]:
 
 
 def _multiply_strips(tile: pa.Table) -> pa.Table:
-    """The `SUMS` over the common users of each movie of the lower strip with each of the higher."""
+    """Band by band, the sums for each movie of the lower strip with each of the higher."""
     user_ids, users = encode(pc.list_flatten(tile["user_ids"]))
     movies, values = (pc.list_flatten(tile[name]).to_numpy() for name in ("movie_ids", "values"))
     strips = np.repeat(tile["strip"].to_numpy(), pc.list_value_length(tile["values"]).to_numpy())
@@ -112,22 +126,43 @@ def _multiply_strips(tile: pa.Table) -> pa.Table:
     audiences = _sorted_rows(lefts, len(left_ids), users[left], values[left])
     histories = _sorted_rows(users[right], len(user_ids), rights, values[right])
 
-    found = []
-    for movie_id, start, length in zip(left_ids, audiences.starts, audiences.lengths):
-        raters = audiences.columns[start : start + length]
+    def sums_of(movie: int) -> np.ndarray:
+        own = slice(audiences.starts[movie], audiences.starts[movie] + audiences.lengths[movie])
+        raters = audiences.columns[own]
         counts = histories.lengths[raters]
         ends = np.cumsum(counts)
         cells = np.arange(ends[-1]) + np.repeat(histories.starts[raters] - ends + counts, counts)
         others, y = histories.columns[cells], histories.values[cells]
-        x = np.repeat(audiences.values[start : start + length], counts)
+        x = np.repeat(audiences.values[own], counts)
         terms = (None, x, y, x * x, y * y, x * y)
-        sums = [np.bincount(others, term, len(right_ids)) for term in terms]
         # A strip that meets itself sees each pair from both ends; one is enough.
-        met = np.flatnonzero((sums[0] > 0) & ((right_ids > movie_id) | (low != high)))
-        found.append([np.full(len(met), movie_id), *(each[met] for each in (right_ids, *sums))])
-    columns = [np.concatenate(column) for column in zip(*found)]
-    both_strips = pa.repeat(tile["strips"][0], len(columns[0]))
-    return pa.table([both_strips, *columns], ["strips", "movie_id", "neighbour_id", *SUMS])
+        is_wanted = (right_ids > left_ids[movie]) | (low != high)
+        return np.array([np.bincount(others, term, len(right_ids)) for term in terms]) * is_wanted
+
+    bands, found = scatter(left_ids, N_BANDS, salt=1), []
+    for band in np.unique(bands):
+        members = np.flatnonzero(bands == band)
+        sums = _Sums(left_ids[members], right_ids, np.stack(list(map(sums_of, members)), axis=1))
+        found.append(sums.packed(tile["strips"][0], pa.scalar(band, pa.int32()), tile["shard"][0]))
+    return pa.concat_tables(found)
+
+
+def _add_up(rows: pa.Table) -> _Sums:
+    """The total of packed sums, over all the movies that any of them covers."""
+    lefts, rights = (
+        [np.frombuffer(ids.as_buffer(), np.int64) for ids in rows[side]]
+        for side in ("lefts", "rights")
+    )
+    left_ids, right_ids = (np.unique(np.concatenate(ids)) for ids in (lefts, rights))
+    totals = np.zeros((len(SUMS), len(left_ids), len(right_ids)))
+    for own, others, sums in zip(lefts, rights, rows["sums"]):
+        places = np.ix_(np.searchsorted(left_ids, own), np.searchsorted(right_ids, others))
+        totals[:, *places] += np.frombuffer(sums.as_buffer()).reshape(-1, len(own), len(others))
+    return _Sums(left_ids, right_ids, totals)
+
+
+def _merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    return _add_up(rows).packed(*key)
 
 
 def _sorted_rows(
@@ -138,18 +173,17 @@ def _sorted_rows(
     return sparse_rows(rows, n_rows, columns[order].astype(np.intp), unweighted, values[order])
 
 
-def _strongest_pairs(sums: pa.Table, k: int, min_common: int) -> pa.Table:
-    """From the complete sums of two strips: each movie's `k` best neighbours in the other one."""
-    sums = sums.filter(pc.greater_equal(sums["n"], min_common))
-    n, x, y, xx, yy, xy = (sums[name].to_numpy() for name in SUMS)
+def _strongest_pairs(complete: _Sums, k: int, min_common: int) -> pa.Table:
+    """From the sums over all users: each movie's `k` best neighbours on the other side."""
+    left_ids, right_ids, sums = complete
+    common = sums[0].astype(np.int64)
+    enough = common >= max(min_common, 1)
+    n, x, y, xx, yy, xy = sums[:, enough]
     var_x, var_y = (xx - x * x / n) / n, (yy - y * y / n) / n
     varied = np.minimum(var_x, var_y) > MIN_VARIANCE
-    (left_ids, lefts), (right_ids, rights) = encode(sums["movie_id"]), encode(sums["neighbour_id"])
-    cells = lefts[varied], rights[varied]
-    scores = np.full((len(left_ids), len(right_ids)), -np.inf)
-    scores[cells] = ((xy - x * y / n) / n)[varied] / np.sqrt((var_x * var_y)[varied])
-    common = np.zeros(scores.shape, np.int64)
-    common[cells] = n[varied]
+    spread = np.sqrt(np.where(varied, var_x * var_y, 1.0))
+    scores = np.full(common.shape, -np.inf)
+    scores[enough] = np.where(varied, (xy - x * y / n) / n / spread, -np.inf)
 
     def best(own: np.ndarray, other: np.ndarray, n: np.ndarray, values: np.ndarray) -> pa.Table:
         rows, _, columns = best_columns(np.ascontiguousarray(values), k)
