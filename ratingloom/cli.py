@@ -6,13 +6,18 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from ratingloom import plans
+from ratingloom.models.factorization import FactorSettings
+from ratingloom.models.tuning import FactorGrid, tuned_settings
 from ratingloom.session import build_session
 
 Job = Callable[..., DataFrame]
+# Each field of such a parameter is an option of its own.
+SETTING_GROUPS = (FactorSettings, FactorGrid)
 
 
 def find_jobs() -> dict[str, Job]:
@@ -38,33 +43,44 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description, description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter)
+            _add_argument(command, parameter.name, parameter.default)
     return parser
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-    if default is parameter.empty:
-        command.add_argument(parameter.name)
+def _add_argument(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    option = f"--{name.replace('_', '-')}"
+    if default is inspect.Parameter.empty:
+        command.add_argument(name)
     elif default is None:
         command.add_argument(option)
+    elif isinstance(default, SETTING_GROUPS):
+        for field, value in default._asdict().items():
+            _add_argument(command, field, value)
     elif isinstance(default, tuple):
         command.add_argument(option, type=type(default[0]), nargs="+", default=default)
     else:
         command.add_argument(option, type=type(default), default=default, help=f"default {default}")
+    if isinstance(default, FactorSettings):
+        command.add_argument("--tuned", metavar="PATH", help="the best_settings of a search")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "rows"))
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
+    spark = build_session(master, dict(each.split("=", 1) for each in options.pop("conf") or []))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if isinstance(parameter.default, SETTING_GROUPS):
+            options[name] = parameter.default._make(map(options.pop, parameter.default._fields))
+    if tuned := options.pop("tuned", None):
+        options["settings"] = tuned_settings(spark, tuned, options["settings"])
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ratingloom").setLevel(logging.INFO)
-    result = job(build_session(master, settings), **options)
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

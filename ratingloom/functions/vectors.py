@@ -20,12 +20,12 @@ def precise_features() -> Column:
 
 
 def dot(left: str, right: str, span: slice = slice(0, RANK)) -> Column:
-    """The inner product over `span` of two columns of `precise_features`; null if either is.
+    """The inner product over `span` of two array columns, in doubles; null if either is.
 
     Written out term by term it runs as generated code, which a higher-order function would not.
     """
-    positions = range(span.start, span.stop)
-    return F.expr(" + ".join(f"get({left}, {at}) * get({right}, {at})" for at in positions))
+    places = range(span.start, span.stop)
+    return F.expr(" + ".join(f"double(get({left}, {at})) * get({right}, {at})" for at in places))
 
 
 def piece(vector: str, span: slice) -> Column:

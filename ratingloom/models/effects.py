@@ -5,7 +5,7 @@ plus a penalty, which shrinks effects with few ratings towards zero. Both are pl
 a hot movie or user is reduced inside each task before anything is shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ def shrunk(mean: Column, n: Column, penalty: float | Column) -> Column:
 
 @dataclass(frozen=True)
 class MovieTotals:
-    """Each movie's row count `n` and rating `total`, from which effects follow for any penalty."""
+    """Each movie's `n`, rating `total` and sum of `squares`; effects follow for any penalty."""
 
     table: Sized
 
@@ -44,9 +44,10 @@ class MovieTotals:
     def of(cls, ratings: DataFrame, earlier: DataFrame | None = None) -> "MovieTotals":
         """Total valid ratings per movie, on top of `earlier` totals if there are any."""
         parts = ratings.selectExpr("movie_id", "1L AS n", "rating AS total")
+        parts = parts.withColumn("squares", F.expr("total * total"))
         if earlier is not None:
             parts = parts.unionByName(earlier.select(*parts.columns))
-        totals = parts.groupBy("movie_id").agg(F.expr("sum(n) n"), F.expr("sum(total) total"))
+        totals = parts.groupBy("movie_id").sum(*parts.columns[1:]).toDF(*parts.columns)
         overall = {"n_ratings": F.expr("coalesce(sum(n), 0)"), "mu": F.expr("sum(total) / sum(n)")}
         return cls(materialize(totals, **overall))
 
@@ -82,7 +83,7 @@ class MovieTotals:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model: `movies` holds `n`, `total` and `b_i`; `users` holds `n` and `b_u`."""
+    """A fitted model: `movies` holds the totals and `b_i`; `users` holds `n` and `b_u`."""
 
     mean_rating: float | None
     penalty: float
@@ -105,6 +106,13 @@ class EffectsModel:
         """Like `base`, but an absent effect counts as zero."""
         return self.mu + F.expr("coalesce(b_i, 0)") + F.expr("coalesce(b_u, 0)")
 
+    @property
+    def totals(self) -> MovieTotals:
+        """The movie totals of the training ratings, which spare a refit one scan."""
+        overall = {"mu": self.mean_rating, "n_ratings": self.n_ratings}
+        sums = self.movies.select("movie_id", "n", "total", "squares")
+        return MovieTotals(replace(sums, totals=overall))
+
     @property
     def user_counts(self) -> UserCounts:
         """How the training ratings are spread over the users."""

@@ -31,17 +31,26 @@ USER_L2 = 0.01
 MOVIE_L2 = 0.1
 MAX_ITERATIONS = 20
 
-# Training stops once a pass lowers the objective by less than this share.
-TOLERANCE = 0.01
+# Training has converged once a pass lowers the objective by less than this share.
+TOLERANCE = 1e-4
 START_SCALE = 0.15
 
 
 class FactorSettings(NamedTuple):
-    """The size of a factorization and its two penalties."""
+    """The size of a factorization, its two penalties, and when its training ends."""
 
     n_factors: int = RANK
     user_l2: float = USER_L2
     movie_l2: float = MOVIE_L2
+    max_iterations: int = MAX_ITERATIONS
+    tolerance: float = TOLERANCE
+
+    def has_converged(self, objectives: Sequence[float]) -> bool:
+        """Whether the last gain was small and is not growing, as it would after a slow start."""
+        if len(objectives) < 3:
+            return False
+        earlier, before, now = objectives[-3:]
+        return before - now <= min(self.tolerance * abs(before), abs(earlier - before))
 
 
 class Factors(NamedTuple):
@@ -65,15 +74,14 @@ def factorize(
     effects: EffectsModel,
     candidates: Sequence[FactorSettings] = (FactorSettings(),),
     seed: int = SEED,
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
 ) -> Factors:
     """Learn factors for the residuals that `effects` leaves on its own training ratings.
 
     Several candidates share the passes, and each drops out once it has settled. Their factors lie
     end to end in `features`.
     """
-    if any(min(each) <= 0 for each in candidates) or len(set(candidates)) < len(candidates):
+    smallest = min(min(each.n_factors, each.user_l2, each.movie_l2) for each in candidates)
+    if smallest <= 0 or len(set(candidates)) < len(candidates):
         raise ValueError("candidates must differ, and have positive sizes and penalties")
     n_movies, layout = effects.movies.n_rows, _lay_out(candidates)
     width = sum(each.n_factors for each in candidates)
@@ -91,8 +99,9 @@ def factorize(
             for (each, span), objective in zip(_lay_out(list(active)).items(), reached):
                 latest[each], active[each] = (movies, span), span
                 objectives[each].append(objective)
-                log.info("%s, pass %d: objective %g", each, len(objectives[each]), objective)
-                if len(objectives[each]) >= max_iterations or _settled(objectives[each], tolerance):
+                passes = len(objectives[each])
+                log.info("%s, pass %d: objective %g", each, passes, objective)
+                if passes >= each.max_iterations or each.has_converged(objectives[each]):
                     del active[each]
         final = _end_to_end(list(latest.values()))
         if len(candidates) > 1:
@@ -129,18 +138,11 @@ def _improve(
     )
     width = sum(each.n_factors + 1 for each in candidates)
     improved = movie_vectors(Sized.of_numbers(fitted, n_movies, width))
+    movies.release()
     totals = improved.condense(partial(np.sum, axis=0, keepdims=True, dtype=np.float64))
     return improved, totals[0, -len(candidates) :].tolist()
 
 
-def _settled(objectives: Sequence[float], tolerance: float) -> bool:
-    """Whether the last gain was small and is not growing, as it would be after a slow start."""
-    if len(objectives) < 3:
-        return False
-    earlier, before, now = objectives[-3:]
-    return before - now <= min(tolerance * abs(before), abs(earlier - before))
-
-
 def _end_to_end(pieces: Sequence[tuple[MovieVectors, slice]]) -> DataFrame:
     """Join pieces of several sets of movie vectors into one `features` column."""
     parts = [

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.functions.metrics import root_mean_square
 from ratingloom.functions.ratings import clamp
 from ratingloom.functions.vectors import dot, piece, precise_features
 from ratingloom.models.effects import EffectsModel, fit_effects
@@ -15,28 +15,30 @@ from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
 from ratingloom.operators.sampling import SEED
 from ratingloom.operators.sides import stack_sides
 from ratingloom.operators.sizing import Sized
-from ratingloom.sources.tables import literal_table
-
-CANDIDATES = tuple(
-    FactorSettings(n_factors, user_l2, movie_l2)
-    for n_factors in (10, 30)
-    for user_l2, movie_l2 in ((0.01, 0.01), (0.01, 0.1), (0.1, 0.1))
-)
-TUNING_SCHEMA = (
-    "n_factors int, user_l2 double, movie_l2 double,"
-    " n bigint, base_rmse double, rmse double, is_best boolean"
-)
 
 
 @dataclass(frozen=True)
 class HybridModel(EffectsModel):
-    """An effects model whose movies and users also have `features`, under their original ids."""
+    """An effects model whose movies and users also have `features`, under their original ids.
+
+    `training` records the settings and seed, the `passes` made, the `objective` reached, and
+    whether the fit had `converged` by then.
+    """
 
     n_factors: int
+    training: dict[str, Any]
+
+    @classmethod
+    def load_complete(cls, spark: SparkSession, path: str) -> Self:
+        """Like `load`, but refuses a model that has lost rows since it was stored."""
+        model = cls.load(spark, path)
+        if any(side.df.count() != side.n_rows for side in (model.movies, model.users)):
+            raise ValueError(f"the model at {path} is incomplete")
+        return model
 
     def attach(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add both effects, the user's factors `p` and the movie's factors `q`."""
-        features = precise_features()
+        features = F.col("features")
         return self._attach(
             rows, ["b_i", features.alias("q")], ["b_u", features.alias("p")], known_only
         )
@@ -72,64 +74,41 @@ def fit_hybrid(
     effects: EffectsModel | None = None,
 ) -> HybridModel:
     """Fit on valid ratings, reusing their `effects` if those have been fitted already."""
-    return _fit_together(ratings, effects or fit_effects(ratings), [settings], seed)
+    _, (model,) = fit_together(ratings, effects or fit_effects(ratings), [settings], seed)
+    return model
 
 
-def tune_hybrid(
-    train: DataFrame,
-    holdout: DataFrame,
-    candidates: Sequence[FactorSettings] = CANDIDATES,
-    seed: int = SEED,
-) -> tuple[DataFrame, HybridModel]:
-    """Score candidate settings on a holdout. Returns a row for each, and the best one's model.
-
-    All candidates share each training pass and the one scoring pass.
-    """
-    together = _fit_together(train, fit_effects(train), candidates, seed)
-    pieces = spans([settings.n_factors for settings in candidates])
-    scores = {f"score_{at}": together.base + dot("p", "q", span) for at, span in enumerate(pieces)}
-    predictions = [together.base, *(clamp(F.col(name)) for name in scores)]
-    n, base_rmse, *errors = (
-        together.attach(holdout, known_only=True)
-        .withColumns(scores)
-        .agg(F.count("*"), *(root_mean_square(each - F.col("rating")) for each in predictions))
-        .first()
-    )
-    best = errors.index(min(errors)) if n else 0
-    rows = [(*candidates[at], n, base_rmse, rmse, at == best) for at, rmse in enumerate(errors)]
-    kept = piece("features", pieces[best])
-    model = _assemble(
-        together,
-        together.movies.df.withColumn("features", kept),
-        together.users.df.withColumn("features", kept),
-        candidates[best].n_factors,
-    )
-    return literal_table(train.sparkSession, rows, TUNING_SCHEMA), model
-
-
-def _fit_together(
+def fit_together(
     ratings: DataFrame, effects: EffectsModel, candidates: Sequence[FactorSettings], seed: int
-) -> HybridModel:
+) -> tuple[HybridModel, list[HybridModel]]:
+    """Fit candidates in shared passes: a model with all factors end to end, and one for each."""
     factors = factorize(ratings, effects, candidates, seed)
-    return _assemble(
-        effects,
-        effects.movies.df.join(factors.movies, "movie_id"),
-        factors.users.join(effects.users.df, "user_id"),
-        sum(settings.n_factors for settings in candidates),
-    )
+    sides = [
+        (effects.movies.df.join(factors.movies, "movie_id"), effects.movies.n_rows),
+        (factors.users.join(effects.users.df, "user_id"), effects.users.n_rows),
+    ]
+
+    def assemble(span: slice, training: dict[str, Any]) -> HybridModel:
+        width, own = span.stop - span.start, piece("features", span)
+        movies, users = (
+            Sized.of_numbers(rows.withColumn("features", own), n_rows, len(rows.columns) + width)
+            for rows, n_rows in sides
+        )
+        overall = effects.mean_rating, effects.penalty, effects.n_ratings
+        return HybridModel(*overall, movies, users, width, training)
 
+    pieces = spans([settings.n_factors for settings in candidates])
+    records = [_record(settings, factors.objectives[settings], seed) for settings in candidates]
+    return assemble(slice(0, pieces[-1].stop), {}), list(map(assemble, pieces, records))
 
-def _assemble(
-    effects: EffectsModel, movies: DataFrame, users: DataFrame, n_factors: int
-) -> HybridModel:
-    return HybridModel(
-        effects.mean_rating,
-        effects.penalty,
-        effects.n_ratings,
-        Sized.of_numbers(movies, effects.movies.n_rows, len(movies.columns) + n_factors),
-        Sized.of_numbers(users, effects.users.n_rows, len(users.columns) + n_factors),
-        n_factors,
-    )
+
+def _record(settings: FactorSettings, objectives: Sequence[float], seed: int) -> dict[str, Any]:
+    return settings._asdict() | {
+        "seed": seed,
+        "passes": len(objectives),
+        "objective": objectives[-1] if objectives else None,
+        "converged": settings.has_converged(objectives),
+    }
 
 
 def _extended(side: Sized, key: str, *coordinates: Column) -> Sized:

@@ -1,13 +1,12 @@
 """Groups of users with similar factors, by k-means."""
 
-import numpy as np
-import pyarrow as pa
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import to_lists, to_matrix
 from ratingloom.operators.sampling import SEED
 from ratingloom.sources.tables import literal_table
 
@@ -15,32 +14,33 @@ N_GROUPS = 10
 
 
 def learn_centres(vectors: DataFrame, k: int = N_GROUPS, seed: int = SEED) -> DataFrame:
-    """At most `k` rows: a `taste_group`, its `centre`, and the `n_users` nearest to it."""
+    """At most `k` rows: a `taste_group` and its `centre`."""
     found = []
     if not vectors.isEmpty():
         points = vectors.select(array_to_vector("features").alias("features"))
         # The block solver fails where there are fewer than k distinct vectors.
         model = KMeans(k=k, seed=seed, solver="row").fit(points)
         found = [centre.tolist() for centre in model.clusterCenters()]
-    centres = literal_table(
-        vectors.sparkSession, enumerate(found), "taste_group int, centre array<double>"
-    )
-    sizes = dict(assign_groups(vectors, centres).groupBy("taste_group").count().collect())
-    n_users = F.lit([sizes.get(group, 0) for group in range(k)])[F.col("taste_group")]
-    return centres.withColumn("n_users", n_users.cast("long"))
+    schema = "taste_group int, centre array<double>"
+    return literal_table(vectors.sparkSession, enumerate(found), schema)
 
 
 def assign_groups(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """Each user's nearest centre, ties to the lower `taste_group`, and the `distance` to it."""
-    matrix = to_matrix(centres.toArrow().sort_by("taste_group")["centre"])
-
-    @F.arrow_udf("array<double>")
-    def distances(features: pa.Array) -> pa.Array:
-        points = to_matrix(features)
-        return to_lists(np.column_stack([np.linalg.norm(points - row, axis=1) for row in matrix]))
-
-    return vectors.withColumn("distances", distances("features")).selectExpr(
+    listed = json.dumps([row.centre for row in sorted(centres.collect())])
+    gaps = "zip_with(features, centre, (x, c) -> (x - c) * (x - c))"
+    distances = F.expr(
+        f"transform(from_json('{listed}', 'array<array<double>>'),"
+        f" centre -> sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap)))"
+    )
+    return vectors.withColumn("distances", distances).selectExpr(
         "user_id",
         "int(array_position(distances, array_min(distances)) - 1) AS taste_group",
         "array_min(distances) AS distance",
     )
+
+
+def with_sizes(centres: DataFrame, groups: DataFrame) -> DataFrame:
+    """The centres with the `n_users` that `assign_groups` gave each."""
+    sizes = groups.groupBy("taste_group").agg(F.count("*").alias("n_users"))
+    return centres.join(sizes, "taste_group", "left").fillna(0, ["n_users"])

@@ -113,6 +113,12 @@ class BroadcastVectors:
         self.schema = vectors.schema
         self._spark = vectors.sparkSession
         self._table = vectors.toArrow().sort_by("movie_id")
+        self._sent = []
+
+    def release(self) -> None:
+        """Free the executors' copies."""
+        while self._sent:
+            self._sent.pop().unpersist()
 
     def frame(self) -> DataFrame:
         """The vectors as `movie_id` and `features`."""
@@ -127,6 +133,7 @@ class BroadcastVectors:
         shared = self._spark.sparkContext.broadcast(
             (self._table["movie_id"].to_numpy(), to_matrix(self._table["features"]))
         )
+        self._sent.append(shared)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             movie_ids, vectors = shared.value
@@ -144,6 +151,9 @@ class RoutedVectors:
         self.schema = vectors.schema
         self._vectors = materialize(vectors)
 
+    def release(self) -> None:
+        """Executors keep no copies of routed vectors."""
+
     def frame(self) -> DataFrame:
         """The vectors as `movie_id` and `features`."""
         return self._vectors.df

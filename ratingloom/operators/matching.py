@@ -4,7 +4,7 @@ Seekers have `id`, `features` and a list of `excluded` offer ids; offers have `i
 A task multiplies a bounded piece of each as matrices and passes on only each seeker's best `k`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.functions.linalg import best_columns, to_matrix, unit_rows
-from ratingloom.functions.metrics import tie_key
+from ratingloom.functions.metrics import TIE_DECIMALS, tie_key
 from ratingloom.operators.ranking import top_rows_per_key
 from ratingloom.operators.sizing import Sized
 
@@ -49,17 +49,21 @@ class Matcher(NamedTuple):
         return seekers.mapInArrow(run, MATCH_SCHEMA)
 
     def in_tiles(
-        self, seekers: DataFrame, offers: DataFrame, tile: list[str], n_tasks: int
+        self,
+        seekers: DataFrame,
+        offers: DataFrame,
+        tile: list[str],
+        n_tasks: int,
+        match: Callable[[pa.Table, pa.Table], pa.Table] | None = None,
     ) -> DataFrame:
         """Match seekers against the offers with the same `tile` columns, and merge across tiles.
 
-        The caller keeps tiles small and lets a seeker meet an offer in at most one of them.
+        The caller keeps tiles small and lets a seeker meet an offer in at most one of them. A
+        `match` of the caller's own may search only part of a tile.
         """
 
         def run(tile_seekers: pa.Table, tile_offers: pa.Table) -> pa.Table:
-            prepared = self.prepare(tile_offers)
-            found = [self.best(batch, *prepared) for batch in tile_seekers.to_batches()]
-            return pa.concat_tables([MATCH_COLUMNS.empty_table(), *found])
+            return (match or self.match)(tile_seekers, tile_offers)
 
         left, right = (side.repartition(n_tasks, *tile) for side in (seekers, offers))
         tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
@@ -67,6 +71,20 @@ class Matcher(NamedTuple):
         order = [tie_key(F.col("score")).desc(), "match_id"]
         return top_rows_per_key(candidates, "id", order, self.k)
 
+    def match(self, seekers: pa.Table, offers: pa.Table) -> pa.Table:
+        """Within one task: each seeker's best of all the offers."""
+        prepared = self.prepare(offers)
+        found = [self.best(batch, *prepared) for batch in seekers.to_batches()]
+        return pa.concat_tables([MATCH_COLUMNS.empty_table(), *found])
+
+    def merged(self, matches: Iterable[pa.Table]) -> pa.Table:
+        """Within one task: each seeker's best of several lists. Their places are not renumbered."""
+        found = pa.concat_tables([MATCH_COLUMNS.empty_table(), *matches])
+        ids, scores, others = (found[name].to_numpy() for name in ("id", "score", "match_id"))
+        order = np.lexsort((others, -np.round(scores, TIE_DECIMALS), ids))
+        places = np.arange(len(order)) - np.searchsorted(ids[order], ids[order])
+        return found.take(order[places < self.k])
+
     def prepare(self, offers: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Offer ids in ascending order, and their vectors as the columns of a matrix."""
         offers = offers.sort_by("id")

@@ -1,13 +1,16 @@
 """Approximate nearest neighbours among users, by the cosine of their factors.
 
-Randomly drawn users serve as landmarks, and every user lives in the cell of the closest one. A user
-is compared with the residents of the few closest cells only. How many cells that takes depends on
-the data, so it is measured: some users' true neighbours are found by a full scan, and the search is
-made just wide enough to reach the wanted share of them.
+Trained centres divide the users into regions, and each region into cells of a fixed average size.
+Every user lives in one cell, travels to the few closest regions, and is compared there with the
+residents of the closest cells only. How far that must go depends on the data, so it is measured:
+some users' true neighbours are found by a full scan, and the search is made just wide enough to
+reach the wanted share of them.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,121 +18,162 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import best_columns, to_lists, to_matrix, unit_rows
+from ratingloom.functions.linalg import to_lists, to_matrix, unit_rows
 from ratingloom.functions.metrics import TIE_DECIMALS, tie_key
+from ratingloom.operators.centres import NO_CELL, CentreTree
 from ratingloom.operators.lookup import lookup
-from ratingloom.operators.matching import CHUNK_SCORES, RATINGS_PER_VECTOR, Matcher
+from ratingloom.operators.matching import RATINGS_PER_VECTOR, Matcher
 from ratingloom.operators.ranking import top_rows_per_key
 from ratingloom.operators.sampling import SEED, sample_keys
 from ratingloom.operators.sizing import Sized, materialize
-from ratingloom.session import concurrently, task_count, task_rows
+from ratingloom.session import task_count, task_rows
 from ratingloom.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 NEIGHBOURS = 10
 TARGET_RECALL = 0.97
-MAX_LANDMARKS = 32_768
 TRIAL_USERS = 512
+CELL_USERS = 32
+# The centres are broadcast, and learnt from this many drawn users each. Beyond `MAX_CELLS` the
+# cells grow instead, which costs time but no recall.
+MAX_CELLS = 65_536
+DRAWN_PER_CELL = 16
+# A user settles in the closest cell of this many closest regions.
+SETTLING_BEAM = 2
+
+RESULT_SCHEMA = "user_id bigint, place int, neighbour_id bigint, cosine double"
 
 
 def similar_users(
-    vectors: DataFrame, k: int = NEIGHBOURS, recall: float = TARGET_RECALL, seed: int = SEED
+    vectors: DataFrame,
+    k: int = NEIGHBOURS,
+    recall: float = TARGET_RECALL,
+    trial_users: int = TRIAL_USERS,
+    max_cells: int = MAX_CELLS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """For each user with a non-zero vector, about the `k` closest others and their `cosine`."""
+    """For each user with a non-zero vector, about the `k` closest others and their `cosine`.
+
+    The search is widened until it finds `recall` of the true neighbours of `trial_users` users.
+    """
     spark, matcher = vectors.sparkSession, Matcher(k, cosine=True)
     users = vectors.where("array_max(features) > 0 OR array_min(features) < 0")
     users = users.selectExpr("user_id AS id", "features", "array(user_id) AS excluded")
     n_users = users.count()
+    if n_users < 2:
+        return literal_table(spark, [], RESULT_SCHEMA)
     n_tasks = task_count(spark, n_users * RATINGS_PER_VECTOR)
 
-    n_landmarks = min(MAX_LANDMARKS, 1 + math.isqrt(n_users) // 4)
-    drawn = sample_keys(users, "id", n_landmarks + TRIAL_USERS, seed).toArrow()
-    landmarks = np.unique(unit_rows(to_matrix(drawn["features"])[:n_landmarks]), axis=0)
+    n_cells = min(max_cells, math.ceil(n_users / CELL_USERS))
+    drawn = _draw(users, n_users, n_cells * DRAWN_PER_CELL + trial_users, seed)
+    examples = unit_rows(to_matrix(drawn["features"])[: n_cells * DRAWN_PER_CELL])
+    tree = CentreTree.train(examples, n_cells)
 
     # Of many users with one vector, only the first k + 1 can be anybody's neighbours.
-    hashed = users.withColumn("vector", F.xxhash64("features"))
-    firsts = top_rows_per_key(hashed, "vector", ["id"], k + 1)
-    residents = _in_closest_cells(firsts.select("id", "features"), landmarks, 1)
-    n_residents, reach = concurrently(
-        spark,
-        lambda: _cell_sizes(residents),
-        lambda: _cells_for_recall(drawn[-TRIAL_USERS:], residents, landmarks, matcher, recall),
-    )
-    # Even the emptiest cells must together offer k users besides the visitor.
-    emptiest = np.cumsum(sorted(n_residents.get(cell, 0) for cell in range(len(landmarks))))
-    reach = max(reach, 1 + int(np.searchsorted(emptiest, k + 1)))
-    visitors = _in_closest_cells(users.repartition(n_tasks, "id"), landmarks, reach)
-
-    tiles = _cut_cells(visitors, residents, n_residents)
-    matches = matcher.in_tiles(*tiles, ["cell", "group", "shard"], n_tasks)
+    firsts = top_rows_per_key(users, "features", ["id"], k + 1).select("id", "features")
+    residents = _with_closest_cells(firsts, tree, SETTLING_BEAM, 1)
+    residents = residents.selectExpr("id", "features", "cells[0] AS cell", "region")
+    sizes = np.zeros(tree.is_open.shape, np.int64)
+    counted = residents.groupBy("cell").count().toArrow()
+    sizes.flat[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    tree = tree._replace(is_open=sizes > 0)
+
+    trial = drawn[-trial_users:].sort_by("id").combine_chunks().to_batches()[0]
+    beam, reach = _search_width(trial, residents, tree, sizes, matcher, recall)
+    visitors = _with_closest_cells(users.repartition(n_tasks, "id"), tree, beam, reach)
+    tiles = _cut_regions(visitors, residents, sizes.sum(axis=1))
+    by_cell = partial(_match_by_cell, matcher)
+    matches = matcher.in_tiles(*tiles, ["region", "group", "shard"], n_tasks, by_cell)
     cosine = tie_key(F.col("score")) / 10.0**TIE_DECIMALS
     return matches.withColumn("score", cosine).toDF("user_id", "place", "neighbour_id", "cosine")
 
 
-def _in_closest_cells(users: DataFrame, landmarks: np.ndarray, reach: int) -> DataFrame:
-    """One row per user and `cell`, for the `reach` cells with the closest landmarks."""
-    shared = users.sparkSession.sparkContext.broadcast(landmarks)
+def _draw(users: DataFrame, n_users: int, n_drawn: int, seed: int) -> pa.Table:
+    """About `n_drawn` users in random order. Thinning first keeps the final selection small."""
+    thinned = users.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_users)) < 2 * n_drawn + 100)
+    return sample_keys(thinned, "id", n_drawn, seed).toArrow()
 
-    @F.arrow_udf("array<bigint>")
-    def closest(features: pa.Array) -> pa.Array:
-        points = unit_rows(to_matrix(features))
-        n_chunks = min(len(points), 1 + len(points) * len(shared.value) // CHUNK_SCORES)
-        chunks = np.array_split(points, n_chunks)
-        cells = [best_columns(chunk @ shared.value.T, reach)[2] for chunk in chunks]
-        return to_lists(np.concatenate(cells).reshape(len(points), -1))
 
-    placed = materialize(users.withColumn("cell", closest("features")))
-    return placed.df.withColumn("cell", F.explode("cell"))
+def _with_closest_cells(users: DataFrame, tree: CentreTree, beam: int, reach: int) -> DataFrame:
+    """One row per user and `region`, with the user's closest `cells` that lie there."""
 
+    @F.arrow_udf("array<bigint>")
+    def closest(features: pa.Array) -> pa.Array:
+        return to_lists(tree.closest_cells(unit_rows(to_matrix(features)), beam, reach))
 
-def _cell_sizes(placed: DataFrame) -> dict[int, int]:
-    """The number of rows in each occupied cell: at most `MAX_LANDMARKS` entries."""
-    return dict(placed.groupBy("cell").count().collect())
+    placed = materialize(users.withColumn("cells", F.array_remove(closest("features"), NO_CELL)))
+    regions = f"explode(array_distinct(transform(cells, cell -> cell DIV {tree.width}))) AS region"
+    own = F.expr(f"filter(cells, cell -> cell DIV {tree.width} = region)")
+    return placed.df.selectExpr("*", regions).withColumn("cells", own)
 
 
-def _cells_for_recall(
-    trial: pa.Table, residents: DataFrame, landmarks: np.ndarray, matcher: Matcher, recall: float
-) -> int:
-    """How many of their closest cells hold `recall` of the trial users' true neighbours."""
-    if len(landmarks) < 2:
-        return 1
-    seekers = trial.sort_by("id").combine_chunks().to_batches()[0]
+def _search_width(
+    trial: pa.RecordBatch,
+    residents: DataFrame,
+    tree: CentreTree,
+    sizes: np.ndarray,
+    matcher: Matcher,
+    recall: float,
+) -> tuple[int, int]:
+    """How many regions, and how many cells in all, hold `recall` of the trial's true neighbours."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = matcher.best(seekers, *matcher.prepare(batch))
+            found = matcher.best(trial, *matcher.prepare(batch))
             cells = batch["cell"].take(pc.index_in(found["match_id"], batch["id"]))
             yield from found.select(["id", "score"]).append_column("cell", cells).to_batches()
 
+    def needed(ranked: np.ndarray, wanted: np.ndarray, share: float, counts: np.ndarray) -> int:
+        places = np.sort(np.nonzero(ranked[rows] == wanted[:, None])[1])
+        for_recall = places[: math.ceil(share * len(wanted))].max(initial=0)
+        # Even the emptiest must together offer k users besides the visitor.
+        for_k = np.searchsorted(np.cumsum(np.sort(counts[counts > 0])), matcher.k + 1)
+        return 1 + int(max(for_recall, for_k))
+
     candidates = residents.mapInArrow(scan, "id bigint, score double, cell bigint")
     truth = top_rows_per_key(candidates, "id", [F.desc("score"), "cell"], matcher.k).toArrow()
-    closeness = to_matrix(seekers["features"]) @ landmarks.T
-    rows = np.searchsorted(seekers["id"].to_numpy(), truth["id"].to_numpy())
-    needed = [
-        np.count_nonzero(closeness[row] >= closeness[row, cell])
-        for row, cell in zip(rows, truth["cell"].to_numpy())
-    ]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _cut_cells(
-    visitors: DataFrame, residents: DataFrame, n_residents: dict[int, int]
+    points, cells = unit_rows(to_matrix(trial["features"])), truth["cell"].to_numpy()
+    rows = np.searchsorted(trial["id"].to_numpy(), truth["id"].to_numpy())
+    # Each of the two levels may lose half of what can be spared.
+    regions = tree.closest_regions(points)
+    beam = needed(regions, cells // tree.width, (1 + recall) / 2, sizes.sum(axis=1))
+    ranked = tree.closest_cells(points, beam, sizes.size)
+    reach = needed(ranked, cells, recall, sizes)
+    met = np.append(sizes, 0)[ranked[:, :reach]].sum(axis=1).mean()
+    log.info("a user meets %.0f others, in %d cells of up to %d regions", met, reach, beam)
+    return beam, reach
+
+
+def _cut_regions(
+    visitors: DataFrame, residents: DataFrame, n_residents: np.ndarray
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut a crowded cell's visitors into groups and its residents into shards that fit a task."""
+    """Cut a crowded region's visitors into groups and its residents into shards that fit a task."""
     spark = visitors.sparkSession
     per_task = max(1, task_rows(spark) // RATINGS_PER_VECTOR)
     parts = [
-        (cell, math.ceil(n_visitors / per_task), math.ceil(n_residents[cell] / per_task))
-        for cell, n_visitors in _cell_sizes(visitors).items()
-        if cell in n_residents
+        (region, math.ceil(n_visitors / per_task), math.ceil(n_residents[region] / per_task))
+        for region, n_visitors in visitors.groupBy("region").count().collect()
     ]
-    layout = literal_table(spark, parts, "cell bigint, n_groups bigint, n_shards bigint")
+    layout = literal_table(spark, parts, "region bigint, n_groups bigint, n_shards bigint")
     layout = Sized.of_numbers(layout, len(parts), 3)
 
     def cut(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, layout, "cell", "inner").selectExpr(
+        return lookup(rows, layout, "region", "inner").selectExpr(
             *rows.columns,
             f"pmod(xxhash64(id), n_{own}s) AS {own}",
             f"explode(sequence(0, n_{other}s - 1)) AS {other}",
         )
 
     return cut(visitors, "group", "shard"), cut(residents, "shard", "group")
+
+
+def _match_by_cell(matcher: Matcher, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Within one task: each visitor's best among the residents of the cells that it asked for."""
+    asked, homes = pc.list_flatten(visitors["cells"]).to_numpy(), residents["cell"].to_numpy()
+    askers = pc.list_parent_indices(visitors["cells"].combine_chunks()).to_numpy()
+    visitors = visitors.drop_columns("cells").combine_chunks()
+    return matcher.merged(
+        matcher.match(visitors.take(askers[asked == cell]), residents.filter(homes == cell))
+        for cell in np.intersect1d(asked, homes)
+    )

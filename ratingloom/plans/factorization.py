@@ -1,16 +1,15 @@
-"""Jobs that train, tune, store and measure the hybrid of effects and residual factors."""
+"""Jobs that train, store and measure the hybrid of effects and residual factors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.metrics import root_mean_square
-from ratingloom.functions.ratings import RATING_COLUMNS
 from ratingloom.models.effects import EffectsModel, fit_effects
-from ratingloom.models.factorization import USER_L2, refit_users
-from ratingloom.models.hybrid import HybridModel, fit_hybrid, tune_hybrid
+from ratingloom.models.factorization import USER_L2, FactorSettings, refit_users
+from ratingloom.models.hybrid import HybridModel, fit_hybrid
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED
 from ratingloom.operators.sizing import materialize, measure
-from ratingloom.operators.splitting import split_two_ways
+from ratingloom.operators.splitting import read_split, split_two_ways
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs
 from ratingloom.sources.tables import Tables
@@ -20,23 +19,32 @@ FINAL_STEP = 6
 
 
 def factorize_residuals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Learn and write user and movie factors for what the effects leave unexplained."""
     tables = Tables(spark, data_dir)
-    outputs = JobOutputs(spark, "factorize_residuals", out_dir, tables.paths("ratings"), seed=seed)
-    model = outputs.model("model", HybridModel, lambda: fit_hybrid(tables.ratings(), seed=seed))
-    return model.factors_by_side()
+    inputs = tables.paths("ratings")
+    outputs = JobOutputs(spark, "factorize_residuals", out_dir, inputs, fit=(settings, seed))
+    return stage_model(outputs, "model", tables.ratings(), settings, seed).factors_by_side()
 
 
 def hybrid_model_evaluation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Train and store the hybrid model, predict the probe ratings and record the RMSE."""
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings", "probe_ratings")
-    outputs = JobOutputs(spark, "hybrid_model_evaluation", out_dir, inputs, seed=seed)
-    _, predictions = stage_hybrid(outputs, "hybrid", tables.ratings(), tables.probe(), seed)
+    outputs = JobOutputs(spark, "hybrid_model_evaluation", out_dir, inputs, fit=(settings, seed))
+    train, probe = tables.ratings(), tables.probe()
+    _, predictions = stage_hybrid(outputs, "hybrid", train, probe, settings, seed)
     outputs.add_results("hybrid", lambda: score_hybrid(predictions, HYBRID_STEP))
     return predictions
 
@@ -47,11 +55,12 @@ def final_validation(
     out_dir: str | None = None,
     share: float = HOLDOUT_SHARE,
     seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Set a validation share aside, fit the hybrid model on the rest and measure it once."""
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings")
-    outputs = JobOutputs(spark, "final_validation", out_dir, inputs, share=share, seed=seed)
+    outputs = JobOutputs(spark, "final_validation", out_dir, inputs, fit=(share, settings, seed))
 
     def split() -> DataFrame:
         rows = split_two_ways(tables.ratings(), share, seed, "validation")
@@ -59,7 +68,7 @@ def final_validation(
 
     splits = outputs.stage("splits", split, partition_by=["split"])
     dev, validation = (read_split(splits, name) for name in ("dev", "validation"))
-    model, predictions = stage_hybrid(outputs, "final", dev, validation, seed)
+    model, predictions = stage_hybrid(outputs, "final", dev, validation, settings, seed)
     outputs.add_results("final", lambda: score_hybrid(predictions, FINAL_STEP))
     n_dev = F.lit(model.n_ratings).cast("long")
     return outputs.results().select(
@@ -72,13 +81,17 @@ def final_validation(
 
 
 def hybrid_model_roundtrip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Train and store the hybrid model, and answer requests from the fresh and the stored copy."""
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings")
-    outputs = JobOutputs(spark, "hybrid_model_roundtrip", out_dir, inputs, seed=seed)
-    fresh = fit_hybrid(tables.ratings(), seed=seed)
+    outputs = JobOutputs(spark, "hybrid_model_roundtrip", out_dir, inputs, fit=(settings, seed))
+    fresh = fit_hybrid(tables.ratings(), settings, seed)
     before, _ = concurrently(
         spark,
         lambda: materialize(fresh.predict(tables.requests())).df,
@@ -89,26 +102,6 @@ def hybrid_model_roundtrip(
     return both.selectExpr("request_id", "base", "pred_fresh AS pred", "pred AS pred_loaded")
 
 
-def tune_factorization(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
-) -> DataFrame:
-    """Compare ranks and penalties on the probe ratings; write the best settings and their model."""
-    tables = Tables(spark, data_dir)
-    inputs = tables.paths("ratings", "probe_ratings")
-    outputs = JobOutputs(spark, "tune_factorization", out_dir, inputs, seed=seed)
-
-    def search() -> DataFrame:
-        scores, best = tune_hybrid(tables.ratings(), tables.probe(), seed=seed)
-        concurrently(
-            spark,
-            lambda: outputs.model("model", HybridModel, lambda: best),
-            lambda: outputs.stage("best_settings", lambda: scores.where("is_best")),
-        )
-        return scores
-
-    return outputs.stage("candidates", search)
-
-
 def refit_user_factors(spark: SparkSession, data_dir: str, user_l2: float = USER_L2) -> DataFrame:
     """Give every rater up-to-date factors against the stored movie factors, which stay fixed."""
     tables = Tables(spark, data_dir)
@@ -118,9 +111,16 @@ def refit_user_factors(spark: SparkSession, data_dir: str, user_l2: float = USER
     return refit_users(tables.ratings(), effects, movies, user_l2)
 
 
-def read_split(splits: DataFrame, *names: str) -> DataFrame:
-    """The ratings of some splits; only their partitions are read."""
-    return splits.where(F.col("split").isin(*names)).select(*RATING_COLUMNS)
+def stage_model(
+    outputs: JobOutputs,
+    name: str,
+    train: DataFrame,
+    settings: FactorSettings,
+    seed: int,
+    effects: EffectsModel | None = None,
+) -> HybridModel:
+    """Train and write a hybrid model unless this run already has, and return the stored copy."""
+    return outputs.model(name, HybridModel, lambda: fit_hybrid(train, settings, seed, effects))
 
 
 def stage_hybrid(
@@ -128,13 +128,12 @@ def stage_hybrid(
     name: str,
     train: DataFrame,
     holdout: DataFrame,
+    settings: FactorSettings,
     seed: int,
     effects: EffectsModel | None = None,
 ) -> tuple[HybridModel, DataFrame]:
     """Write a hybrid model and its predictions for the holdout rows that it can predict."""
-    model = outputs.model(
-        f"{name}_model", HybridModel, lambda: fit_hybrid(train, seed=seed, effects=effects)
-    )
+    model = stage_model(outputs, f"{name}_model", train, settings, seed, effects)
     return model, outputs.stage(f"{name}_predictions", lambda: model.predict(holdout, "drop"))
 
 

@@ -7,13 +7,14 @@ from ratingloom.functions.text import genre_list
 from ratingloom.functions.vectors import RANK
 from ratingloom.models import spectrum, taste
 from ratingloom.models.effects import fit_effects
-from ratingloom.models.hybrid import HybridModel, fit_hybrid
+from ratingloom.models.factorization import FactorSettings
 from ratingloom.operators import correlation, similarity
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
 from ratingloom.operators.sampling import SEED
 from ratingloom.operators.sizing import measure
 from ratingloom.operators.skew import UserCounts
+from ratingloom.plans.factorization import stage_model
 from ratingloom.session import concurrently
 from ratingloom.sources.outputs import JobOutputs
 from ratingloom.sources.tables import Tables
@@ -72,8 +73,10 @@ def user_taste_groups(
     inputs = tables.paths("user_vectors")
     outputs = JobOutputs(spark, "user_taste_groups", out_dir, inputs, k=k, seed=seed)
     vectors = tables.vectors("user")
-    centres = outputs.stage("centres", lambda: taste.learn_centres(vectors, k, seed))
-    return taste.assign_groups(vectors, centres)
+    centres = outputs.stage("learnt_centres", lambda: taste.learn_centres(vectors, k, seed))
+    groups = outputs.stage("groups", lambda: taste.assign_groups(vectors, centres))
+    outputs.stage("centres", lambda: taste.with_sizes(centres, groups))
+    return groups
 
 
 def approx_similar_users(
@@ -81,9 +84,12 @@ def approx_similar_users(
     data_dir: str,
     k: int = similarity.NEIGHBOURS,
     recall: float = similarity.TARGET_RECALL,
+    trial_users: int = similarity.TRIAL_USERS,
+    max_cells: int = similarity.MAX_CELLS,
 ) -> DataFrame:
     """Find about the most like-minded users for every user, by the cosine of stored factors."""
-    return similarity.similar_users(Tables(spark, data_dir).vectors("user"), k, recall)
+    vectors = Tables(spark, data_dir).vectors("user")
+    return similarity.similar_users(vectors, k, recall, trial_users, max_cells)
 
 
 def recommend_top_movies(spark: SparkSession, data_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
@@ -104,11 +110,12 @@ def train_and_recommend(
     out_dir: str | None = None,
     k: int = RECOMMENDATIONS,
     seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Train and store the hybrid model, and publish each user's most promising unrated movies."""
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings")
-    outputs = JobOutputs(spark, "train_and_recommend", out_dir, inputs, k=k, seed=seed)
+    outputs = JobOutputs(spark, "train_and_recommend", out_dir, inputs, k=k, fit=(settings, seed))
     ratings = tables.ratings()
-    model = outputs.model("model", HybridModel, lambda: fit_hybrid(ratings, seed=seed))
+    model = stage_model(outputs, "model", ratings, settings, seed)
     return outputs.stage("recommendations", lambda: model.recommend(ratings, k))

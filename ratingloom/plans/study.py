@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.models.effects import EffectsModel, fit_effects
+from ratingloom.models.effects import EffectsModel, MovieTotals, fit_effects
 from ratingloom.models.evaluation import score_baselines
+from ratingloom.models.factorization import FactorSettings
 from ratingloom.operators.profiling import matrix_profile
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED
+from ratingloom.operators.splitting import read_split
 from ratingloom.plans.effects import best_and_worst
-from ratingloom.plans.factorization import (
-    FINAL_STEP,
-    HYBRID_STEP,
-    read_split,
-    score_hybrid,
-    stage_hybrid,
-)
+from ratingloom.plans.factorization import FINAL_STEP, HYBRID_STEP, score_hybrid, stage_hybrid
 from ratingloom.plans.loading import ArchiveFiles, restore_archive, stage_archive
 from ratingloom.plans.regularization import score_regularized, stage_regularized_model
 from ratingloom.plans.splitting import stage_splits
@@ -24,10 +20,14 @@ from ratingloom.sources.tables import Tables
 
 
 def full_rating_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Run the whole study on the archive whose lines are stored in the tables."""
-    return _study_archive(spark, restore_archive(spark, data_dir, out_dir), out_dir, seed)
+    return _study_archive(spark, restore_archive(spark, data_dir, out_dir), out_dir, settings, seed)
 
 
 def study_archive_files(
@@ -36,29 +36,40 @@ def study_archive_files(
     movies_path: str,
     out_dir: str | None = None,
     seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Run the whole study on raw rating and catalogue text files."""
-    return _study_archive(spark, ArchiveFiles(ratings_path, movies_path), out_dir, seed)
+    return _study_archive(spark, ArchiveFiles(ratings_path, movies_path), out_dir, settings, seed)
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Run the study on the typed ratings, which need no loading."""
     tables = Tables(spark, data_dir)
     inputs = tables.paths("ratings", "movies")
-    outputs = JobOutputs(spark, "model_comparison", out_dir, inputs, seed=seed)
-    return stage_study(outputs, tables.ratings(), tables.read("movies"), seed)
+    outputs = JobOutputs(spark, "model_comparison", out_dir, inputs, fit=(settings, seed))
+    return stage_study(outputs, tables.ratings(), tables.read("movies"), settings, seed)
 
 
 def _study_archive(
-    spark: SparkSession, files: ArchiveFiles, out_dir: str | None, seed: int
+    spark: SparkSession,
+    files: ArchiveFiles,
+    out_dir: str | None,
+    settings: FactorSettings,
+    seed: int,
 ) -> DataFrame:
-    outputs = JobOutputs(spark, "study", out_dir, files.paths, seed=seed)
-    return stage_study(outputs, *stage_archive(outputs, files), seed)
+    outputs = JobOutputs(spark, "study", out_dir, files.paths, fit=(settings, seed))
+    return stage_study(outputs, *stage_archive(outputs, files, titled=False), settings, seed)
 
 
-def stage_study(outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, seed: int) -> DataFrame:
+def stage_study(
+    outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, settings: FactorSettings, seed: int
+) -> DataFrame:
     """Split valid ratings, fit and measure all models, and return the six result rows.
 
     Five models are fitted on the training split and compared on the test split. The last of them
@@ -79,16 +90,17 @@ def stage_study(outputs: JobOutputs, ratings: DataFrame, movies: DataFrame, seed
         record("baselines", "test", score_baselines(effects, test))
 
     def regularize() -> None:
-        model, _ = stage_regularized_model(outputs, train)
+        model, _ = stage_regularized_model(outputs, train, totals=effects.totals)
         record("regularized", "test", score_regularized(model, test))
 
     def factorize() -> None:
-        _, predictions = stage_hybrid(outputs, "hybrid", train, test, seed, effects)
+        _, predictions = stage_hybrid(outputs, "hybrid", train, test, settings, seed, effects)
         record("hybrid", "test", score_hybrid(predictions, HYBRID_STEP))
 
     def validate() -> None:
         dev = read_split(splits, "train", "test")
-        _, predictions = stage_hybrid(outputs, "final", dev, validation, seed)
+        refit = fit_effects(dev, totals=MovieTotals.of(test, earlier=effects.movies.df))
+        _, predictions = stage_hybrid(outputs, "final", dev, validation, settings, seed, refit)
         record("final", "validation", score_hybrid(predictions, FINAL_STEP))
 
     concurrently(outputs.spark, validate, factorize, regularize, describe)

@@ -9,7 +9,7 @@ from ratingloom.models.effects import fit_effects
 from ratingloom.models.factorization import FactorSettings
 from ratingloom.models.hybrid import HybridModel
 from ratingloom.operators import blocks
-from ratingloom.plans import factorization, patterns
+from ratingloom.plans import factorization, patterns, tuning
 from ratingloom.plans.effects_sql import PREDICT_EFFECT_MODELS, RESIDUALS
 from ratingloom.sources.tables import Tables
 from tests.helpers import assert_same_rows, run_sql, training_residuals, written
@@ -41,7 +41,8 @@ def ridge(rows: pd.DataFrame, key: str, others: dict, penalty: float) -> np.ndar
 
 def factorize(spark, data_dir, candidates, passes) -> tuple[dict, dict, list[list[float]]]:
     ratings = Tables(spark, data_dir).ratings()
-    fit = solver.factorize(ratings, fit_effects(ratings), candidates, max_iterations=passes)
+    candidates = [each._replace(max_iterations=passes) for each in candidates]
+    fit = solver.factorize(ratings, fit_effects(ratings), candidates)
     objectives = list(fit.objectives.values())
     return vectors_by_id(fit.users, "user_id"), vectors_by_id(fit.movies, "movie_id"), objectives
 
@@ -135,7 +136,7 @@ def test_a_stored_model_predicts_like_the_fresh_one(spark, odd_dir):
 
 
 def test_tuning_marks_and_stores_the_best_candidate(spark, small_dir, tmp_path):
-    scores = factorization.tune_factorization(spark, small_dir, str(tmp_path)).toPandas()
+    scores = tuning.tune_factorization(spark, small_dir, str(tmp_path)).toPandas()
     assert len(scores.groupby(["n_factors", "user_l2", "movie_l2"])) == len(scores) == 6
     (best,) = scores[scores.is_best].itertuples(index=False)
     assert best.rmse == scores.rmse.min() < best.base_rmse
@@ -178,7 +179,7 @@ def test_recommendations_follow_the_written_model(spark, odd_dir, tmp_path):
         (factorization.hybrid_model_evaluation, 0),
         (factorization.final_validation, 1),
         (factorization.hybrid_model_roundtrip, 200),
-        (factorization.tune_factorization, 6),
+        (tuning.tune_factorization, 6),
         (factorization.refit_user_factors, 0),
         (patterns.train_and_recommend, 0),
     ],

@@ -8,6 +8,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from ratingloom import cli
 from ratingloom.models.estimator import RatingEstimator
+from ratingloom.models.hybrid import HybridModel
 from ratingloom.models.penalty import cross_validated_curve, pair_fold
 from ratingloom.sources.tables import Tables
 from tests.helpers import rows_of, written
@@ -31,6 +32,17 @@ def test_options_reach_the_job(run, small_dir, capsys):
     assert shown.count("best") == shown.count("worst") == 2
 
 
+def test_tuned_settings_and_options_reach_the_stored_model(spark, run, small_dir, tmp_path):
+    grid = "--ranks", 2, 3, "--user-l2", 0.2, "--movie-l2", 0.3, "--max-iterations", 1
+    run("tune_factorization", small_dir, "--out-dir", tmp_path, *grid)
+    options = "--tuned", tmp_path / "best_settings", "--max-iterations", 2, "--seed", 7
+    run("factorize_residuals", small_dir, "--out-dir", tmp_path / "fit", *options)
+    model = HybridModel.load(spark, str(tmp_path / "fit/model"))
+    assert model.n_factors == written(spark, tmp_path, "best_settings").first().n_factors
+    expected = {"user_l2": 0.2, "movie_l2": 0.3, "seed": 7, "passes": 2, "converged": False}
+    assert expected.items() <= model.training.items() and model.training["objective"] > 0
+
+
 def test_loading_compressed_files_and_saving_the_result(spark, run, tmp_path):
     ratings, movies, result = tmp_path / "r.dat.gz", tmp_path / "m.dat", tmp_path / "result"
     ratings.write_bytes(gzip.compress(b"7::42::3.5::946684800\r\n\r\n"))

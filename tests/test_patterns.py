@@ -68,6 +68,7 @@ def test_spectrum_without_residuals_has_no_shares(spark, tmp_path):
 
 def test_movie_neighbours_from_many_strips_and_shards(spark, small_dir, monkeypatch):
     monkeypatch.setattr(correlation, "STRIP_MOVIES", 20)
+    monkeypatch.setattr(correlation, "N_BANDS", 2)
     with settings(spark, {TASK_ROWS: 600}):
         neighbours = patterns.movie_residual_neighbours(spark, small_dir).persist()
     assert neighbours.count() > 100
@@ -75,6 +76,19 @@ def test_movie_neighbours_from_many_strips_and_shards(spark, small_dir, monkeypa
     neighbours.unpersist()
 
 
+def test_sums_merged_in_a_tree_give_the_correlations_of_pandas(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(correlation, "FAN_IN", 2)
+    with settings(spark, {TASK_ROWS: 500}):
+        found = patterns.movie_residual_neighbours(spark, small_dir, k=3).toPandas()
+    cells = training_residuals(small_dir).pivot_table("res", "user_id", "movie_id")
+    true = cells.loc[:, cells.count() >= 20].corr(min_periods=20)
+    best = {movie: true[movie].drop(movie).dropna().nlargest(3) for movie in true}
+    assert set(found.movie_id) == {movie for movie, own in best.items() if len(own)}
+    for movie, own in found.sort_values("place").groupby("movie_id"):
+        assert own.neighbour_id.tolist() == best[movie].index.tolist()
+        assert own.correlation.tolist() == pytest.approx(best[movie].tolist())
+
+
 def test_similar_users_among_clustered_vectors(spark, medium_dir):
     assert recall_of_similar_users(spark, medium_dir) >= 0.93
 

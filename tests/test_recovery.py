@@ -37,10 +37,10 @@ def lose_blocks_before(spark, monkeypatch):
 
 def test_factorization(spark, odd_dir, lose_blocks_before):
     ratings = Tables(spark, odd_dir).ratings()
-    effects = fit_effects(ratings)
-    undisturbed = rows_of(factorization.factorize(ratings, effects, max_iterations=3).users)
+    effects, brief = fit_effects(ratings), [factorization.FactorSettings(max_iterations=3)]
+    undisturbed = rows_of(factorization.factorize(ratings, effects, brief).users)
     lost = lose_blocks_before(factorization, "_improve")
-    disturbed = factorization.factorize(ratings, effects, max_iterations=3).users
+    disturbed = factorization.factorize(ratings, effects, brief).users
     assert any(lost)
     assert_same_rows(disturbed, undisturbed, 1e-4)
 
