@@ -29,9 +29,11 @@ from ratingloom.llm.batches import (
     unpacked,
 )
 from ratingloom.llm.corpus import WHITESPACE, texts
-from ratingloom.llm.spread import dealt, group_count, random_group
+from ratingloom.llm.spread import dealt, random_group
+from ratingloom.session import task_count
 
-BLOCK_BYTES = 12 << 20
+# A block has about as many words as a task should hold rows.
+BYTES_PER_WORD = 6
 ROW_OVERHEAD_BYTES = 100
 WORD_BYTES = byte_table(lambda byte: byte not in WHITESPACE.encode())
 # Frequencies are rounded up to levels, this many per doubling. Level 0 means one document.
@@ -68,9 +70,7 @@ class Threshold:
         return -(-size * self.above // self.below)
 
 
-def ranked_sets(
-    documents: DataFrame, width: int, threshold: Threshold, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def ranked_sets(documents: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """One row per `doc_id`, with the `size` of its set.
 
     The other columns are null if the set has too many shingles of its own to be like any other:
@@ -83,7 +83,7 @@ def ranked_sets(
     """
     rows = texts(documents)
     n_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
-    n_blocks = group_count(rows.sparkSession, n_bytes, block_bytes)
+    n_blocks = task_count(rows.sparkSession, n_bytes // BYTES_PER_WORD)
     blocks = dealt(rows.withColumn("block", random_group("doc_id", n_blocks)), "block", n_blocks)
     schema = arrow_schema(RANKED_SET)
 

@@ -1,25 +1,19 @@
 """Dealing rows out to tasks evenly, and tidying up after operators that take several passes."""
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ratingloom.session import configured
 from ratingloom.sources.files import scratch_folder, scratch_scope
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Beyond this many groups, a task takes several of them one after the other.
 MAX_TASKS = 200_000
 
 
-def group_count(spark: SparkSession, total: int, per_group: int) -> int:
-    """Enough groups to keep every core busy and each group within `per_group`."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(total / per_group))
-
-
 def random_group(key: str, n_groups: Column | int, seed: object = 0) -> Column:
     """One of `n_groups` numbers, drawn by a hash of the key."""
     return F.pmod(F.xxhash64(F.lit(str(seed)), key), F.lit(n_groups)).cast("int")
@@ -55,19 +49,9 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         path = f"{scratch_folder(spark)}/rows"
-        with scratch_scope(spark), _releasing_shuffles(spark):
+        with scratch_scope(spark), configured(spark, RELEASE_SHUFFLES):
             result = operator(rows, *args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, earlier)
