@@ -3,15 +3,19 @@
 Toxic documents go, then exact copies, then near copies. What is left is mixed to the target
 shares and packed. Each stage takes the documents that the one before kept, and the corpus folder,
 whose labelled documents train the two classifiers.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py CORPUS_DIR OUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.llm.corpus import Corpus, only
 from ratingloom.llm.exact_dedup import find_copies
 from ratingloom.llm.jaccard import similar_groups
 from ratingloom.llm.mixing import fit_mixture
-from ratingloom.llm.packing import pack_documents
+from ratingloom.llm.packing import assemble_sequences, pack_documents
 from ratingloom.llm.queries import (
     TARGET_SHARES,
     TOKENIZER_FILE,
@@ -21,6 +25,7 @@ from ratingloom.llm.queries import (
 )
 from ratingloom.llm.tokenizing import Vocabulary
 from ratingloom.operators.sizing import materialize
+from ratingloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir)).df
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row of padded token ids per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.corpus_dir)).write.parquet(options.out_dir)
+
+
+if __name__ == "__main__":
+    main()
