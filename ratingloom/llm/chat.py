@@ -103,6 +103,7 @@ def format_turns(
     whole. A null role is the stray role with the empty name. Null turns come last, and rows of one
     turn are ordered by role and text; repeated rows all count. Rows without a `conv_id` are left
     out, and no rows give no rows. No task sees more than `stretch_turns` turn numbers at a time.
+    Other columns are ignored.
     """
     stretch = F.coalesce(F.expr(f"turn DIV {stretch_turns}"), F.lit(2**63 - 1)).alias("stretch")
     identified = conversations.where(F.col("conv_id").isNotNull())

@@ -41,6 +41,7 @@ def find_copies(
     Returns, for each row, `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`. Texts are
     compared whole and unchanged, and null equals empty. A repeated row counts towards its group
     and is returned each time. Rows without an id are left out; no rows give no rows.
+    Other columns are ignored.
     """
     spark = documents.sparkSession
     index = TextIndex(spark, scratch_folder(spark), bucket_bytes)

@@ -49,6 +49,7 @@ def similar_groups(
     Texts count whole, however long. A null or wordless text has an empty set and stays alone. A
     similarity equal to the threshold links. Rows that share an id are one document with the union
     of their sets. Rows without an id are left out; no rows give no rows.
+    Other columns are ignored.
     """
     members, links = _join(documents, width, similarity, boundary, slice_members, every_link=False)
     roots = smallest_reachable(links).withColumnRenamed("node", "set_id")

@@ -101,6 +101,7 @@ def identify_languages(pages: DataFrame, model: TrigramModel, strength: float =
     declared language that the model lacks. A page with none gets the corpus's most common
     language. Long pages count whole, ties go to the first language in the alphabet, and every
     row is returned and counted, whether its id is null or repeated. No rows give no rows.
+    Other columns are ignored.
     """
     languages = model.languages
     html = or_empty("html")

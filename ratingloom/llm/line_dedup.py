@@ -23,7 +23,8 @@ def drop_common_lines(
 
     A null or empty text is one empty line, and a text that loses all lines becomes empty. Rows
     that share an id count as one document, and each is returned. Rows without an id are left
-    out. Lines travel as hashes; a text, however long, is shuffled once.
+    out, other columns are ignored, and no rows give no rows. Lines travel as hashes; a text,
+    however long, is shuffled once.
     """
     # The version tells apart different texts under one id.
     rows = texts(documents).withColumn("version", F.xxhash64("text"))

@@ -119,6 +119,7 @@ def fit_mixture(
     A null or wordless text has no tokens, the prior as its posterior, and the rate that goes with
     that. Long texts count whole. Rows that share an id are one document with one rate, and equal
     posteriors get equal rates. Rows without an id are left out; no rows give no rows.
+    Other columns are ignored.
     """
     if min(max_rate, budget or 0, *(shares or {}).values()) < 0:
         raise ValueError("shares, budget and max_rate cannot be negative")

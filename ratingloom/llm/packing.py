@@ -44,6 +44,7 @@ def pack_documents(
     A null or empty text gives the end id alone, and a long one as many pieces as it needs. Equal
     lengths are placed in order of id, so the result does not depend on partitioning. A repeated
     row is packed each time. Rows without an id are left out; no rows give no rows.
+    Other columns are ignored.
     """
     rows = texts(documents)
     n_groups = max(1, -(-rows.count() // group_documents))

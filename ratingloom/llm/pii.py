@@ -53,6 +53,7 @@ def find_personal_data(
 
     Texts are searched whole, however long, and each on its own; a null or empty one has no spans.
     A repeated row is returned each time. Rows without an id are left out; no rows give no rows.
+    Other columns are ignored.
     """
     columns = f"{FOUND}, text string" if redact else FOUND
     schema = arrow_schema(columns)

@@ -47,6 +47,7 @@ def top_k(
     Ties go to the smaller id, and a query with fewer than `k` candidates gets them all. Rows with
     a null id, a null vector, or a null or non-finite component take no part. Shorter vectors are
     padded with zeros. Of rows that share an id the greatest vector counts; no rows give no rows.
+    Other columns are ignored.
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive and the metric one of {METRICS}")

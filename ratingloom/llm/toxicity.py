@@ -90,7 +90,8 @@ class ClassifierChain:
     """The sorted hashes of all `cues`, and the `weights` of each category's model, in order.
 
     Texts are scored whole, each on its own. A null or empty text holds no cue and gets the low
-    probabilities of such texts. A category without any label has the probability 0.5.
+    probabilities of such texts. A category without any label has the probability 0.5. Equal texts
+    score alike, other columns are ignored, and no rows give no rows.
     """
 
     categories: tuple[str, ...]
