@@ -4,6 +4,10 @@ Toxic documents go, then exact copies, then near copies. What is left is mixed t
 shares and packed. Each stage takes the documents that the one before kept, and the corpus folder,
 whose labelled documents train the two classifiers.
 
+In every stage a null text counts as empty, a long text counts whole, and no rows give no rows.
+Only `doc_id` and `text` are read. All other columns, null or not and whatever their names, pass
+through unchanged until the documents are packed.
+
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py CORPUS_DIR OUT_DIR
 """
 
@@ -29,28 +33,44 @@ from ratingloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier chain does not hold to be toxic."""
+    """The documents that the classifier chain does not hold to be toxic.
+
+    Each row is judged on its own, with or without an id. A tie with the threshold stays.
+    """
     return toxicity_chain(Corpus(spark, sf_dir)).accepted(docs, "toxic", TOXIC_ABOVE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of identical texts, the document with the largest id."""
+    """Of each group of identical texts, the document with the largest id.
+
+    Null and empty texts form one group. A repeated row stays once, and rows without an id go.
+    """
     return only(docs, find_copies(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group whose five-word shingles are at least 80% alike, the smallest id."""
+    """Of each group whose five-word shingles are at least 80% alike, the smallest id.
+
+    Texts without words are like no other and stay. A repeated row stays once, and rows without an
+    id go.
+    """
     groups = similar_groups(docs, width=5, similarity=0.8)
     return only(docs, groups.where("doc_id = component_id"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """About the largest draw without repeats in which the domains have their target shares."""
+    """About the largest draw without repeats in which the domains have their target shares.
+
+    Rows that share an id stay or go together, and rows without an id go.
+    """
     return fit_mixture(docs, domain_classifier(Corpus(spark, sf_dir)), TARGET_SHARES).sample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each placed in a sequence of at most 1024 tokens."""
+    """The documents' token ids in pieces, each placed in a sequence of at most 1024 tokens.
+
+    An empty text gives the end id alone. A repeated row is packed each time; rows without an id go.
+    """
     return pack_documents(docs, Vocabulary.load(TOKENIZER_FILE))
 
 
