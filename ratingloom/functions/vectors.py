@@ -1,6 +1,6 @@
 """Expressions over factor vectors held in array columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The number of latent factors per user and movie.
@@ -19,13 +19,18 @@ def precise_features() -> Column:
     return F.col("features").cast("array<double>")
 
 
+def widened(rows: DataFrame, *vectors: str) -> DataFrame:
+    """Some vector columns in double precision. Done after a join, it halves the bytes moved."""
+    return rows.withColumns({name: F.col(name).cast("array<double>") for name in vectors})
+
+
 def dot(left: str, right: str, span: slice = slice(0, RANK)) -> Column:
-    """The inner product over `span` of two array columns, in doubles; null if either is.
+    """The inner product over `span` of two arrays of doubles; null if either is.
 
     Written out term by term it runs as generated code, which a higher-order function would not.
     """
     places = range(span.start, span.stop)
-    return F.expr(" + ".join(f"double(get({left}, {at})) * get({right}, {at})" for at in places))
+    return F.expr(" + ".join(f"get({left}, {at}) * get({right}, {at})" for at in places))
 
 
 def piece(vector: str, span: slice) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import clamp
-from ratingloom.functions.vectors import dot, piece, precise_features
+from ratingloom.functions.vectors import dot, piece, precise_features, widened
 from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import FactorSettings, factorize, spans
 from ratingloom.operators.recommending import RECOMMENDATIONS, top_unrated
@@ -39,9 +39,8 @@ class HybridModel(EffectsModel):
     def attach(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add both effects, the user's factors `p` and the movie's factors `q`."""
         features = F.col("features")
-        return self._attach(
-            rows, ["b_i", features.alias("q")], ["b_u", features.alias("p")], known_only
-        )
+        of_movie, of_user = ["b_i", features.alias("q")], ["b_u", features.alias("p")]
+        return widened(self._attach(rows, of_movie, of_user, known_only), "p", "q")
 
     def predict(self, pairs: DataFrame, cold_start: str = "strict") -> DataFrame:
         """Add `base`, from the effects, and `pred`, which adds the factors and is clamped."""

@@ -67,7 +67,7 @@ def fit_jointly(
         )
     finally:
         cells.unpersist()
-    movies = Sized.of_numbers(totals.table.df.join(effects.df, "movie_id"), solved.n_rows, 4)
+    movies = Sized.of_numbers(totals.table.df.join(effects.df, "movie_id"), solved.n_rows, 5)
     model = EffectsModel(overall["mu"], penalty, overall["n_ratings"], movies, users)
     if bound > tolerance:
         log.warning("stopped after %d iterations with effects off by up to %g", iterations, bound)

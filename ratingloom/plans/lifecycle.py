@@ -33,8 +33,8 @@ def score_pairs(
 
     Every row is kept. Its `status` is 'no_id', 'unseen', or 'ok' with a `base` and a `pred`.
     """
-    model, pairs = HybridModel.load_complete(spark, model_dir), spark.read.parquet(pairs_path)
-    outputs = JobOutputs(spark, "score_pairs", out_dir, [model_dir, pairs_path])
+    (model, version), pairs = _load(spark, model_dir), spark.read.parquet(pairs_path)
+    outputs = JobOutputs(spark, "score_pairs", out_dir, [pairs_path], model=version)
 
     def predict() -> DataFrame:
         own = F.struct("*").alias("row")
@@ -71,8 +71,8 @@ def score_stored_model(
 
 def export_model(spark: SparkSession, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a stored hybrid model's mean, effects and factors as text, and read that back."""
-    model = HybridModel.load_complete(spark, model_dir)
-    outputs = JobOutputs(spark, "export_model", out_dir, [model_dir])
+    model, version = _load(spark, model_dir)
+    outputs = JobOutputs(spark, "export_model", out_dir, [], model=version)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         table = matrix_text.text_table(spark, outputs.path(name), rows.schema.toDDL())
@@ -145,6 +145,12 @@ def retrain_from_feed(
     return versions
 
 
+def _load(spark: SparkSession, model_dir: str) -> tuple[HybridModel, str]:
+    """A complete stored model, and a name for this version of it."""
+    model = HybridModel.load_complete(spark, model_dir)
+    return model, CommitFolder(spark, model_dir).current()[-1].marker
+
+
 def _train_once(
     tables: Tables, job: str, out_dir: str | None, settings: FactorSettings, seed: int
 ) -> JobOutputs:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.metrics import error_totals, scored_rmse, strict_rmse
 from ratingloom.functions.ratings import clamp, clamp_outcome, has_ids, on_scale, which_sides
-from ratingloom.functions.vectors import dot
+from ratingloom.functions.vectors import dot, widened
 from ratingloom.models.effects import PENALTY, EffectsModel, fit_effects
 from ratingloom.models.evaluation import score_cold_start_policies
 from ratingloom.operators.lookup import lookup
@@ -82,4 +82,4 @@ def _with_stored_factors(tables: Tables) -> DataFrame:
         lambda: measure(tables.vectors("movie").withColumnRenamed("features", "q")),
     )
     paired = lookup(lookup(tables.requests(), users, "user_id"), movies, "movie_id")
-    return paired.withColumn("dot", dot("p", "q")).drop("p", "q")
+    return widened(paired, "p", "q").withColumn("dot", dot("p", "q")).drop("p", "q")

@@ -69,7 +69,8 @@ def test_a_pass_solves_each_side_exactly_and_counts_repeats(
 
 
 def test_candidates_trained_together_do_not_affect_each_other(spark, odd_dir):
-    quick, slow = FactorSettings(3, 0.1, 0.1), FactorSettings(5, 0.001, 0.001)
+    quick = FactorSettings(3, 0.1, 0.1, tolerance=0.01)
+    slow = FactorSettings(5, 0.001, 0.001, tolerance=0.01)
     alone, _, _ = factorize(spark, odd_dir, [quick], passes=20)
     together, _, objectives = factorize(spark, odd_dir, [quick, slow], passes=20)
     assert len(objectives[0]) != len(objectives[1])
