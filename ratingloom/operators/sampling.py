@@ -116,8 +116,8 @@ def stratified_draw(rows: DataFrame, n_rows: int, share: float, seed: int, purpo
     chance = F.xxhash64(F.lit(seed), F.lit(purpose), *RATING_COLUMNS, "copy")
     chance = F.shiftrightunsigned(chance, 64 - TICKET_BITS)
     small = Stratum(0, MIN_RATING, MAX_RATING, 1 + int(n_rows * SMALL_STRATUM))
-    survey = _survey(rows, chance, _likely_last_ticket(small, share))
-    by_rating = survey.select(["step", "least_rating", "most_rating", "n"])
+    census = _census(rows, chance, _likely_last_ticket(small, share))
+    by_rating = census.select(["step", "least_rating", "most_rating", "n"])
     strata = quartile_strata(rows, by_rating.rename_columns(["bucket", "low", "high", "n"]))
     if not strata:
         return Draw(F.lit(0), F.lit(False))
@@ -127,7 +127,7 @@ def stratified_draw(rows: DataFrame, n_rows: int, share: float, seed: int, purpo
     earlier = accumulate((each.n for each in strata), initial=0)
     ranks = [before + each.quota(share) for before, each in zip(earlier, strata)]
     likely = [_likely_last_ticket(each, share) for each in strata]
-    last = values_at_ranks(rows, ticket, lambda _: ranks, likely, _by_ticket(survey, strata))
+    last = values_at_ranks(rows, ticket, lambda _: ranks, likely, _by_ticket(census, strata))
     if any(last[rank].n_up_to != rank for rank in ranks):
         # Two rows hold the same last ticket, which would exceed a quota: deal new tickets.
         return stratified_draw(rows, n_rows, share, seed, f"{purpose} again")
@@ -141,7 +141,7 @@ def mark_sample(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SE
     return rows.select(*RATING_COLUMNS, draw.stratum.alias("stratum"), draw.picked.alias("picked"))
 
 
-def _survey(rows: DataFrame, chance: Column, likely: tuple[int, int]) -> pa.Table:
+def _census(rows: DataFrame, chance: Column, likely: tuple[int, int]) -> pa.Table:
     """Count the rows by their rating's `step`, or gap between steps, and by `bucket` of chance."""
     step = F.expr(f"floor(rating / {RATING_STEP}D) + ceil(rating / {RATING_STEP}D) AS step")
     ends = "min(rating) least_rating", "max(rating) most_rating", "min(x) low", "max(x) high"
@@ -149,9 +149,9 @@ def _survey(rows: DataFrame, chance: Column, likely: tuple[int, int]) -> pa.Tabl
     return groups.agg(*map(F.expr, ends), F.count("*").alias("n")).toArrow()
 
 
-def _by_ticket(survey: pa.Table, strata: Sequence[Stratum]) -> pa.Table | None:
-    """The survey as ordered buckets of tickets, unless a stratum ends within a gap's ratings."""
-    column = {name: survey[name].to_numpy() for name in survey.column_names}
+def _by_ticket(census: pa.Table, strata: Sequence[Stratum]) -> pa.Table | None:
+    """The census as ordered buckets of tickets, unless a stratum ends within a gap's ratings."""
+    column = {name: census[name].to_numpy() for name in census.column_names}
     tops = [each.hi for each in strata]
     least, most = (np.searchsorted(tops, column[f"{end}_rating"]) for end in ("least", "most"))
     if (least != most).any():
