@@ -97,7 +97,8 @@ def format_turns(
 
     Returns, for each row, `conv_id`, its `position` from 0, its `segments` (`text`, `loss`), and
     `in_order`: whether its role may follow the one before and, in the last row, end there. The
-    segments, joined by position, are the formatted conversation.
+    segments, joined by position, are the formatted conversation. The rows are partitioned by
+    `conv_id` and `stretch`, and `is_split` says whether the conversation has other stretches.
 
     A row out of order is flagged but still formatted. A null text is empty and a long one stays
     whole. A null role is the stray role with the empty name. Null turns come last, and rows of one
@@ -114,6 +115,8 @@ def format_turns(
     position = F.col("n_before") + F.row_number().over(within) - 1
     stepped = rows.join(_handovers(rows), ["conv_id", "stretch"]).select(
         "conv_id",
+        "stretch",
+        "is_split",
         "text",
         role.alias("role"),
         F.coalesce(F.lag(role).over(within), "entry_state").alias("state"),
@@ -125,6 +128,8 @@ def format_turns(
         "position",
         _emitted(template).alias("segments"),
         _is_allowed(template).alias("in_order"),
+        "stretch",
+        "is_split",
     )
 
 
@@ -134,7 +139,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     Returns, for each `conv_id`: `n_turns` and `turns_sha256` of the role and text, each with a
     line feed, of the turns found; `loss_chars` and `loss_sha256` of the unescaped text under the
     loss; `formatted_chars`; and whether it is `well_ordered`. A digest is sequential, so each
-    conversation streams through one task, in constant memory.
+    conversation streams through one task, in constant memory. Straight after `format_turns`, only
+    the conversations of several stretches are shuffled for that.
     """
     schema = arrow_schema(READ_BACK)
 
@@ -145,8 +151,13 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
         while records := list(islice(found, ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*records))), schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.mapInArrow(digest, READ_BACK)
+    def digested(rows: DataFrame, *keys: str) -> DataFrame:
+        in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "position")
+        return in_order.select("conv_id", "segments", "in_order").mapInArrow(digest, READ_BACK)
+
+    # Spark leaves out a shuffle that asks for the partitioning which the rows already have.
+    unsplit = digested(formatted.where("NOT is_split"), "conv_id", "stretch")
+    return unsplit.union(digested(formatted.where("is_split"), "conv_id"))
 
 
 class TurnParser:
@@ -168,7 +179,7 @@ class TurnParser:
 
 
 def _handovers(rows: DataFrame) -> DataFrame:
-    """For each stretch: the `entry_state`, the `n_before` earlier rows, and all `n_turns`."""
+    """For each stretch: its `entry_state`, `n_before` earlier rows, all `n_turns`, `is_split`."""
     latest = F.max(F.struct(F.isnull("turn"), "turn", F.isnull("role"), "role"))
     stretches = rows.groupBy("conv_id", "stretch").agg(
         F.count("*").alias("n"), F.coalesce(latest["role"], F.lit("")).alias("exit_state")
@@ -180,6 +191,7 @@ def _handovers(rows: DataFrame) -> DataFrame:
         F.lag("exit_state").over(whole.orderBy("stretch")).alias("entry_state"),
         (F.sum("n").over(whole.orderBy("stretch")) - F.col("n")).alias("n_before"),
         F.sum("n").over(whole).alias("n_turns"),
+        (F.count("*").over(whole) > 1).alias("is_split"),
     )
 
 

@@ -46,7 +46,7 @@ def test_the_machine_flags_each_turn_out_of_order(spark, stretch_turns):
         for conv_id, flags in enumerate(cases.values())
         for at, flag in enumerate(flags)
     ]
-    assert_same_rows(formatted.drop("segments"), expected)
+    assert_same_rows(formatted.select("conv_id", "position", "in_order"), expected)
 
 
 def test_texts_made_of_control_strings_survive_the_round_trip(spark):
@@ -79,6 +79,17 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert second == (*tidy, len("<s>[INST]q[/INST][REPLY]</s>"), True)
 
 
+def test_stored_and_scattered_rows_read_back_alike(spark, tmp_path):
+    chats = {conv_id: [("user", "q"), ("assistant", "a")] * conv_id for conv_id in range(1, 6)}
+    rows = [(conv_id, at, *turn) for conv_id in chats for at, turn in enumerate(chats[conv_id])]
+    formatted = format_turns(table(spark, "conversations", rows), stretch_turns=4)
+    formatted.repartition(7).write.parquet(f"{tmp_path}/turns")
+    stored = spark.read.parquet(f"{tmp_path}/turns")
+    assert_same_rows(stored.where("is_split").select("conv_id").distinct(), [(3,), (4,), (5,)])
+    found = read_back(stored)
+    assert_same_rows(found.select(found.columns[:5]), [digests(*chat) for chat in chats.items()])
+
+
 def test_no_conversations(spark):
     assert read_back(format_turns(table(spark, "conversations", []))).collect() == []
 
