@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.llm.batches import arrow_schema, offsets_of, packed, ranges, text_slices
 from ratingloom.llm.corpus import texts
-from ratingloom.llm.spread import dealt, random_group
+from ratingloom.llm.spread import dealt_rows, random_group
 from ratingloom.llm.tokenizing import Encoder, Vocabulary
 
 CAPACITY = 1024
@@ -71,20 +71,29 @@ def cut_pieces(rows: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
 
 
 def place_pieces(pieces: DataFrame, capacity: int, n_groups: int, seed: int = 0) -> DataFrame:
-    """Add `sequence_id` and `offset`, by first-fit decreasing in each random group of documents."""
+    """Add `sequence_id` and `offset`, by first-fit decreasing in each random group of documents.
 
-    def place(group: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        group = group.sort_by(order)
-        bins = TournamentTree(len(group), capacity)
-        numbers, offsets = np.array([bins.put(n) for n in group["length"].to_pylist()]).T
-        sequence_ids = (group["group"][0].as_py() << SEQUENCE_BITS) + numbers
-        placed = group.drop_columns("group").append_column("sequence_id", pa.array(sequence_ids))
-        return placed.append_column("offset", pa.array(offsets))
+    Spark sorts each group, on disk if need be, and its pieces stream past the bins. A task holds
+    one batch of pieces and about one bin per document, however long the documents are.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = None
+        for batch in batches:
+            places = np.empty((2, len(batch)), np.int64)
+            arriving = zip(batch["group"].to_pylist(), batch["length"].to_pylist())
+            for at, (group, length) in enumerate(arriving):
+                if sequences is None or sequences.group != group:
+                    sequences = _GroupSequences(group, capacity)
+                places[:, at] = sequences.put(length)
+            placed = batch.drop_columns("group").append_column("sequence_id", pa.array(places[0]))
+            yield placed.append_column("offset", pa.array(places[1]))
 
     grouped = pieces.withColumn("group", random_group("doc_id", n_groups, seed))
+    order = "group", F.desc("length"), "doc_id", "start"
+    decreasing = dealt_rows(grouped, "group", n_groups).sortWithinPartitions(*order)
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return dealt(grouped, "group", n_groups).applyInArrow(place, schema)
+    return decreasing.mapInArrow(place, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -121,3 +130,29 @@ class TournamentTree:
         while node := node // 2:
             room[node] = max(room[2 * node], room[2 * node + 1])
         return placed
+
+    def make_room(self, length: int) -> None:
+        """Double the bins unless one has room: the tree becomes the left half of a new one."""
+        if length > self.room[1]:
+            grown = [self.capacity] * (4 * self.first_leaf)
+            for level in range(self.first_leaf.bit_length()):
+                grown[2 << level : 3 << level] = self.room[1 << level : 2 << level]
+            self.room, self.first_leaf = grown, 2 * self.first_leaf
+
+
+class _GroupSequences:
+    """The sequences of one group, for pieces that arrive longest first. Full ones need no bin."""
+
+    def __init__(self, group: int, capacity: int):
+        self.group = group
+        self.first_open = group << SEQUENCE_BITS
+        self.bins = TournamentTree(1, capacity)
+
+    def put(self, length: int) -> tuple[int, int]:
+        """Place a piece, and return its sequence's id and its offset there."""
+        if length == self.bins.capacity:
+            self.first_open += 1
+            return self.first_open - 1, 0
+        self.bins.make_room(length)
+        number, offset = self.bins.put(length)
+        return self.first_open + number, offset

@@ -19,9 +19,14 @@ def random_group(key: str, n_groups: Column | int, seed: object = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(str(seed)), key), F.lit(n_groups)).cast("int")
 
 
+def dealt_rows(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Partition rows by a number below `n_groups`, with a task of its own for each number."""
+    return rows.repartitionById(min(n_groups, MAX_TASKS), group)
+
+
 def dealt(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
-    """Group rows by a number below `n_groups`, with a task of its own for each group."""
-    return rows.repartitionById(min(n_groups, MAX_TASKS), group).groupBy(group)
+    """The rows of `dealt_rows`, grouped by their number."""
+    return dealt_rows(rows, group, n_groups).groupBy(group)
 
 
 def spread_join(

@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ratingloom.llm.packing import TournamentTree, assemble_sequences, pack_documents
+from ratingloom.llm.packing import TournamentTree, assemble_sequences, pack_documents, place_pieces
 from ratingloom.llm.queries import TOKENIZER_FILE, packed_pieces
 from ratingloom.llm.tokenizing import Encoder, Vocabulary
+from ratingloom.session import configured
+from ratingloom.sources.tables import literal_table
 from tests.helpers import rows_of
 from tests.llm.helpers import column_by_id, table
 from tests.llm.odd_corpus import odd_texts
@@ -73,6 +75,22 @@ def test_the_tree_finds_the_first_bin_that_fits(lengths):
         used[first] += length
 
 
+@given(st.lists(st.integers(1, 10), min_size=1))
+def test_a_growing_tree_places_like_one_that_starts_large(lengths):
+    growing, large = TournamentTree(1, 10), TournamentTree(len(lengths), 10)
+    for length in lengths:
+        growing.make_room(length)
+        assert growing.put(length) == large.put(length)
+
+
+def test_hand_worked_places_across_batches(spark):
+    rows = [(1, 0, 10), (1, 10, 10), (1, 20, 3), (2, 0, 7), (3, 0, 6), (4, 0, 5), (5, 0, 3)]
+    pieces = literal_table(spark, rows, "doc_id bigint, start bigint, length bigint")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        places = [row[3:] for row in rows_of(place_pieces(pieces, capacity=10, n_groups=1))]
+    assert places == [(0, 0), (1, 0), (2, 7), (2, 0), (3, 0), (4, 0), (3, 6)]
+
+
 def test_pieces_tile_both_documents_and_sequences(spark, medium_dir, true_ids):
     texts = column_by_id(medium_dir, "documents", "text")
     ids = {doc_id: np.array([*true_ids(text), 0], "<u4") for doc_id, text in texts.items()}
