@@ -52,10 +52,30 @@ def similar_groups(
     Other columns are ignored.
     """
     members, links = _join(documents, width, similarity, boundary, slice_members, every_link=False)
-    roots = smallest_reachable(links).withColumnRenamed("node", "set_id")
-    return spread_join(members, roots, ["set_id"], by="doc_id", how="left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id")
-    )
+    return _with_components(members, links).select("doc_id", "n_shingles", "component_id")
+
+
+@tidy
+def count_links(
+    documents: DataFrame,
+    width: int = WIDTH,
+    similarity: float = SIMILARITY,
+    boundary: int | None = None,
+    slice_members: int = SLICE_MEMBERS,
+) -> DataFrame:
+    """The rows of `similar_groups`, each with `n_links`: how many other documents are similar.
+
+    Documents with one set are counted by multiplying, not by pairing them. Between distinct sets
+    every link has to be found, so this costs as much as `similar_pairs`. An empty set has none.
+    """
+    members, links = _join(documents, width, similarity, boundary, slice_members, every_link=True)
+    ends = materialize(links.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()).df
+    holders = materialize(members.groupBy("set_id").agg(F.count("*").alias("n"))).df
+    across = spread_join(ends, holders.withColumnRenamed("set_id", "b"), ["b"], by="a")
+    similar = holders.union(across.select("a", "n"))
+    totals = similar.groupBy("set_id").agg((F.sum("n") - 1).alias("n_links"))
+    counted = spread_join(members, _with_components(totals, ends), ["set_id"], by="doc_id")
+    return counted.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 @tidy
@@ -119,6 +139,13 @@ def _join(
     return members, links
 
 
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `component_id` of each row's `set_id`. The first column tells the rows apart."""
+    roots = smallest_reachable(links).withColumnRenamed("node", "set_id")
+    rooted = spread_join(rows, roots, ["set_id"], by=rows.columns[0], how="left")
+    return rooted.select(*rows.columns, F.coalesce("root", "set_id").alias("component_id"))
+
+
 def _size_band(size: Column) -> Column:
     """The number of base-4 digits of a size. Sets meet only within a band, so hubs are alike."""
     return F.length(F.conv(size.cast("string"), 10, 4))

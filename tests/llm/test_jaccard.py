@@ -1,6 +1,8 @@
 """The similarity join against a comparison of all pairs, on either side of the size boundary."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 
 from ratingloom.llm import shingles as shingling
 from ratingloom.llm.components import smallest_reachable
-from ratingloom.llm.jaccard import cheapest_boundary, similar_groups, similar_pairs
+from ratingloom.llm.jaccard import cheapest_boundary, count_links, similar_groups, similar_pairs
 from ratingloom.sources.tables import literal_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import all_links, shingles, smallest_in_component, table
@@ -61,6 +63,15 @@ def test_groups_are_the_components_of_all_links(spark):
     assert_same_rows(found, [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in texts])
 
 
+def test_link_counts_cover_copies_and_near_copies(spark):
+    texts = drifting_texts() | {900: None, 901: "", 902: "like no other"}
+    sets = {doc_id: shingles(text, 3) for doc_id, text in texts.items()}
+    links = all_links(sets, 0.75)
+    roots, degrees = smallest_in_component(sets, links), Counter(chain(*links))
+    found = count_links(table(spark, "documents", texts.items()), 3, 0.75)
+    assert_same_rows(found, [(at, len(sets[at]), roots[at], degrees[at]) for at in texts])
+
+
 def test_hand_worked_edge_cases(spark):
     rows = [
         # Nine of ten is exactly the threshold; eight of nine is below it.
