@@ -62,7 +62,8 @@ def _largest_squares(
     for iteration in range(1, MAX_ITERATIONS + 1):
         user_step = partial(_multiply_normalized, normalizer)
         image = matrix.sweep(vectors, user_step, multiply, movies.n_rows * width)
-        vectors = movie_vectors(Sized.of_numbers(image, movies.n_rows, width))
+        sent, vectors = vectors, movie_vectors(Sized.of_numbers(image, movies.n_rows, width))
+        sent.release()
         lengths, normalizer = _measure(vectors)
         squares = lengths[:k]
         # Even where convergence is slowest, what remains is about the last gain times the passes.

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from ratingloom.session import broadcast_limit
 from ratingloom.sources.files import scratch_folder
@@ -41,13 +41,14 @@ class Sized:
 
 def _payload_bytes(column: StructField) -> str:
     """SQL for the bytes that a column takes beyond its fixed slot."""
-    if isinstance(column.dataType, StringType):
-        return f"coalesce(octet_length({column.name}), 0)"
+    name = f"`{column.name.replace('`', '``')}`"
+    if isinstance(column.dataType, StringType | BinaryType):
+        return f"coalesce(octet_length({name}), 0)"
     if not isinstance(column.dataType, ArrayType):
         return "0"
-    slots = f"{VALUE_BYTES}L * coalesce(array_size({column.name}), 0)"
+    slots = f"{VALUE_BYTES}L * coalesce(array_size({name}), 0)"
     if isinstance(column.dataType.elementType, StringType):
-        return f"{slots} + octet_length(concat_ws('', {column.name}))"
+        return f"{slots} + octet_length(concat_ws('', {name}))"
     return slots
 
 

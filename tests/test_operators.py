@@ -15,8 +15,7 @@ from ratingloom.operators.ranking import number_rows, top_rows_with_ties
 from ratingloom.operators.sizing import materialize, measure
 from ratingloom.operators.skew import UserCounts
 from ratingloom.plans import effects, exploration, regularization, scoring
-from ratingloom.session import BROADCAST_BYTES
-from ratingloom.session import concurrently
+from ratingloom.session import BROADCAST_BYTES, concurrently
 from ratingloom.sources.files import scratch_scope, shared_folder
 from ratingloom.sources.tables import Tables, literal_table
 from tests.helpers import assert_same_rows, rows_of, settings
@@ -160,3 +159,8 @@ def test_a_scope_removes_only_the_tables_made_within_it(spark):
         (made,) = set(shared.iterdir()) - before
         assert len(list(made.iterdir())) == 2
     assert set(shared.iterdir()) == before and kept.count() == 3
+
+
+def test_sizes_count_binary_values_under_any_column_name(spark):
+    rows = literal_table(spark, [(b"x" * 5000, ["y" * 3000])], "a binary, b array<string>")
+    assert 8000 < measure(rows.toDF("poster bytes", "cast.`names`")).n_bytes < 8100
