@@ -8,8 +8,8 @@ from ratingloom.session import task_rows
 
 # Hot keys are spotted in a sample that holds this many rows for each full task.
 SAMPLED_PER_TASK = 50
-# No further key can hold more than a hundred-thousandth of the rows; it joins unsalted.
-MAX_SALTED_KEYS = 100_000
+# The hottest keys are broadcast with a number of salts each; all others share one number.
+MAX_LISTED_KEYS = 100_000
 
 
 def lookup(rows: DataFrame, table: Sized, on: str | list[str], how: str = "left") -> DataFrame:
@@ -42,22 +42,24 @@ def with_catalogue(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(rows, measure(movies), "movie_id").select(*rows.columns, *details)
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the `n_salts` that each needs.
+def salts_needed(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
+    """The hottest keys with the `n_salts` that each needs, and enough salts for any other key.
 
-    The sample only steers where rows are sent; it has no bearing on any result.
+    That is one, unless more keys overflow a task than can be listed. The sample only steers where
+    rows are sent; it has no bearing on any result.
     """
     per_task = task_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_PER_TASK / per_task)
     n_salts = F.ceil(F.count("*") / (fraction * per_task)).alias("n_salts")
     demand = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(n_salts)
-    hottest = demand.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS)
-    return materialize(hottest).df
+    hottest = demand.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_LISTED_KEYS)
+    listed = materialize(hottest, fewest=F.min("n_salts"))
+    return listed.df, listed.totals["fewest"] if listed.n_rows == MAX_LISTED_KEYS else 1
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(hot_keys(rows, keys))
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    listed, for_others = salts_needed(rows, keys)
+    hot, n_salts = F.broadcast(listed), F.coalesce("n_salts", F.lit(for_others))
     # The partition number spreads even exact copies, and a retried task repeats the same salts.
     scatter = F.xxhash64(F.spark_partition_id())
     # A null key matches nothing, so its rows may go anywhere.

@@ -57,6 +57,16 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed, as_if_large):
         assert largest_task_share(lookup(skewed, measure(table), "key")) < 1 / 8
 
 
+def test_hot_keys_beyond_the_list_are_spread_too(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("ratingloom.operators.lookup.MAX_LISTED_KEYS", 1)
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("id % 3 AS key")
+    table = spark.range(1, 10).selectExpr("id AS key", "-id AS value")
+    with settings(spark, UNCOALESCED):
+        found = lookup(rows, measure(table), "key")
+        assert largest_task_share(found) < 1 / 5
+        assert_same_rows(found, rows.join(table, "key", "left"))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, capsys):
     rows = spark.range(10).toDF("key")
     narrow, wide = (measure(rows.withColumn("text", F.lit("x" * size))) for size in (10, 1000))
