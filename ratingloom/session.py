@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     # The JVM does not compile longer methods, which very wide factor vectors can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers reuse the memory of freed arrays, instead of paging it in for every batch.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),
 }
 
 
