@@ -29,9 +29,11 @@ from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.session import task_count
 
+# Cells are packed as buffers of these types, which Spark hands to each pass without looking inside.
+CELL_TYPES = (np.int32, np.int32, np.float64, np.float64, np.int32)
 BLOCK_SCHEMA = (
-    "block int, user_ids array<bigint>, movie_ids array<bigint>, users array<int>,"
-    " movies array<int>, weights array<double>, values array<double>, movie_order array<int>"
+    "block int, user_ids array<bigint>, movie_ids array<bigint>,"
+    " users binary, movies binary, weights binary, values binary, movie_order binary"
 )
 SUMS_SCHEMA = "source int, shard int, movie_ids binary, sums binary"
 
@@ -79,15 +81,16 @@ def _pack(key: tuple[pa.Scalar], rows: pa.Table, effects: pa.Table) -> pa.Table:
     weights = np.bincount(merged, rows["weight"].to_numpy()).astype(np.float64)
     totals = np.bincount(merged, rows["total"].to_numpy())
     b_u = effects["b_u"].take(pc.index_in(user_ids, effects["user_id"])).to_numpy()
-    values, movie_order = totals / weights - b_u[users], np.argsort(movies).astype(np.int32)
-    parts = (user_ids, movie_ids, users, movies, weights, values, movie_order)
-    packed = pa.table([pa.array(key), *(to_lists(part[None]) for part in parts)], Block._fields)
-    return packed[: len(cells)]
+    parts = (users, movies, weights, totals / weights - b_u[users], np.argsort(movies))
+    buffers = [pa.array([part.astype(kind).tobytes()]) for part, kind in zip(parts, CELL_TYPES)]
+    ids = [to_lists(own[None]) for own in (user_ids, movie_ids)]
+    return pa.table([pa.array(key), *ids, *buffers], Block._fields)[: len(cells)]
 
 
 def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Block]:
-    for number, *parts in zip(*packed.columns):
-        yield Block(number.as_py(), *(part.values.to_numpy() for part in parts))
+    for number, user_ids, movie_ids, *buffers in zip(*packed.columns):
+        cells = [np.frombuffer(own.as_buffer(), kind) for own, kind in zip(buffers, CELL_TYPES)]
+        yield Block(number.as_py(), user_ids.values.to_numpy(), movie_ids.values.to_numpy(), *cells)
 
 
 def _sums_row(source: int, shard: int, movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
@@ -220,8 +223,11 @@ class BlockMatrix:
 
     def sum_of_squares(self) -> float:
         """The sum of all squared cell values."""
-        values = self.blocks.selectExpr("explode(values) AS value")
-        return values.selectExpr("coalesce(sum(value * value), 0D)").first()[0]
+
+        def work(block: Block) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"squares": [block.values @ block.values]})
+
+        return self.map_blocks(work, "squares double").agg(F.sum("squares")).first()[0] or 0.0
 
     def map_blocks(
         self, work: Callable[[Block], Iterator[pa.RecordBatch]], schema: str
