@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from ratingloom.llm.components import smallest_reachable
 from ratingloom.llm.overlaps import SLICE_MEMBERS, links_around_hubs
-from ratingloom.llm.shingles import Threshold, ranked_sets
+from ratingloom.llm.shingles import SIMILARITY, WIDTH, Threshold, ranked_sets
 from ratingloom.llm.spread import spread_join, tidy
 from ratingloom.operators.sizing import materialize
 
 log = logging.getLogger(__name__)
 
-WIDTH = 5
-SIMILARITY = 0.8
 # Shuffling one signature costs about as much as comparing this many pairs inside a tile.
 SIGNATURE_COST = 100
 # The boundaries whose cost is estimated grow by this factor.

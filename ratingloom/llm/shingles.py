@@ -32,6 +32,9 @@ from ratingloom.llm.corpus import WHITESPACE, texts
 from ratingloom.llm.spread import dealt, random_group
 from ratingloom.session import task_count
 
+# Unless a caller names others: the words in a shingle, and the similarity of near copies.
+WIDTH = 5
+SIMILARITY = 0.8
 # A block has about as many words as a task should hold rows.
 BYTES_PER_WORD = 6
 ROW_OVERHEAD_BYTES = 100

@@ -10,12 +10,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from ratingloom.llm.batches import arrow_schema
+from ratingloom.llm.embeddings import LONG, exact, finite_vectors, number_type, padded_matrix
 from ratingloom.llm.spread import dealt, random_group
 from ratingloom.operators.sizing import Sized, materialize
 
@@ -27,7 +26,6 @@ TILE_VALUES = 1 << 21
 LEADERS_PER_ROW = 4
 # Bounds are widened by this share of the largest possible score, which covers their rounding.
 ROUNDING = 1e-9
-LONG = np.iinfo(np.int64)
 
 
 def top_k(
@@ -51,8 +49,7 @@ def top_k(
     """
     if k < 1 or metric not in METRICS:
         raise ValueError(f"k must be positive and the metric one of {METRICS}")
-    kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
-    number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
+    number = number_type(queries, candidates)
     asked, stored = _usable(queries, number), _usable(candidates, number)
     width = max(asked.totals["width"] or 1, stored.totals["width"] or 1)
     n_groups, n_shards = (max(1, -(-t.n_rows * width // tile_values)) for t in (asked, stored))
@@ -69,7 +66,7 @@ def top_k(
     schema = arrow_schema(columns)
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
-        vectors, wanted = _exact(_matrix(shard, width), _matrix(group, width))
+        vectors, wanted = exact(padded_matrix(shard, width), padded_matrix(group, width))
         store, found = VerticalStore(shard["vec_id"].to_numpy(), vectors, metric), []
         for query_id, query in zip(group["vec_id"].to_pylist(), wanted):
             for vec_id, score in store.best(query, k, query_id if skip_own else None):
@@ -129,27 +126,6 @@ def _remaining_norms(blocks: list[np.ndarray]) -> np.ndarray:
 
 def _usable(vectors: DataFrame, number: str) -> Sized:
     """One finite vector per id, stored, and measured for its greatest `width`."""
-    typed = vectors.select(
-        F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>")
-    )
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
-    finite = typed.where(F.col("vec_id").isNotNull() & is_finite)
-    distinct = finite.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    by_id = finite_vectors(vectors, number).groupBy("vec_id")
+    distinct = by_id.agg(F.max("embedding").alias("embedding"))
     return materialize(distinct, width=F.max(F.size("embedding")))
-
-
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    values = pc.list_flatten(table["embedding"]).to_numpy()
-    lengths = pc.list_value_length(table["embedding"]).to_numpy()
-    matrix = np.zeros((len(table), width), values.dtype)
-    matrix[np.arange(width) < lengths[:, None]] = values
-    return matrix
-
-
-def _exact(*matrices: np.ndarray) -> list[np.ndarray]:
-    """The matrices as doubles, or as Python integers if doubles could round an integer score."""
-    doubles = [matrix.astype(float) for matrix in matrices]
-    largest = max(np.square(matrix).sum(axis=1).max(initial=0.0) for matrix in doubles)
-    if matrices[0].dtype.kind == "i" and 4 * largest >= 2.0**53:
-        return [matrix.astype(object) for matrix in matrices]
-    return doubles

@@ -35,6 +35,9 @@ def odd_corpus() -> dict[str, list[tuple]]:
             for doc_id, text in zip(ids, texts)
         ],
         "labels": [(doc_id, draw.choice((0, 1, None)), 0) for doc_id in [*ids[::2], 999]],
-        "embeddings": [(at - 50, vector) for at, vector in enumerate(vectors)],
+        "embeddings": [
+            (at - 50, vector, None if at % 17 == 16 else min(at % 7, 3))
+            for at, vector in enumerate(vectors)
+        ],
         "pages": [(1, None, None), (2, "", ""), (3, "nonsense", "<html lang=de><script><p")],
     }

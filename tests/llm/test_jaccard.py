@@ -14,22 +14,7 @@ from ratingloom.llm.components import smallest_reachable
 from ratingloom.llm.jaccard import cheapest_boundary, count_links, similar_groups, similar_pairs
 from ratingloom.sources.tables import literal_table
 from tests.helpers import assert_same_rows
-from tests.llm.helpers import all_links, shingles, smallest_in_component, table
-
-
-def drifting_texts() -> dict[int, str]:
-    """Families in which each text is an edit of an earlier one, over few enough words to mingle."""
-    draw, texts = random.Random(1), []
-    for n_words in (1, 2, 4, 6, 10, 16, 18, 30, 60, 66):
-        family = [draw.choices(range(12), k=n_words)]
-        for _ in range(24):
-            words = list(draw.choice(family))
-            for _ in range(draw.randint(0, 1 + n_words // 12)):
-                at = draw.randint(0, len(words))
-                words[at : at + draw.randint(0, 1)] = draw.choices(range(14), k=draw.randint(0, 1))
-            family.append(words)
-        texts += [" ".join(map(str, words)) for words in family]
-    return dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
+from tests.llm.helpers import all_links, drifting_texts, shingles, smallest_in_component, table
 
 
 @settings(deadline=None)
