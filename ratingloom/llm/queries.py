@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingloom.llm.chat import format_turns, read_back
+from ratingloom.llm.compression import compress_vectors
 from ratingloom.llm.corpus import Corpus
+from ratingloom.llm.embeddings import LONG, quantized
 from ratingloom.llm.exact_dedup import find_copies
 from ratingloom.llm.jaccard import similar_groups
 from ratingloom.llm.language import TrigramModel, identify_languages
 from ratingloom.llm.line_dedup import drop_common_lines
+from ratingloom.llm.minhash import near_duplicates
 from ratingloom.llm.mixing import DomainClassifier, fit_mixture
+from ratingloom.llm.negatives import mine_hard_negatives
 from ratingloom.llm.packing import pack_documents
 from ratingloom.llm.pii import KINDS, find_personal_data, fit_tagger
 from ratingloom.llm.pii_examples import seed_examples
@@ -16,12 +21,16 @@ from ratingloom.llm.shares import likeliest
 from ratingloom.llm.tokenizing import Vocabulary
 from ratingloom.llm.topk import top_k
 from ratingloom.llm.toxicity import ClassifierChain, fit_chain
+from ratingloom.operators.lookup import lookup
+from ratingloom.operators.sizing import materialize
 
 # The share of all tokens that each domain, here a language, should have in the mix.
 TARGET_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_ABOVE = 0.5
-QUANTIZATION_STEPS = 256
+# The steps per unit in which embeddings are quantized for searching and for compressing.
+SEARCH_STEPS = 256
+COMPRESSION_STEPS = 1024
 
 
 def toxicity_chain(corpus: Corpus) -> ClassifierChain:
@@ -79,13 +88,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest quantized product."""
-
-    def quantized(component: Column) -> Column:
-        value = component.cast("double")
-        return F.when(F.abs(value) < float("inf"), F.floor(QUANTIZATION_STEPS * value))
-
-    embeddings = Corpus(spark, data_dir).read("embeddings")
-    vectors = embeddings.withColumn("embedding", F.transform("embedding", quantized))
+    vectors = quantized(Corpus(spark, data_dir).read("embeddings"), SEARCH_STEPS)
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
@@ -125,3 +128,45 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group identical texts, and keep the document with the largest id of each group."""
     return find_copies(Corpus(spark, data_dir).read("documents"), keep="last")
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply `digest_conversations` to the corpus's conversations."""
+    return digest_conversations(Corpus(spark, data_dir).read("conversations"))
+
+
+def digest_conversations(conversations: DataFrame) -> DataFrame:
+    """Format every conversation, and digest its turns and its loss mask as read back."""
+    return read_back(format_turns(conversations))
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles are at least 85% alike; keep the smallest id."""
+    return near_duplicates(Corpus(spark, data_dir).read("documents"), width=3, similarity=0.85)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and report its error and that of its label."""
+    vectors = quantized(Corpus(spark, data_dir).read("embeddings"), COMPRESSION_STEPS)
+    codebooks, codes = compress_vectors(vectors, n_parts=4, n_rounds=4, carry=["label"])
+    keyed = codes.withColumn("key", F.expr("coalesce(string(label), '')"))
+    total = F.expr(f"bigint(least(sum(error::decimal(20, 0)), {LONG.max})) AS label_error")
+    return lookup(keyed, materialize(keyed.groupBy("key").agg(total)), "key").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply `training_triples` to the corpus's embeddings."""
+    return training_triples(Corpus(spark, data_dir).read("embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth embedding and each of its five positives, mine three hard negatives."""
+    vectors = quantized(embeddings, SEARCH_STEPS)
+    anchors = vectors.where(F.col("vec_id") % 50 == 0)
+    return mine_hard_negatives(anchors, vectors, n_positives=5, n_negatives=3, band=(0.5, 0.95))

@@ -25,7 +25,7 @@ FROM keyed JOIN counted USING (line_key)
 GROUP BY doc_id
 """
 
-JACCARD_COMPONENTS = rf"""
+_COMPONENTS = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER.format("text")}, '[^ \t-\r]+') AS words
     FROM documents),
@@ -39,7 +39,7 @@ shared AS (
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-    WHERE 100 * shared.n >= 90 * (x.n + y.n - shared.n)),
+    WHERE 100 * shared.n >= {{percent}} * (x.n + y.n - shared.n)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
@@ -48,6 +48,12 @@ FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
 
+JACCARD_COMPONENTS = _COMPONENTS.format(percent=90)
+
+MINHASH_COMPONENTS = f"""
+SELECT *, doc_id = component_id AS kept FROM ({_COMPONENTS.format(percent=85)})
+"""
+
 NEAREST_VECTORS = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v
@@ -63,3 +69,37 @@ FROM scored
 WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY row_number() OVER best <= 5
 """
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS agrees,
+           coalesce(list_sum(list_transform(list_zip(a.v, c.v), lambda p: p[1] * p[2])), 0)::BIGINT
+               AS score
+    FROM vectors a JOIN vectors c ON a.vec_id <> c.vec_id WHERE a.vec_id % 50 = 0),
+positives AS (
+    SELECT * FROM scored WHERE agrees
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id, (row_number() OVER best)::INTEGER AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.agrees AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+WINDOW best AS (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)
+QUALIFY row_number() OVER best <= 3
+"""
+
+# The digests taken straight from the rows: all of `chat_digests` but the formatted length.
+CHAT_DIGESTS = """
+WITH turns AS (SELECT conv_id, turn, role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(concat(role, chr(10), text, chr(10)), '' ORDER BY turn, role, text) AS whole,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(trained) AS loss_chars,
+       sha256(trained) AS loss_sha256
+FROM joined
+"""

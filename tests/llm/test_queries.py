@@ -14,6 +14,8 @@ STATEMENTS = {
     queries.nearest_vectors: queries_sql.NEAREST_VECTORS,
     queries.deduplicated_lines: queries_sql.DEDUPLICATED_LINES,
     queries.exact_copies: queries_sql.EXACT_COPIES,
+    queries.minhash_components: queries_sql.MINHASH_COMPONENTS,
+    queries.hard_negatives: queries_sql.HARD_NEGATIVES,
 }
 TABLES = {
     queries.mixing_rates: "documents",

@@ -7,21 +7,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.llm import queries
-from ratingloom.llm.chat import format_turns, read_back
-from ratingloom.llm.corpus import Corpus
 from ratingloom.session import concurrently
 from tests.helpers import assert_same_rows
 
-
-def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_back(format_turns(Corpus(spark, data_dir).read("conversations")))
-
-
 SHUFFLING = [
     queries.packed_pieces,
     queries.nearest_vectors,
     queries.deduplicated_lines,
-    chat_digests,
+    queries.chat_digests,
 ]
 QUERIES = [
     queries.jaccard_components,
@@ -30,6 +23,9 @@ QUERIES = [
     queries.exact_copies,
     queries.toxicity_scores,
     queries.personal_data_spans,
+    queries.minhash_components,
+    queries.vector_codes,
+    queries.hard_negatives,
     *SHUFFLING,
 ]
 
