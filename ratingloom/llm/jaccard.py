@@ -5,26 +5,29 @@ prefixes. That overlap join is solved in the size-aware way of Deng, Tao and Li
 a small set enumerates the two-shingle subsets of its prefix, a large set goes on the inverted
 lists of its prefix, and the size that separates them is the one with the lowest estimated cost.
 
-The sets under one signature, a subset or a listed shingle, are not paired off. They all go to
-the most typical of them, their hub, where `overlaps` checks them exactly.
+Whole sets are never paired off. `candidates` sends those that may have a partner under a signature
+to the most typical set there, their hub, where `overlaps` checks them exactly.
 """
 
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingloom.llm.candidates import gather_at_hubs
 from ratingloom.llm.components import smallest_reachable
-from ratingloom.llm.overlaps import SLICE_MEMBERS, links_around_hubs
-from ratingloom.llm.shingles import SIMILARITY, WIDTH, Threshold, ranked_sets
+from ratingloom.llm.overlaps import links_around_hubs
+from ratingloom.llm.shingles import SHORT_LIST, SIMILARITY, WIDTH, Threshold, ranked_sets
 from ratingloom.llm.spread import spread_join, tidy
+from ratingloom.llm.tiles import SLICE_MEMBERS
 from ratingloom.operators.sizing import materialize
 
 log = logging.getLogger(__name__)
 
-# Shuffling one signature costs about as much as comparing this many pairs inside a tile.
+# Shuffling one signature, or one shingle of a set, costs about as much as comparing this many pairs.
 SIGNATURE_COST = 100
+SHINGLE_COST = 4
 # The boundaries whose cost is estimated grow by this factor.
 BOUNDARY_STEP = 1.1
 
@@ -99,11 +102,15 @@ def cheapest_boundary(sets: DataFrame, n_documents: int) -> int:
     """The size up to which enumerating subsets is estimated to cost less than scanning lists.
 
     A set costs its signatures, plus the sets that it meets: on lists, about as many as its
-    longest list holds; under subsets, only those that chance puts on two such lists.
+    longest list holds; under subsets, only those that chance puts on two such lists. Its own bytes
+    count once per hub that it may be sent to: for each long list, and each subset with company.
     """
     n_prefix, met = F.size("prefix").cast("double"), F.col("longest_list")
-    by_lists = SIGNATURE_COST * F.col("n_listed") + met
-    by_subsets = SIGNATURE_COST * n_prefix * (n_prefix - 1) / 2 + met * met / max(n_documents, 1)
+    moving, by_chance = SHINGLE_COST * F.col("size"), met * met / max(n_documents, 1)
+    per_list = SIGNATURE_COST + F.when(met > SHORT_LIST, moving).otherwise(0)
+    per_subset = SIGNATURE_COST + moving * F.least(by_chance, F.lit(1.0))
+    by_lists = per_list * F.col("n_listed") + met
+    by_subsets = per_subset * n_prefix * (n_prefix - 1) / 2 + by_chance
     steps = sets.groupBy(F.ceil(F.log(BOUNDARY_STEP, "size")))
     savings = steps.agg(F.max("size"), F.sum(by_lists - by_subsets)).collect()
     sizes, saved = zip((0, 0.0), *sorted(row[1:] for row in savings))
@@ -129,7 +136,7 @@ def _join(
     if boundary is None:
         boundary = cheapest_boundary(sets, ranked.n_rows)
     log.info("sets of up to %d shingles enumerate subsets; larger ones scan lists", boundary)
-    gathered = materialize(_hubs(_signatures(sets, threshold, boundary), threshold)).df
+    gathered = materialize(gather_at_hubs(sets, threshold, boundary)).df
     links = links_around_hubs(gathered, linkable, threshold, every_link, slice_members)
     named = spread_join(linkable.select("doc_id", "size", "digest"), firsts, ["digest"], "doc_id")
     alone = ranked.df.where(F.col("digest").isNull()).select("doc_id", "size", "doc_id")
@@ -142,55 +149,3 @@ def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     roots = smallest_reachable(links).withColumnRenamed("node", "set_id")
     rooted = spread_join(rows, roots, ["set_id"], by=rows.columns[0], how="left")
     return rooted.select(*rows.columns, F.coalesce("root", "set_id").alias("component_id"))
-
-
-def _size_band(size: Column) -> Column:
-    """The number of base-4 digits of a size. Sets meet only within a band, so hubs are alike."""
-    return F.length(F.conv(size.cast("string"), 10, 4))
-
-
-def _signatures(sets: DataFrame, threshold: Threshold, boundary: int) -> DataFrame:
-    """One row per set and signature. Similar sets share one in the size band of the smaller."""
-    size, at = F.col("size"), F.col("at")
-    least_partner = F.ceil(size * threshold.above / threshold.below)
-    bands = F.explode(F.sequence(_size_band(least_partner), _size_band(size)))
-    banded = sets.withColumn("band", bands)
-    shingles = F.posexplode("prefix").alias("at", "shingle")
-
-    small = banded.where(size <= boundary).select("*", shingles)
-    subsets = small.withColumn("second", F.explode(F.slice("prefix", at + 2, F.size("prefix"))))
-    # The small sets that a large one could be similar to have to be on the lists as well.
-    large = banded.where(size * threshold.below >= (boundary + 1) * threshold.above)
-    listed = large.select("*", shingles).where(at < F.col("n_listed"))
-
-    details = [
-        "doc_id",
-        "size",
-        "typicality",
-        "band",
-        (F.col("n_shared") - at).alias("most_overlap"),
-        (at < F.col("n_short")).alias("is_short"),
-    ]
-    of_subsets = F.xxhash64("band", "shingle", "second").alias("signature")
-    of_lists = F.xxhash64("band", "shingle")
-    return subsets.select(of_subsets, *details).union(listed.select(of_lists, *details))
-
-
-def _hubs(signed: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each set `doc_id` with the `hub` of every signature under which it may have a partner."""
-    totals = {"best": F.max(F.struct("typicality", "doc_id")), "least_size": F.min("size")}
-    by_signature = Window.partitionBy("signature")
-    short = signed.where("is_short").withColumns(
-        {name: total.over(by_signature) for name, total in totals.items()}
-    )
-    long = signed.where("NOT is_short")
-    summed = long.groupBy("signature").agg(*(total.alias(name) for name, total in totals.items()))
-    placed = short.unionByName(spread_join(long, summed, ["signature"], by="doc_id"))
-    # A pair is certain to meet under its rarest common shingles, so only the later ones can add
-    # to its overlap, and in the band of its smaller set.
-    hopeful = placed.where(
-        threshold.is_met(F.col("most_overlap"), F.col("size"), F.col("least_size"))
-        & (F.col("least_size") < F.pow(4, "band"))
-    )
-    members = hopeful.select(F.col("best.doc_id").alias("hub"), "doc_id")
-    return members.where("hub <> doc_id").distinct()

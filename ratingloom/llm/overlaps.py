@@ -6,8 +6,6 @@ their differences do, so these short lists suffice to compare members with each
 in tiles of bounded size, and no row is made for a pair that is not reported.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,13 +14,10 @@ from pyspark.sql import functions as F
 
 from ratingloom.llm.batches import offsets_of, ranges
 from ratingloom.llm.shingles import Threshold
-from ratingloom.llm.spread import random_group, spread_join
+from ratingloom.llm.spread import spread_join
+from ratingloom.llm.tiles import SLICE_MEMBERS, Partners, compare_slices, links_in_tiles
 from ratingloom.operators.sizing import materialize
 
-# A slice of a hub's members holds about this many; a long difference counts as several.
-SLICE_MEMBERS = 2048
-SHINGLES_PER_MEMBER = 512
-
 
 def links_around_hubs(
     members: DataFrame,
@@ -37,19 +32,13 @@ def links_around_hubs(
     """
     compared = materialize(_against_hubs(members, sets, threshold)).df
     to_hubs = compared.where("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    settled = F.lit(False) if every_link else F.col("linked")
-    tiles = _tiles(compared.withColumn("settled", settled), slice_members)
+    marked = compared.withColumn("settled", F.lit(False) if every_link else F.col("linked"))
 
     def link(tile: pa.Table) -> pa.Table:
-        found = _similar_members(tile, threshold)
-        if not every_link:
-            found = _spanning(found, tile["settled"].to_numpy())
-        pairs = [(member, partner) for member, partners in found for partner in partners]
-        a, b = tile["doc_id"].to_numpy()[np.array(pairs, int).reshape(-1, 2).T]
-        return pa.table({"a": a, "b": b})
+        classes = np.where(tile["settled"].to_numpy(), -1, np.arange(len(tile)))
+        return compare_slices(tile, _similar_members(tile, threshold), None if every_link else classes)
 
-    among = tiles.groupBy("hub", "probing", "indexed").applyInArrow(link, "a bigint, b bigint")
-    return to_hubs.union(among)
+    return to_hubs.union(links_in_tiles(marked, "hub", link, F.size("difference"), slice_members))
 
 
 def _against_hubs(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -71,37 +60,8 @@ def _against_hubs(members: DataFrame, sets: DataFrame, threshold: Threshold) ->
     )
 
 
-def _tiles(members: DataFrame, slice_members: int) -> DataFrame:
-    """Cut each hub's members into slices, and send them to the pairs of slices to be compared.
-
-    Settled members, which the hub already connects, have the last slices and never meet.
-    """
-    weight = (1 + F.size("difference") / SHINGLES_PER_MEMBER) / slice_members
-    settled = F.col("settled")
-    plans = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(settled, 0).otherwise(weight))).cast("int").alias("n_open"),
-        F.ceil(F.sum(F.when(settled, weight).otherwise(0))).cast("int").alias("n_settled"),
-        F.count("*").alias("n_members"),
-    )
-    planned = spread_join(members, plans.where("n_open > 0 AND n_members > 1"), ["hub"], "doc_id")
-    n_open, n_settled = F.col("n_open"), F.col("n_settled")
-    own = F.when(settled, n_open + random_group("doc_id", n_settled))
-    n_met = F.when(settled, n_open).otherwise(n_open + n_settled)
-    meetings = planned.select(
-        "*",
-        own.otherwise(random_group("doc_id", n_open)).alias("slice"),
-        F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"),
-    )
-    return meetings.select(
-        *members.columns,
-        "slice",
-        F.least("slice", "other").alias("probing"),
-        F.greatest("slice", "other").alias("indexed"),
-    )
-
-
-def _similar_members(tile: pa.Table, threshold: Threshold) -> Iterator[tuple[int, np.ndarray]]:
-    """Each probing row and its similar indexed rows, by scanning and counting inverted lists."""
+def _similar_members(tile: pa.Table, threshold: Threshold) -> Partners:
+    """Finds a row's similar indexed rows by scanning and counting inverted lists."""
     sizes, surplus = tile["size"].to_numpy(), tile["surplus"].to_numpy()
     lengths = pc.list_value_length(tile["difference"]).to_numpy()
     shingles, offsets = pc.list_flatten(tile["difference"]).to_numpy(), offsets_of(lengths)
@@ -112,22 +72,11 @@ def _similar_members(tile: pa.Table, threshold: Threshold) -> Iterator[tuple[int
     listed, list_holders = shingles[postings], holders[postings]
     list_starts = np.searchsorted(listed, shingles)
     list_lengths = np.searchsorted(listed, shingles, "right") - list_starts
-    for row in np.flatnonzero(tile["slice"].to_numpy() == tile["probing"].to_numpy()):
-        is_indexed[row] = False
+
+    def partners(row: int, others: np.ndarray) -> np.ndarray:
         own = slice(offsets[row], offsets[row + 1])
         met = list_holders[ranges(list_starts[own], list_lengths[own])]
         overlaps = ((surplus + surplus[row]) >> 1) + np.bincount(met, minlength=len(sizes))
-        yield row, np.flatnonzero(is_indexed & threshold.is_met(overlaps, sizes, sizes[row]))
-
+        return others[threshold.is_met(overlaps[others], sizes[others], sizes[row])]
 
-def _spanning(
-    found: Iterator[tuple[int, np.ndarray]], settled: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Of each row's partners, one for each group that the row is not yet connected to."""
-    groups = np.where(settled, -1, np.arange(len(settled)))
-    for row, partners in found:
-        partners = partners[groups[partners] != groups[row]]
-        if len(partners):
-            joined, first = np.unique(groups[partners], return_index=True)
-            groups[np.isin(groups, joined)] = groups[row]
-            yield row, partners[first]
+    return partners

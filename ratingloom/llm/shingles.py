@@ -43,10 +43,14 @@ WORD_BYTES = byte_table(lambda byte: byte not in WHITESPACE.encode())
 LEVELS_PER_DOUBLING = 4
 # An inverted list longer than this is never brought together in one task.
 SHORT_LIST = 256
+# The 64-bit words of a set's parity, and the number of its least hashes that make its flavour.
+PARITY_WORDS = 4
+FLAVOUR_SHINGLES = 16
 
 RANKED_SET = (
     "doc_id bigint, size bigint, digest binary, shared array<bigint>, prefix array<bigint>,"
-    " n_shared bigint, n_listed int, n_short int, typicality float, longest_list double"
+    " n_shared bigint, n_listed int, n_short int, typicality float, longest_list double,"
+    " parity array<bigint>, flavour bigint"
 )
 
 
@@ -83,6 +87,7 @@ def ranked_sets(documents: DataFrame, width: int, threshold: Threshold) -> DataF
       shingles of their prefixes in common, one of them among the first `n_listed` of both.
     - The first `n_short` are on short inverted lists. `typicality` is how common the prefix is,
       and `longest_list` how many documents hold the last listed shingle.
+    - Every shingle flips one bit of `parity`, and each of the least few sets one bit of `flavour`.
     """
     rows = texts(documents)
     n_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
@@ -164,6 +169,7 @@ def _rank(doc_id: int, shingles: np.ndarray, levels: np.ndarray, threshold: Thre
     rarest = np.argsort(levels, kind="stable")[: n_own + n_listed + 1]
     prefix = rarest[n_own:]
     list_lengths = 2 ** (levels[prefix] / LEVELS_PER_DOUBLING)
+    bits = (shingles % (64 * PARITY_WORDS)).astype(np.intp)
     return {
         "doc_id": doc_id,
         "size": size,
@@ -175,4 +181,6 @@ def _rank(doc_id: int, shingles: np.ndarray, levels: np.ndarray, threshold: Thre
         "n_short": np.count_nonzero(list_lengths <= SHORT_LIST),
         "typicality": levels[rarest].mean(),
         "longest_list": list_lengths[n_listed - 1],
+        "parity": np.packbits(np.bincount(bits, minlength=64 * PARITY_WORDS) & 1).view(np.int64),
+        "flavour": np.bitwise_or.reduce(1 << bits[:FLAVOUR_SHINGLES] % 64),
     }

@@ -10,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratingloom.llm import shingles as shingling
+from ratingloom.llm.candidates import gather_at_hubs
 from ratingloom.llm.components import smallest_reachable
 from ratingloom.llm.jaccard import cheapest_boundary, count_links, similar_groups, similar_pairs
+from ratingloom.operators.sizing import materialize
 from ratingloom.sources.tables import literal_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import all_links, drifting_texts, shingles, smallest_in_component, table
@@ -57,6 +59,26 @@ def test_link_counts_cover_copies_and_near_copies(spark):
     assert_same_rows(found, [(at, len(sets[at]), roots[at], degrees[at]) for at in texts])
 
 
+@pytest.mark.parametrize("n_words, vocabulary", [(300, 20), (2500, 40)])
+def test_recurring_shingles_send_only_similar_sets_to_hubs(spark, n_words, vocabulary):
+    draw = random.Random(4)
+    words = [draw.choices(range(vocabulary), k=n_words) for _ in range(100)]
+    # Shifted copies on either side of the threshold, and shortened ones at the length bound.
+    for at in range(12):
+        shift = n_words * (at + 4) // 200
+        words.append(words[at][shift:] + draw.choices(range(vocabulary), k=shift))
+        words.append(words[50 + at][n_words * (at + 14) // 200 :])
+    texts = {at: " ".join(map(str, own)) for at, own in enumerate(words)}
+    links = all_links({at: shingles(text, 3) for at, text in texts.items()}, 0.9)
+    documents, threshold = table(spark, "documents", texts.items()), shingling.Threshold.of(0.9)
+    assert 8 < len(links) < 20
+    assert_same_rows(similar_pairs(documents, 3, 0.9), [(*link, False) for link in links])
+    sets = materialize(shingling.ranked_sets(documents, 3, threshold).dropna(subset="digest"))
+    assert sets.n_rows == len(texts)
+    members = {row.doc_id for row in gather_at_hubs(sets.df, threshold, 0).collect()}
+    assert members <= {*range(12), *range(50, 62), *range(100, 124)}
+
+
 def test_hand_worked_edge_cases(spark):
     rows = [
         # Nine of ten is exactly the threshold; eight of nine is below it.
