@@ -2,13 +2,17 @@
 
 Each line is one chain. A token is a run of letters and digits or a single symbol, and its label
 is 'outside', or the beginning or the inside of a span of some kind (Lafferty et al., 2001).
+
+A long line is decoded as many pieces side by side. Viterbi's scores soon forget how a piece was
+entered, so the pieces are swept again with their neighbours' results until all joints agree, at
+which point the labels are those of the whole line (Maleki et al., 2014).
 """
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import cycle, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +22,32 @@ from ratingloom.llm.descent import minimize
 
 LOWER, UPPER, DIGIT, SYMBOL = 1, 2, 4, 8
 LONGEST_NUMBER = 20
-# Words that spell out a symbol, or that announce what kind of number follows.
-CUE_WORDS = ("at", "dot", "tel", "phone", "card", "ip", "isbn", "order", "version")
-# Shape 0 lies beyond the line's ends and 1 to 7 are mixes of LOWER, UPPER and DIGIT. Numbers of
-# each length, each symbol and each cue word follow. All exist with and without a space before.
-FIRST_NUMBER = 8
+# From this length on, a mix of letters and digits has the shape of a key or a checksum.
+LONG_CODE_BYTES = 16
+# Groups of words that spell out a symbol, or that say what stands beside them. Eight letters count.
+CUE_WORDS = {
+    "at": ("at",),
+    "dot": ("dot",),
+    "card": ("amex", "card", "mastercard", "visa"),
+    "filler": ("id", "is", "no", "nr", "number"),
+    "identity": ("insurance", "passport", "security", "ssn", "taxpayer"),
+    "ip": ("ip",),
+    "name": ("name", "named", "signed", "surname"),
+    "phone": ("call", "fax", "mobile", "phone", "tel", "telephone"),
+    "secret": ("apikey", "bearer", "credential", "key", "passwd", "password", "secret", "token"),
+    "street": ("ave", "avenue", "blvd", "boulevard", "drive", "lane", "rd", "road", "street"),
+    "thing": (
+        "checksum", "commit", "digest", "hash", "invoice", "isbn", "order", "parcel", "reference",
+        "serial", "sha256", "ticket", "tracking",
+    ),
+    "title": ("dr", "frau", "herr", "miss", "mme", "mr", "mrs", "ms", "mx", "prof"),
+    "version": ("version",),
+}
+# Shape 0 lies beyond the line's ends, 1 to 7 are mixes of LOWER, UPPER and DIGIT, and 8 is a long
+# code. Numbers of each length, each symbol and each group of cue words follow. All exist with and
+# without a space before.
+LONG_CODE = 8
+FIRST_NUMBER = 9
 FIRST_SYMBOL = FIRST_NUMBER + LONGEST_NUMBER
 FIRST_CUE = FIRST_SYMBOL + len(string.punctuation) + 1
 N_SHAPES = 2 * (FIRST_CUE + len(CUE_WORDS))
@@ -33,7 +58,15 @@ N_FEATURES = (2 * REACH + 1) * N_SHAPES + 2 * N_SHAPES**2
 OUTSIDE = 0
 FORBIDDEN = -1e4
 L2_PENALTY = 0.3
-N_STEPS = 240
+N_STEPS = 320
+BATCH_TEXTS = 200
+# Weights are multiples of this, so that their sums are exact and equal scores compare equal.
+WEIGHT_STEP = 1 / 256
+# Lines are decoded in pieces of this many tokens, or in longer ones if so many sweeps do not agree.
+PIECE_TOKENS = 512
+MAX_SWEEPS = 3
+# Tokens scored at a time: few enough for their scores to stay in the processor's cache.
+SCORED_TOKENS = 4096
 
 
 def _byte_class(byte: bytes) -> int:
@@ -49,6 +82,14 @@ SYMBOL_SHAPES = byte_table(lambda byte: FIRST_SYMBOL + 1 + string.punctuation.en
 STARTS_CODE_POINT = byte_table(lambda byte: byte[0] >> 6 != 0b10)
 # Setting these bits turns eight ASCII letters into lower case.
 CASE_BITS = np.uint64(0x2020202020202020)
+CUE_HEADS, CUE_SHAPES = np.array(
+    sorted(
+        (CASE_BITS | int.from_bytes(word.encode()[:8], "little"), shape)
+        for shape, words in enumerate(CUE_WORDS.values(), FIRST_CUE)
+        for word in words
+    ),
+    np.uint64,
+).T.copy()
 
 
 class Span(NamedTuple):
@@ -64,9 +105,12 @@ class Chains:
 
     Lines are ranked from long to short. The first tokens of all lines come first, then the second
     ones, and so on: step `t` is `steps[t]` to `steps[t + 1]`, and `tokens` maps back to text order.
+
+    A line of more than `piece_tokens` is cut, and its pieces are laid out like lines. Those that
+    continue a line have full length and rank first; `joints` says where the token before each lies.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, piece_tokens: int = 1 << 40):
         self.buffer = TextBuffer(texts)
         classes = self.buffer.classes(BYTE_CLASSES)
         in_word, is_symbol = (classes & (SYMBOL - 1)) > 0, classes == SYMBOL
@@ -75,29 +119,37 @@ class Chains:
 
         breaks = np.flatnonzero(np.frombuffer(self.buffer.data, np.uint8) == ord("\n"))
         lengths = np.diff(np.searchsorted(self.starts, breaks), prepend=0)
-        n_active = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        lines = np.argsort(-lengths, kind="stable")[ranges(0, n_active)]
-        self.steps = offsets_of(n_active).tolist()
-        self.tokens = offsets_of(lengths)[lines] + np.repeat(np.arange(len(n_active)), n_active)
+        n_pieces = -(-lengths // piece_tokens)
+        line_of, numbers = np.repeat(np.arange(len(lengths)), n_pieces), ranges(0, n_pieces)
+        ends = lengths[line_of] - (n_pieces[line_of] - 1 - numbers) * piece_tokens
+        sizes = np.minimum(ends, piece_tokens)
+        ranking = np.lexsort((numbers == 0, -sizes))
+        n_active = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+        pieces, steps = ranking[ranges(0, n_active)], offsets_of(n_active)
+        self.steps = steps.tolist()
+        firsts = offsets_of(lengths)[line_of] + ends - sizes
+        self.tokens = firsts[pieces] + np.repeat(np.arange(len(n_active)), n_active)
+        self.lasts = steps[sizes - 1] + np.argsort(ranking)
+        self.joints = self.lasts[np.flatnonzero(numbers) - 1]
 
         # Lines are kept apart by padding, so no feature looks into a neighbour.
         padded_starts = offsets_of(lengths + REACH) + REACH
         self._padded = np.zeros(padded_starts[-1], np.uint8)
         self._padded[ranges(padded_starts[:-1], lengths)] = self._shapes(classes)
-        self._places = self.tokens + REACH * (lines + 1)
+        self._places = self.tokens + REACH * (line_of[pieces] + 1)
 
-    def features(self) -> Iterator[np.ndarray]:
+    def features(self, part: slice = slice(None)) -> Iterator[np.ndarray]:
         """For each feature template, the number of the feature that holds at each token."""
-        near = [self._padded[self._places + offset] for offset in range(-REACH, REACH + 1)]
+        near = [self._padded[self._places[part] + offset] for offset in range(-REACH, REACH + 1)]
         for slot, shapes in enumerate(near):
             yield shapes.astype(np.intp) + slot * N_SHAPES
         for slot, (left, right) in enumerate(pairwise(near[REACH - 1 : REACH + 2])):
             yield (left.astype(np.intp) + len(near) + slot * N_SHAPES) * N_SHAPES + right
 
-    def moves(self) -> list[tuple[slice, slice]]:
-        """For each step after the first: where its lines were a step earlier, and where now."""
-        steps = self.steps
-        return [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(steps, steps[1:], steps[2:])]
+    def moves(self, n_lines: int | None = None) -> list[tuple[slice, slice]]:
+        """For each step after the first: where its first lines were a step earlier, and where now."""
+        counts = np.minimum(np.diff(self.steps[1:]), n_lines or len(self.lasts)).tolist()
+        return [(slice(a, a + n), slice(b, b + n)) for (a, b), n in zip(pairwise(self.steps), counts)]
 
     def first_step(self) -> slice:
         """Where the first tokens of all lines lie."""
@@ -113,12 +165,33 @@ class Chains:
         numbers = FIRST_NUMBER - 1 + np.minimum(lengths, LONGEST_NUMBER).astype(np.uint8)
         shapes = np.where(mixes == DIGIT, numbers, mixes)
         shapes = np.where(mixes == SYMBOL, self.buffer.classes(SYMBOL_SHAPES)[starts], shapes)
+        shapes[(mixes > DIGIT) & (lengths >= LONG_CODE_BYTES)] = LONG_CODE
         heads = self.buffer.chunks(starts, lengths) | CASE_BITS
-        for shape, word in enumerate(CUE_WORDS, FIRST_CUE):
-            shapes[heads == CASE_BITS | int.from_bytes(word.encode(), "little")] = shape
+        cues = np.searchsorted(CUE_HEADS[:-1], heads)
+        is_cue = CUE_HEADS[cues] == heads
+        shapes[is_cue] = CUE_SHAPES[cues[is_cue]]
         return 2 * shapes + (classes[starts - 1] == 0)
 
 
+class _Examples(NamedTuple):
+    """Labelled texts: their `features` by template, and counts of their true labels and moves."""
+
+    chains: Chains
+    features: np.ndarray
+    truth: np.ndarray
+    true_moves: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> Self:
+        chains, indicators = Chains(texts), np.eye(2 * len(kinds) + 1)
+        labels = _labels(chains, spans, kinds)[chains.tokens]
+        earlier = np.zeros_like(labels)
+        for before, now in chains.moves():
+            earlier[now] = labels[before]
+        truth = indicators[labels]
+        return cls(chains, np.array(list(chains.features())), truth, indicators[earlier].T @ truth)
+
+
 @dataclass(frozen=True)
 class ShapeTagger:
     """Weights by feature and label, and by pair of labels. A line starts as if after 'outside'.
@@ -132,60 +205,57 @@ class ShapeTagger:
 
     @classmethod
     def fit(cls, texts: pa.Array, spans: Sequence[Sequence[Span]]) -> "ShapeTagger":
-        """Maximize the penalized conditional likelihood of each text's spans."""
+        """Maximize the penalized conditional likelihood of each text's spans, in mini-batches."""
         kinds = tuple(sorted({span.kind for own in spans for span in own}))
-        chains, n_labels = Chains(texts), 2 * len(kinds) + 1
-        labels = _labels(chains, spans, kinds)[chains.tokens]
-        earlier = np.zeros_like(labels)
-        for before, now in chains.moves():
-            earlier[now] = labels[before]
-        truth = np.eye(n_labels)[labels]
-        true_moves = np.eye(n_labels)[earlier].T @ truth
-        seen, features = np.unique(list(chains.features()), return_inverse=True)
+        n_labels, n_batches = 2 * len(kinds) + 1, len(texts) // BATCH_TEXTS + 1
+        batches = [
+            _Examples.of(texts[at::n_batches], spans[at::n_batches], kinds) for at in range(n_batches)
+        ]
+        seen = np.unique(np.hstack([batch.features for batch in batches]))
+        turns = cycle([b._replace(features=np.searchsorted(seen, b.features)) for b in batches])
         barriers = _barriers(n_labels)
 
         def gradient(weights: np.ndarray) -> np.ndarray:
+            chains, features, truth, true_moves = next(turns)
             scores = sum(weights.take(own, axis=0) for own in features)
             marginals, moves = _expectations(chains, scores, weights[len(seen) :] + barriers)
             errors = np.tile((marginals - truth).T, len(features))
             by_feature = [np.bincount(features.ravel(), own, len(seen)) for own in errors]
-            return np.vstack([np.transpose(by_feature), moves - true_moves]) + L2_PENALTY * weights
+            slope = np.vstack([np.transpose(by_feature), moves - true_moves])
+            return n_batches * slope + L2_PENALTY * weights
 
         weights = minimize(gradient, np.zeros((len(seen) + n_labels, n_labels)), N_STEPS)
+        weights = np.rint(weights / WEIGHT_STEP) * WEIGHT_STEP
         emissions = np.zeros((N_FEATURES, n_labels), np.float32)
         emissions[seen] = weights[: len(seen)]
         return cls(kinds, emissions, (weights[len(seen) :] + barriers).astype(np.float32))
 
     def scores(self, chains: Chains) -> np.ndarray:
         """The weight of each label, by row, at each token."""
-        scores = np.zeros((len(chains.tokens), len(self.transitions)), np.float32)
-        for features in chains.features():
-            scores += self.emissions.take(features, axis=0)
-        return np.ascontiguousarray(scores.T)
-
-    def decode(self, chains: Chains) -> np.ndarray:
-        """The best labels of all lines, by Viterbi's algorithm, in text order."""
-        best = self.scores(chains)
+        scores = np.empty((len(self.transitions), len(chains.tokens)), np.float32)
+        for first in range(0, len(chains.tokens), SCORED_TOKENS):
+            part = slice(first, first + SCORED_TOKENS)
+            scores[:, part] = sum(self.emissions.take(own, 0) for own in chains.features(part)).T
+        return scores
+
+    def decode(self, chains: Chains) -> np.ndarray | None:
+        """The best labels of all lines, by Viterbi's algorithm, in text order.
+
+        None if the pieces of some line did not agree within `MAX_SWEEPS`.
+        """
+        local = self.scores(chains)
         # Scores relative to staying outside remain small, and so precise, on any length of line.
-        best -= best[OUTSIDE].copy()
+        local -= local[OUTSIDE].copy()
         transitions = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
-        best[:, chains.first_step()] += transitions[OUTSIDE, :, None]
-        moves = chains.moves()
-        for before, now in moves:
-            best[:, now] += (best[:, None, before] + transitions[:, :, None]).max(axis=0)
-        labels = np.zeros(best.shape[1], np.intp)
-        for before, now in reversed(moves):
-            labels[now] = best[:, now].argmax(axis=0)
-            best[:, before] += transitions.take(labels[now], axis=1)
-        labels[chains.first_step()] = best[:, chains.first_step()].argmax(axis=0)
-        in_text_order = np.empty_like(labels)
-        in_text_order[chains.tokens] = labels
-        return in_text_order
-
-    def tag(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans of each text, from left to right."""
-        chains = Chains(texts)
+        best = _best_scores(chains, local, transitions.astype(np.float32))
+        return None if best is None else _trace_back(chains, best, transitions)
+
+    def tag(self, texts: pa.Array, piece_tokens: int = PIECE_TOKENS) -> list[list[Span]]:
+        """The spans of each text, from left to right. `piece_tokens` bears on the cost only."""
+        chains = Chains(texts, piece_tokens)
         labels = self.decode(chains)
+        if labels is None:
+            return self.tag(texts, 16 * piece_tokens)
         inside = np.flatnonzero(labels)
         bounds = run_offsets(np.cumsum(labels[inside] % 2))
         first, last = inside[bounds[:-1]], inside[bounds[1:] - 1]
@@ -199,6 +269,47 @@ class ShapeTagger:
         return spans
 
 
+def _best_scores(chains: Chains, local: np.ndarray, transitions: np.ndarray) -> np.ndarray | None:
+    """The score of the best path to each label at each token, less that of 'outside' there."""
+    best, passage, n_joints = np.empty_like(local), transitions[:, :, None], len(chains.joints)
+    entered = np.full((len(local), len(chains.lasts)), -np.inf, np.float32)
+    entered[OUTSIDE] = 0
+    for _ in range(MAX_SWEEPS):
+        n_pieces = entered.shape[1]
+        best[:, :n_pieces] = local[:, :n_pieces] + (entered[:, None] + passage).max(axis=0)
+        for before, now in chains.moves(n_pieces):
+            scores = local[:, now] + (best[:, None, before] + passage).max(axis=0)
+            scores -= scores[OUTSIDE].copy()
+            # A repeated sweep that has rejoined the one before would only repeat it from here.
+            if n_pieces == n_joints and np.array_equal(scores, best[:, now]):
+                break
+            best[:, now] = scores
+        left = best[:, chains.joints] - best[OUTSIDE, chains.joints]
+        if np.array_equal(left, entered[:, :n_joints]):
+            return best
+        entered = left
+    return None
+
+
+def _trace_back(chains: Chains, best: np.ndarray, transitions: np.ndarray) -> np.ndarray | None:
+    """The labels on the best paths, in text order."""
+
+    def leading_to(places: slice | np.ndarray, following: np.ndarray) -> np.ndarray:
+        return (best[:, places] + transitions.take(following, axis=1)).argmax(axis=0)
+
+    labels, in_text_order = np.zeros((2, best.shape[1]), np.intp)
+    labels[chains.lasts] = best[:, chains.lasts].argmax(axis=0)
+    for _ in range(MAX_SWEEPS):
+        for before, now in reversed(chains.moves()):
+            labels[before] = leading_to(before, labels[now])
+        joined = leading_to(chains.joints, labels[: len(chains.joints)])
+        if np.array_equal(joined, labels[chains.joints]):
+            in_text_order[chains.tokens] = labels
+            return in_text_order
+        labels[chains.joints] = joined
+    return None
+
+
 def _barriers(n_labels: int) -> np.ndarray:
     """Weights that let the inside of a span follow only its own beginning or inside."""
     before, after = np.indices((n_labels, n_labels))

@@ -1,7 +1,9 @@
 """The labelled table that the personal-data tagger learns from unless it is given another.
 
 Its sentences are generated from the ways in which people write such data, and from numbers and
-codes that merely resemble them. All letters and digits are random; they belong to nobody.
+codes that merely resemble them. Many shapes occur on both sides, so that only the words before them
+tell a key from a checksum, a card from a parcel, or a name from any other capitalized words. All
+letters and digits are random; they belong to nobody.
 """
 
 import random
@@ -10,41 +12,66 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingloom.llm.crf import Span
+from ratingloom.llm.crf import CUE_WORDS, Span
 from ratingloom.llm.pii import SPANS
 from ratingloom.sources.tables import literal_table
 
-# In a format, D is a digit and O a number below 256. W is a word, C a capitalized one, U one in
-# capitals and M one that ends in a digit. H is a run of hex digits, and K of capitals and digits.
+# In a format, D is a digit, N a short number and O one below 256. W is a word, C a capitalized one,
+# U one in capitals and M one that ends in a digit. L is a capital. H is a long run of hex digits, T
+# one of any letters and digits, and K a short one of capitals and digits. <group> is one of that
+# group's cue words, ~ what joins it to a value, and braces enclose the personal part of a phrase.
 PERSONAL_FORMATS = {
     "email": (
         "W@W.W", "W.W@W.W", "W.DD@M.W.W", "C.C@W-W.W", "M@W.W.W", "U.DD@K.U.U", "W_W@W.W",
         "W [at] W [dot] W", "W.W [at] W.W", "W(at)W(dot)W", "W (at) W (dot) W", "W[at]W.W",
     ),
-    "ip": ("O.O.O.O", "O[.]O[.]O[.]O"),
+    "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "<ip>~{O.O.O.O}"),
     "card": (
         "DDDDDDDDDDDDDDDD", "DDDD DDDD DDDD DDDD", "DDDD-DDDD-DDDD-DDDD", "DDDD.DDDD.DDDD.DDDD",
-        "DDDD DDDDDD DDDDD", "DDDD-DDDDDD-DDDDD",
+        "DDDD DDDDDD DDDDD", "DDDD-DDDDDD-DDDDD", "W {DDDDDDDDDDDDDDDD}", "W. {DDDDDDDDDDDDDDDD} C",
+        "C {DDDDDDDDDDDDDDDD} W", "W <filler> {DDDDDDDDDDDDDDDD}",
+        "<card>~{DDDDDDDDDDDDDDDD}", "<card>~{DDDD DDDD DDDD DDDD}",
     ),
     "phone": (
         "+D (DDD) DDD-DDDD", "+DD DD DDDD DDDD", "+DD DDD DDDDDDD", "+D-DDD-DDD-DDDD",
         "+DDDDDDDDDDD", "(DDD) DDD-DDDD", "DDD-DDD-DDDD", "DDD.DDD.DDDD", "DD DD DD DD DD",
+        "<phone>~{DDDDDDDDDD}", "<phone>~{DDD-DDDD}", "<phone>~{DDD DDD DDDD}",
     ),
+    "secret": (
+        "<secret>~{H}", "<secret>~{T}", '<secret> = "{H}"', '<secret> = "{T}"', "W_<secret>={T}",
+        "U_<secret>={H}", '"<secret>": "{T}"', "<secret>: '{H}'", "<secret>: {M}", "<secret>={K}",
+    ),
+    "identity": (
+        "DDD-DD-DDDD", "<identity>~{DDDDDDDDD}", "<identity>~{LDDDDDDDD}",
+        "<identity>~{DDD-DD-DDDD}", "<identity>~{LLDDDDDDD}",
+    ),
+    "name": (
+        "<title>. {C}", "<title>. {C C}", "<title> {C C}", "<title> {C}", "<title>. {C C-C}",
+        "<name>: {C C}", "<name> is {C C}", "<name> is {C}",
+    ),
+    "address": ("N C <street>", "N C <street>", "N C C <street>"),
 }
 HARMLESS_FORMATS = (
     "D", "DD", "DDD", "DDDD", "DDDDD", "DDDDDDD", "DDDDDDDDDD", "DDDDDDDDDDDDD", "D.D", "D.D.",
-    "DDD.DD", "D.D.D", "version D.", "version D.DD.D", "DDDD-DD-DD", "DD.DD.DDDD", "DD/DD/DDDD",
+    "DDD.DD", "D.D.D", "<version> D.", "<version> D.DD.D", "DDDD-DD-DD", "DD.DD.DDDD", "DD/DD/DDDD",
     "DDDD-DDDD", "DDD-DDD", "DDDD DDDD", "DD DD", "DD:DD", "DD:DD:DD", "(DDDD)", "(DDD)", "[DD]",
-    "+D", "+DD%", "D,DDD,DDD", "$DD.DD", "isbn DDD-D-DD-DDDDDD-D", "order DDDDDDDDDD", "H", "K",
-    'W = "H"', "W=H", "M", "W.W", "W.W.W", "W://W.W.W/W", "@W", "W at W", "at", "dot", "U-U D.D",
-    "W-W", "W's", "(W)", "[W]", "W_W", "DDDDDDDDDDDDDDDDDDDDDDDD",
+    "+D", "+DD%", "D,DDD,DDD", "$DD.DD", "H", "T", "K", "M", "W.W", "W.W.W", "W://W.W.W/W", "@W",
+    "W at W", "at", "dot", "U-U D.D", "W-W", "W's", "(W)", "[W]", "W_W", "DDDDDDDDDDDDDDDDDDDDDDDD",
+)
+# The shapes of personal data without the words that announce it, and those words on their own.
+DECOY_FORMATS = (
+    "<thing>~DDDDDDDDDDDDDDDD", "<thing>~DDDDDDDDDDDDDDDD", "<thing>~DDDDDDDDDD", "<thing>~H",
+    "<thing>~DDDDDDDDD", "<thing>~LDDDDDDDD", '<thing> = "H"', "<thing> DDD-D-DD-DDDDDD-D",
+    'W = "H"', "W=T", "W: M", "DDDDDDDDD", "C C", "W. C C", "W is C", "W: C C", "N C C", "N C W",
+    "W <street>", "C <street>", "<secret> W", "<secret> is W", "<name> W", "<name> is W",
+    "<title> W", "<card> W", "<phone> W", "<identity> W",
 )
-LEAD_INS = {"email": "mail", "ip": "IP", "card": "card", "phone": "Tel."}
-PROSE_FORMATS = ("W",) * 8 + ("C", "C", "U")
+JOINTS = (" ", " ", ": ", ": ", " = ", " is ", " number ", " no. ", " #", " number: ", " number is ")
+PROSE_FORMATS = ("W",) * 8 + ("C", "C", "U", "<filler>")
 ENDINGS = ("",) * 14 + (",", ",", ".", ".", ":", ";", "?", "!", "...")
 
 
-def seed_examples(spark: SparkSession, n_rows: int = 1500, seed: int = 0) -> DataFrame:
+def seed_examples(spark: SparkSession, n_rows: int = 5000, seed: int = 0) -> DataFrame:
     """Generated lines of `text` with their true `spans`; the same ones for the same seed."""
     draw = random.Random(seed)
     rows = [_example(draw) for _ in range(n_rows)]
@@ -55,17 +82,19 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     # Some pages trail every word with a burst of symbols.
     is_noisy = draw.random() < 0.15
-    for _ in range(draw.randint(1, 10)):
+    for _ in range(draw.randint(1, 8)):
         chance = draw.random()
-        if chance < 0.15:
+        if chance < 0.25:
             kind = draw.choice(list(PERSONAL_FORMATS))
-            text += draw.choice(("", "", "", f"{LEAD_INS[kind]} ", f"{LEAD_INS[kind]}: "))
-            value = _filled(draw.choice(PERSONAL_FORMATS[kind]), draw)
-            spans.append(Span(kind, len(text), len(text) + len(value)))
+            phrase = _filled(draw.choice(PERSONAL_FORMATS[kind]), draw)
+            before, value, after = re.split("[{}]", phrase) if "{" in phrase else ("", phrase, "")
+            spans.append(Span(kind, len(text + before), len(text + before + value)))
+            text += before + value + after
         else:
-            value = _filled(draw.choice(HARMLESS_FORMATS if chance < 0.35 else PROSE_FORMATS), draw)
+            [formats] = draw.choices((HARMLESS_FORMATS, DECOY_FORMATS, PROSE_FORMATS), (4, 3, 8))
+            text += _filled(draw.choice(formats), draw)
         burst = draw.choice("!#$%&*?~") * draw.randint(2, 3)
-        text += f"{value}{burst if is_noisy else draw.choice(ENDINGS)} "
+        text += f"{burst if is_noisy else draw.choice(ENDINGS)} "
     return text.rstrip(), spans
 
 
@@ -73,14 +102,25 @@ def _filled(form: str, draw: random.Random) -> str:
     def run(alphabet: str, shortest: int, longest: int) -> str:
         return "".join(draw.choices(alphabet, k=draw.randint(shortest, longest)))
 
+    def either_case(text: str) -> str:
+        return draw.choice((text, text, text.upper()))
+
     fillers = {
         "D": lambda: run(string.digits, 1, 1),
+        "N": lambda: run(string.digits, 1, 4),
         "O": lambda: str(draw.randrange(draw.choice((10, 100, 256, 256)))),
         "W": lambda: run(string.ascii_lowercase, 3, 9),
         "C": lambda: run(string.ascii_lowercase, 3, 9).capitalize(),
         "U": lambda: run(string.ascii_uppercase, 3, 9),
+        "L": lambda: run(string.ascii_uppercase, 1, 1),
         "M": lambda: run(string.ascii_lowercase, 2, 6) + run(string.digits, 1, 2),
-        "H": lambda: run(string.digits + "abcdef", 12, 40),
+        "H": lambda: either_case(run(string.digits + "abcdef", 20, 64)),
+        "T": lambda: either_case(run(string.ascii_letters + string.digits * 2, 16, 48)),
         "K": lambda: run(string.ascii_uppercase, 3, 12) + run(string.digits, 1, 4),
+        "~": lambda: draw.choice(JOINTS),
     }
-    return re.sub("[A-Z]", lambda letter: fillers[letter[0]](), form)
+
+    def fill(found: re.Match) -> str:
+        return draw.choice(CUE_WORDS[found[1]]) if found[1] else fillers[found[0]]()
+
+    return re.sub(r"<(\w+)>|[A-Z~]", fill, form)

@@ -1,6 +1,6 @@
 """Patterns against their plain forms, and the random field against trying every labelling.
 
-All addresses and numbers here are made up for the tests.
+All names, addresses, numbers and keys here are made up for the tests.
 """
 
 import re
@@ -22,6 +22,43 @@ from ratingloom.sources.tables import literal_table
 from tests.llm.helpers import column_by_id, table
 
 VALID_CARD = "4111 1111 1111 1111"
+# Sentences that owe nothing to the generator of the training examples, with their true spans.
+WRITTEN_BY_HAND = """
+Please forward the contract to Mrs. «name:Odalys Verbeck» before Friday.
+We thank Dr. «name:Tannhof» and Prof. «name:Ilse Marrow» for their comments.
+Hello, my name is «name:Corwin Plath» and I would like to cancel my plan.
+Patient name: «name:Bea Lindqvist», admitted on 2021-03-04.
+The keys were left with Mr «name:Quill» next door.
+The office moved to «address:221 Fenwick Road» last spring.
+Deliveries go to «address:4500 North Tarragon Avenue», second floor.
+They have lived at «address:7 Plover Lane» since 1998.
+export SERVICE_TOKEN=«secret:zq81Lm0Pv72Xc55Tb9Rr41Ka»
+client = Client(api_key="«secret:00ff11ee22dd33cc44bb55aa66997788»")
+Authorization: Bearer «secret:Qm4x9Zt7Lp2Wv8Hs3Kd6Yn1Bc5Gf0Jr»
+The staging password is «secret:t9Vx2Lq7Mz4Rb8Nc1Hs6», do not share it.
+{"user": "build", "secret": "«secret:a1B2c3D4e5F6g7H8i9J0k1L2»"}
+login: admin, password: «secret:walnut77»
+Their passport number is «identity:X40918273» and it expires in June.
+SSN: «identity:000-12-3456», filed jointly.
+Enter your social security number «identity:000987654» in the first box.
+You can reach the front desk on «phone:(202) 555-0143» until six.
+If it breaks, call «phone:2025550188» and ask for the night shift.
+Fax: «phone:555-0117» (weekdays only)
+I paid with my Visa «card:4000000000000001» but got no receipt.
+It was charged to «card:5100 0000 0000 0009» twice.
+Write to «email:helpdesk [at] example [dot] com» for a new badge.
+The scan came from «ip:203[.]0[.]113[.]9» at about 03:15.
+Your tracking number 1234567890123456 will be active tomorrow.
+Invoice no. 2025550188 is still open, as is order #000987654.
+The bug came in with commit 9fceb02d0ae598e95dc970b74767f19372d61af8 last week.
+checksum = "00ff11ee22dd33cc44bb55aa66997788"
+The key point is that the name of the road has not changed.
+New York and Los Angeles had 12 Grand Prix races between them.
+In 2019 Acme Widgets sold 4,500 units at $19.99 each.
+Serial number X40918273 is printed under the lid.
+Upgrade to version 3.12.1 before 2024-10-01, 12:00.
+A secret garden lies behind the main street, and the card table stands there.
+""".strip().splitlines()
 
 
 def digits(text: str) -> list[int]:
@@ -88,6 +125,31 @@ def test_viterbi_and_the_marginals_agree_with_trying_every_labelling():
     assert moves == pytest.approx(expected_moves)
 
 
+@pytest.mark.parametrize("piece_tokens", [1, 2, 7, 50])
+def test_pieces_of_a_line_are_decoded_like_the_whole(spark, tagger, piece_tokens):
+    lines = [row.text for row in seed_examples(spark, 300, seed=2).collect()]
+    texts = pa.array([" ".join(lines), "", "\n".join(lines[:50]), "1." * 900, "12 " * 700])
+    assert tagger.tag(texts, piece_tokens) == tagger.tag(texts, 10**6)
+
+
+def test_one_long_line_takes_as_few_steps_as_a_piece(spark, tagger):
+    line = " ".join(row.text for row in seed_examples(spark, 3000, seed=3).collect())
+    chains = Chains(pa.array([line]), crf.PIECE_TOKENS)
+    assert len(chains.tokens) > 50 * len(chains.moves())
+    assert tagger.decode(chains) is not None
+
+
+def test_accuracy_on_lines_written_by_hand(tagger):
+    texts, true = [], set()
+    for line in WRITTEN_BY_HAND:
+        while marked := re.search(r"«(\w+):(.*?)»", line):
+            true.add((len(texts), marked[1], marked.start(), marked.start() + len(marked[2])))
+            line = line.replace(marked[0], marked[2], 1)
+        texts.append(line)
+    found = {(at, *span) for at, spans in enumerate(tagger.tag(pa.array(texts))) for span in spans}
+    assert len(found & true) >= 0.9 * max(len(found), len(true))
+
+
 def test_held_out_accuracy(spark, tagger):
     examples = seed_examples(spark, 1000, seed=1).collect()
     tagged = tagger.tag(pa.array([row.text for row in examples]))
@@ -123,14 +185,16 @@ def test_any_labelled_table_can_train_the_field(spark):
     assert fit_tagger(examples.limit(0)).tag(texts) == [[], []]
 
 
-def test_the_corpus_gains_its_mistyped_cards_and_little_else(spark, medium_dir):
-    texts, n_added = column_by_id(medium_dir, "documents", "text"), 0
+def test_the_corpus_gains_its_secrets_and_mistyped_cards_and_nothing_else(spark, medium_dir):
+    texts, n_cards, n_keys = column_by_id(medium_dir, "documents", "text"), 0, 0
     for row in personal_data_spans(spark, medium_dir).collect():
         text = texts[row.doc_id]
         strict = [":".join(map(str, span)) for span in plain_spans(text)]
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in strict) for kind in PLAIN]
         assert row.base_sha256 == sha256(",".join(strict).encode()).hexdigest()
         cards = {"card:{}:{}".format(*card.span()) for card in re.finditer(r"\b\d{16}\b", text)}
-        assert set(filter(None, row.spans.split(","))) == cards.union(strict)
-        n_added += len(cards.difference(strict))
-    assert n_added > 10
+        keys = {"secret:{}:{}".format(*key.span(1)) for key in re.finditer(r'= "(\w{40})"', text)}
+        assert set(filter(None, row.spans.split(","))) == cards.union(strict, keys)
+        assert row.n_spans == len(cards.union(strict, keys))
+        n_cards, n_keys = n_cards + len(cards.difference(strict)), n_keys + len(keys)
+    assert min(n_cards, n_keys) > 10
