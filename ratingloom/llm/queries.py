@@ -28,15 +28,16 @@ from ratingloom.operators.sizing import materialize
 TARGET_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_ABOVE = 0.5
+ABUSE_KINDS = 3
 # The steps per unit in which embeddings are quantized for searching and for compressing.
 SEARCH_STEPS = 256
 COMPRESSION_STEPS = 1024
 
 
 def toxicity_chain(corpus: Corpus) -> ClassifierChain:
-    """The chain that the corpus's labels train: is a text junk, and then, is it toxic?"""
-    labels = corpus.read("labels").withColumn("junk", 1 - F.col("quality"))
-    return fit_chain(corpus.read("documents"), labels, ["junk", "toxic"])
+    """The chain that the corpus's labels train: the kinds of abuse in turn, and then `toxic`."""
+    documents, labels = corpus.read("documents"), corpus.read("labels")
+    return fit_chain(documents, labels, ["toxic"], n_kinds=ABUSE_KINDS)
 
 
 def domain_classifier(corpus: Corpus) -> DomainClassifier:
@@ -93,10 +94,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its probability of being toxic, and flag those above one half."""
+    """Give each document the probability of every category, and flag the likely toxic ones."""
     corpus = Corpus(spark, data_dir)
     scores = toxicity_chain(corpus).score(corpus.read("documents"))
-    return scores.select("doc_id", "p_toxic", (F.col("p_toxic") > TOXIC_ABOVE).alias("toxic"))
+    is_toxic = (F.col("p_toxic") > TOXIC_ABOVE).alias("toxic")
+    return scores.select("doc_id", "p_toxic", is_toxic, *scores.columns[1:-1])
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +118,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, KINDS),
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

@@ -6,16 +6,20 @@ the earlier ones, and so trusts them only as far as they deserve on unseen text.
 
 Cues are words, word stems and runs of symbols. They count by occurrence, not by share, so a few
 insults are not diluted by a long text.
+
+Where the labels say only whether a text is toxic, finer categories are derived from them: cues that
+occur together in toxic texts make up one kind of abuse, and each kind becomes a link of the chain.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from ratingloom.llm.batches import (
@@ -48,6 +52,7 @@ LEAST_EVIDENCE = 10.83
 L1_PENALTY = 0.5
 L2_PENALTY = 0.01
 N_STEPS = 200
+GROUPING_ROUNDS = 20
 
 
 class _Evidence(NamedTuple):
@@ -66,6 +71,11 @@ class _Evidence(NamedTuple):
         """The evidence for the next model of the chain."""
         return self._replace(dense=np.column_stack([self.dense, probabilities]))
 
+    def among(self, allowed: np.ndarray) -> "_Evidence":
+        """The evidence of the cues that a mask allows."""
+        seen = allowed[self.cues]
+        return self._replace(rows=self.rows[seen], cues=self.cues[seen])
+
     def predict(self, weights: np.ndarray) -> np.ndarray:
         """Probabilities under weights for the cues, followed by weights for the dense numbers."""
         odds = self.dense @ weights[-self.dense.shape[1] :]
@@ -133,14 +143,18 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_labelled: int = MAX_LABELLED,
-    max_cues: int = 2048,
     n_folds: int = 5,
+    n_kinds: int = 0,
 ) -> ClassifierChain:
     """Fit a chain to the 0/1 columns `categories` of `labels`, in that order.
 
-    At most `max_labelled` labelled documents are used. Spark counts their features and picks up
-    to `max_cues` per category; only which of those each document holds comes to the fitting
-    process. A null label leaves its row out for that category alone. Equal texts share a fold.
+    Before the last category come `n_kinds` derived ones, `kind_1` and so on: a text that has the
+    last category also has each kind of which it holds a cue.
+
+    At most `max_labelled` labelled documents are used. Spark counts their features and finds all
+    significant cues; only which of those each document holds comes to the fitting process. The cues
+    behind an out-of-fold prediction are chosen without that fold. A null label leaves its row out
+    for that category alone. Equal texts share a fold.
     """
     names = [f"label_{at}" for at in range(len(categories))]
     flags = [labels[category].cast("double").alias(n) for category, n in zip(categories, names)]
@@ -148,30 +162,57 @@ def fit_chain(
     with scratch_scope(documents.sparkSession):
         # Copies would make the chance words of one toxic text look like cues.
         distinct = labelled_sample(documents, named, max_labelled).drop("doc_id").distinct()
-        sample = materialize(distinct).df
-        cues = _choose_cues(sample, names, max_cues)
-        table = _with_cues(sample.withColumn("fold", random_group("text", n_folds)), cues)
+        folded = distinct.withColumn("fold", random_group("text", n_folds))
+        sample = materialize(folded.sortWithinPartitions("fold")).df
+        cues, allowed = _choose_cues(sample, names, n_folds)
+        table = _with_cues(sample, cues)
 
     held = table["cues"].combine_chunks()
     rows, found = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
     evidence = _Evidence.of(rows, found, table["n_bytes"].to_numpy())
+    *truths, last = (table[name].to_numpy() for name in names)
+    truths += _derive_kinds(evidence.among(allowed[-1]), last, len(cues), n_kinds)
     folds, weights = table["fold"].to_numpy(), []
-    for name in names:
-        truth = table[name].to_numpy()
-        weights.append(evidence.fit(truth, len(cues)))
-        if name != names[-1]:
-            evidence = evidence.fed(_out_of_fold(evidence, truth, folds, len(cues)))
-    return ClassifierChain(tuple(categories), cues, weights)
+    for truth in truths:
+        weights.append(evidence.among(allowed[-1]).fit(truth, len(cues)))
+        evidence = evidence.fed(_out_of_fold(evidence, truth, folds, allowed))
+    weights.append(evidence.among(allowed[-1]).fit(last, len(cues)))
+    kinds = [f"kind_{number}" for number in range(1, n_kinds + 1)]
+    return ClassifierChain((*categories[:-1], *kinds, categories[-1]), cues, weights)
+
+
+def _derive_kinds(
+    evidence: _Evidence, truth: np.ndarray, n_cues: int, n_kinds: int
+) -> list[np.ndarray]:
+    """Labels for kinds of one category, by spherical k-means on the cues of its texts."""
+    in_favour = truth[evidence.rows] == 1
+    rows, cues = evidence.rows[in_favour], evidence.cues[in_favour]
+    if not n_kinds or not len(rows):
+        return [truth * 0] * n_kinds
+    # A cue weighs as much as it is confined to the category.
+    weights = np.bincount(cues, minlength=n_cues)[cues] / np.bincount(evidence.cues)[cues]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+    kinds = np.cumsum(truth == 1) % n_kinds
+    for _ in range(GROUPING_ROUNDS):
+        centres = np.bincount(kinds[rows] * n_cues + cues, weights, n_kinds * n_cues)
+        centres = centres.reshape(n_kinds, n_cues)
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        fits = [np.bincount(rows, centre[cues] * weights, len(truth)) for centre in centres]
+        kinds = np.argmax(fits, axis=0)
+    shown = np.zeros((n_kinds, len(truth)))
+    shown[centres.argmax(axis=0)[cues], rows] = 1
+    return list(shown * truth)
 
 
 def _out_of_fold(
-    evidence: _Evidence, truth: np.ndarray, folds: np.ndarray, n_cues: int
+    evidence: _Evidence, truth: np.ndarray, folds: np.ndarray, allowed: np.ndarray
 ) -> np.ndarray:
-    """Each row's probability under a model that was fitted without the labels of its fold."""
+    """Each row's probability under a model that owes neither cues nor weights to its fold."""
     predictions = np.zeros(len(truth))
     for fold in np.unique(folds):
-        weights = evidence.fit(np.where(folds == fold, np.nan, truth), n_cues)
-        predictions[folds == fold] = evidence.predict(weights)[folds == fold]
+        own = evidence.among(allowed[fold])
+        weights = own.fit(np.where(folds == fold, np.nan, truth), allowed.shape[1])
+        predictions[folds == fold] = own.predict(weights)[folds == fold]
     return predictions
 
 
@@ -199,44 +240,67 @@ def _find_cues(column: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.divmod(pairs[ranges(0, np.diff(run_offsets(pairs))) < SATURATION], 1 << 32)
 
 
-def _choose_cues(sample: DataFrame, names: Sequence[str], max_cues: int) -> np.ndarray:
-    """The features that most clearly speak for each category, by the G test."""
+def _choose_cues(
+    sample: DataFrame, names: Sequence[str], n_folds: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that speak for some category by the G test, and masks over them.
+
+    Mask `f` allows those that are significant without fold `f`, and the last those on all folds.
+    """
     cells = {f"{name}_is_{value}": (name, value) for name in names for value in (0, 1)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, hashes = _features(batch["text"])
-            features, places = np.unique(hashes, return_inverse=True)
-            places, rows = np.divmod(sorted_distinct(places << 32 | rows), 1 << 32)
-            starts, columns = run_offsets(places)[:-1], {"feature": features.view(np.int64)}
-            for cell, (name, value) in cells.items():
-                is_in_cell = batch[name].to_numpy(zero_copy_only=False) == value
-                columns[cell] = np.add.reduceat(is_in_cell[rows], starts, dtype=np.int32)
-            yield pa.record_batch(columns)
-
-    schema = ", ".join(["feature bigint", *(f"{cell} int" for cell in cells)])
-    summed = sample.mapInArrow(count, schema).groupBy("feature").sum(*cells).toDF("feature", *cells)
-    counts = materialize(summed.where(F.greatest(*cells) > 1)).df
-    sizes = sample.agg(*(F.count_if(F.col(n) == v).alias(c) for c, (n, v) in cells.items())).first()
-    cues = []
-    for name in names:
-        yes, no = f"{name}_is_1", f"{name}_is_0"
-        if sizes[yes] and sizes[no]:
-            evidence = _g_statistic(F.col(yes), F.col(no), sizes[yes], sizes[no])
-            in_favour = F.col(yes) / sizes[yes] > F.col(no) / sizes[no]
-            telling = counts.where(in_favour & (evidence >= LEAST_EVIDENCE))
-            best = telling.orderBy(evidence.desc(), "feature").limit(max_cues)
-            cues += [row.feature for row in best.collect()]
-    return sorted_distinct(np.array(cues, np.int64).view(np.uint64))
-
-
-def _g_statistic(yes: Column, no: Column, all_yes: int, all_no: int) -> Column:
-    """Twice the log likelihood that knowing whether a text holds a feature adds to its label."""
-
-    def fit(a: Column, b: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / (a + b))).otherwise(0.0) for n in (a, b))
-
-    return 2 * (fit(yes, no) + fit(all_yes - yes, all_no - no) - fit(F.lit(all_yes), F.lit(all_no)))
+            for first, end in pairwise(run_offsets(batch["fold"].to_numpy())):
+                yield _count_features(batch.slice(first, end - first), cells)
+
+    def without_each_fold(rows: GroupedData) -> DataFrame:
+        totals = [
+            F.expr(f"coalesce(sum({cell}) FILTER (WHERE fold <> {fold}), 0) AS {cell}_{fold}")
+            for cell in cells
+            for fold in range(n_folds + 1)
+        ]
+        return rows.agg(*totals)
+
+    flags = [f"int({name} = {value}) AS {cell}" for cell, (name, value) in cells.items()]
+    sizes = without_each_fold(sample.selectExpr("fold", *flags).groupBy()).first()
+    schema = ", ".join(["feature bigint", "fold int", *(f"{cell} int" for cell in cells)])
+    by_feature = sample.mapInArrow(count, schema).repartition("feature").groupBy("feature")
+    masks = [
+        " OR ".join(_is_telling(f"{name}_is_1_{fold}", f"{name}_is_0_{fold}", sizes) for name in names)
+        for fold in range(n_folds + 1)
+    ]
+    judged = without_each_fold(by_feature).selectExpr("feature", f"array({', '.join(masks)}) AS masks")
+    chosen = judged.where(F.array_contains("masks", True)).toArrow()
+    allowed = np.array(pc.list_flatten(chosen["masks"]), bool).reshape(-1, n_folds + 1)
+    cues = chosen["feature"].to_numpy().view(np.uint64)
+    return np.sort(cues), allowed[np.argsort(cues)].T
+
+
+def _count_features(batch: pa.RecordBatch, cells: Mapping[str, tuple[str, int]]) -> pa.RecordBatch:
+    """For the texts of one fold: how many with each label and value hold each feature."""
+    rows, hashes = _features(batch["text"])
+    features, places = np.unique(hashes, return_inverse=True)
+    places, rows = np.divmod(sorted_distinct(places << 32 | rows), 1 << 32)
+    columns = {"feature": features.view(np.int64), "fold": pa.repeat(batch["fold"][0], len(features))}
+    for cell, (name, value) in cells.items():
+        is_in_cell = batch[name].to_numpy(zero_copy_only=False) == value
+        columns[cell] = np.add.reduceat(is_in_cell[rows], run_offsets(places)[:-1], dtype=np.int32)
+    return pa.record_batch(columns)
+
+
+def _is_telling(yes: str, no: str, sizes: Row) -> str:
+    """SQL: whether two counts of texts, with and without a label, speak clearly for the label."""
+
+    def fit(a: object, b: object) -> str:
+        return " + ".join(f"if({n} > 0, {n} * ln({n} / ({a} + {b})), 0)" for n in (a, b))
+
+    if not sizes[yes] or not sizes[no]:
+        return "false"
+    rest = fit(f"({sizes[yes]} - {yes})", f"({sizes[no]} - {no})")
+    g_statistic = f"2 * ({fit(yes, no)} + {rest} - ({fit(sizes[yes], sizes[no])}))"
+    in_favour = f"{yes} > 1 AND {yes} * {sizes[no]} > {no} * {sizes[yes]}"
+    return f"({in_favour} AND {g_statistic} >= {LEAST_EVIDENCE})"
 
 
 def _with_cues(sample: DataFrame, cues: np.ndarray) -> pa.Table:

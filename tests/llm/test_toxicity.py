@@ -1,16 +1,21 @@
 """The classifier chain by held-out accuracy, and by what one link hands to the next."""
 
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from ratingloom.llm import toxicity
 from ratingloom.llm.corpus import Corpus, labelled_sample
+from ratingloom.llm.queries import ABUSE_KINDS
 from ratingloom.llm.toxicity import fit_chain
 from ratingloom.sources.tables import literal_table
-from tests.helpers import rows_of
-from tests.llm.helpers import table
+from tests.helpers import assert_same_rows, rows_of
+from tests.llm.helpers import column_by_id, table
 from tests.llm.odd_corpus import prose
 
 # Made-up stand-ins for abusive words.
@@ -31,6 +36,33 @@ def chain(spark):
     return fit_chain(table(spark, "documents", documents), named, ["insult", "text", "toxic"])
 
 
+@pytest.fixture(scope="module")
+def corpus_chain(spark, large_dir):
+    documents, labels = (Corpus(spark, large_dir).read(name) for name in ("documents", "labels"))
+    return fit_chain(documents, labels.where("doc_id % 4 > 0"), ["toxic"], n_kinds=ABUSE_KINDS)
+
+
+def split_mix(value: int) -> int:
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_hash(run: bytes) -> int:
+    chunks = {at: int.from_bytes(run[at : at + 8], "little") for at in range(0, len(run), 8)}
+    return (sum(split_mix(split_mix(own) + at) for at, own in chunks.items()) + len(run)) % 2**64
+
+
+def plain_features(text: str) -> list[int]:
+    lower = text.lower().encode()
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", lower)
+    symbols = re.findall(rb"[^a-z0-9\x80-\xff\s]+", lower)
+    stems = [word[:n] for word in words for n in range(4, 9) if len(word) > n]
+    stem_hashes = [split_mix(int.from_bytes(stem, "little")) for stem in stems]
+    return [*map(plain_hash, words + symbols), *stem_hashes]
+
+
 def test_categories_of_unseen_and_odd_texts(spark, chain):
     long = prose(-1, 60_000)
     rows = [(1, "a ZULPERY one"), (2, f"{THREAT}!"), (3, long)]
@@ -55,17 +87,49 @@ def test_out_of_fold_predictions_cannot_memorize():
     own_cue = np.arange(40).repeat(3)
     evidence = toxicity._Evidence.of(own_cue, own_cue, np.zeros(40))
     assert np.abs(evidence.predict(evidence.fit(truth, 40)) - truth).max() < 0.3
-    assert toxicity._out_of_fold(evidence, truth, folds, 40) == pytest.approx(0.5, abs=0.1)
+    predictions = toxicity._out_of_fold(evidence, truth, folds, np.ones((5, 40), bool))
+    assert predictions == pytest.approx(0.5, abs=0.1)
+
+
+def test_a_fold_has_no_say_in_its_own_cues(spark):
+    rows = [(float(at < 20), at % 2, "zap" if at < 20 and at % 2 else "") for at in range(200)]
+    sample = literal_table(spark, rows, "label double, fold int, text string")
+    cues, allowed = toxicity._choose_cues(sample, ["label"], 2)
+    assert cues.tolist() == [plain_hash(b"zap")] and allowed.tolist() == [[True], [False], [True]]
 
 
-def test_held_out_accuracy_on_the_corpus(spark, large_dir):
-    corpus = Corpus(spark, large_dir)
-    documents, labels = corpus.read("documents"), corpus.read("labels")
-    train = labels.where("doc_id % 4 > 0").selectExpr("*", "1 - quality AS junk")
-    scores = fit_chain(documents, train, ["junk", "toxic"]).score(documents.where("doc_id % 4 = 0"))
-    rows = scores.join(labels, "doc_id").toPandas()
+def test_held_out_accuracy_on_the_corpus(spark, large_dir, corpus_chain):
+    documents, labels = (Corpus(spark, large_dir).read(name) for name in ("documents", "labels"))
+    rows = corpus_chain.score(documents.where("doc_id % 4 = 0")).join(labels, "doc_id").toPandas()
     flagged = (rows.p_toxic > 0.5).groupby(rows.toxic).mean()
     assert flagged[1] > 0.88 and flagged[0] < 0.01
+    kinds = rows.loc[rows.toxic == 1, ["p_kind_1", "p_kind_2", "p_kind_3"]] > 0.5
+    assert kinds.mean().between(0.05, 0.7).all()
+
+
+def test_the_corpus_verdict_rests_on_the_earlier_links(spark, large_dir, corpus_chain):
+    assert corpus_chain.categories == ("kind_1", "kind_2", "kind_3", "toxic")
+    *earlier, last = corpus_chain.weights
+    assert np.count_nonzero(last[-3:] > 1) >= 2
+    cut_off = replace(corpus_chain, weights=[*earlier, np.append(last[:-3], np.zeros(3))])
+    documents = Corpus(spark, large_dir).read("documents")
+    whole, cut = (c.score(documents).where("p_toxic > 0.5").count() for c in (corpus_chain, cut_off))
+    assert cut < 0.9 * whole
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_corpus_dir"])
+def test_probabilities_equal_a_plain_forward_pass(request, spark, corpus_chain, folder):
+    data_dir = request.getfixturevalue(folder)
+    numbers, expected = {cue: at for at, cue in enumerate(corpus_chain.cues.tolist())}, []
+    for doc_id, text in column_by_id(data_dir, "documents", "text").items():
+        held = Counter(numbers[own] for own in plain_features(text or "") if own in numbers)
+        n_bytes = len((text or "").encode())
+        dense = [1.0, n_bytes / (n_bytes + 2000)]
+        for weights in corpus_chain.weights:
+            odds = sum(weights[at] * min(n, 3) for at, n in held.items())
+            dense.append(1 / (1 + math.exp(-odds - weights[len(numbers) :] @ dense)))
+        expected.append((doc_id, *dense[2:]))
+    assert_same_rows(corpus_chain.score(Corpus(spark, data_dir).read("documents")), expected)
 
 
 def test_the_labelled_sample_is_bounded_and_repeatable(spark, medium_dir):
