@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingloom.operators.lookup import lookup
+from ratingloom.operators.sizing import materialize
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -60,9 +63,23 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     return found.groupBy(*labels.columns).agg(F.max("text").alias("text"))
 
 
+def whole_rows(documents: DataFrame) -> DataFrame:
+    """The `doc_id` of every row that has one, and the whole `row`, safe from clashing names."""
+    return documents.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+
+
 def only(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each document whose `doc_id` is in `kept`."""
-    version = F.xxhash64("text").alias("version")
-    rows = documents.select("doc_id", version, F.struct("*").alias("row"))
-    found = rows.join(kept.select("doc_id"), "doc_id", "left_semi")
-    return found.groupBy("doc_id").agg(F.max_by("row", "version").alias("row")).select("row.*")
+    """One row, with all its columns, for each document whose `doc_id` is in `kept`.
+
+    The ids that go or repeat are looked up. While they fit a broadcast, no other text is shuffled.
+    """
+    rows = whole_rows(documents)
+    ids = rows.selectExpr("doc_id", "1 AS n", "false AS stays")
+    ids = ids.union(kept.selectExpr("doc_id", "0", "true"))
+    counted = ids.groupBy("doc_id").agg(F.sum("n").alias("n"), F.bool_or("stays").alias("stays"))
+    unusual = materialize(counted.where("n > 1 OR NOT stays"), n_repeated=F.count_if("stays"))
+    found = lookup(rows, unusual.select("doc_id"), "doc_id", "left_anti")
+    if unusual.totals["n_repeated"]:
+        repeated = lookup(rows, unusual, "doc_id", "inner").where("stays").groupBy("doc_id")
+        found = found.union(repeated.agg(F.max_by("row", F.xxhash64("row.text"))))
+    return found.select("row.*")

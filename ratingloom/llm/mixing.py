@@ -5,7 +5,6 @@ posterior over the domains, and its tokens count towards each domain in that pro
 document then gets a sampling rate such that the expected tokens per domain meet the targets.
 """
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,13 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.llm.corpus import MAX_LABELLED, labelled_sample, texts, uniform
+from ratingloom.llm.corpus import MAX_LABELLED, labelled_sample, texts, uniform, whole_rows
 from ratingloom.llm.shares import softmax, sums, vector
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize
 
-log = logging.getLogger(__name__)
-
 WORD_BUCKETS = 1 << 16
 SMOOTHING = 0.1
 # A default budget asks this share of what the scarcest domain could give, because some of that
@@ -77,14 +74,14 @@ class DomainClassifier:
 class Mixture:
     """Fitted `rates`, and per domain the tokens that were asked for and that can be expected.
 
-    `rates` has `doc_id`, `n_tokens`, `posterior` and `rate`. The fit is `converged` unless it ran
-    out of steps; targets that no rates can meet leave a gap even then.
+    `rates` has `doc_id`, `n_tokens`, `posterior` and `rate`. The descent took `n_steps` to
+    settle; targets that no rates can meet leave a gap even then.
     """
 
     rates: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
-    converged: bool
+    n_steps: int
 
     def draw(self, seed: int = 0) -> DataFrame:
         """Add `copies`: the rate, rounded up or down at random so that it is met on average."""
@@ -92,9 +89,13 @@ class Mixture:
 
     def sample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """The rows of `documents`, with all their columns, each as often as it is drawn."""
-        drawn = self.draw(seed).where("copies > 0").select("doc_id", "copies")
-        rows = documents.select("doc_id", F.struct("*").alias("row")).join(drawn, "doc_id")
-        return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        rows = whole_rows(documents)
+        drawn = rows.select("doc_id").distinct().join(self.draw(seed), "doc_id", "left")
+        copies = drawn.selectExpr("doc_id", "coalesce(copies, 0) AS copies")
+        # Only the documents that are not drawn exactly once are looked up, so texts rarely move.
+        counted = lookup(rows, materialize(copies.where("copies <> 1")), "doc_id")
+        repeats = F.array_repeat(F.lit(0), F.expr("int(coalesce(copies, 1))"))
+        return counted.select("row", F.explode(repeats)).select("row.*")
 
 
 def fit_mixture(
@@ -104,36 +105,38 @@ def fit_mixture(
     budget: float | None = None,
     max_rate: float = 1.0,
     tolerance: float = 1e-4,
-    max_steps: int = 200,
 ) -> Mixture:
     """Find rates in [0, `max_rate`] whose expected tokens per domain are `budget` times `shares`.
 
     The squared gaps, each divided by its domain's tokens, are minimized by projected gradient
     descent. A step is one aggregation over all documents, and only a total per domain leaves the
-    executors. The descent ends when no total moves by more than `tolerance` times the budget.
+    executors. The descent goes on until no total moves by more than `tolerance` times the budget.
 
     Shares are rescaled to sum to 1 over the domains that the classifier knows, and are equal by
-    default. The default budget is about the most that `max_rate` allows. If no known domain has
-    a share, there is nothing to balance and every rate is 1, or `max_rate` if that is lower.
+    default. The default budget is about the most that `max_rate` allows. Shares that give none
+    of the known domains anything are refused. Without known domains or without tokens, there is
+    nothing to balance and every rate is 1, or `max_rate` if that is lower.
 
     A null or wordless text has no tokens, the prior as its posterior, and the rate that goes with
     that. Long texts count whole. Rows that share an id are one document with one rate, and equal
     posteriors get equal rates. Rows without an id are left out; no rows give no rows.
     Other columns are ignored.
     """
-    if min(max_rate, budget or 0, *(shares or {}).values()) < 0:
-        raise ValueError("shares, budget and max_rate cannot be negative")
+    if min(max_rate, budget or 0, *(shares or {}).values()) < 0 or tolerance <= 0:
+        raise ValueError("shares, budget and max_rate cannot be negative, nor the tolerance zero")
     domains = classifier.domains
+    wanted = [shares.get(domain, 0.0) if shares else 1.0 for domain in domains]
+    if domains and not any(wanted):
+        raise ValueError(f"the shares {dict(shares)} name none of the domains {domains}")
     tokens = sums("posterior", len(domains), F.col("n_tokens") * F.col("rate"))
     rates = materialize(classifier.posteriors(documents).withColumn("rate", F.lit(1.0))).df
     supply = rates.agg(tokens, F.count("*")).first()[0]
-    wanted = [shares.get(domain, 0.0) if shares else 1.0 for domain in domains]
     start = min(1.0, max_rate)
     rates, expected = rates.withColumn("rate", F.lit(start)), [start * n for n in supply]
     targets = _targets(wanted, supply, budget, max_rate) or expected
 
     converged, step = targets == expected, 0
-    while not converged and step < max_steps:
+    while not converged:
         step += 1
         # Scaled by the tokens of document and domain, the gradient has a Lipschitz constant of 1.
         gaps = [(e - t) / n if n else 0.0 for e, t, n in zip(expected, targets, supply)]
@@ -145,9 +148,7 @@ def fit_mixture(
         earlier, expected = expected, rates.agg(tokens).first()[0]
         moved = max(abs(now - before) for now, before in zip(expected, earlier))
         converged = moved <= tolerance * max(sum(targets), 1.0)
-    if not converged:
-        log.warning("the mixture had not settled after %d steps", max_steps)
-    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)), converged)
+    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)), step)
 
 
 def _targets(

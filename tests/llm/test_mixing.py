@@ -1,11 +1,15 @@
 """Rates bring the expected tokens of each domain to its target, without Python on executors."""
 
+import re
+from itertools import chain
+
 import numpy as np
 import pytest
 
 from ratingloom.llm.mixing import DomainClassifier, fit_mixture
 from ratingloom.llm.queries import TARGET_SHARES, mixing_rates
 from ratingloom.sources.tables import literal_table
+from tests.helpers import assert_same_rows
 from tests.llm.helpers import column_by_id, table
 
 PURE = [(0, "sun " * 40), (1, "sun " * 30), (2, "rain " * 70), (3, "snow " * 70)]
@@ -29,7 +33,7 @@ def test_soft_members_meet_the_targets(documents, classifier):
     shares = {"cold": 1, "dry": 2, "wet": 1, "unknown": 5}
     mixture = fit_mixture(documents, classifier, shares, budget=1000, max_rate=10)
     rows = mixture.draw().toPandas().set_index("doc_id").sort_index()
-    assert mixture.converged and mixture.targets == {"cold": 250, "dry": 500, "wet": 250}
+    assert mixture.n_steps > 1 and mixture.targets == {"cold": 250, "dry": 500, "wet": 250}
     expected = (rows.rate * rows.n_tokens) @ np.stack(rows.posterior)
     assert expected == pytest.approx([250, 500, 250], rel=0.01)
     assert expected == pytest.approx(list(mixture.expected.values()))
@@ -48,7 +52,42 @@ def test_a_target_out_of_reach_leaves_a_reported_gap(documents, classifier):
     rates = dict(mixture.rates.select("doc_id", "rate").collect())
     assert rates[3] == 1 and rates[7] == pytest.approx(0, abs=1e-3)
     assert mixture.expected["cold"] < 100 < mixture.targets["cold"]
-    assert not fit_mixture(documents, classifier, max_steps=1).converged
+
+
+def test_shares_that_name_no_domain_are_refused(documents, classifier):
+    with pytest.raises(ValueError, match="name none of the domains"):
+        fit_mixture(documents, classifier, {"Dry": 1, "wet": 0})
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_corpus_dir"])
+def test_the_query_equals_plain_bayes_and_a_dense_descent(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    texts, languages = (column_by_id(data_dir, "documents", name) for name in ("text", "lang"))
+    words = [re.findall(r"\S+", (text or "").lower(), re.ASCII) for text in texts.values()]
+    vocabulary = literal_table(spark, [[word] for word in set(chain(*words))], "word string")
+    buckets = dict(vocabulary.selectExpr("word", "pmod(hash(word), 65536)").collect())
+    counts = np.array([np.bincount([buckets[w] for w in own], minlength=65536) for own in words])
+
+    labelled = column_by_id(data_dir, "labels", "toxic")
+    known = [languages[at] if at in labelled else None for at in texts]
+    domains = sorted(set(known) - {None})
+    member = np.array([[own == domain for own in known] for domain in domains], float)
+    seen = member @ counts
+    weights = np.log((seen + 0.1) / (seen + 0.1).sum(axis=1, keepdims=True)) * seen.any(axis=0)
+    n_tokens = counts.sum(axis=1)
+    scores = np.log(member.sum(axis=1)) + counts @ weights.T / np.sqrt(n_tokens.clip(1))[:, None]
+    posterior = np.exp(scores - scores.max(axis=1, keepdims=True))
+    posterior /= posterior.sum(axis=1, keepdims=True)
+
+    supply, shares = n_tokens @ posterior, np.array([TARGET_SHARES[own] for own in domains])
+    targets, rates, moved = 0.95 * min(supply / shares) * shares, np.ones(len(texts)), np.inf
+    while moved > 1e-4 * targets.sum():
+        before = rates * n_tokens @ posterior
+        rates = (rates - posterior @ ((before - targets) / supply)).clip(0, 1)
+        moved = np.abs(rates * n_tokens @ posterior - before).max()
+    expected = zip(texts, n_tokens.tolist(), posterior.max(axis=1).tolist(), rates.tolist())
+    found = mixing_rates(spark, data_dir).select("doc_id", "n_tokens", "confidence", "rate")
+    assert_same_rows(found, expected, 1e-6)
 
 
 def test_only_built_in_functions_run(documents, classifier, capsys):
