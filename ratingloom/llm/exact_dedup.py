@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ratingloom.llm.batches import arrow_schema
 from ratingloom.llm.corpus import texts
 from ratingloom.llm.spread import dealt, spread_join, tidy
-from ratingloom.operators.sizing import materialize
+from ratingloom.operators.lookup import lookup
+from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.sources.commits import APPEND, CommitFolder
 from ratingloom.sources.files import scratch_folder, scratch_scope
 from ratingloom.sources.tables import literal_table
@@ -222,34 +223,30 @@ class TextIndex:
         makes up much of the corpus reaches its owner only once per `bucket_bytes` of input.
         """
         schema, limit = arrow_schema(ENTRY), self.bucket_bytes
-        shift = self.hash_bits - directory.depth
-        owner_of_slot = np.searchsorted(owned, directory.slots).astype(np.int32)
-        # Four bytes per slot and per bucket: some 30 MB for 100 TB of distinct text.
-        routes = self.spark.sparkContext.broadcast((owner_of_slot, np.array(owned, np.int32)))
 
-        def addressed(batch: pa.RecordBatch) -> pa.RecordBatch:
-            owners = routes.value[0][batch["text_hash"].to_numpy() >> shift]
-            return batch.append_column("owner", pa.array(owners))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chains = _Chains(schema)
             for batch in batches:
                 chains.add(batch)
                 if chains.n_bytes > limit:
-                    yield addressed(chains.drain())
-            yield addressed(chains.drain())
+                    yield chains.drain()
+            yield chains.drain()
 
-        def own(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
+        def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chains = _Chains(schema)
             for batch in batches:
                 chains.add(batch)
+                bucket = batch["bucket"][0]
             merged = chains.drain()
-            bucket = routes.value[1][key[0].as_py()]
-            yield merged.append_column("bucket", pa.array(np.full(len(merged), bucket)))
-
-        routed = entries.mapInArrow(route, f"{ENTRY}, owner int")
+            yield merged.append_column("bucket", pa.repeat(bucket, len(merged)))
+
+        slots = np.flatnonzero(np.isin(directory.slots, owned))
+        buckets = directory.slots[slots].astype(np.int32)
+        owners = np.searchsorted(owned, buckets).astype(np.int32)
+        routes = pa.table({"slot": slots, "bucket": buckets, "owner": owners})
+        routes = Sized.of_numbers(self.spark.createDataFrame(routes), len(slots), 3)
+        slot = F.shiftright("text_hash", self.hash_bits - directory.depth)
+        routed = lookup(entries.mapInArrow(combine, ENTRY).withColumn("slot", slot), routes, "slot")
         return dealt(routed, "owner", len(owned)).applyInArrow(own, f"{ENTRY}, bucket int")
 
 
