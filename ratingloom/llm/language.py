@@ -23,10 +23,10 @@ from ratingloom.llm.markup import address_levels, declared_language, visible_tex
 from ratingloom.llm.shares import likeliest, normalized, softmax, sums, vector
 from ratingloom.llm.spread import spread_join, tidy
 from ratingloom.operators.sizing import materialize
+from ratingloom.session import BROADCAST_BYTES, broadcast_limit
 
 TRIGRAM_BITS = 16
-# This keeps a model within 64 MiB.
-MAX_LANGUAGES = 256
+LANGUAGE_BYTES = 4 << TRIGRAM_BITS
 LETTERS_ONLY = byte_table(lambda byte: byte[0] if byte.isalpha() or not byte.isascii() else 0)
 TRIGRAM_SMOOTHING = 0.1
 # Trigrams overlap and repeat, so their log likelihood is scaled down to an honest confidence.
@@ -56,15 +56,17 @@ class TrigramModel:
     def fit(cls, documents: DataFrame, max_labelled: int = MAX_LABELLED) -> "TrigramModel":
         """Learn from at most `max_labelled` documents whose `lang` is set.
 
-        Without any, the model knows the single language 'und'.
+        Without any, the model knows the single language 'und'. Every task gets the whole model,
+        256 KiB per language, so one that exceeds the session's broadcast limit is refused.
         """
         labels = documents.select("doc_id", F.lower("lang").alias("lang")).dropna()
         sample = labelled_sample(documents, labels, max_labelled)
         partial = sample.mapInArrow(_count_trigrams, "lang string, trigram int, n bigint")
         counted = materialize(partial.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))).df
         languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages are more than a model can hold")
+        n_bytes = len(languages) * LANGUAGE_BYTES
+        if n_bytes > broadcast_limit(documents.sparkSession):
+            raise ValueError(f"{len(languages)} languages need {BROADCAST_BYTES} to be {n_bytes}")
         counts = np.full((len(languages) or 1, 1 << TRIGRAM_BITS), TRIGRAM_SMOOTHING)
         table = counted.toArrow()
         rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()

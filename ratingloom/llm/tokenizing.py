@@ -1,18 +1,24 @@
-"""Turning texts into the token ids that a Hugging Face `tokenizers` file defines."""
+"""Turning texts into the token ids that a Hugging Face `tokenizers` file defines.
+
+The packages `tokenizers` and `tiktoken` are imported where they are used, so that the other corpus
+operators work without them.
+"""
 
 import json
 import os
 from dataclasses import dataclass
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
-from tokenizers import Tokenizer
 
 from ratingloom.llm.batches import offsets_of
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # How byte-level BPE cuts a text into words. The atomic group only spares the engine backtracking.
 WORD_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # Under that pattern a word always starts at a space before one of these characters, none of which
@@ -44,7 +50,7 @@ class Vocabulary:
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
         spec = json.loads(definition)
         added = tuple(token["content"] for token in spec["added_tokens"])
-        return cls(definition, added, _merge_ranks(spec, Tokenizer.from_str(definition)))
+        return cls(definition, added, _merge_ranks(spec, _parsed(definition)))
 
 
 class Encoder:
@@ -54,6 +60,8 @@ class Encoder:
         self._vocabulary = vocabulary
         self._tokenizer = None
         if ranks := vocabulary.ranks:
+            import tiktoken
+
             self._ranked = tiktoken.Encoding(
                 "ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
@@ -96,7 +104,7 @@ class Encoder:
 
     def _by_definition(self, text: str) -> np.ndarray:
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+            self._tokenizer = _parsed(self._vocabulary.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -123,7 +131,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, offsets)
 
 
-def _merge_ranks(spec: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+def _merge_ranks(spec: dict, tokenizer: "Tokenizer") -> dict[bytes, int] | None:
     """Each token's bytes and id, if merging by lowest id provably gives the file's own ids.
 
     That holds when ids ascend with the merges and every token encodes as itself: two neighbours
@@ -151,3 +159,9 @@ def _merge_ranks(spec: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
     if not is_stable or merged != sorted(set(merged), key=ids.get):
         return None
     return {bytes(map(byte_of.get, token)): ids[token] for token in tokens}
+
+
+def _parsed(definition: str) -> "Tokenizer":
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)

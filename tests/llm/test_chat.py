@@ -10,8 +10,10 @@ from hashlib import sha256
 import pytest
 
 from ratingloom.llm.chat import INSTRUCT, START, ChatTemplate, Role, format_turns, read_back
+from ratingloom.llm.queries import chat_digests
+from ratingloom.llm.queries_sql import CHAT_DIGESTS
 from tests.helpers import assert_same_rows
-from tests.llm.helpers import table
+from tests.llm.helpers import run_sql, table
 
 
 def digests(conv_id: int, turns: list[tuple[str, str]]) -> tuple:
@@ -98,3 +100,8 @@ def test_no_conversations(spark):
 def test_markers_that_could_not_be_read_back_are_refused(opening, closing):
     with pytest.raises(ValueError, match="marker"):
         ChatTemplate({"user": Role(opening, closing, follows=(START,))})
+
+
+def test_every_given_conversation_reads_back_as_it_was(spark, medium_dir):
+    expected = run_sql(medium_dir, CHAT_DIGESTS)
+    assert_same_rows(chat_digests(spark, medium_dir).select(expected.column_names), expected)

@@ -1,13 +1,17 @@
 """Each kind of evidence can decide a page's language where the others are silent."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratingloom.llm import markup
 from ratingloom.llm.corpus import Corpus
-from ratingloom.llm.language import TrigramModel, identify_languages
+from ratingloom.llm.language import COUNTRY_LANGUAGES, TrigramModel, identify_languages
+from ratingloom.llm.queries import page_languages
+from ratingloom.session import BROADCAST_BYTES
 from ratingloom.sources.tables import literal_table
-from tests.llm.helpers import table
+from tests.helpers import assert_same_rows, settings
+from tests.llm.helpers import column_by_id, table
 from tests.llm.odd_corpus import prose
 
 # Made-up languages, told apart by their letters. The addresses below are made up too.
@@ -93,3 +97,72 @@ def test_accuracy_on_pages_of_another_corpus(spark, small_dir, large_dir):
     undeclared = pages.withColumn("html", F.regexp_replace("html", "<html[^>]*>", ""))
     rows = identify_languages(undeclared, model).join(truth, "page_id").toPandas()
     assert (rows.lang == rows.truth).mean() > 0.97
+
+
+def test_a_model_beyond_the_broadcast_limit_is_refused(spark):
+    documents = table(spark, "documents", [(at, "abc", lang) for at, lang in enumerate(LETTERS)])
+    with settings(spark, {BROADCAST_BYTES: 2**19}), pytest.raises(ValueError, match="3 languages"):
+        TrigramModel.fit(documents)
+
+
+def plain_trigrams(text: str | None) -> list[int]:
+    letters = [byte * (97 <= byte <= 122 or byte > 127) for byte in f" {text or ''} ".lower().encode()]
+    triples = zip(letters, letters[1:], letters[2:])
+    return [(a << 16 | b << 8 | c) * 0x9E3779B1 % 2**32 >> 16 for a, b, c in triples if b]
+
+
+def as_shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def plain_posteriors(data_dir: str, pages: list) -> tuple[list[str], np.ndarray]:
+    """The whole model in dense arrays, from pages whose markup and address have been read."""
+    texts, labels = (column_by_id(data_dir, "documents", name) for name in ("text", "lang"))
+    languages = sorted(set(labels.values()) - {None})
+    counts, n = np.zeros((len(languages), 2**16)), len(languages)
+    for doc_id in filter(labels.get, labels):
+        np.add.at(counts[languages.index(labels[doc_id])], plain_trigrams(texts[doc_id]), 1)
+    weights = np.log(as_shares(counts + 0.1)) * counts.any(axis=0)
+    fits = np.array([0.2 * weights[:, plain_trigrams(page.text)].sum(axis=1) for page in pages])
+    likelihoods = np.exp(fits - fits.max(axis=1, keepdims=True))
+    votes = as_shares(likelihoods) * fits.any(axis=1, keepdims=True)
+
+    def cast_by(field: str, value: str) -> np.ndarray:
+        return votes[[page[field] == value for page in pages]].sum(axis=0)
+
+    corpus = as_shares(votes.sum(axis=0) + 5 / n)
+    confusion = np.array([cast_by("declared", own) for own in languages]) + 4 * np.eye(n) + 1 / n
+    for page, vote, likelihood in zip(pages, votes, likelihoods):
+        prior = corpus
+        if page.host:
+            home = COUNTRY_LANGUAGES.get(page.suffix.split(".")[-1])
+            prior = as_shares(0.7 * np.array([own == home for own in languages]) + 0.3 * corpus)
+            levels = [cast_by(field, page[field]) for field in ("suffix", "site", "host")]
+            for wider, own in zip(levels, [*levels[1:], vote]):
+                prior = as_shares((wider - own).clip(0) + 5 * prior)
+        likelihood *= prior
+        if page.declared in languages:
+            likelihood *= confusion[languages.index(page.declared)] / confusion.sum(axis=0)
+    return languages, as_shares(likelihoods)
+
+
+@pytest.mark.parametrize("case", ["given pages", "pages with little text", "odd pages"])
+def test_posteriors_equal_a_dense_recomputation(spark, small_dir, odd_corpus_dir, case):
+    data_dir = odd_corpus_dir if case == "odd pages" else small_dir
+    pages = Corpus(spark, data_dir).read("pages")
+    if case == "pages with little text":
+        # A few letters leave room for markup and address to show in the posterior.
+        stub = "concat(regexp_extract(html, '<html[^>]*>', 0), substr('on de', 1, page_id % 6))"
+        pages = pages.withColumn("html", F.expr(stub))
+        found = identify_languages(pages, TrigramModel.fit(Corpus(spark, data_dir).read("documents")))
+    else:
+        found = page_languages(spark, data_dir)
+    read = pages.fillna("").select(
+        "page_id",
+        *markup.address_levels(F.col("url")),
+        markup.declared_language(F.col("html")).alias("declared"),
+        markup.visible_text(F.col("html")).alias("text"),
+    )
+    languages, posteriors = plain_posteriors(data_dir, rows := read.collect())
+    expected = [(r.page_id, languages[p.argmax()], p.max().item()) for r, p in zip(rows, posteriors)]
+    assert_same_rows(found.select("page_id", "lang", "confidence"), expected, 1e-4)

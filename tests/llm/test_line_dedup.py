@@ -1,8 +1,14 @@
 """Common lines go from every document, and the rest stay as they were."""
 
+from collections import Counter
+from hashlib import sha256
+
+import pytest
+
 from ratingloom.llm.line_dedup import drop_common_lines
+from ratingloom.llm.queries import deduplicated_lines
 from tests.helpers import assert_same_rows
-from tests.llm.helpers import table
+from tests.llm.helpers import column_by_id, table
 
 
 def test_hand_worked_lines(spark):
@@ -41,3 +47,17 @@ def test_short_keys_are_spared(spark):
     documents = table(spark, "documents", [(1, " éé \nabc"), (2, "éé\nABC")])
     cleaned = drop_common_lines(documents, min_documents=2, min_chars=3)
     assert_same_rows(cleaned.select("text"), [(" éé ",), ("éé",)])
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_corpus_dir"])
+def test_the_query_equals_counting_in_plain_python(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    texts = column_by_id(data_dir, "documents", "text")
+    lines = {doc_id: (text or "").encode().split(b"\n") for doc_id, text in texts.items()}
+    holders = Counter(key for own in lines.values() for key in {x.strip().lower() for x in own} if key)
+    expected = []
+    for doc_id, own in lines.items():
+        kept = [line for line in own if holders[line.strip().lower()] < 10]
+        expected.append((doc_id, len(own), len(own) - len(kept), sha256(b"\n".join(kept)).hexdigest()))
+    assert any(n_dropped for _, _, n_dropped, _ in expected)
+    assert_same_rows(deduplicated_lines(spark, data_dir), expected)
