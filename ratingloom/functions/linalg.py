@@ -12,6 +12,9 @@ from ratingloom.functions.metrics import TIE_DECIMALS
 # Cells gathered at a time: few enough for their vectors to stay in the processor's cache.
 CHUNK_CELLS = 8192
 LANES_PER_PLACE = 16
+# Coordinate descent advances this many rows at once, each until no coordinate moves further.
+DESCENT_ROWS = 512
+DESCENT_TOLERANCE = 1e-6
 
 
 class SparseRows(NamedTuple):
@@ -37,6 +40,13 @@ def take_rows(matrix: SparseRows, rows: np.ndarray) -> SparseRows:
     return matrix._replace(starts=matrix.starts[rows], lengths=matrix.lengths[rows])
 
 
+def cells_of(matrix: SparseRows, rows: np.ndarray) -> np.ndarray:
+    """The positions of the cells of some rows, row after row."""
+    lengths = matrix.lengths[rows]
+    skips = matrix.starts[rows] - np.cumsum(lengths) + lengths
+    return np.arange(lengths.sum()) + np.repeat(skips, lengths)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a two-dimensional array."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -122,14 +132,56 @@ def solve_ridge(moments: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     return np.linalg.solve(gram, moments[:, :-1, -1:])[:, :, 0]
 
 
-def fit_rows(matrix: SparseRows, vectors: np.ndarray, penalty: float) -> np.ndarray:
-    """Each row's least-squares vector, charging `penalty` times its squared norm per weight."""
+def solve_elastic(moments: np.ndarray, l2: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """Like `solve_ridge`, but each row also pays `l1` times the sum of its absolute coefficients.
+
+    Coordinate descent from the ridge solution: each coefficient in turn takes its best value given
+    the others, which is exactly zero wherever the pull on it is weaker than the penalty.
+    """
+    fitted = solve_ridge(moments, l2)
+    rows, size = np.flatnonzero(l1), fitted.shape[1]
+    if not len(rows):
+        return fitted
+    system = np.ascontiguousarray(moments[rows, :-1].transpose(1, 2, 0), np.float64)
+    curvature, slack = np.einsum("iir->ir", system[:, :-1]) + l2[rows], l1[rows] / 2
+    system[np.arange(size), np.arange(size)] = 0
+    # With -1 as a last coefficient, one product gives a coordinate's whole gap.
+    current = np.vstack([fitted[rows].T, np.full(len(rows), -1.0)]).copy()
+    while len(rows):
+        before = current.copy()
+        for at, equation in enumerate(system):
+            gap = np.einsum("jr,jr->r", equation, current)
+            current[at] = (np.minimum(np.maximum(gap, -slack), slack) - gap) / curvature[at]
+        moving = np.abs(current - before).max(axis=0) > DESCENT_TOLERANCE
+        if 2 * np.count_nonzero(moving) <= len(rows):
+            fitted[rows] = current[:-1].T
+            parts = rows, system, curvature, slack, current
+            rows, system, curvature, slack, current = (x.compress(moving, axis=-1) for x in parts)
+    return fitted
+
+
+def fit_rows(
+    matrix: SparseRows, vectors: np.ndarray, penalty: float, l1: float = 0.0
+) -> np.ndarray:
+    """Each row's least-squares vector, charging per weight for its squared and absolute values."""
     fitted = np.empty((len(matrix.starts), vectors.shape[1]), vectors.dtype)
-    for rows, weights, moments in row_moments(matrix, vectors):
-        fitted[rows] = solve_ridge(moments, penalty * weights)
+    summaries = row_moments(matrix, vectors)
+    for rows, weights, moments in _pooled(summaries) if l1 else summaries:
+        fitted[rows] = solve_elastic(moments, penalty * weights, l1 * weights)
     return fitted
 
 
+def _pooled(summaries: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    held = []
+    for summary in summaries:
+        held.append(summary)
+        if sum(len(rows) for rows, *_ in held) >= DESCENT_ROWS:
+            yield [np.concatenate(parts) for parts in zip(*held)]
+            held = []
+    if held:
+        yield [np.concatenate(parts) for parts in zip(*held)]
+
+
 def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The `k` best columns of each row as (row, zero-based place, column).
 

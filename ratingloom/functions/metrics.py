@@ -17,6 +17,15 @@ def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def base_and_model_errors() -> list[Column]:
+    """Aggregates over rows with `rating`, `base` and `pred`: `n`, `base_rmse` and `rmse`."""
+    return [
+        F.count("*").alias("n"),
+        root_mean_square(F.expr("base - rating")).alias("base_rmse"),
+        root_mean_square(F.expr("pred - rating")).alias("rmse"),
+    ]
+
+
 def error_totals(prediction: Column, actual: Column) -> list[Column]:
     """Aggregates `n`, `n_missing` and `squared_error`, all of which add up across groups."""
     error = F.when(is_finite(prediction), prediction - actual)

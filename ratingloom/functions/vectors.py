@@ -38,7 +38,7 @@ def piece(vector: str, span: slice) -> Column:
     return F.slice(vector, span.start + 1, span.stop - span.start)
 
 
-def random_vector(key: str, length: int, seed: int, scale: Column) -> Column:
+def random_vector(key: Column | str, length: int, seed: int, scale: Column) -> Column:
     """`length` numbers between -scale and scale that depend only on the key and the seed."""
     return F.transform(
         F.sequence(F.lit(1), F.lit(length)),

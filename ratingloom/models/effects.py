@@ -6,20 +6,17 @@ a hot movie or user is reduced inside each task before anything is shuffled.
 """
 
 from dataclasses import dataclass, replace
-from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ratingloom.functions.ratings import PAIR
+from ratingloom.models.storage import StoredModel
 from ratingloom.operators.blocks import BlockMatrix
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sides import stack_sides
 from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.operators.skew import UserCounts
-from ratingloom.session import concurrently
-from ratingloom.sources.commits import REPLACE, CommitFolder
 
 # The penalty used where none is tuned.
 PENALTY = 5.0
@@ -82,7 +79,7 @@ class MovieTotals:
 
 
 @dataclass(frozen=True)
-class EffectsModel:
+class EffectsModel(StoredModel):
     """A fitted model: `movies` holds the totals and `b_i`; `users` holds `n` and `b_u`."""
 
     mean_rating: float | None
@@ -152,32 +149,6 @@ class EffectsModel:
             self.movies.df.selectExpr("movie_id", "n", "b_i AS effect"),
         )
 
-    def save(self, path: str, label: str = "") -> None:
-        """Store the model, replacing the one at `path` as a whole."""
-        spark = self.movies.df.sparkSession
-
-        def write(folder: str) -> dict[str, Any]:
-            movies, users = concurrently(
-                spark,
-                lambda: _write_side(self.movies, f"{folder}/movies"),
-                lambda: _write_side(self.users, f"{folder}/users"),
-            )
-            return {**vars(self), "movies": movies, "users": users}
-
-        CommitFolder(spark, path).commit(REPLACE, label, write)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, label: str | None = None) -> Self:
-        """The latest model stored at `path`, or the latest with a given label."""
-        store = CommitFolder(spark, path)
-        commits = [commit for commit in store.history() if label in (None, commit.label)]
-        if not commits:
-            raise FileNotFoundError(f"no such model at {path}")
-        fields, folder = store.notes(commits[-1]), store.folder(commits[-1])
-        for side in ("movies", "users"):
-            fields[side] = _read_side(spark, f"{folder}/{side}", **fields[side])
-        return cls(**fields)
-
     def _attach(
         self,
         rows: DataFrame,
@@ -204,12 +175,3 @@ def fit_effects(
     overall = totals.table.totals
     movies = totals.with_effects(b_i=penalty)
     return EffectsModel(overall["mu"], penalty, overall["n_ratings"], movies, users)
-
-
-def _write_side(side: Sized, path: str) -> dict[str, Any]:
-    side.df.write.parquet(path)
-    return {"schema": side.df.schema.jsonValue(), "n_rows": side.n_rows, "n_bytes": side.n_bytes}
-
-
-def _read_side(spark: SparkSession, path: str, schema: dict, n_rows: int, n_bytes: int) -> Sized:
-    return Sized(spark.read.schema(StructType.fromJson(schema)).parquet(path), n_rows, n_bytes)

@@ -1,6 +1,8 @@
 """Factorizing residuals by alternating least squares.
 
-The objective is the sum over ratings of `(res - p.q)^2 + user_l2 |p|^2 + movie_l2 |q|^2`.
+The objective is the sum over ratings of `(res - p.q)^2 + user_l2 |p|^2 + movie_l2 |q|^2`, plus
+`user_l1` and `movie_l1` times the sums of the absolute factors, if those penalties are switched on.
+
 `pyspark.ml`'s ALS is not used: it gathers all ratings of a movie in one task, takes only 32-bit
 ids, and has neither two penalties nor weights for repeated pairs. Here a movie's normal equations
 are summed from per-block shares, so no task grows with a movie's popularity.
@@ -16,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import SparseRows, fit_rows, row_moments, solve_ridge
+from ratingloom.functions.linalg import SparseRows, fit_rows, row_moments, solve_elastic
 from ratingloom.functions.vectors import RANK, piece, precise_features, random_vector
 from ratingloom.models.effects import EffectsModel
 from ratingloom.operators.blocks import BlockMatrix, MovieVectors, movie_vectors
@@ -37,20 +39,30 @@ START_SCALE = 0.15
 
 
 class FactorSettings(NamedTuple):
-    """The size of a factorization, its two penalties, and when its training ends."""
+    """The size of a factorization, its penalties, and when its training ends."""
 
     n_factors: int = RANK
     user_l2: float = USER_L2
     movie_l2: float = MOVIE_L2
     max_iterations: int = MAX_ITERATIONS
     tolerance: float = TOLERANCE
+    user_l1: float = 0.0
+    movie_l1: float = 0.0
 
     def has_converged(self, objectives: Sequence[float]) -> bool:
-        """Whether the last gain was small and is not growing, as it would after a slow start."""
-        if len(objectives) < 3:
-            return False
-        earlier, before, now = objectives[-3:]
-        return before - now <= min(self.tolerance * abs(before), abs(earlier - before))
+        """Whether these objectives, one per pass, have settled within the tolerance."""
+        return has_settled(objectives, self.tolerance)
+
+
+def has_settled(objectives: Sequence[float], tolerance: float) -> bool:
+    """Whether the last gain was small and is not growing, as it would after a slow start.
+
+    A tolerance of zero is never met, so that all passes are made.
+    """
+    if len(objectives) < 3 or not tolerance:
+        return False
+    earlier, before, now = objectives[-3:]
+    return before - now <= min(tolerance * abs(before), abs(earlier - before))
 
 
 class Factors(NamedTuple):
@@ -74,19 +86,23 @@ def factorize(
     effects: EffectsModel,
     candidates: Sequence[FactorSettings] = (FactorSettings(),),
     seed: int = SEED,
+    start: DataFrame | None = None,
 ) -> Factors:
     """Learn factors for the residuals that `effects` leaves on its own training ratings.
 
     Several candidates share the passes, and each drops out once it has settled. Their factors lie
-    end to end in `features`.
+    end to end in `features`. Given such movie factors as `start`, training continues from them.
     """
     smallest = min(min(each.n_factors, each.user_l2, each.movie_l2) for each in candidates)
     if smallest <= 0 or len(set(candidates)) < len(candidates):
         raise ValueError("candidates must differ, and have positive sizes and penalties")
+    if min(min(each.user_l1, each.movie_l1) for each in candidates) < 0:
+        raise ValueError("L1 penalties must not be negative")
     n_movies, layout = effects.movies.n_rows, _lay_out(candidates)
     width = sum(each.n_factors for each in candidates)
-    start = random_vector("movie_id", width, seed, F.lit(START_SCALE)).cast("array<float>")
-    start = effects.movies.df.select("movie_id", start.alias("features"))
+    if start is None:
+        drawn = random_vector("movie_id", width, seed, F.lit(START_SCALE)).cast("array<float>")
+        start = effects.movies.df.select("movie_id", drawn.alias("features"))
     movies = movie_vectors(Sized.of_numbers(start, n_movies, width))
     objectives = {each: [] for each in candidates}
     # Where each candidate's newest movie factors lie, and where those still in training lie now.
@@ -103,7 +119,7 @@ def factorize(
                 log.info("%s, pass %d: objective %g", each, passes, objective)
                 if passes >= each.max_iterations or each.has_converged(objectives[each]):
                     del active[each]
-        final = _end_to_end(list(latest.values()))
+        final = end_to_end([(vectors.frame(), span) for vectors, span in latest.values()])
         if len(candidates) > 1:
             joined = materialize(final)
             final, movies = joined.df, movie_vectors(joined)
@@ -133,8 +149,9 @@ def _improve(
         movies,
         user_step=partial(_fit_users, dict(layout)),
         movie_step=partial(_sum_equations, candidates),
-        n_sums=n_movies * sum(map(_n_equation_terms, candidates)),
-        finish=partial(_fit_movies, candidates),
+        n_sums=n_movies * sum(n_equation_terms(each.n_factors) for each in candidates),
+        finish=partial(_fit_movies, candidates, n_movies),
+        overall_step=partial(_absolute_sums, candidates),
     )
     width = sum(each.n_factors + 1 for each in candidates)
     improved = movie_vectors(Sized.of_numbers(fitted, n_movies, width))
@@ -143,52 +160,75 @@ def _improve(
     return improved, totals[0, -len(candidates) :].tolist()
 
 
-def _end_to_end(pieces: Sequence[tuple[MovieVectors, slice]]) -> DataFrame:
-    """Join pieces of several sets of movie vectors into one `features` column."""
+def end_to_end(pieces: Sequence[tuple[DataFrame, slice]]) -> DataFrame:
+    """Join pieces of several tables of movie vectors into one `features` column."""
     parts = [
-        vectors.frame().select("movie_id", piece("features", span).alias(f"part_{at}"))
+        vectors.select("movie_id", piece("features", span).alias(f"part_{at}"))
         for at, (vectors, span) in enumerate(pieces)
     ]
     joined = reduce(lambda left, right: left.join(right, "movie_id"), parts)
     return joined.select("movie_id", F.concat(*joined.columns[1:]).alias("features"))
 
 
-def _n_equation_terms(settings: FactorSettings) -> int:
+def n_equation_terms(n_factors: int) -> int:
     """The size of a movie's normal equations: one triangle of its moments, and its weight."""
-    return (settings.n_factors + 1) * (settings.n_factors + 2) // 2 + 1
+    return (n_factors + 1) * (n_factors + 2) // 2 + 1
+
+
+def pack_equations(by_movie: SparseRows, users: np.ndarray) -> np.ndarray:
+    """A block's share of each movie's normal equations, as a row that can be summed."""
+    upper = np.flatnonzero(np.tri(users.shape[1] + 1).T)
+    terms = np.empty((len(by_movie.starts), len(upper) + 1), users.dtype)
+    for rows, weights, moments in row_moments(by_movie, users):
+        terms[rows, :-1] = moments.reshape(len(rows), -1).take(upper, axis=1)
+        terms[rows, -1] = weights
+    return terms
+
+
+def unpack_equations(terms: np.ndarray, n_factors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the moments behind rows of `pack_equations`."""
+    rows, columns = np.triu_indices(n_factors + 1)
+    moments = np.empty((len(terms), n_factors + 1, n_factors + 1))
+    moments[:, rows, columns] = moments[:, columns, rows] = terms[:, :-1]
+    return terms[:, -1], moments
 
 
 def _fit_users(
     layout: Mapping[FactorSettings, slice], by_user: SparseRows, movies: np.ndarray
 ) -> np.ndarray:
-    fitted = [fit_rows(by_user, movies[:, span], each.user_l2) for each, span in layout.items()]
-    return np.hstack(fitted)
+    return np.hstack(
+        [fit_rows(by_user, movies[:, span], x.user_l2, x.user_l1) for x, span in layout.items()]
+    )
 
 
 def _sum_equations(
     candidates: Sequence[FactorSettings], by_movie: SparseRows, users: np.ndarray
 ) -> np.ndarray:
-    equations = []
-    for settings, span in _lay_out(candidates).items():
-        upper = np.flatnonzero(np.tri(settings.n_factors + 1).T)
-        terms = np.empty((len(by_movie.starts), _n_equation_terms(settings)), users.dtype)
-        for rows, weights, moments in row_moments(by_movie, users[:, span]):
-            terms[rows, :-1] = moments.reshape(len(rows), -1).take(upper, axis=1)
-            terms[rows, -1] = weights
-        equations.append(terms)
-    return np.hstack(equations)
-
-
-def _fit_movies(candidates: Sequence[FactorSettings], equations: np.ndarray) -> np.ndarray:
+    pieces = _lay_out(candidates).values()
+    return np.hstack([pack_equations(by_movie, users[:, span]) for span in pieces])
+
+
+def _absolute_sums(
+    candidates: Sequence[FactorSettings], by_user: SparseRows, users: np.ndarray
+) -> np.ndarray:
+    """For each candidate: the sum over a block's ratings of their users' absolute factors."""
+    per_factor = np.add.reduceat(by_user.weights, by_user.starts) @ np.abs(users)
+    return np.array([per_factor[span].sum() for span in _lay_out(candidates).values()])
+
+
+def _fit_movies(
+    candidates: Sequence[FactorSettings], n_movies: int, equations: np.ndarray, absolute: np.ndarray
+) -> np.ndarray:
     """Each movie's factors for all candidates, followed by its share of each one's objective."""
     factors, objectives = [], []
-    for settings, span in zip(candidates, spans(list(map(_n_equation_terms, candidates)))):
-        terms, size = equations[:, span], settings.n_factors + 1
-        rows, columns = np.triu_indices(size)
-        moments = np.empty((len(terms), size, size))
-        moments[:, rows, columns] = moments[:, columns, rows] = terms[:, :-1]
-        fitted = solve_ridge(moments, settings.movie_l2 * terms[:, -1])
+    pieces = spans([n_equation_terms(each.n_factors) for each in candidates])
+    for settings, span, of_users in zip(candidates, pieces, absolute):
+        weights, moments = unpack_equations(equations[:, span], settings.n_factors)
+        fitted = solve_elastic(moments, settings.movie_l2 * weights, settings.movie_l1 * weights)
+        # At the optimum, half of the L1 penalty is already part of the unexplained squares.
+        own_cost = moments[:, -1, -1] - (fitted * moments[:, -1, :-1]).sum(axis=1)
+        own_cost += settings.movie_l1 * weights * np.abs(fitted).sum(axis=1) / 2
         user_cost = settings.user_l2 * np.einsum("rii->r", moments[:, :-1, :-1])
         factors.append(fitted)
-        objectives.append(moments[:, -1, -1] - (fitted * moments[:, -1, :-1]).sum(1) + user_cost)
+        objectives.append(own_cost + user_cost + settings.user_l1 * of_users / n_movies)
     return np.column_stack([*factors, *objectives])

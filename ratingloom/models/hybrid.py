@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,23 @@ class HybridModel(EffectsModel):
             self.movies.df.select("movie_id", "n", "features"),
         )
 
+    def objective(self, ratings: DataFrame, settings: FactorSettings) -> float:
+        """The squared error on its training ratings, plus the penalties that `settings` charges."""
+        error = F.col("rating") - self.base - dot("p", "q", slice(0, self.n_factors))
+        costs = self.attach(ratings, known_only=True).select((error**2).alias("cost"))
+        for side, l2, l1 in (
+            (self.users, settings.user_l2, settings.user_l1),
+            (self.movies, settings.movie_l2, settings.movie_l1),
+        ):
+            factors = side.df.select("n", F.explode(precise_features()).alias("x"))
+            costs = costs.union(factors.selectExpr(f"n * ({l2}D * x * x + {l1}D * abs(x))"))
+        return costs.agg(F.sum("cost")).first()[0] or 0.0
+
+    def zero_share(self) -> float | None:
+        """The share of all factors that are exactly zero."""
+        factors = self.factors_by_side().selectExpr("explode(features) AS x")
+        return factors.selectExpr("avg(double(x = 0))").first()[0]
+
 
 def fit_hybrid(
     ratings: DataFrame,
@@ -78,29 +96,35 @@ def fit_hybrid(
 
 
 def fit_together(
-    ratings: DataFrame, effects: EffectsModel, candidates: Sequence[FactorSettings], seed: int
+    ratings: DataFrame,
+    effects: EffectsModel,
+    candidates: Sequence[FactorSettings],
+    seed: int,
+    start: DataFrame | None = None,
 ) -> tuple[HybridModel, list[HybridModel]]:
     """Fit candidates in shared passes: a model with all factors end to end, and one for each."""
-    factors = factorize(ratings, effects, candidates, seed)
-    sides = [
-        (effects.movies.df.join(factors.movies, "movie_id"), effects.movies.n_rows),
-        (factors.users.join(effects.users.df, "user_id"), effects.users.n_rows),
-    ]
-
-    def assemble(span: slice, training: dict[str, Any]) -> HybridModel:
-        width, own = span.stop - span.start, piece("features", span)
-        movies, users = (
-            Sized.of_numbers(rows.withColumn("features", own), n_rows, len(rows.columns) + width)
-            for rows, n_rows in sides
-        )
-        overall = effects.mean_rating, effects.penalty, effects.n_ratings
-        return HybridModel(*overall, movies, users, width, training)
-
+    factors = factorize(ratings, effects, candidates, seed, start)
+    assemble = partial(with_factors, effects, factors.users, factors.movies)
     pieces = spans([settings.n_factors for settings in candidates])
     records = [_record(settings, factors.objectives[settings], seed) for settings in candidates]
     return assemble(slice(0, pieces[-1].stop), {}), list(map(assemble, pieces, records))
 
 
+def with_factors(
+    effects: EffectsModel, users: DataFrame, movies: DataFrame, span: slice, training: dict
+) -> HybridModel:
+    """The hybrid of some effects and a `span` of the `features` that their ids have elsewhere."""
+    width = span.stop - span.start
+
+    def joined(side: Sized, factors: DataFrame, key: str) -> Sized:
+        rows = side.df.join(factors, key).withColumn("features", piece("features", span))
+        return Sized.of_numbers(rows, side.n_rows, len(rows.columns) + width)
+
+    overall = effects.mean_rating, effects.penalty, effects.n_ratings
+    sides = joined(effects.movies, movies, "movie_id"), joined(effects.users, users, "user_id")
+    return HybridModel(*overall, *sides, width, training)
+
+
 def _record(settings: FactorSettings, objectives: Sequence[float], seed: int) -> dict[str, Any]:
     return settings._asdict() | {
         "seed": seed,

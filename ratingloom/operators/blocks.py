@@ -35,7 +35,7 @@ BLOCK_SCHEMA = (
     "block int, user_ids array<bigint>, movie_ids array<bigint>,"
     " users binary, movies binary, weights binary, values binary, movie_order binary"
 )
-SUMS_SCHEMA = "source int, shard int, movie_ids binary, sums binary"
+SUMS_SCHEMA = "source int, shard int, movie_ids binary, sums binary, overall binary"
 
 # A merging task adds up at most `FAN_IN` shards of per-movie sums, of about this size each.
 FAN_IN = 64
@@ -93,20 +93,29 @@ def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Block]:
         yield Block(number.as_py(), user_ids.values.to_numpy(), movie_ids.values.to_numpy(), *cells)
 
 
-def _sums_row(source: int, shard: int, movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    keys = [pa.array([key], pa.int32()) for key in (source, shard)]
-    buffers = [pa.array([part.tobytes()]) for part in (movie_ids, sums)]
-    return pa.record_batch([*keys, *buffers], ["source", "shard", "movie_ids", "sums"])
+class _Sums(NamedTuple):
+    """A row of `sums` for each of some movies, and `overall` sums that belong to none of them."""
 
+    movie_ids: np.ndarray
+    sums: np.ndarray
+    overall: np.ndarray = np.empty(0)
+
+    def packed(self, source: int, shard: int) -> pa.RecordBatch:
+        """One row of `SUMS_SCHEMA`."""
+        keys = [pa.array([key], pa.int32()) for key in (source, shard)]
+        buffers = [pa.array([part.tobytes()]) for part in self]
+        return pa.record_batch([*keys, *buffers], ["source", "shard", *self._fields])
 
-def _add_up(rows: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+
+def _add_up(rows: pa.Table, dtype: type) -> _Sums:
     id_lists = [np.frombuffer(ids.as_buffer(), np.int64) for ids in rows["movie_ids"]]
     parts = [np.frombuffer(sums.as_buffer(), dtype) for sums in rows["sums"]]
     movie_ids = np.unique(np.concatenate(id_lists))
-    totals = np.zeros((len(movie_ids), len(parts[0]) // len(id_lists[0])), dtype)
+    width = sum(map(len, parts)) // max(sum(map(len, id_lists)), 1)
+    totals = np.zeros((len(movie_ids), width), dtype)
     for ids, part in zip(id_lists, parts):
-        totals[np.searchsorted(movie_ids, ids)] += part.reshape(len(ids), -1)
-    return movie_ids, totals
+        totals[np.searchsorted(movie_ids, ids)] += part.reshape(len(ids), width)
+    return _Sums(movie_ids, totals, sum(np.frombuffer(x.as_buffer()) for x in rows["overall"]))
 
 
 class BroadcastVectors:
@@ -258,35 +267,62 @@ class BlockMatrix:
         user_step: Step,
         movie_step: Step,
         n_sums: int,
-        finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+        finish: Callable[..., np.ndarray] = np.asarray,
+        overall_step: Step | None = None,
     ) -> DataFrame:
         """One pass from movie vectors through the users to new movie vectors.
 
         `movie_step` gives each block's share of the per-movie sums, `n_sums` numbers for the whole
         catalogue. The shares are added up in a tree, and `finish` turns totals into `features`.
+        An `overall_step` sums something over a block's users; `finish` then also gets its total.
         """
-        n_shards = max(MIN_SHARDS, math.ceil(n_sums / SHARD_NUMBERS))
-        features_type = _features_type(vectors)
-        dtype = np.float32 if features_type == "array<float>" else np.float64
+        n_shards = _shard_count(n_sums)
+        dtype = np.float32 if _features_type(vectors) == "array<float>" else np.float64
 
         def work(block: Block, given: np.ndarray) -> Iterator[pa.RecordBatch]:
-            users, by_movie = user_step(block.by_user(), given), block.by_movie()
-            shards = scatter(block.movie_ids, n_shards)
-            for shard in np.unique(shards):
+            by_user, by_movie = block.by_user(), block.by_movie()
+            users, shards = user_step(by_user, given), scatter(block.movie_ids, n_shards)
+            overall = overall_step(by_user, users) if overall_step else np.empty(0)
+            # Even a shard with none of the block's movies needs its overall sums.
+            for shard in range(n_shards) if overall_step else np.unique(shards):
                 rows = np.flatnonzero(shards == shard)
                 sums = movie_step(take_rows(by_movie, rows), users).astype(dtype, copy=False)
-                yield _sums_row(block.block, shard, block.movie_ids[rows], sums)
+                yield _Sums(block.movie_ids[rows], sums, overall).packed(block.block, shard)
+
+        def conclude(totals: _Sums) -> np.ndarray:
+            return finish(totals.sums, totals.overall) if overall_step else finish(totals.sums)
+
+        shares = vectors.map_blocks(self.blocks, work, SUMS_SCHEMA)
+        return self._merge(shares, n_shards, dtype, conclude)
+
+    def sum_by_movie(self, shares: Callable[[Block], np.ndarray], n_sums: int) -> DataFrame:
+        """Add up the row that each block has for each of its movies, `n_sums` numbers in all."""
+        n_shards = _shard_count(n_sums)
 
+        def work(block: Block) -> Iterator[pa.RecordBatch]:
+            sums, shards = shares(block), scatter(block.movie_ids, n_shards)
+            for shard in np.unique(shards):
+                own = shards == shard
+                yield _Sums(block.movie_ids[own], sums[own]).packed(block.block, shard)
+
+        packed = self.map_blocks(work, SUMS_SCHEMA)
+        return self._merge(packed, n_shards, np.float64, lambda totals: totals.sums)
+
+    def _merge(
+        self, sums: DataFrame, n_shards: int, dtype: type, finish: Callable[[_Sums], np.ndarray]
+    ) -> DataFrame:
         def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             source, shard = (part.as_py() for part in key)
-            return pa.Table.from_batches([_sums_row(source, shard, *_add_up(rows, dtype))])
+            return pa.Table.from_batches([_add_up(rows, dtype).packed(source, shard)])
 
         def conclude(rows: pa.Table) -> pa.Table:
-            movie_ids, totals = _add_up(rows, dtype)
-            features = to_lists(finish(totals).astype(dtype, copy=False))
-            return pa.table({"movie_id": movie_ids, "features": features})
+            totals = _add_up(rows, dtype)
+            features = finish(totals) if len(totals.movie_ids) else totals.sums
+            lists = to_lists(features.astype(dtype, copy=False))
+            return pa.table({"movie_id": totals.movie_ids, "features": lists})
 
-        sums, n_sources = vectors.map_blocks(self.blocks, work, SUMS_SCHEMA), self.n_blocks
+        features_type = "array<float>" if dtype == np.float32 else "array<double>"
+        n_sources = self.n_blocks
         while n_sources > FAN_IN:
             n_sources = math.ceil(n_sources / FAN_IN)
             branches = sums.withColumn("source", F.col("source") % n_sources)
@@ -295,5 +331,9 @@ class BlockMatrix:
         return by_shard.applyInArrow(conclude, f"movie_id bigint, features {features_type}")
 
 
+def _shard_count(n_sums: int) -> int:
+    return max(MIN_SHARDS, math.ceil(n_sums / SHARD_NUMBERS))
+
+
 def _features_type(vectors: MovieVectors) -> str:
     return vectors.schema["features"].dataType.simpleString()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.functions.metrics import root_mean_square
+from ratingloom.functions.metrics import base_and_model_errors
 from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import USER_L2, FactorSettings, refit_users
 from ratingloom.models.hybrid import HybridModel, fit_hybrid
@@ -139,10 +139,5 @@ def stage_hybrid(
 
 def score_hybrid(predictions: DataFrame, step: int) -> DataFrame:
     """The result row of a hybrid model, with the `base_rmse` of its effects alone."""
-    return predictions.select(
-        F.lit(step).alias("step"),
-        F.lit("hybrid").alias("method"),
-        F.count("*").alias("n"),
-        root_mean_square(F.expr("base - rating")).alias("base_rmse"),
-        root_mean_square(F.expr("pred - rating")).alias("rmse"),
-    )
+    names = F.lit(step).alias("step"), F.lit("hybrid").alias("method")
+    return predictions.select(*names, *base_and_model_errors())

@@ -67,8 +67,15 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / task_rows(spark)))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def room_for(spark: SparkSession, n_rows: int) -> int:
+    """How many fits of `n_rows` ratings each can be cached at once with a full task per core."""
+    return max(1, spark.sparkContext.defaultParallelism * task_rows(spark) // max(n_rows, 1))
+
+
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_most: int = MAX_SIDE_BY_SIDE
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
+    with ThreadPoolExecutor(min(at_most, MAX_SIDE_BY_SIDE)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

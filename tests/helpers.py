@@ -51,6 +51,17 @@ def training_residuals(data_dir: str) -> pd.DataFrame:
     return run_sql(data_dir, f"WITH {RESIDUALS} SELECT * FROM residuals").to_pandas()
 
 
+def factor_matrix(side: DataFrame, key: str) -> pd.DataFrame:
+    """The `features` of one side of a model, with a row for each id in ascending order."""
+    rows = side.toPandas().set_index(key).sort_index()
+    return pd.DataFrame(list(rows.features), rows.index, dtype=float)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark would compute a table."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def written(spark: SparkSession, out_dir: Path | str, name: str) -> DataFrame:
     """A table that a job wrote."""
     return OutputTable(spark, f"{out_dir}/{name}").read()

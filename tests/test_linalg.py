@@ -42,3 +42,14 @@ def test_sparse_arithmetic_on_rows_of_very_different_lengths(monkeypatch):
 def test_patterned_ids_scatter_evenly():
     sizes = np.bincount(linalg.scatter(np.arange(-4000, 4000) * 1024, 8))
     assert len(sizes) == 8 and sizes.max() < 1.1 * sizes.min()
+
+
+def test_elastic_solutions_meet_the_optimality_conditions():
+    points = np.random.default_rng(0).normal(size=(200, 6, 9)).cumsum(axis=2)
+    moments, l1 = points.transpose(0, 2, 1) @ points, np.repeat([0.0, 0.5, 5.0, 5000.0], 50)
+    fitted = linalg.solve_elastic(moments, np.full(200, 0.5), l1)
+    slopes = 2 * (np.einsum("rij,rj->ri", moments[:, :-1, :-1], fitted) - moments[:, :-1, -1])
+    slopes += fitted + l1[:, None] * np.sign(fitted)
+    assert (np.abs(slopes) <= l1[:, None] * (fitted == 0) + 2e-3).all()
+    zeros = (fitted == 0).reshape(4, -1).mean(axis=1)
+    assert zeros[0] == 0 < zeros[1] < zeros[2] < zeros[3] == 1
