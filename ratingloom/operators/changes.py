@@ -1,23 +1,23 @@
 """Keeping one current rating per user and movie as ratings are given, changed and withdrawn."""
 
-from collections.abc import Iterable, Sequence
-from typing import Any
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import PAIR, has_ids, on_scale
 from ratingloom.operators.sizing import Sized, materialize
-from ratingloom.session import task_count
+from ratingloom.sources.buckets import Bucketing
 from ratingloom.sources.commits import APPEND, REPLACE, Commit, CommitFolder
-from ratingloom.sources.files import list_names, scratch_scope
-from ratingloom.sources.tables import literal_table
+from ratingloom.sources.files import scratch_scope
+from ratingloom.sources.tables import literal_table, stacked
 
 RATE = "rate"
 RETRACT = "retract"
 
-# A table is dealt into more buckets once these hold this many times what a task should.
-OVERFULL = 2
+# The base of a table is rewritten once its deltas exceed this share of its rows.
+MAX_DELTA_SHARE = 0.25
 
 
 def latest_per_pair(
@@ -66,11 +66,22 @@ def epoch_seconds(time: str) -> Column:
     )
 
 
+class _Part(NamedTuple):
+    """A folder of at most `n_rows` rows, one per pair. Only a base has buckets."""
+
+    name: str
+    n_rows: int
+    n_buckets: int = 0
+
+
 class PairTable(CommitFolder):
     """A written table with one row per pair, in which the row that is last in `order` wins.
 
-    Pairs are hashed into buckets. An upsert settles and rewrites only the buckets that it touches,
-    and its marker says where each bucket's newest files lie, so reading is one plain scan.
+    It consists of a base, bucketed by pair, and a few deltas. An upsert writes its batch as a new
+    delta and takes in those that are not much larger, so their number stays logarithmic. A read
+    sends the deltas to the base's buckets, and the base does not move. It is rewritten only when
+    the deltas have grown to a share of it, which spreads that cost over as many changed rows.
+
     Retractions stay as rows, or an older rating that arrives later would revive its pair. The
     content therefore does not depend on the order, batching or repetition of upserts.
     """
@@ -82,56 +93,57 @@ class PairTable(CommitFolder):
 
     def replace(self, rows: DataFrame, label: str, n_rows: int) -> None:
         """Make about `n_rows` rows the whole content."""
-        n_buckets = task_count(self.spark, n_rows)
-        self.commit(REPLACE, label, lambda folder: self._settle(rows, n_buckets, {}, folder))
+        winners = latest_per_pair(rows, self.order)
+        self.commit(REPLACE, label, lambda folder: self._write_base(winners, n_rows, folder))
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Merge a batch of inserts, updates and retractions, all of it or none, once per label."""
         if not self.has(label):
             with scratch_scope(self.spark):
                 winners = materialize(latest_per_pair(changes, self.order))
-                self.commit(APPEND, label, lambda folder: self._merge(winners, folder))
+                self.commit(APPEND, label, lambda folder: self._add(winners, folder))
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """Each pair's winning row, retractions included: now, or as of an earlier write."""
-        return self._read(self._layout(commit)["paths"].values())
+        return self._settled(self._parts(commit))
 
-    def _layout(self, commit: Commit | None = None) -> dict[str, Any]:
+    def _parts(self, commit: Commit | None = None) -> list[_Part]:
+        """The base, and then the deltas from large to small."""
         commits = [commit] if commit else self.current()
-        return self.notes(commits[-1]) if commits else {"n_buckets": 0, "n_rows": 0, "paths": {}}
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{path}" for path in paths]
-        if not folders:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _merge(self, winners: Sized, folder: str) -> dict[str, Any]:
-        layout = self._layout()
-        n_buckets, paths = layout["n_buckets"], layout["paths"]
-        needed = task_count(self.spark, layout["n_rows"] + winners.n_rows)
-        if needed > OVERFULL * n_buckets:
-            n_buckets, touched = needed, list(paths)
-        else:
-            buckets = winners.df.select(_bucket(n_buckets)).distinct().collect()
-            touched = [f"bucket={bucket}" for (bucket,) in buckets]
-        stored = self._read([paths.pop(name) for name in touched if name in paths])
-        return self._settle(stored.unionByName(winners.df), n_buckets, paths, folder)
-
-    def _settle(
-        self, rows: DataFrame, n_buckets: int, untouched: dict[str, str], folder: str
-    ) -> dict[str, Any]:
-        """Write the winners among `rows` bucket by bucket, and return the table's new layout."""
-        by_bucket = rows.withColumn("bucket", _bucket(n_buckets)).repartition("bucket")
-        # Grouping by the bucket as well lets the one shuffle serve both the merge and the write.
-        settled = latest_per_pair(by_bucket, self.order, keys=["bucket", *PAIR])
-        count = Observation()
-        settled.observe(count, F.count("*").alias("n")).write.partitionBy("bucket").parquet(folder)
-        names = [name for name in list_names(self.spark, folder) if name.startswith("bucket=")]
-        paths = untouched | {name: f"{folder.rpartition('/')[2]}/{name}" for name in names}
-        n_rows = count.get["n"] * len(paths) // max(len(names), 1)
-        return {"n_buckets": n_buckets, "n_rows": n_rows, "paths": paths}
-
-
-def _bucket(n_buckets: int) -> Column:
-    return F.expr(f"pmod(xxhash64(user_id, movie_id), {n_buckets})")
+        return [_Part(*part) for part in self.notes(commits[-1])["parts"]] if commits else []
+
+    def _add(self, winners: Sized, folder: str) -> dict[str, Any]:
+        parts = self._parts()
+        n_rows = winners.n_rows + sum(part.n_rows for part in parts)
+        if not parts or n_rows > (1 + MAX_DELTA_SHARE) * parts[0].n_rows:
+            return self._write_base(self._settled(parts, winners.df), n_rows, folder)
+        n_rows, absorbed = winners.n_rows, []
+        while len(parts) > 1 and parts[-1].n_rows <= 2 * n_rows:
+            absorbed.append(parts.pop())
+            n_rows += absorbed[-1].n_rows
+        self._changes(absorbed, winners.df).write.parquet(folder)
+        return {"parts": [*parts, _Part(folder.rpartition("/")[2], n_rows)]}
+
+    def _write_base(self, rows: DataFrame, n_rows: int, folder: str) -> dict[str, Any]:
+        bucketing = Bucketing.sized(self.spark, PAIR, n_rows)
+        bucketing.write(rows, folder)
+        n_rows = self.spark.read.schema(self.schema).parquet(folder).count()
+        return {"parts": [_Part(folder.rpartition("/")[2], n_rows, bucketing.n_buckets)]}
+
+    def _changes(self, deltas: Sequence[_Part], *unwritten: DataFrame) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        tables = [*(reader.parquet(f"{self.path}/{part.name}") for part in deltas), *unwritten]
+        return latest_per_pair(stacked(tables), self.order) if len(tables) > 1 else tables[0]
+
+    def _settled(self, parts: Sequence[_Part], *unwritten: DataFrame) -> DataFrame:
+        if not parts:
+            return stacked([literal_table(self.spark, [], self.schema), *unwritten])
+        bucketing, path = Bucketing(PAIR, parts[0].n_buckets), f"{self.path}/{parts[0].name}"
+        base = bucketing.read(self.spark, path, self.schema)
+        if len(parts) == 1 and not unwritten:
+            return base
+        row = F.struct(*self.order, *base.drop(*PAIR, *self.order).columns)
+        changes = self._changes(parts[1:], *unwritten).repartition(bucketing.n_buckets, *PAIR)
+        old, new = base.select(*PAIR, row.alias("old")), changes.select(*PAIR, row.alias("new"))
+        settled = old.join(new, PAIR, "full").select(*PAIR, F.greatest("old", "new").alias("row"))
+        return settled.select(*PAIR, "row.*").select(*base.columns)
