@@ -2,8 +2,9 @@
 
 import pytest
 
-from ratingloom.models import factorization, joint
+from ratingloom.models import factorization, gradient, joint
 from ratingloom.models.effects import fit_effects
+from ratingloom.operators import grid
 from ratingloom.sources.tables import Tables
 from tests.helpers import assert_same_rows, rows_of
 
@@ -52,3 +53,12 @@ def test_joint_effects(spark, odd_dir, lose_blocks_before):
     disturbed = joint.fit_jointly(ratings, max_iterations=2).model.by_side()
     assert any(lost)
     assert_same_rows(disturbed, undisturbed)
+
+
+def test_gradient_epochs(spark, odd_dir, lose_blocks_before):
+    ratings, brief = Tables(spark, odd_dir).ratings(), gradient.GradientSettings(3, n_epochs=1)
+    _, undisturbed = gradient.fit_by_gradient(ratings, ratings, brief)
+    lost = lose_blocks_before(grid, "_reconciled")
+    _, disturbed = gradient.fit_by_gradient(ratings.repartition(3), ratings, brief)
+    assert any(lost)
+    assert_same_rows(disturbed, undisturbed, 1e-6)
