@@ -7,7 +7,7 @@ up in a tree. A very active user is spread over the strips and a very popular mo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.functions.linalg import SparseRows, best_columns, encode, scatter, sparse_rows
-from ratingloom.functions.metrics import tie_key
+from ratingloom.functions.metrics import TIE_DECIMALS, tie_key
 from ratingloom.operators.blocks import Block, BlockMatrix
 from ratingloom.operators.ranking import top_rows_per_key
 from ratingloom.session import task_rows
@@ -40,6 +40,7 @@ STRIP_SCHEMA = (
 )
 SUMS_SCHEMA = "strips bigint, band int, shard int, lefts binary, rights binary, sums binary"
 PAIR_SCHEMA = "movie_id bigint, neighbour_id bigint, n_common bigint, correlation double"
+LIST_SCHEMA = "movie_id bigint, neighbour_ids array<bigint>, weights array<double>"
 
 
 class _Sums(NamedTuple):
@@ -62,6 +63,25 @@ def closest_movies(
 
     Two movies have no correlation if either one's residuals do not vary over the common users.
     """
+    strongest = partial(_strongest_pairs, k=k, min_common=min_common)
+    pairs = _correlate(matrix, n_movies, strongest, PAIR_SCHEMA)
+    order = [tie_key(F.col("correlation")).desc(), "neighbour_id"]
+    closest = top_rows_per_key(pairs, "movie_id", order, k)
+    return closest.select("movie_id", "place", "neighbour_id", "n_common", "correlation")
+
+
+def positive_correlations(
+    matrix: BlockMatrix, n_movies: int, min_common: int = MIN_COMMON_USERS
+) -> DataFrame:
+    """All correlations that are positive when rounded, as a few lists of `weights` per movie."""
+    report = partial(_positive_lists, min_common=min_common)
+    return _correlate(matrix, n_movies, report, LIST_SCHEMA)
+
+
+def _correlate(
+    matrix: BlockMatrix, n_movies: int, report: Callable[[_Sums], pa.Table], schema: str
+) -> DataFrame:
+    """What `report` makes of the complete sums, each of which it sees once."""
     n_strips = max(MIN_STRIPS, math.ceil(n_movies / STRIP_MOVIES))
     per_strip = matrix.n_ratings / n_strips
     n_shards = max(1, math.ceil(per_strip / task_rows(matrix.blocks.sparkSession)))
@@ -76,21 +96,17 @@ def closest_movies(
         .groupBy("tile")
     )
 
-    def strongest(bands: pa.Table) -> pa.Table:
-        return _strongest_pairs(_add_up(bands), k, min_common)
+    def finish(bands: pa.Table) -> pa.Table:
+        return report(_add_up(bands))
 
     if n_shards == 1:
-        pairs = tiles.applyInArrow(lambda tile: strongest(_multiply_strips(tile)), PAIR_SCHEMA)
-    else:
-        sums = tiles.applyInArrow(_multiply_strips, SUMS_SCHEMA)
-        while n_shards > FAN_IN:
-            n_shards = math.ceil(n_shards / FAN_IN)
-            branches = sums.withColumn("shard", F.col("shard") % n_shards)
-            sums = branches.groupBy("strips", "band", "shard").applyInArrow(_merge, SUMS_SCHEMA)
-        pairs = sums.groupBy("strips", "band").applyInArrow(strongest, PAIR_SCHEMA)
-    order = [tie_key(F.col("correlation")).desc(), "neighbour_id"]
-    closest = top_rows_per_key(pairs, "movie_id", order, k)
-    return closest.select("movie_id", "place", "neighbour_id", "n_common", "correlation")
+        return tiles.applyInArrow(lambda tile: finish(_multiply_strips(tile)), schema)
+    sums = tiles.applyInArrow(_multiply_strips, SUMS_SCHEMA)
+    while n_shards > FAN_IN:
+        n_shards = math.ceil(n_shards / FAN_IN)
+        branches = sums.withColumn("shard", F.col("shard") % n_shards)
+        sums = branches.groupBy("strips", "band", "shard").applyInArrow(_merge, SUMS_SCHEMA)
+    return sums.groupBy("strips", "band").applyInArrow(finish, schema)
 
 
 def _deal_strips(n_strips: int, block: Block) -> Iterator[pa.RecordBatch]:
@@ -173,9 +189,8 @@ def _sorted_rows(
     return sparse_rows(rows, n_rows, columns[order].astype(np.intp), unweighted, values[order])
 
 
-def _strongest_pairs(complete: _Sums, k: int, min_common: int) -> pa.Table:
-    """From the sums over all users: each movie's `k` best neighbours on the other side."""
-    left_ids, right_ids, sums = complete
+def _correlations(sums: np.ndarray, min_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of common users, and the correlations; minus infinity where there is none."""
     common = sums[0].astype(np.int64)
     enough = common >= max(min_common, 1)
     n, x, y, xx, yy, xy = sums[:, enough]
@@ -184,6 +199,29 @@ def _strongest_pairs(complete: _Sums, k: int, min_common: int) -> pa.Table:
     spread = np.sqrt(np.where(varied, var_x * var_y, 1.0))
     scores = np.full(common.shape, -np.inf)
     scores[enough] = np.where(varied, (xy - x * y / n) / n / spread, -np.inf)
+    return common, scores
+
+
+def _positive_lists(complete: _Sums, min_common: int) -> pa.Table:
+    """From the sums over all users: each movie's positive weights for the other side."""
+    left_ids, right_ids, sums = complete
+    weights = np.round(np.maximum(_correlations(sums, min_common)[1], 0), TIE_DECIMALS)
+
+    def lists(own: np.ndarray, other: np.ndarray, values: np.ndarray) -> pa.Table:
+        rows, columns = np.nonzero(values)
+        owners, firsts = np.unique(rows, return_index=True)
+        per_movie = partial(pa.ListArray.from_arrays, np.append(firsts, len(rows)))
+        found = [own[owners], per_movie(other[columns]), per_movie(values[rows, columns])]
+        return pa.table(found, ["movie_id", "neighbour_ids", "weights"])
+
+    both = lists(left_ids, right_ids, weights), lists(right_ids, left_ids, weights.T)
+    return pa.concat_tables(both)
+
+
+def _strongest_pairs(complete: _Sums, k: int, min_common: int) -> pa.Table:
+    """From the sums over all users: each movie's `k` best neighbours on the other side."""
+    left_ids, right_ids, sums = complete
+    common, scores = _correlations(sums, min_common)
 
     def best(own: np.ndarray, other: np.ndarray, n: np.ndarray, values: np.ndarray) -> pa.Table:
         rows, _, columns = best_columns(np.ascontiguousarray(values), k)
