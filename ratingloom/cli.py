@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from ratingloom import plans
 from ratingloom.models.factorization import FactorSettings
+from ratingloom.models.gradient import GradientSettings
+from ratingloom.models.ranking import RankingSettings
 from ratingloom.models.tuning import FactorGrid, tuned_settings
 from ratingloom.session import build_session
 
 Job = Callable[..., DataFrame]
 # Each field of such a parameter is an option of its own.
-SETTING_GROUPS = (FactorSettings, FactorGrid)
+SETTING_GROUPS = (FactorSettings, FactorGrid, GradientSettings, RankingSettings)
 
 
 def find_jobs() -> dict[str, Job]:
