@@ -5,6 +5,14 @@ from typing import Any
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasSeed
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +20,7 @@ from ratingloom.functions.ratings import is_valid
 from ratingloom.functions.vectors import RANK
 from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.models.factorization import MOVIE_L2, USER_L2, FactorSettings
-from ratingloom.models.hybrid import fit_hybrid
+from ratingloom.models.hybrid import HybridModel, fit_hybrid
 from ratingloom.operators.sampling import SEED
 
 
@@ -46,20 +54,43 @@ class _RatingParams(HasLabelCol, HasPredictionCol, HasSeed):
         ]
 
 
-class RatingPredictor(Model, _RatingParams):
-    """Adds predicted ratings. `fitted` is the underlying model, which can be saved and loaded."""
+class _PredictorWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.fitted.save(f"{path}/model")
 
-    def __init__(self, fitted: EffectsModel):
+
+class _PredictorReader(DefaultParamsReader):
+    def load(self, path: str) -> "RatingPredictor":
+        predictor = super().load(path)
+        kind = HybridModel if predictor.getOrDefault(predictor.nFactors) else EffectsModel
+        predictor.fitted = kind.load(self.sparkSession, f"{path}/model")
+        return predictor
+
+
+class RatingPredictor(Model, _RatingParams, MLReadable, MLWritable):
+    """Adds the predictions of its `fitted` model. It is saved and loaded like any other stage."""
+
+    def __init__(self, fitted: EffectsModel | None = None):
         super().__init__()
         self.fitted = fitted
 
+    def write(self) -> DefaultParamsWriter:
+        """A writer for the parameters and the model."""
+        return _PredictorWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader for what `write` has saved."""
+        return _PredictorReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         pairs = dataset.select(*self._pair(), F.struct("*").alias("row"))
         predicted = self.fitted.predict(pairs, self.getOrDefault(self.coldStart))
         return predicted.select("row.*", F.col("pred").alias(self.getPredictionCol()))
 
 
-class RatingEstimator(Estimator, _RatingParams):
+class RatingEstimator(Estimator, _RatingParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the hybrid model, or with `nFactors=0` the effects model, on a table's valid ratings."""
 
     def __init__(self, **params: Any):

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
@@ -11,7 +12,7 @@ from ratingloom.models.estimator import RatingEstimator
 from ratingloom.models.hybrid import HybridModel
 from ratingloom.models.penalty import cross_validated_curve, pair_fold
 from ratingloom.sources.tables import Tables
-from tests.helpers import rows_of, written
+from tests.helpers import assert_same_rows, rows_of, written
 
 
 @pytest.fixture
@@ -76,3 +77,15 @@ def test_the_estimator_takes_other_column_names_and_keeps_all_columns(spark, sma
     assert list(predicted.columns) == ["who", "what", "pred", "prediction"]
     assert len(predicted) == ratings.count()
     assert predicted.prediction.between(0.5, 5).all()
+
+
+@pytest.mark.parametrize("n_factors", [0, 2])
+def test_a_pipeline_and_its_model_survive_saving(spark, odd_dir, tmp_path, n_factors):
+    ratings = Tables(spark, odd_dir).ratings().withColumnRenamed("user_id", "viewer")
+    estimator = RatingEstimator(userCol="viewer", nFactors=n_factors)
+    Pipeline(stages=[estimator]).save(f"{tmp_path}/plan")
+    model = Pipeline.load(f"{tmp_path}/plan").fit(ratings)
+    model.save(f"{tmp_path}/fit")
+    loaded = PipelineModel.load(f"{tmp_path}/fit")
+    assert isinstance(loaded.stages[0].fitted, HybridModel) == bool(n_factors)
+    assert_same_rows(loaded.transform(ratings), model.transform(ratings))
