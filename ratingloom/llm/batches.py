@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratingloom.functions.hashing import mix
+
 # Texts are worked on in slices of about this size, whatever the size of Spark's batches.
 SLICE_BYTES = 2 << 20
 CHUNK_BYTES = 8
@@ -45,14 +47,6 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one, by the SplitMix64 step."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Pieces of an array as binary values, which Spark moves without looking inside."""
     bounds = (offsets * values.itemsize).astype(np.int32)

@@ -1,39 +1,74 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.llm.spread import spread_join, tidy
 from ratingloom.operators.sizing import materialize
+from ratingloom.session import task_rows
 
 
 @tidy
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each `node` that links (`a`, `b`) connect to a smaller one: the smallest, as `root`.
 
-    In each step a node takes its smallest neighbour as its parent. Its link to the parent moves
-    on to the grandparent, and its other links pass to the parents of both ends, so paths halve
-    until only stars are left. Links may repeat, loop and point either way.
+    Each task first turns the links that it holds into stars. Then, in each step, a node takes its
+    smallest neighbour as its parent. Its link to the parent moves on to the grandparent, and its
+    other links pass to the parents of both ends, so paths halve until only stars are left. Links
+    may repeat, loop and point either way.
     """
-    edges = materialize(_downward(links.withColumn("moved", F.lit(True)))).df
-    while True:
+    edges = materialize(_contracted(_downward(links))).df
+    while not _are_stars(edges):
         parents = edges.groupBy("a").agg(F.min("b").alias("parent"))
         of_lower = parents.select(F.col("a").alias("b"), F.col("parent").alias("beyond"))
         known = spread_join(edges, parents, ["a"], by="b")
         known = spread_join(known, of_lower, ["b"], by="a", how="left")
-        to_parent = F.col("b") == F.col("parent")
-        stepped = known.select(
-            F.when(to_parent, F.col("a")).otherwise(F.col("parent")).alias("a"),
-            F.coalesce("beyond", "b").alias("b"),
-            (~to_parent | F.col("beyond").isNotNull()).alias("moved"),
-        )
-        stored = materialize(_downward(stepped), n_moved=F.count_if("moved"))
-        edges = stored.df
-        if not stored.totals["n_moved"]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        stepped = known.selectExpr("if(b = parent, a, parent) AS a", "coalesce(beyond, b) AS b")
+        edges = materialize(_downward(stepped)).df
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its greater end `a` to its smaller end `b`."""
-    ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    return links.where("a <> b").groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
+    return links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that is the greater end of a link has no other link."""
+    ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, is_greater)").groupBy("node")
+    is_tangled = F.expr("bool_or(is_greater) AND count(*) > 1 AS is_tangled")
+    return not ends.agg(is_tangled).where("is_tangled").count()
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Links with the same components, from stars over a bounded run of links at a time."""
+    most = task_rows(edges.sparkSession)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(np.array([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+            n_held += len(batch)
+            if n_held >= most:
+                yield _stars(np.hstack(held))
+                held, n_held = [], 0
+        if held:
+            yield _stars(np.hstack(held))
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends[:, roots[ends[0]] != roots[ends[1]]]]
+    is_leaf = nodes[roots] != nodes
+    return pa.record_batch({"a": nodes[is_leaf], "b": nodes[roots[is_leaf]]})

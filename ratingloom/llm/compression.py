@@ -1,10 +1,10 @@
 """Compressing integer vectors into short codes by product quantization.
 
 A vector is cut into parts, and each part is replaced by the number of its nearest codebook entry.
-That entry is found by LAESA (Mico, Oncina and Vidal, 1994). A part's distances to a few fixed pivots
-are computed once and stored with it. In each round only the entries are measured against the
-pivots; by the triangle inequality, the differences bound every distance from below. Entries are then
-evaluated exactly in the order of their bounds, until the next bound exceeds the best distance.
+That entry is found by LAESA (Mico, Oncina and Vidal, 1994). A part's distances to a few fixed
+pivots are computed once and stored with it. In each round only the entries are measured against the
+pivots; by the triangle inequality, the differences bound every distance from below. Entries are
+then evaluated exactly in the order of their bounds, until the next bound exceeds the best distance.
 
 No vector is ever shuffled: a round scans the stored parts and moves one sum per entry and task.
 """
@@ -162,8 +162,8 @@ class Codebooks:
                     np.add.at(high[at], nearest, parts >> HALF_BITS)
                     np.add.at(low[at], nearest, parts & ((1 << HALF_BITS) - 1))
             used = n > 0
-            sums = {"cell": np.flatnonzero(used), "n": n[used], "high": high[used], "low": low[used]}
-            yield pa.record_batch(sums)
+            sums = [np.flatnonzero(used), n[used], high[used], low[used]]
+            yield pa.record_batch(sums, ["cell", "n", "high", "low"])
 
         shares = located.select("embedding", "to_pivots").mapInArrow(
             add_up, "cell bigint, n bigint, high bigint, low bigint"
@@ -219,7 +219,7 @@ def compress_vectors(
     rows give empty ones and no codes. Other columns are ignored.
     """
     if min(n_parts, n_entries, n_pivots, n_rounds + 1) < 1 or n_entries > MAX_ENTRIES:
-        raise ValueError(f"sizes must be positive, and a codebook has {MAX_ENTRIES} entries at most")
+        raise ValueError(f"sizes must be positive, with at most {MAX_ENTRIES} entries a codebook")
     rows = _usable(vectors, carry)
     part_width = math.ceil((rows.agg(F.max(F.size("embedding"))).first()[0] or 1) / n_parts)
     smallest = rows.select("vec_id", "embedding").orderBy("vec_id", "embedding").limit(n_entries)

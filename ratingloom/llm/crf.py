@@ -147,9 +147,10 @@ class Chains:
             yield (left.astype(np.intp) + len(near) + slot * N_SHAPES) * N_SHAPES + right
 
     def moves(self, n_lines: int | None = None) -> list[tuple[slice, slice]]:
-        """For each step after the first: where its first lines were a step earlier, and where now."""
+        """For each step after the first: where its first lines were before, and where now."""
         counts = np.minimum(np.diff(self.steps[1:]), n_lines or len(self.lasts)).tolist()
-        return [(slice(a, a + n), slice(b, b + n)) for (a, b), n in zip(pairwise(self.steps), counts)]
+        starts = pairwise(self.steps)
+        return [(slice(a, a + n), slice(b, b + n)) for (a, b), n in zip(starts, counts)]
 
     def first_step(self) -> slice:
         """Where the first tokens of all lines lie."""
@@ -209,7 +210,8 @@ class ShapeTagger:
         kinds = tuple(sorted({span.kind for own in spans for span in own}))
         n_labels, n_batches = 2 * len(kinds) + 1, len(texts) // BATCH_TEXTS + 1
         batches = [
-            _Examples.of(texts[at::n_batches], spans[at::n_batches], kinds) for at in range(n_batches)
+            _Examples.of(texts[at::n_batches], spans[at::n_batches], kinds)
+            for at in range(n_batches)
         ]
         seen = np.unique(np.hstack([batch.features for batch in batches]))
         turns = cycle([b._replace(features=np.searchsorted(seen, b.features)) for b in batches])

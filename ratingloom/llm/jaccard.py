@@ -25,7 +25,7 @@ from ratingloom.operators.sizing import materialize
 
 log = logging.getLogger(__name__)
 
-# Shuffling one signature, or one shingle of a set, costs about as much as comparing this many pairs.
+# Shuffling a signature, or one shingle of a set, costs about as much as comparing this many pairs.
 SIGNATURE_COST = 100
 SHINGLE_COST = 4
 # The boundaries whose cost is estimated grow by this factor.

@@ -10,13 +10,13 @@ candidate has to pass the screen of `odd_sketches` before its full sets are move
 3. Each family's full sets are fetched once, and decide its remaining pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingloom.functions.linalg import to_lists, to_matrix
@@ -115,7 +115,7 @@ def _sketch(rows: DataFrame, width: int, sketcher: OddSketcher) -> DataFrame:
     return rows.mapInArrow(summarize, SKETCHED)
 
 
-def _one_row_per(key: str, choose, rows: DataFrame) -> DataFrame:
+def _one_row_per(key: str, choose: Callable[[Column], Column], rows: DataFrame) -> DataFrame:
     """Store the least or the greatest row of each key. Repeats shrink before they are shuffled."""
     chosen = choose(F.struct(*rows.drop(key).columns)).alias("row")
     return materialize(rows.groupBy(key).agg(chosen).select(key, "row.*")).df

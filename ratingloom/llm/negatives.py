@@ -44,12 +44,12 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """Training triples of an anchor, a positive and a hard negative.
 
-    Both tables have `vec_id`, `embedding` and `label`. A score is the inner product with the anchor:
-    an exact long, saturating at its limits, if both tables hold integers, and a double otherwise.
-    An anchor's positives are its `n_positives` best other candidates with its label. A positive's
-    negatives are the `n_negatives` best candidates of other labels whose scores lie within `band`
-    times its own, both ends included. Returns `anchor_id`, `positive_id`, `rank` from 1,
-    `negative_id`, `positive_score` and `negative_score`. `tile_values` bears on the cost only.
+    Both tables have `vec_id`, `embedding` and `label`. A score is the inner product with the
+    anchor: an exact long, saturating at its limits, if both tables hold integers, and a double
+    otherwise. An anchor's positives are its `n_positives` best other candidates with its label. A
+    positive's negatives are the `n_negatives` best candidates of other labels whose scores lie
+    within `band` times its own, both ends included. Returns `anchor_id`, `positive_id`, `rank` from
+    1, `negative_id`, `positive_score` and `negative_score`. `tile_values` bears on the cost only.
 
     Ties go to the smaller id. Where there are fewer rows than asked for, all count; a positive
     with a score below zero has an empty band. Rows with a null id, label or vector, or a null or
@@ -59,7 +59,7 @@ def mine_hard_negatives(
     if min(n_positives, n_negatives) < 1 or not 0 <= band[0] <= band[1] <= 1:
         raise ValueError("counts must be positive, and the band's ends ascend within 0 to 1")
     number = number_type(anchors, candidates)
-    (asking, own_width), (offered, width) = (_labelled(side, number) for side in (anchors, candidates))
+    (asking, own_width), (offered, width) = (_labelled(x, number) for x in (anchors, candidates))
     search = _Search(offered, number, max(own_width, width), tile_values)
 
     widest = (int(LONG.min), int(LONG.max)) if number == "bigint" else (-math.inf, math.inf)
@@ -137,7 +137,8 @@ class _Search:
             lookup(side, lanes, "lane", "inner").select(*side.columns, F.explode(own).alias("tile"))
             for side, own in zip((asking, offered), met)
         )
-        width, schema, n_tiles = self.width, arrow_schema(self.columns), lanes.totals["n_tiles"] or 1
+        width, schema = self.width, arrow_schema(self.columns)
+        n_tiles = lanes.totals["n_tiles"] or 1
 
         def search(group: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(group) or not len(shard):

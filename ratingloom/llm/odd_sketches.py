@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratingloom.llm.batches import mix, offsets_of
+from ratingloom.functions.hashing import mix
+from ratingloom.llm.batches import offsets_of
 
 N_SAMPLES = 512
 N_BITS = 512

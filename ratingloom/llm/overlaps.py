@@ -36,7 +36,8 @@ def links_around_hubs(
 
     def link(tile: pa.Table) -> pa.Table:
         classes = np.where(tile["settled"].to_numpy(), -1, np.arange(len(tile)))
-        return compare_slices(tile, _similar_members(tile, threshold), None if every_link else classes)
+        partners = _similar_members(tile, threshold)
+        return compare_slices(tile, partners, None if every_link else classes)
 
     return to_hubs.union(links_in_tiles(marked, "hub", link, F.size("difference"), slice_members))
 

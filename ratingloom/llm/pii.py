@@ -1,8 +1,8 @@
 """Finding personal data and secrets.
 
 Strict patterns find well-formed e-mail addresses, IP addresses, card numbers and phone numbers. A
-conditional random field adds what only looks the part, such as a mistyped card number, and what only
-its context gives away: keys and passwords, identity numbers, names and street addresses.
+conditional random field adds what only looks the part, such as a mistyped card number, and what
+only its context gives away: keys and passwords, identity numbers, names and street addresses.
 """
 
 import re

@@ -66,7 +66,9 @@ DECOY_FORMATS = (
     "W <street>", "C <street>", "<secret> W", "<secret> is W", "<name> W", "<name> is W",
     "<title> W", "<card> W", "<phone> W", "<identity> W",
 )
-JOINTS = (" ", " ", ": ", ": ", " = ", " is ", " number ", " no. ", " #", " number: ", " number is ")
+JOINTS = (
+    " ", " ", ": ", ": ", " = ", " is ", " number ", " no. ", " #", " number: ", " number is ",
+)
 PROSE_FORMATS = ("W",) * 8 + ("C", "C", "U", "<filler>")
 ENDINGS = ("",) * 14 + (",", ",", ".", ".", ":", ";", "?", "!", "...")
 

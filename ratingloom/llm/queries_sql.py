@@ -74,7 +74,8 @@ HARD_NEGATIVES = """
 WITH vectors AS (
     SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v
     FROM embeddings
-    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND label IS NOT NULL),
 scored AS (
     SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS agrees,
            coalesce(list_sum(list_transform(list_zip(a.v, c.v), lambda p: p[1] * p[2])), 0)::BIGINT

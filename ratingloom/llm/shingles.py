@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingloom.functions.hashing import mix
 from ratingloom.llm.batches import (
     TextBuffer,
     arrow_schema,
     byte_table,
-    mix,
     offsets_of,
     packed,
     run_offsets,

@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from ratingloom.functions.hashing import mix
 from ratingloom.llm.batches import (
     CHUNK_MASKS,
     TextBuffer,
     byte_table,
-    mix,
     ranges,
     run_offsets,
     sorted_distinct,
@@ -267,10 +267,10 @@ def _choose_cues(
     schema = ", ".join(["feature bigint", "fold int", *(f"{cell} int" for cell in cells)])
     by_feature = sample.mapInArrow(count, schema).repartition("feature").groupBy("feature")
     masks = [
-        " OR ".join(_is_telling(f"{name}_is_1_{fold}", f"{name}_is_0_{fold}", sizes) for name in names)
+        " OR ".join(_is_telling(f"{x}_is_1_{fold}", f"{x}_is_0_{fold}", sizes) for x in names)
         for fold in range(n_folds + 1)
     ]
-    judged = without_each_fold(by_feature).selectExpr("feature", f"array({', '.join(masks)}) AS masks")
+    judged = without_each_fold(by_feature).selectExpr("feature", f"array({', '.join(masks)}) masks")
     chosen = judged.where(F.array_contains("masks", True)).toArrow()
     allowed = np.array(pc.list_flatten(chosen["masks"]), bool).reshape(-1, n_folds + 1)
     cues = chosen["feature"].to_numpy().view(np.uint64)
@@ -282,7 +282,8 @@ def _count_features(batch: pa.RecordBatch, cells: Mapping[str, tuple[str, int]])
     rows, hashes = _features(batch["text"])
     features, places = np.unique(hashes, return_inverse=True)
     places, rows = np.divmod(sorted_distinct(places << 32 | rows), 1 << 32)
-    columns = {"feature": features.view(np.int64), "fold": pa.repeat(batch["fold"][0], len(features))}
+    folds = pa.repeat(batch["fold"][0], len(features))
+    columns = {"feature": features.view(np.int64), "fold": folds}
     for cell, (name, value) in cells.items():
         is_in_cell = batch[name].to_numpy(zero_copy_only=False) == value
         columns[cell] = np.add.reduceat(is_in_cell[rows], run_offsets(places)[:-1], dtype=np.int32)

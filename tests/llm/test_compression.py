@@ -59,7 +59,7 @@ def test_pivots_spare_most_evaluations_on_clustered_parts():
 def test_the_query_equals_plain_k_means(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     vectors, labels = (column_by_id(data_dir, "embeddings", n) for n in ("embedding", "label"))
-    ids = sorted(at for at, own in vectors.items() if own and np.isfinite(np.array(own, float)).all())
+    ids = sorted(at for at, x in vectors.items() if x and np.isfinite(np.array(x, float)).all())
     whole = np.array([[math.floor(1024 * x) for x in vectors[at]] for at in ids])
     codes, errors, numbers = plain_codes(whole, 4, 256, 4)
     totals, digest = Counter(), sha256(",".join(map(str, numbers)).encode()).hexdigest()
@@ -73,7 +73,8 @@ def test_the_query_equals_plain_k_means(request, spark, folder):
 
 def test_odd_rows_and_sums_beyond_a_long(spark):
     big = 2**62 + 1
-    usable = [(0, [big, -3]), (1, [-1]), (1, [-1]), (2, []), (3, [big + 3, 0, 5]), (4, [big, 1, -9])]
+    usable = [(0, [big, -3]), (1, [-1]), (1, [-1]), (2, [])]
+    usable += [(3, [big + 3, 0, 5]), (4, [big, 1, -9])]
     rows = [*usable, (None, [1]), (5, None), (6, [1, None])]
     vectors = literal_table(spark, rows, "vec_id bigint, embedding array<bigint>").repartition(3)
     padded = np.array([[*own, *[0] * (4 - len(own))] for _, own in usable], object)

@@ -14,6 +14,7 @@ from ratingloom.llm.candidates import gather_at_hubs
 from ratingloom.llm.components import smallest_reachable
 from ratingloom.llm.jaccard import cheapest_boundary, count_links, similar_groups, similar_pairs
 from ratingloom.operators.sizing import materialize
+from ratingloom.session import TASK_ROWS, configured
 from ratingloom.sources.tables import literal_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import all_links, drifting_texts, shingles, smallest_in_component, table
@@ -99,7 +100,8 @@ def test_long_lists_raise_the_boundary(spark, list_length, boundary):
     assert cheapest_boundary(literal_table(spark, rows, schema), 10**6) == boundary
 
 
-def test_components_of_paths_stars_and_tangles(spark):
+@pytest.mark.parametrize("per_task", [5, 1000])
+def test_components_of_paths_stars_and_tangles(spark, per_task):
     draw = random.Random(2)
     shuffled = draw.sample(range(100, 140), 40)
     links = [
@@ -109,5 +111,7 @@ def test_components_of_paths_stars_and_tangles(spark):
         *((draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(70)),
     ]
     roots = smallest_in_component(range(400), links)
-    found = smallest_reachable(literal_table(spark, links * 2, "a bigint, b bigint"))
+    limits = dict.fromkeys([TASK_ROWS, "spark.sql.execution.arrow.maxRecordsPerBatch"], per_task)
+    with configured(spark, limits):
+        found = smallest_reachable(literal_table(spark, links * 2, "a bigint, b bigint"))
     assert_same_rows(found, [(node, root) for node, root in roots.items() if root < node])

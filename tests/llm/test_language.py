@@ -106,7 +106,7 @@ def test_a_model_beyond_the_broadcast_limit_is_refused(spark):
 
 
 def plain_trigrams(text: str | None) -> list[int]:
-    letters = [byte * (97 <= byte <= 122 or byte > 127) for byte in f" {text or ''} ".lower().encode()]
+    letters = [x * (97 <= x <= 122 or x > 127) for x in f" {text or ''} ".lower().encode()]
     triples = zip(letters, letters[1:], letters[2:])
     return [(a << 16 | b << 8 | c) * 0x9E3779B1 % 2**32 >> 16 for a, b, c in triples if b]
 
@@ -154,7 +154,8 @@ def test_posteriors_equal_a_dense_recomputation(spark, small_dir, odd_corpus_dir
         # A few letters leave room for markup and address to show in the posterior.
         stub = "concat(regexp_extract(html, '<html[^>]*>', 0), substr('on de', 1, page_id % 6))"
         pages = pages.withColumn("html", F.expr(stub))
-        found = identify_languages(pages, TrigramModel.fit(Corpus(spark, data_dir).read("documents")))
+        model = TrigramModel.fit(Corpus(spark, data_dir).read("documents"))
+        found = identify_languages(pages, model)
     else:
         found = page_languages(spark, data_dir)
     read = pages.fillna("").select(
@@ -164,5 +165,5 @@ def test_posteriors_equal_a_dense_recomputation(spark, small_dir, odd_corpus_dir
         markup.visible_text(F.col("html")).alias("text"),
     )
     languages, posteriors = plain_posteriors(data_dir, rows := read.collect())
-    expected = [(r.page_id, languages[p.argmax()], p.max().item()) for r, p in zip(rows, posteriors)]
+    expected = [(r[0], languages[p.argmax()], p.max().item()) for r, p in zip(rows, posteriors)]
     assert_same_rows(found.select("page_id", "lang", "confidence"), expected, 1e-4)

@@ -54,10 +54,12 @@ def test_the_query_equals_counting_in_plain_python(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     texts = column_by_id(data_dir, "documents", "text")
     lines = {doc_id: (text or "").encode().split(b"\n") for doc_id, text in texts.items()}
-    holders = Counter(key for own in lines.values() for key in {x.strip().lower() for x in own} if key)
+    keys = [{line.strip().lower() for line in own} for own in lines.values()]
+    holders = Counter(key for own in keys for key in own if key)
     expected = []
     for doc_id, own in lines.items():
         kept = [line for line in own if holders[line.strip().lower()] < 10]
-        expected.append((doc_id, len(own), len(own) - len(kept), sha256(b"\n".join(kept)).hexdigest()))
+        digest = sha256(b"\n".join(kept)).hexdigest()
+        expected.append((doc_id, len(own), len(own) - len(kept), digest))
     assert any(n_dropped for _, _, n_dropped, _ in expected)
     assert_same_rows(deduplicated_lines(spark, data_dir), expected)

@@ -38,7 +38,7 @@ def test_windows_are_filled_exactly_with_and_without_ties(width, spread):
     anchors, vectors = (draw.integers(-spread, spread + 1, (n, width)) for n in (400, 900))
     vectors[::3], vectors[1], anchors[0] = vectors[0], 0, 0
     ids, scores = draw.permutation(900), anchors @ vectors.T
-    floors, ceilings = (np.take_along_axis(scores, draw.integers(900, size=(400, 3)), 1) for _ in "ab")
+    floors, ceilings = scores[np.arange(400)[:, None], draw.integers(900, size=(2, 400, 3))]
     leaders = Leaders(floors, ceilings, 4)
     SharedLists(anchors, vectors, ids).search(leaders, everything)
     for at, window in np.ndindex(400, 3):

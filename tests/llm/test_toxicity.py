@@ -113,7 +113,8 @@ def test_the_corpus_verdict_rests_on_the_earlier_links(spark, large_dir, corpus_
     assert np.count_nonzero(last[-3:] > 1) >= 2
     cut_off = replace(corpus_chain, weights=[*earlier, np.append(last[:-3], np.zeros(3))])
     documents = Corpus(spark, large_dir).read("documents")
-    whole, cut = (c.score(documents).where("p_toxic > 0.5").count() for c in (corpus_chain, cut_off))
+    chains = corpus_chain, cut_off
+    whole, cut = (each.score(documents).where("p_toxic > 0.5").count() for each in chains)
     assert cut < 0.9 * whole
 
 
