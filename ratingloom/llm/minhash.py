@@ -70,7 +70,8 @@ def near_duplicates(
     sketches = _rooted(sets.select("doc_id", "sketch"), roots)
     families = smallest_reachable(_open_pairs(seats, sketches, sketcher, slice_members))
     if not families.isEmpty():
-        members = families.toDF("doc_id", "family").join(sketches, "doc_id")
+        members = families.selectExpr("explode(array(node, root)) AS doc_id", "root AS family")
+        members = members.distinct().join(sketches, "doc_id")
         links = _links_in_families(members, shingles, sketcher, threshold, slice_members)
         roots = smallest_reachable(links.union(roots))
 
