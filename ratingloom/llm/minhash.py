@@ -3,11 +3,12 @@
 Texts are sketched where they lie and never shuffled. Sets that agree on a band share a bucket. A
 candidate has to pass the screen of `odd_sketches` before its full sets are moved and compared.
 
-1. Every member of a bucket is compared with the bucket's leader, which connects a tight group of
-   any size in linear time.
-2. Where a bucket still spans several components, its sketches alone are compared across them.
-   Pairs that pass tie their documents into a family, however many buckets they share.
-3. Each family's full sets are fetched once, and decide its remaining pairs.
+1. Every member of a bucket is screened against the bucket's leader, and only those that fail are
+   screened against the other members. Pairs that pass tie their documents into a family, however
+   many buckets they share.
+2. Full sets are fetched once, for the members of families alone. They confirm the links to the
+   leaders, which connects a tight group of any size in linear time.
+3. Where a family still spans several components, its full sets decide the pairs across them.
 """
 
 from collections.abc import Callable, Iterator
@@ -64,18 +65,15 @@ def near_duplicates(
     # Of documents with one set, only the smallest id takes part in the search.
     sets = _one_row_per("digest", F.min, sketched.where("size > 0"))
     seats = _seats(sets)
-    shingles = _full_sets(rows, sets.join(seats, "doc_id", "left_semi"), width)
-
-    roots = smallest_reachable(_links_to_leaders(seats, sets, shingles, sketcher, threshold))
-    sketches = _rooted(sets.select("doc_id", "sketch"), roots)
-    families = smallest_reachable(_open_pairs(seats, sketches, sketcher, slice_members))
-    if not families.isEmpty():
-        members = families.selectExpr("explode(array(node, root)) AS doc_id", "root AS family")
-        members = members.distinct().join(sketches, "doc_id")
-        links = _links_in_families(members, shingles, sketcher, threshold, slice_members)
-        roots = smallest_reachable(links.union(roots))
-
-    components = _rooted(sets.select("doc_id", "digest"), roots).drop("doc_id")
+    followers = _followers(seats, sets, sketcher)
+    ties = _screen_outsiders(seats, followers, sets, sketcher, slice_members).union(followers)
+    members = materialize(_families(ties).join(sets.drop("bands"), "doc_id")).df
+
+    shingles = _full_sets(rows, members, width)
+    roots = smallest_reachable(_links_to_leaders(followers, shingles, threshold))
+    members = materialize(_rooted(members, roots)).df
+    links = _links_in_families(members, shingles, sketcher, threshold, slice_members)
+    components = _rooted(sets.select("doc_id", "digest"), _merged(members, links)).drop("doc_id")
     named = spread_join(
         sketched.select("doc_id", "size", "digest"), components, ["digest"], "doc_id", "left"
     )
@@ -123,18 +121,73 @@ def _one_row_per(key: str, choose: Callable[[Column], Column], rows: DataFrame)
 
 
 def _seats(sets: DataFrame) -> DataFrame:
-    """Each `doc_id` in every `bucket` that it shares, the bucket's size `n`, and its `typicality`.
+    """Each `doc_id` in every `bucket` that another set leads, with its size `n` and its `leader`.
 
-    A bucket is named after its members, so one that recurs in many bands counts once. A set is
-    typical if it lies in many large buckets, as the original of many edited copies does.
+    A bucket is named after its members, so one that recurs in many bands counts once. Its leader
+    is the member that lies in the most and largest buckets, as the original of many copies does.
     """
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("bucket")
     )
-    seats = lookup(banded, materialize(buckets.where("n > 1")), "band", "inner")
+    shared = lookup(banded, materialize(buckets.where("n > 1")), "band", "inner")
     typicality = F.sum("n").over(Window.partitionBy("doc_id")).alias("typicality")
-    return materialize(seats.select("bucket", "doc_id", "n", typicality).distinct()).df
+    seats = materialize(shared.select("bucket", "doc_id", "n", typicality).distinct()).df
+    leader = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("leader")
+    led = spread_join(seats, seats.groupBy("bucket").agg(leader), ["bucket"], by="doc_id")
+    return materialize(led.where("doc_id <> leader").drop("typicality")).df
+
+
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Add a column of `table` for each `doc_id`, and once more for its `leader`."""
+    own = table.select("doc_id", column)
+    theirs = own.toDF("leader", f"leader_{column}")
+    return spread_join(pairs.join(own, "doc_id"), theirs, ["leader"], by="doc_id")
+
+
+def _followers(seats: DataFrame, sets: DataFrame, sketcher: OddSketcher) -> DataFrame:
+    """The distinct pairs of a `doc_id` and a `leader` of its buckets that pass the screen."""
+    candidates = materialize(seats.select("doc_id", "leader").distinct()).df
+    passes = sketcher.columns_pass("sketch", "leader_sketch")
+    screened = _with_both(candidates, sets, "sketch").where(passes)
+    return materialize(screened.select(*candidates.columns)).df
+
+
+def _screen_outsiders(
+    seats: DataFrame,
+    followers: DataFrame,
+    sets: DataFrame,
+    sketcher: OddSketcher,
+    slice_members: int,
+) -> DataFrame:
+    """Ties (`a`, `b`) of the sets that are too far from their leader, but pass with other members.
+
+    A leader stands for all its followers, so these never meet each other and add no further ties.
+    """
+
+    def screen(tile: pa.Table) -> pa.Table:
+        words = to_matrix(tile["sketch"])
+
+        def partners(row: int, others: np.ndarray) -> np.ndarray:
+            return others[sketcher.passes(words[row], words[others])]
+
+        return compare_slices(tile, partners, pc.coalesce(tile["leader"], tile["doc_id"]))
+
+    # In a bucket of two, the only pair includes the leader.
+    marked = followers.withColumn("settled", F.lit(True))
+    crowded = seats.where("n > 2").join(marked, ["doc_id", "leader"], "left").fillna(False)
+    crowded = crowded.selectExpr("bucket", "doc_id", "settled", "if(settled, leader, NULL) leader")
+    crowded = materialize(crowded).df
+    with_outsiders = crowded.where("NOT settled").select("bucket").distinct()
+    members = spread_join(crowded, with_outsiders, ["bucket"], by="doc_id")
+    loaded = materialize(members.join(sets.select("doc_id", "sketch"), "doc_id")).df
+    return links_in_tiles(loaded, "bucket", screen, F.lit(0), slice_members)
+
+
+def _families(ties: DataFrame) -> DataFrame:
+    """Every `doc_id` with a tie, and as its `family` the smallest id that ties lead to."""
+    both_ends = "explode(array(node, root)) AS doc_id"
+    return smallest_reachable(ties).selectExpr(both_ends, "root AS family").distinct()
 
 
 def _full_sets(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -153,28 +206,11 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return materialize(found.dropDuplicates(["doc_id"])).df
 
 
-def _links_to_leaders(
-    seats: DataFrame,
-    sets: DataFrame,
-    shingles: DataFrame,
-    sketcher: OddSketcher,
-    threshold: Threshold,
-) -> DataFrame:
-    """The confirmed links (`a`, `b`) between the members of each bucket and its most typical."""
-
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        stored = materialize(pairs.select("doc_id", "leader").distinct()).df
-        own = table.select("doc_id", column)
-        theirs = own.toDF("leader", f"leader_{column}")
-        return spread_join(stored.join(own, "doc_id"), theirs, ["leader"], by="doc_id")
-
-    leader = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("leader")
-    led = spread_join(seats, seats.groupBy("bucket").agg(leader), ["bucket"], by="doc_id")
-    candidates = with_both(led.where("doc_id <> leader"), sets, "sketch")
-    passed = candidates.where(sketcher.columns_pass("sketch", "leader_sketch"))
+def _links_to_leaders(followers: DataFrame, shingles: DataFrame, threshold: Threshold) -> DataFrame:
+    """The links (`a`, `b`) between followers and leaders that their full sets confirm."""
     overlap = F.size(F.array_intersect("shingles", "leader_shingles")).cast("bigint")
     sizes = (F.size(name).cast("bigint") for name in ("shingles", "leader_shingles"))
-    confirmed = with_both(passed, shingles, "shingles").where(threshold.is_met(overlap, *sizes))
+    confirmed = _with_both(followers, shingles, "shingles").where(threshold.is_met(overlap, *sizes))
     return confirmed.selectExpr("doc_id AS a", "leader AS b")
 
 
@@ -184,36 +220,22 @@ def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
 
 
-def _divided(members: DataFrame, group: str) -> DataFrame:
-    """The members of groups that span several components. The largest one's are `settled`."""
-    parts = members.groupBy(group, "component").count().groupBy(group)
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `doc_id` and its root, once `links` have joined some of the members' components."""
+    mergers = smallest_reachable(links).toDF("component", "root")
+    merged = spread_join(members, mergers, ["component"], by="doc_id", how="left")
+    return merged.select("doc_id", F.coalesce("root", "component"))
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of families that span several components. The largest one's are `settled`."""
+    parts = members.groupBy("family", "component").count().groupBy("family")
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     divided = parts.agg(largest, F.count("*").alias("n_parts")).where("n_parts > 1")
-    marked = spread_join(members, divided, [group], by="doc_id")
+    marked = spread_join(members, divided, ["family"], by="doc_id")
     return marked.select(*members.columns, F.expr("component = largest AS settled"))
 
 
-def _open_pairs(
-    seats: DataFrame, sketches: DataFrame, sketcher: OddSketcher, slice_members: int
-) -> DataFrame:
-    """Enough pairs (`a`, `b`) to connect all candidates that pass but lie in two components."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        words, components = to_matrix(tile["sketch"]), tile["component"].to_numpy()
-
-        def partners(row: int, others: np.ndarray) -> np.ndarray:
-            others = others[components[others] != components[row]]
-            return others[sketcher.passes(words[row], words[others])]
-
-        return compare_slices(tile, partners, np.arange(len(tile)))
-
-    # In a bucket of two, the only pair includes the leader.
-    crowded = seats.where("n > 2").select("bucket", "doc_id")
-    placed = materialize(crowded.join(sketches.drop("sketch"), "doc_id")).df
-    members = materialize(_divided(placed, "bucket").join(sketches.drop("component"), "doc_id")).df
-    return links_in_tiles(members, "bucket", screen, F.lit(0), slice_members)
-
-
 def _links_in_families(
     members: DataFrame,
     shingles: DataFrame,
@@ -221,7 +243,7 @@ def _links_in_families(
     threshold: Threshold,
     slice_members: int,
 ) -> DataFrame:
-    """The confirmed links (`a`, `b`) that join further components within each `family`."""
+    """The components (`a`, `b`) of each `family` that further confirmed links join."""
 
     def confirm(tile: pa.Table) -> pa.Table:
         words = to_matrix(tile["sketch"])
@@ -236,7 +258,8 @@ def _links_in_families(
             overlaps = np.add.reduceat(is_common, offsets_of(sizes[others])[:-1], dtype=np.int64)
             return others[threshold.is_met(overlaps, sizes[others], sizes[row])]
 
-        return compare_slices(tile, partners, tile["component"].to_numpy())
+        return compare_slices(tile, partners, tile["component"])
 
-    loaded = materialize(_divided(materialize(members).df, "family").join(shingles, "doc_id")).df
+    divided = _divided(members.select("family", "doc_id", "component", "sketch"))
+    loaded = materialize(divided.join(shingles, "doc_id")).df
     return links_in_tiles(loaded, "family", confirm, F.size("shingles"), slice_members)

@@ -28,16 +28,15 @@ def links_around_hubs(
 ) -> DataFrame:
     """Links (`a`, `b`) among each `hub` and its members `doc_id`; a link may come more than once.
 
-    Without `every_link`, those are skipped whose ends other reported links connect.
+    Without `every_link`, they only give the same components: a hub stands for its linked members.
     """
     compared = materialize(_against_hubs(members, sets, threshold)).df
     to_hubs = compared.where("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
     marked = compared.withColumn("settled", F.lit(False) if every_link else F.col("linked"))
 
     def link(tile: pa.Table) -> pa.Table:
-        classes = np.where(tile["settled"].to_numpy(), -1, np.arange(len(tile)))
-        partners = _similar_members(tile, threshold)
-        return compare_slices(tile, partners, None if every_link else classes)
+        stand_ins = None if every_link else pc.if_else(tile["linked"], tile["hub"], tile["doc_id"])
+        return compare_slices(tile, _similar_members(tile, threshold), stand_ins)
 
     return to_hubs.union(links_in_tiles(marked, "hub", link, F.size("difference"), slice_members))
 

@@ -64,22 +64,26 @@ def links_in_tiles(
     return tiles.groupBy(group, "probing", "indexed").applyInArrow(link, "a bigint, b bigint")
 
 
-def compare_slices(tile: pa.Table, partners: Partners, classes: np.ndarray | None) -> pa.Table:
+def compare_slices(
+    tile: pa.Table, partners: Partners, stand_ins: pa.ChunkedArray | None
+) -> pa.Table:
     """Within one tile: the links from each probing row to its `partners` among the indexed rows.
 
-    Rows with equal `classes` count as connected. They are not compared, and of the links between
-    two classes only the first is reported. Without classes, every link is.
+    `stand_ins` names an id that each row is known to be connected to. Rows with the same one are
+    not compared, and only enough links to connect the stand-ins are reported, under their ids, so
+    that many tiles repeat the same few links. Without stand-ins, every link is reported.
     """
+    ids = classes = (tile["doc_id"] if stand_ins is None else stand_ins).to_numpy()
     slices = tile["slice"].to_numpy()
     waiting, links = slices == tile["indexed"].to_numpy(), [np.empty((0, 2), int)]
     for row in np.flatnonzero(slices == tile["probing"].to_numpy()):
         waiting[row] = False
-        others = np.flatnonzero(waiting if classes is None else waiting & (classes != classes[row]))
+        others = np.flatnonzero(waiting & (classes != classes[row]))
         linked = partners(row, others) if len(others) else others
-        if len(linked) and classes is not None:
+        if len(linked) and stand_ins is not None:
             joined, firsts = np.unique(classes[linked], return_index=True)
             classes = np.where(np.isin(classes, joined), classes[row], classes)
             linked = linked[firsts]
         links.append(np.column_stack([np.full(len(linked), row), linked]))
-    a, b = tile["doc_id"].to_numpy()[np.concatenate(links).T]
+    a, b = ids[np.concatenate(links).T]
     return pa.table({"a": a, "b": b})
