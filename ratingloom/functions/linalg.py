@@ -47,6 +47,13 @@ def cells_of(matrix: SparseRows, rows: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(skips, lengths)
 
 
+def padded_cells(matrix: SparseRows, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the cells of some rows as a rectangle, and a mask of the real ones."""
+    offsets = np.arange(matrix.lengths[rows].max())
+    real = offsets < matrix.lengths[rows, None]
+    return (matrix.starts[rows, None] + offsets) * real, real
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a two-dimensional array."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -91,12 +98,10 @@ def _rectangles(matrix: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray, np
     size_class = np.ceil(2 * np.log2(matrix.lengths + 3))
     for size in np.unique(size_class):
         similar = np.flatnonzero(size_class == size)
-        offsets = np.arange(matrix.lengths[similar].max())
-        step = 1 + CHUNK_CELLS // (len(offsets) + 16)
+        step = 1 + CHUNK_CELLS // (matrix.lengths[similar].max() + 16)
         for first in range(0, len(similar), step):
             rows = similar[first : first + step]
-            real = offsets < matrix.lengths[rows, None]
-            yield rows, (matrix.starts[rows, None] + offsets) * real, real
+            yield rows, *padded_cells(matrix, rows)
 
 
 def multiply(matrix: SparseRows, vectors: np.ndarray) -> np.ndarray:
@@ -182,6 +187,15 @@ def _pooled(summaries: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.nda
         yield [np.concatenate(parts) for parts in zip(*held)]
 
 
+def count_below(ascending: np.ndarray, rows: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+    """For each of some values, how many numbers in its row are smaller, by binary search."""
+    counts, width = np.zeros(len(rows), np.int64), ascending.shape[1]
+    for bit in reversed(range(width.bit_length())):
+        tried = np.minimum(counts + (1 << bit), width)
+        counts = np.where(ascending[rows, tried - 1] < values, tried, counts)
+    return counts
+
+
 def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The `k` best columns of each row as (row, zero-based place, column).
 

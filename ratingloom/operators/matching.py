@@ -92,22 +92,31 @@ class Matcher(NamedTuple):
 
     def best(self, seekers: pa.RecordBatch, offer_ids: np.ndarray, offers: np.ndarray) -> pa.Table:
         """Within one task: each seeker's best of the prepared offers that it does not exclude."""
-        if not len(seekers) or not len(offer_ids):
+        ids, found = seekers["id"].to_numpy(), []
+        for first, scores in self.scores(seekers, offer_ids, offers):
+            rows, places, best = best_columns(scores, self.k)
+            found.append((ids[first + rows], places + 1, offer_ids[best], scores[rows, best]))
+        if not found:
             return MATCH_COLUMNS.empty_table()
-        ids, vectors = seekers["id"].to_numpy(), self._vectors(seekers)
-        excluded = seekers["excluded"]
+        return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCH_COLUMNS)
+
+    def scores(
+        self, seekers: pa.RecordBatch, offer_ids: np.ndarray, offers: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """A few seekers at a time: the first one's row, and their scores; -inf where excluded."""
+        if not len(seekers) or not len(offer_ids):
+            return
+        vectors, excluded = self._vectors(seekers), seekers["excluded"]
         columns = pc.index_in(excluded.flatten(), pa.array(offer_ids))
         barred_rows = pc.list_parent_indices(excluded).filter(columns.is_valid()).to_numpy()
         barred_columns = columns.drop_null().to_numpy()
 
-        found, step = [], max(MIN_CHUNK_SEEKERS, CHUNK_SCORES // len(offer_ids))
-        for first in range(0, len(ids), step):
+        step = max(MIN_CHUNK_SEEKERS, CHUNK_SCORES // len(offer_ids))
+        for first in range(0, len(seekers), step):
             scores = vectors[first : first + step] @ offers
             barred = slice(*np.searchsorted(barred_rows, [first, first + step]))
             scores[barred_rows[barred] - first, barred_columns[barred]] = -np.inf
-            rows, places, best = best_columns(scores, self.k)
-            found.append((ids[first + rows], places + 1, offer_ids[best], scores[rows, best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCH_COLUMNS)
+            yield first, scores
 
     def _vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(rows["features"])

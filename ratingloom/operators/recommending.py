@@ -1,10 +1,16 @@
-"""Each user's best-scoring unrated movies, exactly."""
+"""Each user's unrated movies in the order of their scores: the first few, or where some stand."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingloom.functions.linalg import count_below
+from ratingloom.functions.metrics import TIE_DECIMALS
 from ratingloom.functions.ratings import PAIR
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.matching import RATINGS_PER_VECTOR, Matcher
@@ -14,6 +20,12 @@ from ratingloom.session import task_count, task_rows
 
 RECOMMENDATIONS = 10
 
+TILE = ["group", "shard"]
+# What one shard of the catalogue adds to a pair's standing. `n_own` is 1 if it offers that movie.
+RIVALS = ["n_candidates", "n_above", "n_level", "n_own"]
+RIVAL_SCHEMA = ", ".join(["score double", *(f"{name} bigint" for name in PAIR + RIVALS)])
+RIVAL_COLUMNS = pa.schema({"score": pa.float64()} | dict.fromkeys(PAIR + RIVALS, pa.int64()))
+
 
 def top_unrated(
     users: Sized, movies: Sized, ratings: DataFrame, counts: UserCounts, k: int = RECOMMENDATIONS
@@ -23,29 +35,95 @@ def top_unrated(
     A catalogue within the broadcast limit goes to the users. A larger one is cut into shards, and
     each group of users meets each shard in a task of its own. `counts` describes `ratings`.
     """
-    spark = ratings.sparkSession
-    n_groups = task_count(spark, users.n_rows * RATINGS_PER_VECTOR)
+    n_groups = task_count(ratings.sparkSession, users.n_rows * RATINGS_PER_VECTOR)
     seekers = users.df.selectExpr("user_id AS id", "features")
-    offers = movies.select(F.col("movie_id").alias("id"), "features")
-    rated = lookup(ratings.select(*PAIR), movies.select("movie_id"), "movie_id", "left_semi")
-    rated = counts.merge_busy(rated).selectExpr("user_id AS id", "movie_id")
+    offers, rated = _offers_and_rated(movies, ratings, counts)
     if movies.fits_broadcast:
         seekers = _with_exclusions(seekers.repartition(n_groups, "id"), rated, ["id"])
         matches = Matcher(k).by_broadcast(seekers, offers)
     else:
-        n_shards = max(1, math.ceil(movies.n_rows * RATINGS_PER_VECTOR / task_rows(spark)))
-        seekers = _with_exclusions(
-            seekers.withColumn("shard", _every_part(n_shards)),
-            rated.withColumn("shard", _own_part("movie_id", n_shards)),
-            ["id", "shard"],
-        )
-        seekers = seekers.withColumn("group", _own_part("id", n_groups))
-        shards = offers.df.withColumn("shard", _own_part("id", n_shards))
-        shards = shards.repartition(n_groups, "id").withColumn("group", _every_part(n_groups))
-        matches = Matcher(k).in_tiles(seekers, shards, ["group", "shard"], n_groups)
+        matches = Matcher(k).in_tiles(*_tiled(seekers, offers, rated, n_groups), TILE, n_groups)
     return matches.toDF("user_id", "place", "movie_id", "score")
 
 
+def places_among_unrated(
+    users: Sized, movies: Sized, ratings: DataFrame, counts: UserCounts, pairs: DataFrame
+) -> DataFrame:
+    """Where each distinct pair would stand if `top_unrated` listed all `n_candidates` of its user.
+
+    Gives the pair's `score`, its `place` from 1, and its `percentile`, from 0 at the top to 1 at
+    the bottom, which is null for an only candidate. Scores within 1e-9 share the mean of their
+    places. Pairs that are rated, or whose user or movie has no `features`, are left out.
+
+    No list is made: each shard of the catalogue counts the pair's rivals, and the counts add up.
+    """
+    n_groups = task_count(ratings.sparkSession, users.n_rows * RATINGS_PER_VECTOR)
+    theirs = movies.select("movie_id", F.col("features").alias("q"))
+    asked = lookup(pairs.select(*PAIR).distinct(), theirs, "movie_id", "inner")
+    by_user = asked.join(users.df.select("user_id", "features"), "user_id").groupBy("user_id")
+    score = "aggregate(zip_with(features, q, (x, y) -> double(x) * y), 0D, (sum, x) -> sum + x)"
+    wanted = F.expr(f"collect_list(struct(movie_id, {score} AS score))")
+    seekers = by_user.agg(F.first("features"), wanted).toDF("id", "features", "wanted")
+
+    def count(tile_seekers: pa.Table, offers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_count_rivals(tile_seekers, offers), RIVAL_COLUMNS)
+
+    sides = _tiled(seekers, *_offers_and_rated(movies, ratings, counts), n_groups)
+    left, right = (side.repartition(n_groups, *TILE).groupBy(*TILE) for side in sides)
+    shares = left.cogroup(right).applyInArrow(count, RIVAL_SCHEMA)
+    totals = shares.groupBy(*PAIR, "score").agg(*(F.sum(name).alias(name) for name in RIVALS))
+    placed = totals.where("n_own > 0").withColumn("place", F.expr("n_above + (n_level + 1) / 2"))
+    percentile = "try_divide(place - 1, n_candidates - 1) AS percentile"
+    return placed.selectExpr(*PAIR, "score", "n_candidates", "place", percentile)
+
+
+def _count_rivals(seekers: pa.Table, offers: pa.Table) -> Iterator[pa.RecordBatch]:
+    matcher, noise = Matcher(k=len(offers)), 10.0**-TIE_DECIMALS
+    offer_ids, vectors = matcher.prepare(offers)
+    for batch in seekers.to_batches():
+        owners = pc.list_parent_indices(batch["wanted"]).to_numpy()
+        user_ids = batch["id"].to_numpy()[owners]
+        movie_ids, levels = (part.to_numpy() for part in batch["wanted"].flatten().flatten())
+        columns = pc.index_in(movie_ids, pa.array(offer_ids)).fill_null(-1).to_numpy()
+        for first, scores in matcher.scores(batch, offer_ids, vectors):
+            own = slice(*np.searchsorted(owners, [first, first + len(scores)]))
+            rows = owners[own] - first
+            is_offered = (columns[own] >= 0) & np.isfinite(scores[rows, columns[own]])
+            scores.sort(axis=1)
+            n_candidates, n_above, n_not_below = (
+                len(offers) - count_below(scores, rows, bar)
+                for bar in (np.finfo(float).min, levels[own] + noise, levels[own] - noise)
+            )
+            counts = n_candidates, n_above, n_not_below - n_above, is_offered.astype(np.int64)
+            named = levels[own], user_ids[own], movie_ids[own]
+            yield pa.record_batch([*named, *counts], RIVAL_COLUMNS)
+
+
+def _offers_and_rated(
+    movies: Sized, ratings: DataFrame, counts: UserCounts
+) -> tuple[Sized, DataFrame]:
+    rated = lookup(ratings.select(*PAIR), movies.select("movie_id"), "movie_id", "left_semi")
+    offers = movies.select(F.col("movie_id").alias("id"), "features")
+    return offers, counts.merge_busy(rated).selectExpr("user_id AS id", "movie_id")
+
+
+def _tiled(
+    seekers: DataFrame, offers: Sized, rated: DataFrame, n_groups: int
+) -> tuple[DataFrame, DataFrame]:
+    """Seekers and offers with the `TILE` columns, under which each two meet exactly once."""
+    n_shards = max(1, math.ceil(offers.n_rows * RATINGS_PER_VECTOR / task_rows(rated.sparkSession)))
+    seekers = _with_exclusions(
+        seekers.withColumn("shard", _every_part(n_shards)),
+        rated.withColumn("shard", _own_part("movie_id", n_shards)),
+        ["id", "shard"],
+    )
+    shards = offers.df.withColumn("shard", _own_part("id", n_shards)).repartition(n_groups, "id")
+    return (
+        seekers.withColumn("group", _own_part("id", n_groups)),
+        shards.withColumn("group", _every_part(n_groups)),
+    )
+
+
 def _with_exclusions(seekers: DataFrame, rated: DataFrame, keys: list[str]) -> DataFrame:
     """Add the set of rated movies, which cannot outgrow the movies that a task scores."""
     excluded = rated.groupBy(*keys).agg(F.collect_set("movie_id").alias("excluded"))
