@@ -20,6 +20,14 @@ VECTORS = f"""
 p AS (SELECT user_id, features::DOUBLE[] AS p FROM user_vectors WHERE {USABLE}),
 q AS (SELECT movie_id, features::DOUBLE[] AS q FROM movie_vectors WHERE {USABLE})"""
 
+UNRATED_SCORES = f"""{TRAIN}, {VECTORS},
+offered AS (SELECT user_id, unnest((SELECT list(movie_id) FROM q)) AS movie_id FROM p),
+scored AS (
+    SELECT user_id, movie_id, list_inner_product(p.p, q.q) AS score
+    FROM offered ANTI JOIN train USING (user_id, movie_id)
+    JOIN p USING (user_id) JOIN q USING (movie_id)
+)"""
+
 USABLE_EVENTS = """usable AS (
     SELECT DISTINCT * FROM rating_events
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL

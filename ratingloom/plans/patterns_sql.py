@@ -1,6 +1,6 @@
 """The exact results among the pattern jobs, stated by brute force in DuckDB's SQL."""
 
-from ratingloom.plans.common_sql import RESIDUALS, TRAIN, VECTORS
+from ratingloom.plans.common_sql import RESIDUALS, UNRATED_SCORES
 
 USER_GENRE_RESIDUALS = f"""
 WITH {RESIDUALS},
@@ -29,13 +29,7 @@ FROM pairs QUALIFY place <= 10
 """
 
 RECOMMEND_TOP_MOVIES = f"""
-WITH {TRAIN}, {VECTORS},
-offered AS (SELECT user_id, unnest((SELECT list(movie_id) FROM q)) AS movie_id FROM p),
-scored AS (
-    SELECT user_id, movie_id, list_inner_product(p.p, q.q) AS score
-    FROM offered ANTI JOIN train USING (user_id, movie_id)
-    JOIN p USING (user_id) JOIN q USING (movie_id)
-)
+WITH {UNRATED_SCORES}
 SELECT user_id,
        (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id))::INT
            AS place,
