@@ -93,7 +93,9 @@ def tagger(spark) -> ShapeTagger:
 
 
 @settings(deadline=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"@.-_+ (é😀0", "a.b", "@a.b", "1.2", "256.", "+123", VALID_CARD])))
+@given(
+    st.lists(st.sampled_from([*"@.-_+ (é😀0", "a.b", "@a.b", "1.2", "256.", "+123", VALID_CARD]))
+)
 def test_the_linear_patterns_match_like_the_plain_ones(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
