@@ -13,6 +13,7 @@ import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,53 +31,82 @@ N_ROUNDS = 4
 N_PIVOTS = 12
 # A code has one byte per part.
 MAX_ENTRIES = 256
-# Parts are searched this many at a time, and each step evaluates this many further entries.
+# Parts are searched this many at a time. Each step evaluates their entries up to the next place.
 CHUNK_PARTS = 512
-STEP_ENTRIES = 8
-# Bounds are lowered by this share of the distances behind them, which covers single precision.
-ROUNDING = 1e-6
+STEP_PLACES = (0, 8, 24, 48, 80, 112, 144, 176, 216, MAX_ENTRIES)
+# Distances to a pivot are counted in rings of equal width, so that a bound takes one byte.
+N_RINGS = 256
+# Rings that differ by one may touch. The rest covers the rounding of single precision.
+RING_SLACK = 1.001
+# Single precision holds every integer below this.
+EXACT_SINGLES = 2.0**24
 HALF_BITS = 32
 
 
 class PivotSearch:
-    """The exact nearest-entry search of one codebook. `n_evaluated` counts exact distances."""
+    """The exact nearest-entry search of one codebook. `n_evaluated` counts exact distances.
+
+    `gaps` holds, by pivot, ring and entry, how many rings the entry lies from that ring. All bounds
+    of a part are thus the maximum of one stored row per pivot.
+    """
 
     def __init__(self, entries: np.ndarray, pivots: np.ndarray):
         self.entries = entries
-        self.to_pivots = distances(entries, pivots)
+        to_pivots = distances(entries, pivots)
+        # The last ring has no end, so a few remote entries do not coarsen the bounds of the others.
+        self.ring_width = 2 * max(float(np.median(to_pivots)), 1.0) / N_RINGS
+        gaps = np.arange(N_RINGS, dtype=np.int16)[:, None] - self._rings(to_pivots)[:, None]
+        self.gaps = np.abs(gaps).astype(np.uint8)
         self.n_evaluated = 0
 
     def nearest(self, parts: np.ndarray, to_pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each part's nearest entry, the lowest of tied ones, and its squared distance."""
-        parts, entries = exact(parts, self.entries)
+        parts, entries = _narrowest_exact(parts, self.entries)
         chunks = [slice(first, first + CHUNK_PARTS) for first in range(0, len(parts), CHUNK_PARTS)]
-        found = [self._walk(parts[own], entries, self._bounds(to_pivots[own])) for own in chunks]
+        found = [self._walk(parts[own], entries, self.bounds(to_pivots[own])) for own in chunks]
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _bounds(self, to_pivots: np.ndarray) -> np.ndarray:
-        bounds = np.zeros((len(to_pivots), len(self.entries)), np.float32)
-        for own, theirs in zip(to_pivots.T, self.to_pivots.T.copy()):
-            np.maximum(bounds, np.abs(own[:, None] - theirs), out=bounds)
-        return bounds - ROUNDING * (to_pivots.max(axis=1)[:, None] + self.to_pivots.max(axis=1))
+    def bounds(self, to_pivots: np.ndarray) -> np.ndarray:
+        """By part and entry: a number of rings that, less `RING_SLACK`, their distance exceeds."""
+        bounds = np.zeros((len(to_pivots), len(self.entries)), np.uint8)
+        for gaps, rings in zip(self.gaps, self._rings(to_pivots)):
+            np.maximum(bounds, gaps.take(rings, axis=0), out=bounds)
+        return bounds
+
+    def _rings(self, to_pivots: np.ndarray) -> np.ndarray:
+        """The ring of each point, in a row per pivot."""
+        return np.minimum(to_pivots.T / self.ring_width, N_RINGS - 1).astype(np.int16, order="C")
 
     def _walk(
         self, parts: np.ndarray, entries: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        order, rows = np.argsort(bounds, axis=1), np.arange(len(parts))
-        best, errors = np.zeros(len(parts), np.intp), np.full(len(parts), np.inf, parts.dtype)
-        for first in range(0, len(entries), STEP_ENTRIES):
-            rows = rows[bounds[rows, order[rows, first]] <= np.sqrt(errors[rows].astype(float))]
-            if not len(rows):
-                break
-            tried = np.sort(order[rows, first : first + STEP_ENTRIES], axis=1)
-            gaps = entries.take(tried, axis=0) - parts[rows, None]
-            squares = np.einsum("ped,ped->pe", gaps, gaps)
+        # A key is a squared distance followed by the entry's number, so the least one settles ties.
+        whole = object if parts.dtype == object else np.int64
+        of_parts, of_entries = (
+            MAX_ENTRIES * (own * own).sum(axis=1).astype(whole) for own in (parts, entries)
+        )
+        of_entries += np.arange(len(entries))
+        order, rows = np.argsort(bounds, axis=1, kind="stable"), np.arange(len(parts))
+        keys = np.empty(len(parts), whole)
+        for first, end in pairwise(STEP_PLACES):
+            tried = order[rows, first:end]
+            products = (entries.take(tried, axis=0) @ parts[rows, :, None])[:, :, 0].astype(whole)
             self.n_evaluated += tried.size
-            winners = np.arange(len(rows)), squares.argmin(axis=1)
-            entry, error = tried[winners], squares[winners]
-            wins = (error < errors[rows]) | (error == errors[rows]) & (entry < best[rows])
-            best[rows[wins]], errors[rows[wins]] = entry[wins], error[wins]
-        return best, errors
+            least = of_parts[rows] + (of_entries[tried] - 2 * MAX_ENTRIES * products).min(axis=1)
+            keys[rows] = np.minimum(keys[rows], least) if first else least
+            if end >= len(entries):
+                break
+            reach = np.sqrt((keys[rows] // MAX_ENTRIES).astype(float)) / self.ring_width
+            rows = rows[bounds[rows, order[rows, end]] <= reach + RING_SLACK]
+        return (keys % MAX_ENTRIES).astype(np.intp), keys // MAX_ENTRIES
+
+
+def _narrowest_exact(*matrices: np.ndarray) -> list[np.ndarray]:
+    """Integer matrices in the cheapest type that rounds no inner product of their rows."""
+    wide = exact(*matrices)
+    if all((own * own).sum(axis=1).max() < EXACT_SINGLES for own in wide):
+        return [own.astype(np.float32) for own in wide]
+    return wide
 
 
 def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:

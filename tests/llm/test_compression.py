@@ -6,8 +6,16 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
-
-from ratingloom.llm.compression import PivotSearch, compress_vectors, distances, far_apart
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ratingloom.llm.compression import (
+    RING_SLACK,
+    PivotSearch,
+    compress_vectors,
+    distances,
+    far_apart,
+)
 from ratingloom.llm.embeddings import quantized
 from ratingloom.llm.queries import vector_codes
 from ratingloom.sources.tables import literal_table
@@ -45,6 +53,34 @@ def test_the_search_is_exact_with_ties_and_huge_numbers(width, spread):
     assert (nearest.tolist(), errors.tolist()) == tuple(own.tolist() for own in expected)
 
 
+@settings(deadline=None)
+@given(
+    seed=st.integers(0, 1000),
+    width=st.integers(1, 5),
+    n_entries=st.sampled_from([1, 8, 9, 25, 256]),
+    spread=st.sampled_from([1, 4, 300]),
+    # Around these centres, single and then double precision cease to hold the inner products.
+    centre=st.sampled_from([0, 2**11, 2**12, 2**13, 2**24, 2**25, 2**26, 2**50]),
+)
+def test_bounds_hold_and_the_search_is_exact_at_any_size(seed, width, n_entries, spread, centre):
+    draw = np.random.default_rng(seed)
+    parts, entries = (centre + draw.integers(-spread, spread, (n, width)) for n in (40, n_entries))
+    search = PivotSearch(entries, pivots := far_apart(entries, 3))
+    to_pivots = distances(parts, pivots)
+    least = (search.bounds(to_pivots) - RING_SLACK) * search.ring_width
+    assert (least < np.linalg.norm(parts[:, None] - entries, axis=2)).all()
+    found, expected = search.nearest(parts, to_pivots), plain_nearest(parts, entries)
+    assert [own.tolist() for own in found] == [own.tolist() for own in expected]
+
+
+def test_one_remote_entry_does_not_blunt_the_bounds():
+    entries = np.random.default_rng(0).integers(-1000, 1000, (256, 16))
+    entries[7] = 10**6
+    search = PivotSearch(entries, pivots := far_apart(entries, 12))
+    nearest, _ = search.nearest(entries + 9, distances(entries + 9, pivots))
+    assert nearest.tolist() == list(range(256)) and search.n_evaluated < 0.05 * 256 * 256
+
+
 def test_pivots_spare_most_evaluations_on_clustered_parts():
     draw = np.random.default_rng(0)
     entries = draw.integers(-1000, 1000, (256, 16))
