@@ -1,19 +1,25 @@
-"""Jobs that say how far estimated effects and measured differences can be trusted."""
+"""Jobs that say how far effects, predictions and measured differences can be trusted."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingloom.models import uncertainty
+from ratingloom.functions.ratings import PAIR
+from ratingloom.models import conformal, uncertainty
 from ratingloom.models.effects import PENALTY
 from ratingloom.models.evaluation import FIVE_METHODS, five_predictions
 from ratingloom.models.factorization import FactorSettings
 from ratingloom.operators import bootstrap
+from ratingloom.operators.discoveries import FALSE_SHARE, with_verdicts
 from ratingloom.operators.sampling import SEED
-from ratingloom.plans.factorization import stage_hybrid
+from ratingloom.operators.sides import SIDES
+from ratingloom.plans.factorization import stage_hybrid, stage_model
 from ratingloom.plans.regularization import stage_joint_model, stage_regularized_model
 from ratingloom.session import concurrently
 from ratingloom.sources.files import scratch_scope
 from ratingloom.sources.outputs import JobOutputs
-from ratingloom.sources.tables import Tables
+from ratingloom.sources.tables import Tables, stacked
 
 
 def effect_standard_errors(
@@ -36,6 +42,51 @@ def effect_standard_errors(
         )
 
 
+def credible_effects(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    false_share: float = FALSE_SHARE,
+    penalty: float = PENALTY,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tell which movies and users lie above or below average by more than chance explains.
+
+    On each side, about `false_share` of those verdicts at most are due to chance; all other ids
+    stay 'unclear'. The errors that `effect_standard_errors` wrote to the same `out_dir` are reused.
+    """
+    effects = effect_standard_errors(spark, data_dir, out_dir, penalty, seed=seed)
+    z = F.try_divide("effect", "std_error")
+    return stacked(with_verdicts(effects.where(F.col("side") == x), z, false_share) for x in SIDES)
+
+
+def prediction_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    coverage: float = conformal.COVERAGE,
+    seed: int = SEED,
+    settings: FactorSettings = FactorSettings(),
+) -> DataFrame:
+    """Answer every request with a predicted rating, and an interval likely to hold the real one.
+
+    A random half of the probe's pairs sets the hybrid model's `margins`. The table `coverage` shows
+    how often the intervals held on the other half, by the support of the user and of the movie.
+    """
+    tables = Tables(spark, data_dir)
+    inputs = tables.paths("ratings", "probe_ratings", "score_requests")
+    fit = coverage, settings, seed
+    outputs = JobOutputs(spark, "prediction_intervals", out_dir, inputs, fit=fit)
+    calibrates = F.xxhash64(F.lit(seed), *PAIR) < 0
+    first, second = (tables.probe().where(half) for half in (calibrates, ~calibrates))
+    with scratch_scope(spark):
+        model = stage_model(outputs, "model", tables.ratings(), settings, seed)
+        margins = outputs.stage("margins", lambda: conformal.calibrate(model, first, coverage))
+        predict = partial(conformal.predict_intervals, model, margins)
+        outputs.stage("coverage", lambda: conformal.coverage_by_class(predict(second)))
+        return outputs.stage("intervals", lambda: predict(tables.requests()))
+
+
 def model_difference_intervals(
     spark: SparkSession,
     data_dir: str,
