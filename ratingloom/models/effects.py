@@ -25,6 +25,9 @@ PENALTY = 5.0
 # out, or count the absent effect as zero.
 COLD_START_POLICIES = ("strict", "drop", "zero")
 
+# What one rating adds to each of its movie's totals.
+TOTALS = {"n": "1L", "total": "rating", "squares": "rating * rating"}
+
 
 def shrunk(mean: Column, n: Column, penalty: float | Column) -> Column:
     """A mean over `n` rows as if `penalty` further rows were zero."""
@@ -40,11 +43,21 @@ class MovieTotals:
     @classmethod
     def of(cls, ratings: DataFrame, earlier: DataFrame | None = None) -> "MovieTotals":
         """Total valid ratings per movie, on top of `earlier` totals if there are any."""
-        parts = ratings.selectExpr("movie_id", "1L AS n", "rating AS total")
-        parts = parts.withColumn("squares", F.expr("total * total"))
+        parts = ratings.selectExpr("movie_id", *(f"{term} AS {x}" for x, term in TOTALS.items()))
         if earlier is not None:
             parts = parts.unionByName(earlier.select(*parts.columns))
-        totals = parts.groupBy("movie_id").sum(*parts.columns[1:]).toDF(*parts.columns)
+        return cls.of_parts(parts)
+
+    @staticmethod
+    def parts(ratings: DataFrame, key: str) -> DataFrame:
+        """The totals per movie and value of `key`. Any choice of these rows suits `of_parts`."""
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in TOTALS.items())
+        return ratings.groupBy(key, "movie_id").agg(*sums)
+
+    @classmethod
+    def of_parts(cls, parts: DataFrame) -> "MovieTotals":
+        """Add up partial totals, of which a movie may have any number."""
+        totals = parts.groupBy("movie_id").sum(*TOTALS).toDF("movie_id", *TOTALS)
         overall = {"n_ratings": F.expr("coalesce(sum(n), 0)"), "mu": F.expr("sum(total) / sum(n)")}
         return cls(materialize(totals, **overall))
 
