@@ -18,13 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.linalg import to_lists, to_matrix
 from ratingloom.llm.batches import packed
 from ratingloom.llm.embeddings import exact, finite_vectors, number_type, padded_matrix, saturated
 from ratingloom.operators.sizing import Sized, materialize
+from ratingloom.sources.commits import OutputTable
 
 N_PARTS = 4
 N_ROUNDS = 4
@@ -41,6 +42,7 @@ RING_SLACK = 1.001
 # Single precision holds every integer below this.
 EXACT_SINGLES = 2.0**24
 HALF_BITS = 32
+STORED = "is_pivot boolean, part bigint, number bigint, components array<bigint>"
 
 
 class PivotSearch:
@@ -142,6 +144,33 @@ class Codebooks:
         """A digest of all entries, written as decimal numbers with commas between."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Make these the current codebooks at `path`, as a Parquet table of entries and pivots."""
+        if not self.entries.size:
+            raise ValueError("codebooks without entries cannot be stored")
+        tables = []
+        for is_pivot, points in ((False, self.entries), (True, self.pivots)):
+            parts, numbers = np.indices(points.shape[:2]).reshape(2, -1)
+            keys = {"is_pivot": np.full(len(parts), is_pivot), "part": parts, "number": numbers}
+            tables.append(pa.table(keys | {"components": to_lists(points[parts, numbers])}))
+        rows = spark.createDataFrame(pa.concat_tables(tables), STORED)
+        OutputTable(spark, path).replace(rows.coalesce(1), self.sha256())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, sha256: str | None = None) -> "Codebooks":
+        """The current codebooks at `path`, or the earlier ones that old codes name by digest."""
+        table = OutputTable(spark, path)
+        commits = [commit for commit in table.history() if sha256 in (None, commit.label)]
+        if not commits:
+            raise FileNotFoundError(f"no such codebooks at {path}")
+        rows = table.read(commits[-1:]).orderBy("part", "number").toArrow()
+        points, is_pivot = to_matrix(rows["components"]), rows["is_pivot"].to_numpy()
+        shape = len(rows["part"].unique()), -1, points.shape[1]
+        codebooks = cls(points[~is_pivot].reshape(shape), points[is_pivot].reshape(shape))
+        if codebooks.sha256() != commits[-1].label:
+            raise ValueError(f"the codebooks at {path} have changed since they were stored")
+        return codebooks
+
     def encode(self, vectors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The codes of further vectors, as `compress_vectors` gives them. None may be longer."""
         return self._coded(self._located(_usable(vectors, carry)), carry)
@@ -161,6 +190,8 @@ class Codebooks:
         return rows.mapInArrow(rebuild, "vec_id bigint, embedding array<bigint>")
 
     def _parts(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        if batch["embedding"].value_lengths().to_numpy().max() > self.width:
+            raise ValueError(f"these codebooks take vectors of at most {self.width} components")
         return np.hsplit(padded_matrix(batch, self.width), len(self.entries))
 
     def _located(self, rows: DataFrame) -> DataFrame:

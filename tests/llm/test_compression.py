@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from ratingloom.llm.compression import (
     RING_SLACK,
+    Codebooks,
     PivotSearch,
     compress_vectors,
     distances,
@@ -132,6 +134,24 @@ def test_decoding_misses_each_vector_by_its_error(spark):
     assert_same_rows(codes.select("vec_id", "error"), errors)
 
 
+def test_stored_codebooks_encode_alike_and_earlier_ones_stay_readable(spark, tmp_path):
+    vectors, path = np.random.default_rng(2).integers(-(2**40), 2**40, (30, 6)), str(tmp_path)
+    schema = "vec_id bigint, embedding array<bigint>"
+    rows = literal_table(spark, enumerate(vectors.tolist()), schema)
+    first, codes = compress_vectors(rows, n_parts=3, n_entries=5, n_rounds=1, n_pivots=2)
+    second = Codebooks(first.entries + 1, first.pivots)
+    for codebooks in (first, second):
+        codebooks.save(spark, path)
+    assert Codebooks.load(spark, path).entries.tolist() == second.entries.tolist()
+    earlier = Codebooks.load(spark, path, first.sha256())
+    assert earlier.pivots.tolist() == first.pivots.tolist()
+    assert_same_rows(earlier.encode(rows), codes)
+    with pytest.raises(FileNotFoundError):
+        Codebooks.load(spark, path, "unknown")
+    with pytest.raises(PythonException, match="at most 6 components"):
+        earlier.encode(literal_table(spark, [(1, [0] * 7)], schema)).collect()
+
+
 def test_no_rows_give_no_codes_and_fractions_are_refused(spark, empty_corpus_dir):
     assert vector_codes(spark, empty_corpus_dir).collect() == []
     with pytest.raises(TypeError, match="integer vectors"):
