@@ -12,7 +12,9 @@ candidate has to pass the screen of `odd_sketches` before its full sets are move
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import astuple
 from hashlib import blake2b
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,13 @@ from ratingloom.llm.spread import spread_join, tidy
 from ratingloom.llm.tiles import SLICE_MEMBERS, compare_slices, links_in_tiles
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import materialize
+from ratingloom.sources.commits import OutputTable
 
 # Texts are sampled in slices whose shingles stay in the processor's cache for all orderings.
 SAMPLED_BYTES = 512 << 10
-SKETCHED = "doc_id bigint, size bigint, digest binary, sketch array<bigint>, bands array<bigint>"
+SKETCHED = "size bigint, digest binary, sketch array<bigint>, bands array<bigint>"
+# A stored sketch serves only the very text from which it was made.
+VERSION = ["doc_id", "text_hash"]
 
 
 @tidy
@@ -43,6 +48,7 @@ def near_duplicates(
     similarity: float = SIMILARITY,
     miss_chance: float = MISS_CHANCE,
     slice_members: int = SLICE_MEMBERS,
+    sketch_dir: str | None = None,
 ) -> DataFrame:
     """Group documents that chains of links with a Jaccard similarity of at least `similarity` join.
 
@@ -51,6 +57,8 @@ def near_duplicates(
     case. A set holds the distinct runs of `width` words, as 64-bit hashes; a text with fewer words
     is one shingle. Every link is confirmed on the full sets, and a true one is overlooked with a
     chance of at most `miss_chance`. No bucket is capped; `slice_members` bears on the cost only.
+    So does `sketch_dir`, a shared folder that keeps the sketches from call to call: a corpus that
+    grows or changes then pays for sketching its new and edited texts alone.
 
     Texts count whole, however long. A null or wordless text has an empty set, stays alone and is
     kept. A similarity equal to the threshold links. Rows that share an id are one document, with
@@ -61,7 +69,11 @@ def near_duplicates(
         raise ValueError(f"a shingle needs at least one word, not {width}")
     rows, threshold = texts(documents), Threshold.of(similarity)
     sketcher = OddSketcher.tuned(similarity, miss_chance)
-    sketched = _one_row_per("doc_id", F.max, _sketch(rows, width, sketcher))
+    if sketch_dir is None:
+        sketches = _sketch(rows, width, sketcher)
+    else:
+        sketches = _stored_sketches(rows, width, sketcher, sketch_dir)
+    sketched = _one_row_per("doc_id", F.max, sketches)
     # Of documents with one set, only the smallest id takes part in the search.
     sets = _one_row_per("digest", F.min, sketched.where("size > 0"))
     seats = _seats(sets)
@@ -95,7 +107,7 @@ def _row_sets(batch: pa.RecordBatch, width: int) -> tuple[list[np.ndarray], pa.A
 
 def _sketch(rows: DataFrame, width: int, sketcher: OddSketcher) -> DataFrame:
     """Replace each text by the `size` and `digest` of its set, its `sketch` and its `bands`."""
-    stand_in = np.zeros(1, np.uint64)
+    stand_in, keys = np.zeros(1, np.uint64), rows.drop("text").schema
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SAMPLED_BYTES):
@@ -103,7 +115,7 @@ def _sketch(rows: DataFrame, width: int, sketcher: OddSketcher) -> DataFrame:
             sketches, bands = sketcher.summarize([own if len(own) else stand_in for own in sets])
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    **{name: batch[name] for name in keys.names},
                     "size": [len(own) for own in sets],
                     "digest": digests,
                     "sketch": to_lists(sketches),
@@ -111,7 +123,25 @@ def _sketch(rows: DataFrame, width: int, sketcher: OddSketcher) -> DataFrame:
                 }
             )
 
-    return rows.mapInArrow(summarize, SKETCHED)
+    return rows.mapInArrow(summarize, f"{keys.toDDL()}, {SKETCHED}")
+
+
+def _stored_sketches(rows: DataFrame, width: int, sketcher: OddSketcher, folder: str) -> DataFrame:
+    """The result of `_sketch`, read from a table to which the missing sketches are added first.
+
+    Each choice of settings has a table of its own, and an addition appears whole or not at all.
+    """
+    settings = "-".join(map(str, (width, *astuple(sketcher))))
+    schema = f"doc_id bigint, text_hash bigint, {SKETCHED}"
+    table = OutputTable(rows.sparkSession, f"{folder}/{settings}", schema)
+    fresh = rows.withColumn("text_hash", F.xxhash64("text"))
+    wanted = materialize(fresh.select(*VERSION).distinct()).df
+    missing = materialize(wanted.join(table.read(), VERSION, "left_anti"))
+    if missing.n_rows:
+        if table.current():
+            fresh = lookup(fresh, missing, VERSION, "left_semi")
+        table.append(_sketch(fresh, width, sketcher), uuid4().hex)
+    return table.read().join(wanted, VERSION, "left_semi").drop("text_hash")
 
 
 def _one_row_per(key: str, choose: Callable[[Column], Column], rows: DataFrame) -> DataFrame:
