@@ -3,7 +3,8 @@
 Candidates are dealt into shards and queries into groups, and a task takes one shard and one group.
 It stores the shard as one array per block of dimensions. After each block, what the remaining
 dimensions can add to a score is bounded by the product of the remaining norms, and only the
-candidates that can still reach the top are carried on to the next block.
+candidates that can still reach the top are carried on to the next block. Several queries take a
+block as one matrix product, until half of the pairs are out; then each has a list of its own.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingloom.llm.batches import arrow_schema
-from ratingloom.llm.embeddings import LONG, exact, finite_vectors, number_type, padded_matrix
+from ratingloom.llm.embeddings import exact, finite_vectors, number_type, padded_matrix, saturated
 from ratingloom.llm.spread import dealt, random_group
 from ratingloom.operators.sizing import Sized, materialize
 
@@ -24,6 +25,9 @@ BLOCK_DIMENSIONS = 16
 TILE_VALUES = 1 << 21
 # For each wanted row, this many leading candidates are scored in full to raise the bar early.
 LEADERS_PER_ROW = 4
+# The scores that advance together, and the share of survivors from which on they are listed.
+CHUNK_SCORES = 1 << 18
+LISTED_SHARE = 1 / 2
 # Bounds are widened by this share of the largest possible score, which covers their rounding.
 ROUNDING = 1e-9
 
@@ -66,13 +70,14 @@ def top_k(
     schema = arrow_schema(columns)
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(group) or not len(shard):
+            return schema.empty_table()
         vectors, wanted = exact(padded_matrix(shard, width), padded_matrix(group, width))
-        store, found = VerticalStore(shard["vec_id"].to_numpy(), vectors, metric), []
-        for query_id, query in zip(group["vec_id"].to_pylist(), wanted):
-            for vec_id, score in store.best(query, k, query_id if skip_own else None):
-                value = min(max(int(score), LONG.min), LONG.max) if number == "bigint" else score
-                found.append({"query_id": query_id, "vec_id": vec_id, "score": value})
-        return pa.Table.from_pylist(found, schema)
+        store = VerticalStore(shard["vec_id"].to_numpy(), vectors, metric)
+        query_ids = group["vec_id"].to_numpy()
+        rows, ids, scores = store.best(wanted, k, query_ids if skip_own else None)
+        scores = saturated(scores) if number == "bigint" else scores
+        return pa.table([query_ids[rows], ids, scores], schema)
 
     paired = dealt(by_group, "tile", n_tiles).cogroup(dealt(by_shard, "tile", n_tiles))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -84,7 +89,9 @@ class VerticalStore:
     """Vectors stored block of dimensions by block, those with the most energy first."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, metric: str = "inner_product"):
-        self.ids = ids
+        # Leaders come from separate stretches of the store, so like vectors must not lie together.
+        mixed = np.random.default_rng(0).permutation(len(ids))
+        self.ids, vectors = ids[mixed], vectors[mixed]
         self.is_euclidean = metric == "euclidean"
         order = np.argsort(-np.square(vectors.astype(float)).sum(axis=0), kind="stable")
         self.dimensions = np.split(order, range(BLOCK_DIMENSIONS, len(order), BLOCK_DIMENSIONS))
@@ -94,28 +101,67 @@ class VerticalStore:
         self.longest = self.remaining[0].max(initial=0.0)
         self.n_visited = 0
 
-    def best(self, query: np.ndarray, k: int, skipped_id: int | None) -> list[tuple[int, float]]:
-        """The ids and scores of the `k` best vectors. `n_visited` grows by the blocks read."""
+    def best(
+        self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's `k` best vectors in order, as columns: the query's row, the id, the score.
+
+        `n_visited` grows by the blocks read, counted for every query.
+        """
+        step, found = max(1, CHUNK_SCORES // len(self.ids)), []
+        for rows in np.split(np.arange(len(queries)), range(step, len(queries), step)):
+            admitted = np.ones((len(rows), len(self.ids)), bool)
+            if skipped_ids is not None:
+                admitted = self.ids != skipped_ids[rows, None]
+            owners, alive, scores = self._survivors(queries[rows], k, admitted)
+            order = np.lexsort((self.ids[alive], -scores, owners))
+            top = order[np.arange(len(order)) - np.searchsorted(owners, owners) < k]
+            found.append((rows[owners[top]], self.ids[alive[top]], scores[top]))
+        rows, ids, scores = map(np.concatenate, zip(*found))
+        return rows, ids, scores - (queries * queries).sum(axis=1)[rows] * self.is_euclidean
+
+    def _survivors(
+        self, queries: np.ndarray, k: int, hopeful: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `hopeful` pairs that no bound rules out, ordered by query, and their scores."""
         # Minus the squared distance is twice the inner product, less both squared norms.
-        parts = [query[own] * (1 + self.is_euclidean) for own in self.dimensions]
-        remaining = _remaining_norms([part[None] for part in parts])[:, 0]
-        margin = ROUNDING * self.longest * (remaining[0] + self.longest * self.is_euclidean)
-        alive = np.flatnonzero(self.ids != skipped_id)
-        scores, bar, n_leaders = self.start[alive], -np.inf, LEADERS_PER_ROW * k
+        parts = [queries[:, own] * (1 + self.is_euclidean) for own in self.dimensions]
+        remaining = _remaining_norms(parts)
+        margins = ROUNDING * self.longest * (remaining[0] + self.longest * self.is_euclidean)
+        bars, n_leaders = np.full(len(queries), -np.inf), LEADERS_PER_ROW * k
+        scores = np.tile(self.start, (len(queries), 1))
         for done, (block, part) in enumerate(zip(self.blocks, parts), 1):
-            scores = scores + block.take(alive, axis=0) @ part
+            scores += part @ block.T
+            self.n_visited += scores.size
+            reach = np.outer(remaining[done], self.remaining[done])
+            reach += scores.astype(float, copy=False)
+            if len(block) > n_leaders:
+                leaders = _leaders(reach, n_leaders)
+                whole = np.take_along_axis(scores, leaders, axis=1)
+                for later, own in zip(self.blocks[done:], parts[done:]):
+                    whole += np.vecdot(later[leaders], own[:, None])
+                # One of the leaders may be the skipped vector.
+                bars = np.maximum(bars, np.sort(whole.astype(float), axis=1)[:, -k - 1] - margins)
+            hopeful &= reach >= bars[:, None]
+            if np.count_nonzero(hopeful) <= LISTED_SHARE * hopeful.size:
+                break
+
+        pairs = np.flatnonzero(hopeful)
+        (owners, alive), scores = np.divmod(pairs, len(self.ids)), scores.take(pairs)
+        for at in range(done, len(parts)):
+            scores += np.vecdot(self.blocks[at].take(alive, axis=0), parts[at].take(owners, axis=0))
             self.n_visited += len(alive)
-            if len(alive) > n_leaders:
-                rough = scores.astype(float, copy=False)
-                leaders = np.argpartition(rough, -n_leaders)[-n_leaders:]
-                rest = sum(b[alive[leaders]] @ p for b, p in zip(self.blocks[done:], parts[done:]))
-                bar = max(bar, float(np.sort(scores[leaders] + rest)[-k]) - margin)
-                hopeful = rough + self.remaining[done][alive] * remaining[done] >= bar
-                alive, scores = alive[hopeful], scores[hopeful]
-        by_id = np.argsort(self.ids[alive])
-        top = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
-        scores = scores[top] - (query * query).sum() * self.is_euclidean
-        return list(zip(self.ids[alive[top]].tolist(), scores.tolist()))
+            rest = remaining[at + 1][owners] * self.remaining[at + 1][alive]
+            stays = scores.astype(float, copy=False) + rest >= bars[owners]
+            owners, alive, scores = owners[stays], alive[stays], scores[stays]
+        return owners, alive, scores
+
+
+def _leaders(reach: np.ndarray, n_leaders: int) -> np.ndarray:
+    """For each row: the column with the highest bound in each of `n_leaders` equal stretches."""
+    length = reach.shape[1] // n_leaders
+    stretches = reach[:, : n_leaders * length].reshape(len(reach), n_leaders, length)
+    return stretches.argmax(axis=2) + length * np.arange(n_leaders)
 
 
 def _remaining_norms(blocks: list[np.ndarray]) -> np.ndarray:

@@ -16,24 +16,37 @@ def by_brute_force(ids, vectors, query, k, metric, skipped_id) -> list[tuple]:
 
 
 @pytest.mark.parametrize("metric", ["inner_product", "euclidean"])
-@pytest.mark.parametrize("n, width, spread", [(3, 1, 5), (400, 50, 1), (400, 70, 100)])
+@pytest.mark.parametrize(
+    "n, width, spread", [(3, 1, 5), (400, 50, 1), (400, 70, 100), (20_000, 20, 9)]
+)
 def test_a_store_is_exact_with_and_without_ties(metric, n, width, spread):
     draw = np.random.default_rng(0)
     ids, vectors = draw.permutation(n), draw.integers(-spread, spread + 1, (n, width)).astype(float)
     vectors[::3], vectors[1] = vectors[0], 0
-    store = VerticalStore(ids, vectors, metric)
-    for own, query in zip(ids[:40], vectors):
-        assert store.best(query, 5, own) == by_brute_force(ids, vectors, query, 5, metric, own)
+    rows, found, scores = VerticalStore(ids, vectors, metric).best(vectors[:40], 5, ids[:40])
+    for at, (own, query) in enumerate(zip(ids[:40], vectors)):
+        hits = list(zip(found[rows == at], scores[rows == at]))
+        assert hits == by_brute_force(ids, vectors, query, 5, metric, own)
 
 
 def test_most_blocks_of_clustered_vectors_are_never_read():
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(50, 128)).repeat(40, axis=0) + 0.1 * draw.normal(size=(2000, 128))
     store = VerticalStore(np.arange(2000), vectors / np.linalg.norm(vectors, axis=1)[:, None])
-    assert all(found < 40 for found, _ in store.best(vectors[0], 5, None))
+    assert all(found < 40 for found in store.best(vectors[:1], 5, None)[1])
     assert store.n_visited < 0.2 * 2000 * len(store.blocks)
 
 
+def test_queries_from_different_clusters_go_on_with_lists_of_their_own():
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(50, 128)).repeat(40, axis=0) + 0.1 * draw.normal(size=(2000, 128))
+    store, queries = VerticalStore(np.arange(2000), vectors, "euclidean"), vectors[::40]
+    _, found, _ = store.best(queries, 5, None)
+    distances = np.square(queries[:, None] - vectors).sum(axis=2)
+    assert found.tolist() == distances.argsort(axis=1)[:, :5].ravel().tolist()
+    assert store.n_visited < 0.2 * 50 * 2000 * len(store.blocks)
+
+
 def test_many_tiles_merge_to_the_exact_answer(spark):
     vectors = np.random.default_rng(1).integers(-2, 3, (120, 20)) / 4
     rows = table(spark, "embeddings", enumerate(vectors.tolist()))
