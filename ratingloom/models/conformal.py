@@ -44,8 +44,9 @@ def calibrate(model: EffectsModel, holdout: DataFrame, coverage: float = COVERAG
     user, movie = (F.expr(f"array_position(array{SUPPORT_STEPS}, {name}) - 1") for name in CLASS)
     ticks = tie_key(F.expr("abs(pred - rating)")).cast("bigint")
     place = (user * len(SUPPORT_STEPS) + movie) * TICKS_PER_CLASS + ticks
-    predicted = _predict_in_classes(model, holdout).where("pred IS NOT NULL")
-    errors = materialize(predicted.select(*CLASS, place.alias("place"))).df
+    predicted = _predict_in_classes(model, holdout).select(*CLASS, place.alias("place"))
+    # An earlier filter would get a copy of the prediction that casts both vectors in every term.
+    errors = materialize(predicted).df.where("place IS NOT NULL")
 
     classes = sorted(errors.groupBy(*CLASS).count().collect())
     sizes, share = [n for *_, n in classes], Fraction(str(coverage))
