@@ -2,22 +2,23 @@
 
 The sums behind all correlations form a product of the residual matrix with itself. It is computed
 tile by tile: movies are dealt into strips, users into shards, and a task multiplies two strips for
-one shard. Its sums leave as a few packed matrices, never as a row per pair of movies, and are added
-up in a tree. A very active user is spread over the strips and a very popular movie over the shards.
+one shard, a bounded round of users at a time. Its sums leave once, as a few packed matrices and
+never as a row per pair of movies, and are added up in a tree. A very active user is spread over the
+strips and a very popular movie over the shards.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import SparseRows, best_columns, encode, scatter, sparse_rows
+from ratingloom.functions.linalg import SparseRows, best_columns, scatter, sparse_rows
 from ratingloom.functions.metrics import TIE_DECIMALS, tie_key
 from ratingloom.operators.blocks import Block, BlockMatrix
 from ratingloom.operators.ranking import top_rows_per_key
@@ -32,12 +33,14 @@ MIN_STRIPS = 5
 # A tile's sums travel in this many bands of up to 13 MB, and a task adds up `FAN_IN` of them.
 N_BANDS = 16
 FAN_IN = 16
+# A task multiplies up to about this many rounds of `task_rows` cells a strip into the same sums.
+ROUNDS_PER_TASK = 32
 
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]
-STRIP_SCHEMA = (
-    "block int, strip bigint, partner bigint,"
-    " user_ids array<bigint>, movie_ids array<bigint>, values array<double>"
-)
+# A strip's cells in a block: its movies, each user's number of cells, and their movies and values.
+STRIP_PARTS = ["ids", "lengths", "movies", "values"]
+STRIP_COLUMNS = [f"{side}_{part}" for side in ("left", "right") for part in STRIP_PARTS]
+STRIP_SCHEMA = ", ".join(["block int, strips bigint", *(f"{x} binary" for x in STRIP_COLUMNS)])
 SUMS_SCHEMA = "strips bigint, band int, shard int, lefts binary, rights binary, sums binary"
 PAIR_SCHEMA = "movie_id bigint, neighbour_id bigint, n_common bigint, correlation double"
 LIST_SCHEMA = "movie_id bigint, neighbour_ids array<bigint>, weights array<double>"
@@ -82,26 +85,35 @@ def _correlate(
     matrix: BlockMatrix, n_movies: int, report: Callable[[_Sums], pa.Table], schema: str
 ) -> DataFrame:
     """What `report` makes of the complete sums, each of which it sees once."""
+    spark = matrix.blocks.sparkSession
     n_strips = max(MIN_STRIPS, math.ceil(n_movies / STRIP_MOVIES))
-    per_strip = matrix.n_ratings / n_strips
-    n_shards = max(1, math.ceil(per_strip / task_rows(matrix.blocks.sparkSession)))
-    n_tiles = n_strips * (n_strips + 1) // 2 * n_shards
+    per_round, n_pairs = task_rows(spark), n_strips * (n_strips + 1) // 2
+    n_rounds = max(1, math.ceil(matrix.n_ratings / n_strips / per_round))
+    for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / n_pairs)
+    n_shards = max(min(n_rounds, for_all_cores), math.ceil(n_rounds / ROUNDS_PER_TASK))
     tiles = (
         matrix.map_blocks(partial(_deal_strips, n_strips), STRIP_SCHEMA)
-        .selectExpr("*", "least(strip, partner) AS low", "greatest(strip, partner) AS high")
-        .selectExpr("*", "high * (high + 1) DIV 2 + low AS strips")
         .selectExpr("*", f"block % {n_shards} AS shard")
-        .selectExpr("*", f"int(strips * {n_shards} + shard) AS tile")
-        .repartitionById(n_tiles, "tile")
-        .groupBy("tile")
+        .repartitionById(n_pairs * n_shards, F.expr(f"int(strips * {n_shards} + shard)"))
     )
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, totals in _multiply_tiles(batches, per_round):
+            yield from report(totals).to_batches()
+
+    def in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (strips, shard), (lefts, rights, totals) in _multiply_tiles(batches, per_round):
+            bands = scatter(lefts, N_BANDS, salt=1)
+            for band in np.unique(bands):
+                own = _Sums(lefts[bands == band], rights, totals[:, bands == band])
+                yield from own.packed(strips, pa.scalar(band, pa.int32()), shard).to_batches()
+
     def finish(bands: pa.Table) -> pa.Table:
         return report(_add_up(bands))
 
     if n_shards == 1:
-        return tiles.applyInArrow(lambda tile: finish(_multiply_strips(tile)), schema)
-    sums = tiles.applyInArrow(_multiply_strips, SUMS_SCHEMA)
+        return tiles.mapInArrow(whole, schema)
+    sums = tiles.mapInArrow(in_bands, SUMS_SCHEMA)
     while n_shards > FAN_IN:
         n_shards = math.ceil(n_shards / FAN_IN)
         branches = sums.withColumn("shard", F.col("shard") % n_shards)
@@ -109,58 +121,109 @@ def _correlate(
     return sums.groupBy("strips", "band").applyInArrow(finish, schema)
 
 
+class _Strip(NamedTuple):
+    """Some users' cells in one strip, user after user. `movies` indexes the ascending `ids`."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    movies: np.ndarray
+    values: np.ndarray
+
+    def packed(self) -> list[bytes]:
+        """The `STRIP_PARTS`, whose counts and indexes are as narrow as the number of ids allows."""
+        narrow = np.min_scalar_type(len(self.ids))
+        parts = self.ids, self.lengths.astype(narrow), self.movies.astype(narrow), self.values
+        return [part.tobytes() for part in parts]
+
+    @classmethod
+    def unpacked(cls, ids: bytes, lengths: bytes, movies: bytes, values: bytes) -> "_Strip":
+        """The reverse of `packed`."""
+        movie_ids = np.frombuffer(ids, np.int64)
+        narrow = partial(np.frombuffer, dtype=np.min_scalar_type(len(movie_ids)))
+        return cls(movie_ids, narrow(lengths), narrow(movies), np.frombuffer(values))
+
+    @classmethod
+    def joined(cls, strips: list["_Strip"], earlier: np.ndarray) -> "_Strip":
+        """The users of several blocks, under ids that include some `earlier` ones."""
+        ids = np.unique(np.concatenate([earlier, *(own.ids for own in strips)]))
+        parts = [(x.lengths, np.searchsorted(ids, x.ids)[x.movies], x.values) for x in strips]
+        lengths, movies, values = map(np.concatenate, zip(*parts))
+        return cls(ids, lengths.astype(np.intp), movies, values)
+
+
 def _deal_strips(n_strips: int, block: Block) -> Iterator[pa.RecordBatch]:
-    """Per strip and partner strip: the strip's cells of the users who have some in both."""
-    strips = scatter(block.movie_ids, n_strips)[block.movies]
-    order = np.argsort(strips, kind="stable")
-    for partner in np.unique(strips):
-        in_partner = np.zeros(len(block.user_ids), bool)
-        in_partner[block.users[strips == partner]] = True
-        cells = order[in_partner[block.users[order]]]
-        own, firsts = np.unique(strips[cells], return_index=True)
-        per_strip = partial(pa.ListArray.from_arrays, np.append(firsts, len(cells)))
-        yield pa.record_batch(
-            {
-                "block": np.full(len(own), block.block, np.int32),
-                "strip": own,
-                "partner": np.full(len(own), partner),
-                "user_ids": per_strip(block.user_ids[block.users[cells]]),
-                "movie_ids": per_strip(block.movie_ids[block.movies[cells]]),
-                "values": per_strip(block.values[cells]),
-            }
-        )
-
-
-def _multiply_strips(tile: pa.Table) -> pa.Table:
-    """Band by band, the sums for each movie of the lower strip with each of the higher."""
-    user_ids, users = encode(pc.list_flatten(tile["user_ids"]))
-    movies, values = (pc.list_flatten(tile[name]).to_numpy() for name in ("movie_ids", "values"))
-    strips = np.repeat(tile["strip"].to_numpy(), pc.list_value_length(tile["values"]).to_numpy())
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = strips == low, strips == high
-    (left_ids, lefts), (right_ids, rights) = encode(movies[left]), encode(movies[right])
-    audiences = _sorted_rows(lefts, len(left_ids), users[left], values[left])
-    histories = _sorted_rows(users[right], len(user_ids), rights, values[right])
-
-    def sums_of(movie: int) -> np.ndarray:
+    """Per pair of strips: the cells of the users who have some in both.
+
+    A strip that meets itself is sent once, with nothing on the right.
+    """
+    of_movie, strips = scatter(block.movie_ids, n_strips), {}
+    of_cell = of_movie[block.movies]
+    for number in np.unique(of_movie).tolist():
+        members, cells = of_movie == number, np.flatnonzero(of_cell == number)
+        lengths = np.bincount(block.users[cells], minlength=len(block.user_ids))
+        movies = (np.cumsum(members) - 1)[block.movies[cells]]
+        strips[number] = _Strip(block.movie_ids[members], lengths, movies, block.values[cells])
+
+    def of_users(strip: _Strip, users: np.ndarray) -> list[bytes]:
+        cells = np.repeat(users, strip.lengths)
+        own = strip.lengths[users], strip.movies[cells], strip.values[cells]
+        return _Strip(strip.ids, *own).packed()
+
+    for low, high in combinations_with_replacement(strips, 2):
+        in_both = (strips[low].lengths > 0) & (strips[high].lengths > 0)
+        if in_both.any():
+            left = of_users(strips[low], in_both)
+            right = of_users(strips[high], in_both) if low != high else [b""] * len(left)
+            keys = np.int32(block.block), np.int64(high * (high + 1) // 2 + low)
+            columns = [pa.array([value]) for value in (*keys, *left, *right)]
+            yield pa.record_batch(columns, ["block", "strips", *STRIP_COLUMNS])
+
+
+def _multiply_tiles(
+    batches: Iterator[pa.RecordBatch], per_round: int
+) -> Iterator[tuple[tuple[pa.Scalar, pa.Scalar], _Sums]]:
+    """The `strips` and `shard` of a task's tile, if it has any rows, and the sums over them all."""
+    no_ids, width = np.empty(0, np.int64), len(STRIP_PARTS)
+    key, held, totals = None, [], _Sums(no_ids, no_ids, np.zeros((len(SUMS), 0, 0)))
+    for batch in batches:
+        for at in range(len(batch)):
+            key = batch["strips"][at], batch["shard"][at]
+            parts = [batch[name][at].as_py() for name in STRIP_COLUMNS]
+            held.append((_Strip.unpacked(*parts[:width]), _Strip.unpacked(*parts[width:])))
+            if sum(len(left.values) + len(right.values) for left, right in held) >= 2 * per_round:
+                totals, held = _multiply_strips(held, totals), []
+    if key:
+        yield key, _multiply_strips(held, totals) if held else totals
+
+
+def _multiply_strips(blocks: list[tuple[_Strip, _Strip]], totals: _Sums) -> _Sums:
+    """Add to `totals` the sums for each movie of the lower strip with each of the higher."""
+    lower, higher = zip(*blocks)
+    meets_itself = not len(higher[0].ids)
+    left = _Strip.joined(lower, totals.lefts)
+    right = left if meets_itself else _Strip.joined(higher, totals.rights)
+    sums, shape = totals.sums, (len(SUMS), len(left.ids), len(right.ids))
+    if sums.shape != shape:
+        sums = np.zeros(shape)
+        places = np.searchsorted(left.ids, totals.lefts), np.searchsorted(right.ids, totals.rights)
+        sums[:, *np.ix_(*places)] = totals.sums
+    users = np.repeat(np.arange(len(left.lengths)), left.lengths)
+    audiences = _sorted_rows(left.movies, len(left.ids), users, left.values)
+    starts = np.cumsum(right.lengths) - right.lengths
+
+    for movie in np.flatnonzero(audiences.lengths):
         own = slice(audiences.starts[movie], audiences.starts[movie] + audiences.lengths[movie])
         raters = audiences.columns[own]
-        counts = histories.lengths[raters]
+        counts = right.lengths[raters]
         ends = np.cumsum(counts)
-        cells = np.arange(ends[-1]) + np.repeat(histories.starts[raters] - ends + counts, counts)
-        others, y = histories.columns[cells], histories.values[cells]
+        cells = np.arange(ends[-1]) + np.repeat(starts[raters] - ends + counts, counts)
+        others, y = right.movies[cells], right.values[cells]
         x = np.repeat(audiences.values[own], counts)
-        terms = (None, x, y, x * x, y * y, x * y)
         # A strip that meets itself sees each pair from both ends; one is enough.
-        is_wanted = (right_ids > left_ids[movie]) | (low != high)
-        return np.array([np.bincount(others, term, len(right_ids)) for term in terms]) * is_wanted
-
-    bands, found = scatter(left_ids, N_BANDS, salt=1), []
-    for band in np.unique(bands):
-        members = np.flatnonzero(bands == band)
-        sums = _Sums(left_ids[members], right_ids, np.stack(list(map(sums_of, members)), axis=1))
-        found.append(sums.packed(tile["strips"][0], pa.scalar(band, pa.int32()), tile["shard"][0]))
-    return pa.concat_tables(found)
+        wanted = slice(movie + 1 if meets_itself else 0, None)
+        for total, term in zip(sums, (None, x, y, x * x, y * y, x * y)):
+            total[movie, wanted] += np.bincount(others, term, len(right.ids))[wanted]
+    return _Sums(left.ids, right.ids, sums)
 
 
 def _add_up(rows: pa.Table) -> _Sums:
