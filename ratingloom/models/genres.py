@@ -11,15 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.ratings import clamp
+from ratingloom.functions.ratings import PAIR, clamp
 from ratingloom.functions.text import genre_list
 from ratingloom.models.effects import MovieTotals
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize, measure
+from ratingloom.operators.skew import UserCounts
+from ratingloom.session import concurrently, task_count
 
 N_FOLDS = 5
 # Shrinks a liking as if the user had rated this many single-genre movies just as expected.
 GENRE_PENALTY = 1.5
+# With its share of the sums per genre, a rating weighs about this many when tasks are sized.
+RATING_WEIGHT = 4
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class GenreModel:
         With `as_unseen`, no rating of the movie's fold has any influence. Nothing is added for an
         unknown user or a movie without genres. Without any usable rating, both are null.
         """
-        rows = lookup(lookup(pairs, self.catalogue, "movie_id"), self.users, "user_id")
+        # Users come first: should their join need a shuffle, the rows are still narrow.
+        rows = lookup(lookup(pairs, self.users, "user_id"), self.catalogue, "movie_id")
         entry = "fold" if as_unseen else str(self.n_folds)
         place = f"int(array_position(rated_genres, genre) - 1) * {self.n_folds + 1} + {entry}"
         total = f"aggregate(genres, 0D, (x, genre) -> x + coalesce(get(likings, {place}), 0))"
@@ -68,21 +73,27 @@ def fit_genres(
     def kept_means(value: str, weight: str) -> Column:
         return F.zip_with(kept_sums(value), kept_sums(weight), lambda x, n: F.try_divide(x, n))
 
-    totals = MovieTotals.of(ratings).table
+    spark = ratings.sparkSession
+    totals, counts = concurrently(
+        spark, lambda: MovieTotals.of(ratings).table, lambda: UserCounts.of(ratings)
+    )
     [means] = totals.df.withColumn("fold", _fold(n_folds)).agg(kept_means("total", "n")).first()
     catalogue = measure(movies.select("movie_id", genre_list(F.col("genres")).alias("genres")))
     levels = totals.select("movie_id", F.expr("total / n AS level"))
-    rows = lookup(ratings, levels, "movie_id", "inner").withColumns(
-        {"fold": _fold(n_folds), "excess": F.expr("rating - level")}
+    # The narrow ratings move to their users once, so the wide sums per genre never have to.
+    narrow = counts.merge_busy(ratings.selectExpr(*PAIR, "1L AS n", "rating"), ["n", "rating"])
+    by_user = narrow.repartition(task_count(spark, RATING_WEIGHT * counts.n_ratings), "user_id")
+    rows = lookup(by_user, levels, "movie_id", "inner").withColumns(
+        {"fold": _fold(n_folds), "excess": F.expr("rating - n * level")}
     )
-    effects = rows.groupBy("user_id").agg(kept_means("excess", "1").alias("effects"))
+    effects = rows.groupBy("user_id").agg(kept_means("excess", "n").alias("effects"))
     tagged = lookup(rows, catalogue, "movie_id", "inner").selectExpr(
-        "user_id", "fold", "excess", "explode(genres) AS genre", "1 / size(genres) AS share"
+        "user_id", "fold", "n", "excess", "explode(genres) AS genre", "1 / size(genres) AS share"
     )
     sums = F.arrays_zip(
         kept_sums("share * excess").alias("pull"),
-        kept_sums("share").alias("weight"),
-        kept_sums("share * share").alias("mass"),
+        kept_sums("n * share").alias("weight"),
+        kept_sums("n * share * share").alias("mass"),
     )
     by_genre = tagged.groupBy("user_id", "genre").agg(sums.alias("sums"))
     tastes = by_genre.groupBy("user_id").agg(F.expr("collect_list(struct(genre, sums)) AS tastes"))
