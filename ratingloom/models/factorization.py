@@ -75,7 +75,8 @@ def has_settled(objectives: Sequence[float], tolerance: float) -> bool:
 class Factors(NamedTuple):
     """Tables of ids and `features`, and each candidate's objective after each pass.
 
-    The objectives leave out the spread among one pair's repeats, which no factors can change.
+    The users also have their `n` and `b_u`. The objectives leave out the spread among one pair's
+    repeats, which no factors can change.
     """
 
     users: DataFrame
@@ -130,7 +131,7 @@ def factorize(
         if len(candidates) > 1:
             joined = materialize(final)
             final, movies = joined.df, movie_vectors(joined)
-        users = materialize(matrix.user_vectors(movies, partial(_fit_users, layout)).drop("n"))
+        users = materialize(matrix.user_table(movies, partial(_fit_users, layout)))
     return Factors(users.df, final, objectives)
 
 

@@ -121,11 +121,16 @@ def fit_together(
 def with_factors(
     effects: EffectsModel, users: DataFrame, movies: DataFrame, span: slice, training: dict
 ) -> HybridModel:
-    """The hybrid of some effects and a `span` of the `features` that their ids have elsewhere."""
+    """The hybrid of some effects and a `span` of the `features` that their ids have elsewhere.
+
+    A table of factors that already carries its side's effects needs no join.
+    """
     width = span.stop - span.start
 
     def joined(side: Sized, factors: DataFrame, key: str) -> Sized:
-        rows = side.df.join(factors, key).withColumn("features", piece("features", span))
+        is_whole = set(side.df.columns) < set(factors.columns)
+        rows = factors if is_whole else side.df.join(factors, key)
+        rows = rows.withColumn("features", piece("features", span))
         return Sized.of_numbers(rows, side.n_rows, len(rows.columns) + width)
 
     overall = effects.mean_rating, effects.penalty, effects.n_ratings

@@ -33,7 +33,7 @@ from ratingloom.session import task_count
 # Cells are packed as buffers of these types, which Spark hands to each pass without looking inside.
 CELL_TYPES = (np.int32, np.int32, np.float64, np.float64, np.int32)
 BLOCK_SCHEMA = (
-    "block int, user_ids array<bigint>, movie_ids array<bigint>,"
+    "block int, user_ids array<bigint>, movie_ids array<bigint>, effects array<double>,"
     " users binary, movies binary, weights binary, values binary, movie_order binary"
 )
 SUMS_SCHEMA = "source int, shard int, movie_ids binary, sums binary, overall binary"
@@ -56,11 +56,15 @@ Shrink = Callable[[np.ndarray], np.ndarray]
 
 
 class Block(NamedTuple):
-    """The cells of some users, sorted by user. `users` and `movies` index the two id lists."""
+    """The cells of some users, sorted by user. `users` and `movies` index the two id lists.
+
+    `effects` holds each user's `b_u`, which the values no longer include.
+    """
 
     block: int
     user_ids: np.ndarray
     movie_ids: np.ndarray
+    effects: np.ndarray
     users: np.ndarray
     movies: np.ndarray
     weights: np.ndarray
@@ -92,14 +96,15 @@ def _pack(key: tuple[pa.Scalar], rows: pa.Table, effects: pa.Table) -> pa.Table:
     b_u = effects["b_u"].take(pc.index_in(user_ids, effects["user_id"])).to_numpy()
     parts = (users, movies, weights, totals / weights - b_u[users], np.argsort(movies))
     buffers = [pa.array([part.astype(kind).tobytes()]) for part, kind in zip(parts, CELL_TYPES)]
-    ids = [to_lists(own[None]) for own in (user_ids, movie_ids)]
-    return pa.table([pa.array(key), *ids, *buffers], Block._fields)[: len(cells)]
+    lists = [to_lists(own[None]) for own in (user_ids, movie_ids, b_u)]
+    return pa.table([pa.array(key), *lists, *buffers], Block._fields)[: len(cells)]
 
 
 def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Block]:
-    for number, user_ids, movie_ids, *buffers in zip(*packed.columns):
+    for number, user_ids, movie_ids, b_u, *buffers in zip(*packed.columns):
         cells = [np.frombuffer(own.as_buffer(), kind) for own, kind in zip(buffers, CELL_TYPES)]
-        yield Block(number.as_py(), user_ids.values.to_numpy(), movie_ids.values.to_numpy(), *cells)
+        lists = [own.values.to_numpy() for own in (user_ids, movie_ids, b_u)]
+        yield Block(number.as_py(), *lists, *cells)
 
 
 class _Sums(NamedTuple):
@@ -304,13 +309,18 @@ class BlockMatrix:
 
     def user_vectors(self, vectors: MovieVectors, user_step: Step) -> DataFrame:
         """Apply `user_step`, giving `user_id`, the user's `n` ratings and `features`."""
+        return self.user_table(vectors, user_step).drop("b_u")
+
+    def user_table(self, vectors: MovieVectors, user_step: Step) -> DataFrame:
+        """Like `user_vectors` with `b_u`, so that no join has to move the vectors to it."""
 
         def work(block: Block, given: np.ndarray) -> Iterator[pa.RecordBatch]:
             n = np.bincount(block.users, block.weights).astype(np.int64)
             features = to_lists(user_step(block.by_user(), given))
-            yield pa.record_batch({"user_id": block.user_ids, "n": n, "features": features})
+            columns = [block.user_ids, n, block.effects, features]
+            yield pa.record_batch(columns, ["user_id", "n", "b_u", "features"])
 
-        schema = f"user_id bigint, n bigint, features {_features_type(vectors)}"
+        schema = f"user_id bigint, n bigint, b_u double, features {_features_type(vectors)}"
         return vectors.map_blocks(self.blocks, work, schema)
 
     def sweep(
