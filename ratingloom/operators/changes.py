@@ -96,6 +96,10 @@ class PairTable(CommitFolder):
         winners = latest_per_pair(rows, self.order)
         self.commit(REPLACE, label, lambda folder: self._write_base(winners, n_rows, folder))
 
+    def in_buckets(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Rows dealt as `replace` will store them, so that it need not move them again."""
+        return rows.repartition(Bucketing.sized(self.spark, PAIR, n_rows).n_buckets, *PAIR)
+
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Merge a batch of inserts, updates and retractions, all of it or none, once per label."""
         if not self.has(label):
@@ -103,9 +107,12 @@ class PairTable(CommitFolder):
                 winners = materialize(latest_per_pair(changes, self.order))
                 self.commit(APPEND, label, lambda folder: self._add(winners, folder))
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """Each pair's winning row, retractions included: now, or as of an earlier write."""
-        return self._settled(self._parts(commit))
+    def read(self, commit: Commit | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Each pair's winning row, retractions included: now, or as of an earlier write.
+
+        With `among`, only these distinct pairs are read. They go to the base, which does not move.
+        """
+        return self._settled(self._parts(commit), among=among)
 
     def _parts(self, commit: Commit | None = None) -> list[_Part]:
         """The base, and then the deltas from large to small."""
@@ -135,15 +142,25 @@ class PairTable(CommitFolder):
         tables = [*(reader.parquet(f"{self.path}/{part.name}") for part in deltas), *unwritten]
         return latest_per_pair(stacked(tables), self.order) if len(tables) > 1 else tables[0]
 
-    def _settled(self, parts: Sequence[_Part], *unwritten: DataFrame) -> DataFrame:
+    def _settled(
+        self, parts: Sequence[_Part], *unwritten: DataFrame, among: DataFrame | None = None
+    ) -> DataFrame:
         if not parts:
             return stacked([literal_table(self.spark, [], self.schema), *unwritten])
         bucketing, path = Bucketing(PAIR, parts[0].n_buckets), f"{self.path}/{parts[0].name}"
-        base = bucketing.read(self.spark, path, self.schema)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            pairs = among.repartition(bucketing.n_buckets, *PAIR)
+            return rows.join(pairs, PAIR, "left_semi").select(*rows.columns)
+
+        base = wanted(bucketing.read(self.spark, path, self.schema))
         if len(parts) == 1 and not unwritten:
             return base
         row = F.struct(*self.order, *base.drop(*PAIR, *self.order).columns)
         changes = self._changes(parts[1:], *unwritten).repartition(bucketing.n_buckets, *PAIR)
-        old, new = base.select(*PAIR, row.alias("old")), changes.select(*PAIR, row.alias("new"))
+        old = base.select(*PAIR, row.alias("old"))
+        new = wanted(changes).select(*PAIR, row.alias("new"))
         settled = old.join(new, PAIR, "full").select(*PAIR, F.greatest("old", "new").alias("row"))
         return settled.select(*PAIR, "row.*").select(*base.columns)

@@ -1,6 +1,6 @@
 """Making ratings safe to partition by user."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +33,16 @@ class UserCounts(NamedTuple):
         An account can outgrow the catalogue only by repeating itself, so afterwards every user
         fits a task. The other users' rows, which would hardly shrink, are spared the shuffle.
         """
+        keys = [name for name in rows.columns if name not in sums]
+        totals = [F.sum(name).alias(name) for name in sums]
+        return self.shrink_busy(
+            rows, lambda heavy: heavy.groupBy(*keys).agg(*totals) if totals else heavy.distinct()
+        )
+
+    def shrink_busy(self, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of the busy users by what `shrink` makes of them."""
         most = BUSY_USERS_PER_TASK * task_count(rows.sparkSession, self.n_ratings)
         busy = self.users.where(F.col("n") > self.n_ratings / most).select("user_id")
         busy = Sized.of_numbers(busy, most, 1)
-        heavy = lookup(rows, busy, "user_id", "left_semi")
-        keys = [name for name in rows.columns if name not in sums]
-        totals = [F.sum(name).alias(name) for name in sums]
-        merged = heavy.groupBy(*keys).agg(*totals) if totals else heavy.distinct()
+        merged = shrink(lookup(rows, busy, "user_id", "left_semi"))
         return lookup(rows, busy, "user_id", "left_anti").unionByName(merged)

@@ -126,19 +126,24 @@ def retrain_from_feed(
     outputs = JobOutputs(spark, "retrain_from_feed", out_dir, inputs, fit=(settings, seed))
     merged = stage_merge(outputs, tables)
     served = CommitFolder(spark, outputs.path("current_model"))
-    sets = {
-        version: merged.read(commit).where("NOT retracted").select(*RATING_COLUMNS)
-        for version, commit in (("old", merged.current()[0]), ("new", merged.current()[-1]))
-    }
+    commits = {"old": merged.current()[0], "new": merged.current()[-1]}
+
+    def ratings(version: str, among: DataFrame | None = None) -> DataFrame:
+        return merged.read(commits[version], among).where("NOT retracted").select(*RATING_COLUMNS)
 
     def train(version: str) -> HybridModel:
-        model = stage_model(outputs, f"{version}_model", sets[version], settings, seed)
+        model = stage_model(outputs, f"{version}_model", ratings(version), settings, seed)
         if version == "old" and not served.current():
             model.save(served.path, f"{outputs.run_id}-old")
         return model
 
-    models = dict(zip(sets, concurrently(spark, *(partial(train, version) for version in sets))))
-    versions = outputs.stage("versions", lambda: _compare(models, sets, tables.probe()))
+    def compare() -> DataFrame:
+        probed = materialize(tables.probe().select(*PAIR).distinct()).df
+        trained = materialize(ratings("old", probed).union(ratings("new", probed)).select(*PAIR))
+        return _compare(models, trained.df, tables.probe())
+
+    models = dict(zip(commits, concurrently(spark, *(partial(train, each) for each in commits))))
+    versions = outputs.stage("versions", compare)
     winner = versions.where("is_current").first().version
     if not served.has(label := f"{outputs.run_id}-{winner}"):
         models[winner].save(served.path, label)
@@ -159,11 +164,9 @@ def _train_once(
     return outputs
 
 
-def _compare(
-    models: dict[str, HybridModel], sets: dict[str, DataFrame], probe: DataFrame
-) -> DataFrame:
+def _compare(models: dict[str, HybridModel], trained: DataFrame, probe: DataFrame) -> DataFrame:
     """Score both versions on the probe rows that both can predict and neither was trained on."""
-    fair = unrated_pairs(probe, sets["old"].union(sets["new"]))
+    fair = unrated_pairs(probe, trained)
     for model in models.values():
         for key, ids in (("user_id", model.users), ("movie_id", model.movies)):
             fair = lookup(fair, ids.select(key), key, "left_semi")

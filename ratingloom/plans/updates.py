@@ -1,11 +1,14 @@
 """Jobs that bring stored ratings and stored models up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import RATING_COLUMNS
 from ratingloom.models.refresh import RefreshableModel
 from ratingloom.operators import changes
+from ratingloom.operators.skew import UserCounts
 from ratingloom.session import concurrently
 from ratingloom.sources.files import content_id, new_folder
 from ratingloom.sources.outputs import JobOutputs
@@ -55,12 +58,16 @@ def stage_merge(
     spark, ratings = outputs.spark, tables.ratings()
     table = changes.PairTable(spark, outputs.path("current_ratings"), MERGE_SCHEMA, MERGE_ORDER)
     table.take_over()
-    latest = changes.latest_per_pair(ratings, RECENCY)
-    stored = latest.selectExpr("*", "bigint(NULL) AS event_id", "false AS retracted")
+    latest = partial(changes.latest_per_pair, order=RECENCY)
+    as_stored = *RATING_COLUMNS, "bigint(NULL) AS event_id", "false AS retracted"
 
     def start() -> None:
         if not table.has(outputs.run_id):
-            table.replace(stored, outputs.run_id, tables.read("ratings").count())
+            # Only busy users repeat a pair often enough to overload its bucket.
+            rows = UserCounts.of(ratings).shrink_busy(ratings, latest)
+            n_rows = tables.read("ratings").count()
+            stored = latest(table.in_buckets(rows, n_rows)).selectExpr(*as_stored)
+            table.replace(stored, outputs.run_id, n_rows)
 
     _, batches, _ = concurrently(
         spark,
@@ -72,5 +79,5 @@ def stage_merge(
     )
     for number, events in enumerate(batches):
         timed = changes.event_changes(events).withColumn("ts", changes.epoch_seconds("event_time"))
-        table.upsert(timed.select(*stored.columns), f"events-{number}")
+        table.upsert(timed.select(*RATING_COLUMNS, "event_id", "retracted"), f"events-{number}")
     return table
