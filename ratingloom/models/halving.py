@@ -15,6 +15,7 @@ from ratingloom.models.effects import EffectsModel
 from ratingloom.models.factorization import FactorSettings, end_to_end
 from ratingloom.models.hybrid import HybridModel, fit_together
 from ratingloom.models.tuning import Score, score_together
+from ratingloom.operators.blocks import BlockMatrix
 
 
 class Stage(NamedTuple):
@@ -42,12 +43,13 @@ def train_stage(
     earlier: Sequence[HybridModel],
     passes: int,
     seed: int,
+    residuals: BlockMatrix | None = None,
 ) -> tuple[list[Score], list[HybridModel]]:
     """Bring candidates to `passes` passes in all, from their `earlier` models if there are any."""
     done = earlier[0].training["passes"] if earlier else 0
     start = end_to_end([(m.movies.df, slice(0, m.n_factors)) for m in earlier]) if earlier else None
     further = [each._replace(max_iterations=passes - done, tolerance=0.0) for each in candidates]
-    together, models = fit_together(train, effects, further, seed, start)
+    together, models = fit_together(train, effects, further, seed, start, residuals)
     totals = {"passes": passes, "max_iterations": passes}
     models = [replace(model, training=model.training | totals) for model in models]
     return score_together(together, candidates, holdout), models
