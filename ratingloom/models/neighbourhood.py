@@ -4,13 +4,16 @@ The weight between two movies is the positive correlation of their residuals. A
 the effects a damped, weighted mean of the user's residuals for the closest movies that they rated.
 
 No row is made for a pair of movies or for a candidate. The asked movies are dealt into strips. A
-task gets the weights of one strip and the histories of a bounded shard of the users who ask about
-it, so a much-asked movie spreads over many tasks and a repeated question is answered once.
+task holds the weights of one strip and reads past them the histories of a bounded shard of the
+users who ask about it, so a much-asked movie spreads over many tasks and a repeated question is
+answered once. A history travels once per strip and a strip once per shard, so both are large.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.functions.linalg import cells_of, encode, sparse_rows
+from ratingloom.functions.linalg import cells_of, sparse_rows
 from ratingloom.functions.ratings import PAIR, clamp
 from ratingloom.models.effects import EffectsModel, fit_effects
 from ratingloom.operators.blocks import Block
 from ratingloom.operators.correlation import MIN_COMMON_USERS, positive_correlations
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import materialize, measure
-from ratingloom.session import task_count, task_rows
+from ratingloom.session import task_rows
 
 N_NEIGHBOURS = 20
 # The weight of an imagined neighbour with no residual, which damps predictions from weak ones.
 DAMPING = 1.0
 # Candidates weighed at a time.
 CHUNK_CANDIDATES = 1 << 18
+# A tile has up to about this many times `task_rows` weights, and as many cells of histories.
+TILE_ROUNDS = 8
 
 HISTORY_SCHEMA = "user_id bigint, n_cells bigint, movie_ids array<bigint>, cells array<double>"
 ANSWER_SCHEMA = "user_id bigint, movie_id bigint, n_neighbours int, closest_id bigint, shift double"
@@ -66,31 +71,31 @@ class NeighbourhoodModel:
 
     def _answer(self, pairs: DataFrame, k: int) -> DataFrame:
         spark, n_ratings = pairs.sparkSession, self.effects.n_ratings
-        n_strips = max(1, math.ceil(self.n_weights / task_rows(spark)))
+        per_round = task_rows(spark)
+        n_strips = max(1, math.ceil(self.n_weights / (TILE_ROUNDS * per_round)))
         strip = _part("movie_id", F.lit(n_strips))
         by_strip = pairs.select(*PAIR).distinct().groupBy("user_id", strip.alias("strip"))
         asked = materialize(by_strip.agg(F.collect_list("movie_id").alias("asked"))).df
         requests = asked.join(self.histories, "user_id")
 
-        per_task = max(1, n_ratings // task_count(spark, n_ratings))
+        per_core = n_ratings // spark.sparkContext.defaultParallelism
+        per_task = max(1, min(per_core, TILE_ROUNDS * per_round))
         sizes = requests.groupBy("strip").agg(F.ceil(F.sum("n_cells") / per_task).alias("n_shards"))
-        strips = materialize(sizes, n_tiles=F.sum("n_shards"))
+        strips = materialize(sizes, most_shards=F.max("n_shards"))
         requests = lookup(requests, strips, "strip", "inner")
         weights = lookup(self.weights.withColumn("strip", strip), strips, "strip", "inner")
         shards = _part("user_id", F.col("n_shards")), F.explode(F.expr("sequence(0, n_shards - 1)"))
         left, right = (
             side.withColumn("shard", shard)
-            .withColumn("tile", F.expr(f"shard * {n_strips} + strip"))
+            .withColumn("tile", F.expr(f"int(shard * {n_strips} + strip)"))
             .drop("shard", *strips.df.columns)
-            .repartition(strips.totals["n_tiles"] or 1, "tile")
-            .groupBy("tile")
             for side, shard in zip((requests, weights), shards)
         )
-
-        def answer(own_requests: pa.Table, own_weights: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_answer_tile(own_requests, own_weights, k))
-
-        return left.cogroup(right).applyInArrow(answer, ANSWER_SCHEMA)
+        tiles = left.unionByName(right, allowMissingColumns=True)
+        tiles = tiles.repartitionById(n_strips * (strips.totals["most_shards"] or 1), "tile")
+        # Weights have no user, so they reach the task before the first request.
+        in_order = tiles.sortWithinPartitions(F.asc_nulls_first("user_id")).drop("tile")
+        return in_order.mapInArrow(partial(_answer_tile, k, per_round), ANSWER_SCHEMA)
 
 
 def fit_neighbourhoods(
@@ -131,42 +136,84 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
 
-def _answer_tile(requests: pa.Table, weights: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+class _Weights:
+    """The weights of a strip's movies, each with its neighbour's position among the `ids`."""
+
+    def __init__(self) -> None:
+        self.ids = pa.array([], pa.int64())
+        self._of_movie: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def add(self, lists: pa.RecordBatch) -> None:
+        """Take in some lists of weights."""
+        neighbours, weights = lists["neighbour_ids"].flatten(), lists["weights"].flatten()
+        self.ids = pc.unique(pa.concat_arrays([self.ids, pc.unique(neighbours)]))
+        ends = np.cumsum(pc.list_value_length(lists["weights"]).to_numpy())[:-1]
+        pieces = (np.split(x, ends) for x in (self.positions(neighbours), weights.to_numpy()))
+        for movie, *own in zip(lists["movie_id"].to_pylist(), *pieces):
+            earlier = [self._of_movie[movie]] if movie in self._of_movie else []
+            self._of_movie[movie] = tuple(map(np.concatenate, zip(*earlier, own)))
+
+    def positions(self, movie_ids: pa.Array | np.ndarray) -> np.ndarray:
+        """Where movies stand among the `ids`; just behind them if they are nobody's neighbour."""
+        return pc.index_in(movie_ids, self.ids).fill_null(len(self.ids)).to_numpy()
+
+    def between(self, movie_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The weight of each movie for the one at a position, or 0. Equal movies lie together."""
+        found, row = np.zeros(len(positions)), np.zeros(len(self.ids) + 1)
+        changes = np.flatnonzero(movie_ids[1:] != movie_ids[:-1]) + 1
+        for first, end in pairwise([0, *changes.tolist(), len(movie_ids)]):
+            if first < end and (own := self._of_movie.get(movie_ids[first])):
+                neighbours, weights = own
+                row[neighbours] = weights
+                found[first:end] = row[positions[first:end]]
+                row[neighbours] = 0
+        return found
+
+
+def _answer_tile(
+    k: int, per_round: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Keep a tile's weights, and answer the requests behind them in rounds of bounded size."""
+    weights, held, n_cells = _Weights(), [], 0
+    for batch in batches:
+        n_lists = batch["user_id"].null_count
+        if n_lists:
+            weights.add(batch[:n_lists])
+        if n_lists < len(batch):
+            held.append(batch[n_lists:])
+            n_cells += pc.sum(batch["n_cells"]).as_py()
+        if n_cells >= per_round:
+            yield from _answer_round(pa.Table.from_batches(held), weights, k)
+            held, n_cells = [], 0
+    if held:
+        yield from _answer_round(pa.Table.from_batches(held), weights, k)
+
+
+def _answer_round(requests: pa.Table, weights: _Weights, k: int) -> Iterator[pa.RecordBatch]:
     """A row for each asked pair that has a neighbour."""
     (askers, asked), (raters, rated) = _flat(requests["asked"]), _flat(requests["movie_ids"])
-    owners, neighbours = _flat(weights["neighbour_ids"])
-    lists = [asked, rated, weights["movie_id"].to_numpy()[owners], neighbours]
-    movie_ids, numbers = encode(np.concatenate(lists))
-    asked, rated, owners, neighbours = np.split(
-        numbers.astype(np.int64), np.cumsum([len(each) for each in lists[:-1]])
-    )
     _, cells = _flat(requests["cells"])
-    histories = sparse_rows(raters, len(requests), rated, cells, cells)
-    # A last key that matches nothing lets every search end inside the table.
-    keys = np.append(owners << 32 | neighbours, np.iinfo(np.int64).max)
-    order = np.argsort(keys)
-    keys, strengths = keys[order], np.append(_flat(weights["weights"])[1], 0.0)[order]
+    histories = sparse_rows(raters, len(requests), weights.positions(rated), cells, cells)
 
     by_movie = np.argsort(asked)
     chunks = np.cumsum(histories.lengths[askers[by_movie]]) // CHUNK_CANDIDATES
     for asks in np.split(by_movie, np.flatnonzero(np.diff(chunks)) + 1):
         tried = cells_of(histories, askers[asks])
         ask = np.repeat(np.arange(len(asks)), histories.lengths[askers[asks]])
-        wanted = asked[asks][ask] << 32 | rated[tried]
-        found = np.searchsorted(keys, wanted)
-        hits = np.flatnonzero(keys[found] == wanted)
+        strengths = weights.between(asked[asks][ask], histories.columns[tried])
+        hits = np.flatnonzero(strengths)
         # Histories ascend by movie and the sort is stable, so ties go to the lower id.
-        hits = hits[np.lexsort((-strengths[found[hits]], ask[hits]))]
+        hits = hits[np.lexsort((-strengths[hits], ask[hits]))]
         hits = hits[np.arange(len(hits)) - np.searchsorted(ask[hits], ask[hits]) < k]
         answered, firsts, counts = np.unique(ask[hits], return_index=True, return_counts=True)
-        weight, chosen = strengths[found[hits]], tried[hits]
+        weight, chosen = strengths[hits], tried[hits]
         pull, mass = (np.add.reduceat(x, firsts) for x in (weight * cells[chosen], weight))
         yield pa.record_batch(
             {
                 "user_id": requests["user_id"].to_numpy()[askers[asks[answered]]],
-                "movie_id": movie_ids[asked[asks[answered]]],
+                "movie_id": asked[asks[answered]],
                 "n_neighbours": counts.astype(np.int32),
-                "closest_id": movie_ids[rated[chosen[firsts]]],
+                "closest_id": rated[chosen[firsts]],
                 "shift": pull / (DAMPING + mass),
             }
         )
