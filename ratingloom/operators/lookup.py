@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.operators.sizing import Sized, materialize, measure
-from ratingloom.session import task_rows
+from ratingloom.session import broadcast_limit, task_rows
 
 # Hot keys are spotted in a sample that holds this many rows for each full task.
 SAMPLED_PER_TASK = 50
 # The hottest keys are broadcast with a number of salts each; all others share one number.
 MAX_LISTED_KEYS = 100_000
+# A sieve has a word of 64 bits for this many keys, or for more where the broadcast limit says so.
+KEYS_PER_WORD = 4
 
 
 def lookup(rows: DataFrame, table: Sized, on: str | list[str], how: str = "left") -> DataFrame:
@@ -36,6 +38,25 @@ def narrowed(table: Sized, rows: DataFrame, key: str) -> Sized:
     return Sized.of_numbers(needed, wanted.n_rows, len(needed.columns))
 
 
+def sifted(rows: DataFrame, table: Sized, keys: list[str]) -> DataFrame:
+    """All rows whose whole-number `keys` are in a table, and a few others, without a shuffle.
+
+    Where the table is too large to broadcast, a Bloom filter of it is not. An exact `lookup` of
+    what passes then moves only a small part of the rows.
+    """
+    word_bytes = Sized.of_numbers(table.df, 1, 2).n_bytes
+    most = broadcast_limit(rows.sparkSession) // word_bytes
+    n_words = min(table.n_rows // KEYS_PER_WORD + 1, most)
+    if table.fits_broadcast or not n_words:
+        return rows
+    code = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
+    word = F.expr(f"pmod({code} >> 12, {n_words})")
+    bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(({code} >> 6) & 63)))"
+    words = table.df.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bits}) AS mask"))
+    passes = (word == F.col("word")) & F.expr(f"(mask & {bits}) = {bits}")
+    return rows.join(F.broadcast(materialize(words).df), passes, "left_semi")
+
+
 def with_catalogue(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalogue's columns behind those of `rows`; they are null for unlisted movies."""
     details = [name for name in movies.columns if name != "movie_id"]

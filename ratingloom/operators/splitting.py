@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.functions.ratings import PAIR, RATING_COLUMNS, which_sides
-from ratingloom.operators.lookup import lookup
+from ratingloom.operators.lookup import lookup, sifted
 from ratingloom.operators.sampling import HOLDOUT_SHARE, SEED, number_copies, stratified_draw
 from ratingloom.operators.sides import group_by_side, materialize_sides
 from ratingloom.operators.sizing import Sized, materialize
@@ -108,7 +108,8 @@ def require_known_ids(splits: DataFrame) -> None:
 def unrated_pairs(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """The held-out rows whose pair is not in `train`, which is scanned once."""
     wanted = materialize(holdout.select(*PAIR).distinct())
-    rated = materialize(lookup(train.select(*PAIR), wanted, PAIR, "left_semi").distinct())
+    likely = sifted(train.select(*PAIR), wanted, PAIR)
+    rated = materialize(lookup(likely, wanted, PAIR, "left_semi").distinct())
     return lookup(holdout, rated, PAIR, "left_anti")
 
 
