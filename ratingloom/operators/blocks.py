@@ -30,7 +30,8 @@ from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.session import task_count
 
-# Cells are packed as buffers of these types, which Spark hands to each pass without looking inside.
+# Cells are packed as buffers, which Spark hands to each pass without looking inside. All but the
+# values are whole numbers, kept as narrow as they allow and widened to these types for the work.
 CELL_TYPES = (np.int32, np.int32, np.float64, np.float64, np.int32)
 BLOCK_SCHEMA = (
     "block int, user_ids array<bigint>, movie_ids array<bigint>, effects array<double>,"
@@ -91,18 +92,28 @@ def _pack(key: tuple[pa.Scalar], rows: pa.Table, effects: pa.Table) -> pa.Table:
     (user_ids, users), (movie_ids, movies) = encode(rows["user_id"]), encode(rows["movie_id"])
     cells, merged = np.unique(users.astype(np.int64) << 32 | movies, return_inverse=True)
     users, movies = (cells >> 32).astype(np.int32), cells.astype(np.int32)
-    weights = np.bincount(merged, rows["weight"].to_numpy()).astype(np.float64)
+    weights = np.bincount(merged, rows["weight"].to_numpy()).astype(np.int64)
     totals = np.bincount(merged, rows["total"].to_numpy())
     b_u = effects["b_u"].take(pc.index_in(user_ids, effects["user_id"])).to_numpy()
     parts = (users, movies, weights, totals / weights - b_u[users], np.argsort(movies))
-    buffers = [pa.array([part.astype(kind).tobytes()]) for part, kind in zip(parts, CELL_TYPES)]
+    buffers = [pa.array([_narrowed(part).tobytes()]) for part in parts]
     lists = [to_lists(own[None]) for own in (user_ids, movie_ids, b_u)]
     return pa.table([pa.array(key), *lists, *buffers], Block._fields)[: len(cells)]
 
 
+def _narrowed(part: np.ndarray) -> np.ndarray:
+    return part if part.dtype.kind == "f" else part.astype(np.min_scalar_type(part.max(initial=0)))
+
+
 def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Block]:
     for number, user_ids, movie_ids, b_u, *buffers in zip(*packed.columns):
-        cells = [np.frombuffer(own.as_buffer(), kind) for own, kind in zip(buffers, CELL_TYPES)]
+        users, movies, weights, values, order = (own.as_buffer() for own in buffers)
+        values = np.frombuffer(values)
+        users, movies, weights, order = (
+            np.frombuffer(own, f"u{own.size // len(values)}")
+            for own in (users, movies, weights, order)
+        )
+        cells = map(np.asarray, (users, movies, weights, values, order), CELL_TYPES)
         lists = [own.values.to_numpy() for own in (user_ids, movie_ids, b_u)]
         yield Block(number.as_py(), *lists, *cells)
 
@@ -244,9 +255,9 @@ def movie_vectors(vectors: Sized) -> MovieVectors:
 class BlockMatrix:
     """A sparse user-by-movie matrix of residuals, built from at most `n_ratings` rows.
 
-    A cell is the summed `total` of its rows over their summed `weight`, less the user's `b_u`. That
-    effect is subtracted inside the block, which saves joining it to every rating first. No user may
-    have more rows than fit a task, and every movie needs a vector in the passes.
+    A cell is the summed `total` of its rows over their summed whole `weight`, less the user's
+    `b_u`. That effect is subtracted inside the block, which saves joining it to every rating first.
+    No user may have more rows than fit a task, and every movie needs a vector in the passes.
 
     With `movie_levels`, a movie's `level` is subtracted too, and other movies are left out. Where
     possible that follows the shuffle, since plain ratings compress far better than residuals.
