@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.llm.spread import spread_join, tidy
-from ratingloom.operators.sizing import materialize
+from ratingloom.llm.spread import spread_lookup, tidy
+from ratingloom.operators.sizing import Sized, materialize
 from ratingloom.session import task_rows
 
 
@@ -21,15 +21,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     other links pass to the parents of both ends, so paths halve until only stars are left. Links
     may repeat, loop and point either way.
     """
-    edges = materialize(_contracted(_downward(links))).df
-    while not _are_stars(edges):
-        parents = edges.groupBy("a").agg(F.min("b").alias("parent"))
+    edges = materialize(_contracted(_downward(links)))
+    while not _are_stars(edges.df):
+        smallest = edges.df.groupBy("a").agg(F.min("b").alias("parent"))
+        parents = Sized.of_numbers(smallest, edges.n_rows, 2)
         of_lower = parents.select(F.col("a").alias("b"), F.col("parent").alias("beyond"))
-        known = spread_join(edges, parents, ["a"], by="b")
-        known = spread_join(known, of_lower, ["b"], by="a", how="left")
+        known = spread_lookup(edges.df, parents, "a", by="b")
+        known = spread_lookup(known, of_lower, "b", by="a", how="left")
         stepped = known.selectExpr("if(b = parent, a, parent) AS a", "coalesce(beyond, b) AS b")
-        edges = materialize(_downward(stepped)).df
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        edges = materialize(_downward(stepped))
+    return edges.df.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _downward(links: DataFrame) -> DataFrame:

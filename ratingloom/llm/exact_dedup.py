@@ -178,12 +178,14 @@ class TextIndex:
 
     def _rewrite(self, rows: DataFrame, folder: str) -> dict:
         """Write anew the buckets that `rows` reach, and return where all buckets then lie."""
-        paths = self.buckets()
-        directory = Directory(paths)
+        listed = self.buckets()
+        directory, paths = Directory(listed), {key: path for key, path in listed.items() if path}
         sizes = rows.select("text_hash", F.octet_length("text").alias("n_bytes"))
         arriving = materialize(sizes.distinct()).df
-        stored = self._read([paths.pop(bucket) for bucket in self._loads(arriving, directory)])
-        owned = self._make_room(arriving.union(stored.select(*sizes.columns)).distinct(), directory)
+        reached = self._loads(arriving, directory) if paths else {}
+        stored = self._read([paths.pop(bucket, None) for bucket in reached])
+        held = arriving.union(stored.select(*sizes.columns)).distinct() if reached else arriving
+        owned = self._make_room(held, directory)
         if owned:
             fresh = rows.selectExpr(
                 "text_hash", "text", "doc_id AS first_id", "doc_id AS last_id", "1L AS group_size"

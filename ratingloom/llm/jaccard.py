@@ -19,9 +19,9 @@ from ratingloom.llm.candidates import gather_at_hubs
 from ratingloom.llm.components import smallest_reachable
 from ratingloom.llm.overlaps import links_around_hubs
 from ratingloom.llm.shingles import SHORT_LIST, SIMILARITY, WIDTH, Threshold, ranked_sets
-from ratingloom.llm.spread import spread_join, tidy
+from ratingloom.llm.spread import spread_join, spread_lookup, tidy
 from ratingloom.llm.tiles import SLICE_MEMBERS
-from ratingloom.operators.sizing import materialize
+from ratingloom.operators.sizing import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -133,6 +133,8 @@ def _join(
     linkable = ranked.df.where(F.col("digest").isNotNull())
     firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"))).df
     sets = linkable.join(firsts.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
+    # The search for hubs reads the prefixes many times, and would plan this join anew for each.
+    sets = materialize(sets.drop("digest", "shared")).df
     if boundary is None:
         boundary = cheapest_boundary(sets, ranked.n_rows)
     log.info("sets of up to %d shingles enumerate subsets; larger ones scan lists", boundary)
@@ -146,6 +148,6 @@ def _join(
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add the `component_id` of each row's `set_id`. The first column tells the rows apart."""
-    roots = smallest_reachable(links).withColumnRenamed("node", "set_id")
-    rooted = spread_join(rows, roots, ["set_id"], by=rows.columns[0], how="left")
+    roots = measure(smallest_reachable(links).withColumnRenamed("node", "set_id"))
+    rooted = spread_lookup(rows, roots, "set_id", by=rows.columns[0], how="left")
     return rooted.select(*rows.columns, F.coalesce("root", "set_id").alias("component_id"))
