@@ -1,26 +1,20 @@
 """Dealing rows out to tasks evenly, and tidying up after operators that take several passes."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from functools import wraps
-from threading import Lock
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized
-from ratingloom.session import configured
+from ratingloom.session import configured_jointly
 from ratingloom.sources.files import scratch_folder, scratch_scope
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Beyond this many groups, a task takes several of them one after the other.
 MAX_TASKS = 200_000
 
-# Per session: how many tidy operators are running, and what restores its settings after the last.
-_running: dict[SparkSession, tuple[int, ExitStack]] = {}
-_running_lock = Lock()
-
 
 def random_group(key: str, n_groups: Column | int, seed: object = 0) -> Column:
     """One of `n_groups` numbers, drawn by a hash of the key."""
@@ -74,28 +68,9 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             raise TypeError(f"{operator.__name__} needs a DataFrame")
         spark = tables[0].sparkSession
         path = f"{scratch_folder(spark)}/rows"
-        with scratch_scope(spark), _releasing_shuffles(spark):
+        with scratch_scope(spark), configured_jointly(spark, RELEASE_SHUFFLES):
             result = operator(*args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let shuffle files go after each step, for as long as any thread is inside this context."""
-    with _running_lock:
-        n_running, restore = _running.get(spark) or (0, ExitStack())
-        if not n_running:
-            restore.enter_context(configured(spark, RELEASE_SHUFFLES))
-        _running[spark] = n_running + 1, restore
-    try:
-        yield
-    finally:
-        with _running_lock:
-            n_running, _ = _running.pop(spark)
-            if n_running > 1:
-                _running[spark] = n_running - 1, restore
-            else:
-                restore.close()

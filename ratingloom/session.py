@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,20 @@ SESSION_DEFAULTS = {
 }
 
 
+class _Needs(dict):
+    """Per session and settings: how many threads need them, and what restores the earlier ones."""
+
+    def __init__(self):
+        self.lock = Lock()
+
+    def __reduce__(self) -> tuple:
+        """Code that travels to a task takes neither the lock nor any session along."""
+        return type(self), ()
+
+
+_needed = _Needs()
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -52,6 +67,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def configured_jointly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `configured`, for as long as any thread is inside a context with these settings."""
+    key = spark, *settings.items()
+    with _needed.lock:
+        n_threads, restore = _needed.get(key) or (0, ExitStack())
+        if not n_threads:
+            restore.enter_context(configured(spark, settings))
+        _needed[key] = n_threads + 1, restore
+    try:
+        yield
+    finally:
+        with _needed.lock:
+            n_threads, _ = _needed.pop(key)
+            if n_threads > 1:
+                _needed[key] = n_threads - 1, restore
+            else:
+                restore.close()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in uncompressed bytes, that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

@@ -15,6 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratingloom.session import configured_jointly
 from ratingloom.sources.files import list_names, read_json, write_json
 from ratingloom.sources.tables import literal_table
 
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 REPLACE = "replace"
 APPEND = "append"
 
+# A task writes to this many partitions side by side. Only beyond that does it sort its rows.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Commit(NamedTuple):
     """One finished write, which either replaces or adds to those before it."""
@@ -137,5 +141,7 @@ class OutputTable(CommitFolder):
         raise FileNotFoundError(f"nothing has been written to {self.path}")
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict[str, Any]:
-        rows.write.options(**self._options).partitionBy(*partition_by).save(folder, self._format)
+        writer = rows.write.options(**self._options).partitionBy(*partition_by)
+        with configured_jointly(rows.sparkSession, OPEN_FILES if partition_by else {}):
+            writer.save(folder, self._format)
         return {"schema": rows.schema.jsonValue()}
