@@ -8,6 +8,7 @@ Nothing about users moves, and a movie that everybody rated costs no more than a
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from ratingloom.functions.linalg import (
 from ratingloom.functions.vectors import precise_features
 from ratingloom.operators.lookup import lookup
 from ratingloom.operators.sizing import Sized, materialize
-from ratingloom.session import task_count
+from ratingloom.session import configured_jointly, task_count
 
 # Cells are packed as buffers, which Spark hands to each pass without looking inside. All but the
 # values are whole numbers, kept as narrow as they allow and widened to these types for the work.
@@ -48,6 +49,8 @@ BLOCK_ROWS = 600_000
 # It works through at most this many blocks, and sends its sums early if they outgrow this size.
 BLOCKS_PER_TASK = 128
 HELD_NUMBERS = 32_000_000
+# A batch ends with the row that reaches this size, so full blocks come to Python one by one.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 # Takes the rows of one side and the vectors of the other, and gives one vector per row. Within a
 # sweep, the users' vectors may have any layout that its steps agree on.
@@ -262,7 +265,8 @@ class BlockMatrix:
     With `movie_levels`, a movie's `level` is subtracted too, and other movies are left out. Where
     possible that follows the shuffle, since plain ratings compress far better than residuals.
 
-    Inside a `with` statement the blocks are cached; a lost one is rebuilt from its lineage.
+    Inside a `with` statement the blocks are cached; a lost one is rebuilt from its lineage. For
+    that time the session's Arrow batches are small, so a task never holds many blocks at once.
     """
 
     def __init__(
@@ -273,6 +277,7 @@ class BlockMatrix:
         movie_levels: Sized | None = None,
     ):
         self.n_ratings = n_ratings
+        self._settings = ExitStack()
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         small_enough = n_cores * math.ceil(n_ratings / (n_cores * BLOCK_ROWS))
         self.n_blocks = max(task_count(rows.sparkSession, n_ratings), small_enough)
@@ -292,11 +297,13 @@ class BlockMatrix:
         self.blocks = rows.groupBy("block").cogroup(effects).applyInArrow(_pack, BLOCK_SCHEMA)
 
     def __enter__(self) -> "BlockMatrix":
+        self._settings.enter_context(configured_jointly(self.blocks.sparkSession, SMALL_BATCHES))
         self.blocks.persist()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.blocks.unpersist()
+        with self._settings:
+            self.blocks.unpersist()
 
     def sum_of_squares(self) -> float:
         """The sum of all squared cell values."""
