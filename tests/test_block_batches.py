@@ -26,3 +26,12 @@ def test_the_blocks_of_a_task_do_not_arrive_all_at_once(spark):
         most, n_blocks = batches.selectExpr("max(n_bytes)", "sum(n_blocks)").first()
     assert n_blocks == matrix.n_blocks
     assert most < 16 << 20
+
+
+def test_batches_stay_small_until_the_last_of_overlapping_fits_ends(spark):
+    usual = spark.conf.get(BATCH_BYTES)
+    first, second = full_matrix(spark, 1).__enter__(), full_matrix(spark, 2)
+    with second:
+        first.__exit__()
+        assert spark.conf.get(BATCH_BYTES) == str(4 << 20)
+    assert spark.conf.get(BATCH_BYTES) == usual
