@@ -4,6 +4,7 @@ Seekers have `id`, `features` and a list of `excluded` offer ids; offers have `i
 A task multiplies a bounded piece of each as matrices and passes on only each seeker's best `k`.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ MATCH_COLUMNS = pa.schema(
 # Scores held at a time: few enough to stay in the processor's cache while the best are picked.
 CHUNK_SCORES = 65_536
 MIN_CHUNK_SEEKERS = 64
+# More offers than this are searched strip by strip, so a chunk does not grow with their number.
+STRIP_OFFERS = 16_384
 # A vector weighs about as much as this many ratings when tasks are sized.
 RATINGS_PER_VECTOR = 64
 
@@ -92,13 +95,20 @@ class Matcher(NamedTuple):
 
     def best(self, seekers: pa.RecordBatch, offer_ids: np.ndarray, offers: np.ndarray) -> pa.Table:
         """Within one task: each seeker's best of the prepared offers that it does not exclude."""
-        ids, found = seekers["id"].to_numpy(), []
-        for first, scores in self.scores(seekers, offer_ids, offers):
-            rows, places, best = best_columns(scores, self.k)
-            found.append((ids[first + rows], places + 1, offer_ids[best], scores[rows, best]))
-        if not found:
+        if not len(seekers) or not len(offer_ids):
             return MATCH_COLUMNS.empty_table()
-        return pa.table([np.concatenate(column) for column in zip(*found)], schema=MATCH_COLUMNS)
+        n_strips, found = math.ceil(len(offer_ids) / STRIP_OFFERS), []
+        for at in range(n_strips):
+            # Strips interleave, since a run of neighbouring ids could be all ties, slow to sort.
+            ids, strip = offer_ids[at::n_strips], np.ascontiguousarray(offers[:, at::n_strips])
+            for first, scores in self.scores(seekers, ids, strip):
+                rows, places, best = best_columns(scores, self.k)
+                found.append((first + rows, places, ids[best], scores[rows, best]))
+            if at:
+                found = [self._leaders(found)]
+        rows, places, *matches = map(np.concatenate, zip(*found))
+        columns = [seekers["id"].to_numpy()[rows], places + 1, *matches]
+        return pa.table(columns, schema=MATCH_COLUMNS)
 
     def scores(
         self, seekers: pa.RecordBatch, offer_ids: np.ndarray, offers: np.ndarray
@@ -118,6 +128,14 @@ class Matcher(NamedTuple):
             scores[barred_rows[barred] - first, barred_columns[barred]] = -np.inf
             yield first, scores
 
+    def _leaders(self, found: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """Each row's best among pieces of (row, zero-based place, offer id, score), placed anew."""
+        rows, _, others, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((others, -np.rint(scores * 10.0**TIE_DECIMALS), rows))
+        places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        kept = order[places < self.k]
+        return rows[kept], places[places < self.k], others[kept], scores[kept]
+
     def _vectors(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(rows["features"])
         return unit_rows(vectors) if self.cosine else vectors.astype(np.float64)
