@@ -40,7 +40,7 @@ BLOCK_SCHEMA = (
 )
 SUMS_SCHEMA = "source int, shard int, movie_ids binary, sums binary, overall binary"
 
-# A merging task adds up at most `FAN_IN` shards of per-movie sums, of about this size each.
+# A merging task adds up what at most `FAN_IN` tasks send of a shard of sums, of about this size.
 FAN_IN = 64
 SHARD_NUMBERS = 500_000
 MIN_SHARDS = 8
@@ -155,15 +155,26 @@ def _combine(shares: Iterable[tuple[int, int, _Sums]]) -> Iterator[pa.RecordBatc
         yield held.pop(shard).packed(source, shard)
 
 
-def _add_up(rows: pa.Table, dtype: type) -> _Sums:
-    id_lists = [np.frombuffer(ids.as_buffer(), np.int64) for ids in rows["movie_ids"]]
-    parts = [np.frombuffer(sums.as_buffer(), dtype) for sums in rows["sums"]]
+def _add_up(rows: pa.RecordBatch | pa.Table, dtype: type, *earlier: _Sums) -> _Sums:
+    id_lists, parts, overall = (
+        [getattr(own, name).ravel() for own in earlier]
+        + [np.frombuffer(own.as_buffer(), kind) for own in rows[name]]
+        for name, kind in zip(_Sums._fields, (np.int64, dtype, np.float64))
+    )
     movie_ids = np.unique(np.concatenate(id_lists))
     width = sum(map(len, parts)) // max(sum(map(len, id_lists)), 1)
     totals = np.zeros((len(movie_ids), width), dtype)
     for ids, part in zip(id_lists, parts):
         totals[np.searchsorted(movie_ids, ids)] += part.reshape(len(ids), width)
-    return _Sums(movie_ids, totals, sum(np.frombuffer(x.as_buffer()) for x in rows["overall"]))
+    return _Sums(movie_ids, totals, sum(overall))
+
+
+def _add_up_in_turn(batches: Iterator[pa.RecordBatch], dtype: type) -> _Sums:
+    """The total of a shard, one batch at a time: sums sent early come as a row from every block."""
+    totals = _add_up(next(batches), dtype)
+    for batch in batches:
+        totals = _add_up(batch, dtype, totals)
+    return totals
 
 
 class BroadcastVectors:
@@ -401,15 +412,18 @@ class BlockMatrix:
         dtype: type,
         finish: Callable[[_Sums], np.ndarray],
     ) -> DataFrame:
-        def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        # These type hints make Spark hand a group over in batches instead of as one table.
+        def merge(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             source, shard = (part.as_py() for part in key)
-            return pa.Table.from_batches([_add_up(rows, dtype).packed(source, shard)])
+            yield _add_up_in_turn(batches, dtype).packed(source, shard)
 
-        def conclude(rows: pa.Table) -> pa.Table:
-            totals = _add_up(rows, dtype)
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = _add_up_in_turn(batches, dtype)
             features = finish(totals) if len(totals.movie_ids) else totals.sums
             lists = to_lists(features.astype(dtype, copy=False))
-            return pa.table({"movie_id": totals.movie_ids, "features": lists})
+            yield pa.record_batch({"movie_id": totals.movie_ids, "features": lists})
 
         features_type = "array<float>" if dtype == np.float32 else "array<double>"
         while n_sources > FAN_IN:

@@ -1,8 +1,13 @@
 """A Python worker holds few blocks at a time, however many its task works through."""
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
+from ratingloom.operators import blocks
 from ratingloom.operators.blocks import BlockMatrix
+from ratingloom.session import TASK_ROWS
+from tests.helpers import settings
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -35,3 +40,34 @@ def test_batches_stay_small_until_the_last_of_overlapping_fits_ends(spark):
         first.__exit__()
         assert spark.conf.get(BATCH_BYTES) == str(4 << 20)
     assert spark.conf.get(BATCH_BYTES) == usual
+
+
+@pytest.mark.parametrize("fan_in", [blocks.FAN_IN, 2])
+def test_sums_sent_by_every_block_are_merged_a_few_at_a_time(spark, monkeypatch, fan_in):
+    add_up, n_users, n_blocks, width = blocks._add_up, 960, 48, 4000
+
+    def within_bounds(rows, *others):
+        if rows.nbytes > 6 << 20:
+            raise MemoryError(f"a worker holds {rows.nbytes} bytes of sums")
+        return add_up(rows, *others)
+
+    def counts(block):
+        return np.outer(np.bincount(block.movies), np.ones(width))
+
+    monkeypatch.setattr(blocks, "_add_up", within_bounds)
+    monkeypatch.setattr(blocks, "HELD_NUMBERS", 0)
+    monkeypatch.setattr(blocks, "FAN_IN", fan_in)
+    with settings(spark, {TASK_ROWS: 100 * n_users // n_blocks}):
+        with full_matrix(spark, n_users) as matrix:
+            totals = matrix.sum_by_movie(counts, 100 * width)
+            found = totals.selectExpr("movie_id", "array_distinct(features)").collect()
+    assert sorted(map(tuple, found)) == [(movie_id, [n_users]) for movie_id in range(100)]
+
+
+def test_a_running_total_takes_in_new_movies_and_shares_without_any():
+    shares = [
+        blocks._Sums(np.array(ids, np.int64), np.ones((len(ids), 2)), np.ones(1))
+        for ids in ([], [5, 7], [], [3, 5])
+    ]
+    total = blocks._add_up_in_turn((share.packed(0, 0) for share in shares), np.float64)
+    assert [part.tolist() for part in total] == [[3, 5, 7], [[1, 1], [2, 2], [1, 1]], [4]]
